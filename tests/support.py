@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
+import itertools
 import math
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -104,6 +106,27 @@ def _sorted(table):
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
+def file_states(folder):
+    """The size and time of change of every file below ``folder``, by path."""
+    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(module, function, call=1):
+    """While active, the given call of ``module.function`` raises ``Stopped`` and does nothing."""
+    original, calls = getattr(module, function), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return mock.patch.object(module, function, interrupted)
+
+
 def final_plan(rows):
     """The physical plan that ``rows`` ends up with once it has run."""
     rows.collect()

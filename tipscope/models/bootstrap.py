@@ -33,7 +33,7 @@ def top_list_shares(
 
     Takes finite rated trips. A share's standard error is at most ``0.5 / sqrt(resamples)``.
     """
-    counts = materialize(value_counts(trips, [ZONE_ID]))
+    counts = value_counts(trips, [ZONE_ID])
     # The square root keeps the list of a zone's chunks no longer than one chunk.
     chunk_count = F.ceil(F.least(F.count("*") / chunk_values, F.sqrt(F.count("*"))))
     zones = materialize(

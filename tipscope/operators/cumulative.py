@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import as_column, magnitude_band
 from tipscope.schema import TIP_PCT, TRIPS
+from tipscope.workspace import materialize
 
 BAND_RESOLUTION = 128
 
@@ -34,7 +35,7 @@ def running_totals(
 
     ``upto`` sums the weight over all rows up to and including this one in the order of the non-null
     number ``order``. Rows that are equal in ``order`` and in ``ties`` count each other. Equal values
-    share a task, so collapse frequent ones into one weighted row first, as ``value_counts`` does.
+    share a task and ``rows`` is read twice, so pass materialized counts, such as ``value_counts``.
     """
     direction = F.desc if descending else F.asc
     banded = rows.withColumn("_band", magnitude_band(order, BAND_RESOLUTION))
@@ -66,8 +67,11 @@ def running_totals(
 
 
 def value_counts(trips: DataFrame, by: Sequence[str] = (), value: str = TIP_PCT) -> DataFrame:
-    """The number of ``trips`` with each value, per group. Amounts are in cents, so this is far smaller."""
-    return trips.groupBy(*by, value).agg(F.count("*").alias(TRIPS))
+    """The number of ``trips`` with each value per group, computed now so that the trips are scanned once.
+
+    Amounts are in cents, so this table grows far more slowly than the trips.
+    """
+    return materialize(trips.groupBy(*by, value).agg(F.count("*").alias(TRIPS)))
 
 
 def tip_distribution(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:

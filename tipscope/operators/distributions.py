@@ -118,7 +118,7 @@ def borough_histogram(trips: DataFrame, zones: DataFrame, top_bin: int = 100) ->
 
 def monthly_drift(trips: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov ``distance`` between each zone's percents in a delivery month and the one before."""
-    counts = materialize(value_counts(trips, [ZONE_ID, FILE_MONTH]))
+    counts = value_counts(trips, [ZONE_ID, FILE_MONTH])
     successors = counts.select(F.col(FILE_MONTH).alias("next_month")).distinct()
     successors = materialize(successors.withColumn(FILE_MONTH, F.add_months("next_month", -1)))
     current = counts.select(ZONE_ID, FILE_MONTH, TIP_PCT, TRIPS, F.lit(0).alias("previous_trips"))
@@ -142,7 +142,7 @@ def huber_means(trips: DataFrame, limit: float = 10.0) -> DataFrame:
     within ``limit`` of the level or drops out of reach. Running totals over the bends give every piece,
     and so the exact root, without iterating.
     """
-    counts = materialize(value_counts(trips, [ZONE_ID]))
+    counts = value_counts(trips, [ZONE_ID])
     zones = materialize(
         running_totals(counts, TIP_PCT, by=[ZONE_ID])
         .groupBy(ZONE_ID)
