@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, final_plan, tuples
 from tipscope.jobs.rank import load_trips
-from tipscope.operators import distributions
+from tipscope.operators import distributions, joins
 from tipscope.operators.cleaning import finite_trips, with_tip_pct
 from tipscope.operators.cumulative import running_totals
-from tipscope.operators.joins import join_lookup, keep_matching, measure_bytes
+from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.operators.ranking import Weighting, hourly_stats, rank_zones
 from tipscope.plans import rankings
+from tipscope.plans.catalog import all_queries
 from tipscope.sources.dataset import read_table, trip_paths
 
 
@@ -27,6 +28,14 @@ def many_tasks(settings):
     settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"})
 
 
+@pytest.fixture
+def nothing_is_small(settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+
+
 def test_the_ranking_prunes_pushes_down_and_keeps_only_the_top(spark, typical_folder):
     hourly = hourly_stats(with_tip_pct(load_trips(spark, *trip_paths(typical_folder))))
     plan = final_plan(rank_zones(hourly, read_table(spark, typical_folder, "zones"), Weighting.HOUR))
@@ -84,10 +93,10 @@ def test_running_totals_spread_one_zone_over_many_tasks(spark, many_tasks):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, many_tasks, how):
+def test_a_lookup_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, many_tasks, nothing_is_small, how):
     facts = spark.range(60_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS key")
     lookup = spark.range(4000).selectExpr("id AS key", "string(id) AS name")
-    salted = join_lookup(facts, lookup, ["key"], how, broadcast_bytes=0, rows_per_task=1000)
+    salted = join_lookup(facts, lookup, ["key"], how)
     assert tuples(salted) == tuples(facts.join(lookup, "key", how))
     assert "SortMergeJoin" in final_plan(salted)
     assert largest_task_share(salted) < 0.1
@@ -97,7 +106,21 @@ def test_a_lookups_size_counts_its_text(spark):
     assert 10_000 < measure_bytes(spark.range(10).withColumn("name", F.lit("é" * 500))) < 11_000
 
 
-@pytest.mark.parametrize("max_listed", [1, 10])
-def test_matching_rows_are_kept_once_with_few_or_many_keys(spark, max_listed):
-    wanted = spark.range(6).selectExpr("id % 3 AS id")
-    assert tuples(keep_matching(spark.range(10), wanted, "id", max_listed)) == [(0,), (1,), (2,)]
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_zones",
+        "cancel_reversed_trips",
+        "diff_reissued_files",
+        "trip_tip_percentile",
+        "tip_outlier_trips",
+        "sample_trips_by_zone",
+        "score_suspect_trips",
+        "stream_enrich_trips",
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_folder, request, name):
+    query = all_queries()[name]
+    with_broadcasts = query(spark, awkward_folder).toArrow()
+    request.getfixturevalue("nothing_is_small")
+    assert_same_table(query(spark, awkward_folder).toArrow(), with_broadcasts)

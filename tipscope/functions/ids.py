@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An id as text: ASCII digits with an optional sign and fraction, padded with spaces only.
-_ID_TEXT = r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
+_ID_TEXT = r"\A *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
 
 
 def parse_zone_id(raw: Column, stored_as: T.DataType) -> Column:
@@ -22,6 +22,6 @@ def parse_zone_id(raw: Column, stored_as: T.DataType) -> Column:
         case T.DecimalType():
             return raw.try_cast("bigint")
         case T.StringType():
-            return F.nullif(F.regexp_extract(raw, _ID_TEXT, 1), F.lit("")).try_cast("bigint")
+            return F.when(raw.rlike(_ID_TEXT), F.substring_index(raw, ".", 1)).try_cast("bigint")
         case _:
             return F.lit(None).cast("bigint")

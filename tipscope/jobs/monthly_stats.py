@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.ranking import merge_stats, tip_stats
-from tipscope.schema import DELIVERY_COLUMNS, FILE_MONTH, HOUR, ZONE_ID
+from tipscope.schema import DELIVERY_COLUMNS, FILE_MONTH, HOUR, SUM_PCT, TRIPS, ZONE_ID
 from tipscope.sources.stores import SnapshotStore
 from tipscope.workspace import materialize
 
@@ -37,26 +37,29 @@ class MonthlyStats:
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the files of ``delivery`` that are not merged yet."""
-        self._commit(materialize(_file_sums(delivery)))
+        pending = self._pending(delivery)
+        if not pending.isEmpty():
+            self._commit(pending)
 
     def merge_by_month(self, backlog: DataFrame) -> None:
         """Work off a backlog with one scan, committing each delivery month on its own, oldest first."""
-        sums = materialize(_file_sums(backlog))
-        for (month,) in sorted(self._unmerged(sums).select(FILE_MONTH).distinct().collect()):
-            self._commit(sums.where(F.col(FILE_MONTH) == month))
+        pending = self._pending(backlog)
+        for (month,) in sorted(pending.select(FILE_MONTH).distinct().collect()):
+            self._commit(pending.where(F.col(FILE_MONTH) == month))
 
-    def _unmerged(self, sums: DataFrame) -> DataFrame:
-        return sums.join(self.merged_files(), list(DELIVERY_COLUMNS), "left_anti")
+    def _pending(self, trips: DataFrame) -> DataFrame:
+        """What the unmerged files add, per month: one row for each zone and hour, and one for each file."""
+        return materialize(
+            tip_stats(with_tip_pct(trips), *DELIVERY_COLUMNS, ZONE_ID, HOUR)
+            .join(self.merged_files(), list(DELIVERY_COLUMNS), "left_anti")
+            .groupingSets([[FILE_MONTH, ZONE_ID, HOUR], DELIVERY_COLUMNS], *DELIVERY_COLUMNS, ZONE_ID, HOUR)
+            .agg(F.sum(SUM_PCT).alias(SUM_PCT), F.sum(TRIPS).alias(TRIPS))
+        )
 
-    def _commit(self, sums: DataFrame) -> None:
-        stored = self.stats()
-        fresh = self._unmerged(sums).where(F.col(ZONE_ID) >= 0).withColumnRenamed(FILE_MONTH, "last_file_month")
-        both = stored.union(fresh.select(*stored.columns))
+    def _commit(self, pending: DataFrame) -> None:
+        added = pending.where(F.col(ZONE_ID) >= 0).withColumnRenamed(FILE_MONTH, "last_file_month")
+        both = self.stats().unionByName(added, allowMissingColumns=True)
         self._store.commit(
             stats=merge_stats(both, ZONE_ID, HOUR, last_file_month=F.max("last_file_month")),
-            files=self.merged_files().union(sums.select(*DELIVERY_COLUMNS)).distinct(),
+            files=self.merged_files().union(pending.select(*DELIVERY_COLUMNS).dropna()).hint("rebalance"),
         )
-
-
-def _file_sums(trips: DataFrame) -> DataFrame:
-    return tip_stats(with_tip_pct(trips), *DELIVERY_COLUMNS, ZONE_ID, HOUR)

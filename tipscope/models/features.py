@@ -11,6 +11,8 @@ CHARGES = ("extra", "transit_tax", "tolls_amount", "improvement_surcharge", "con
 # A bill above this is taken for a keying error, and no tip is expected to grow with it.
 MAX_BILL = 500.0
 DAYPART_HOURS = 4
+# The parts of a day, and one more for trips without an hour.
+DAYPARTS = 24 // DAYPART_HOURS + 1
 
 
 def bill() -> Column:

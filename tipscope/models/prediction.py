@@ -3,95 +3,118 @@
 Both are logistic regressions on categories of place, time, vendor and fare. The amount is modelled as a
 fraction of the largest plausible tip, which keeps every prediction finite and positive. Trips in the same
 categories are summed into weighted rows, so fitting takes one scan of the trips whatever their number.
+
+A saved model is a Parquet table of each category's effect on the log-odds. Anyone can read it, and scoring
+with it is a few broadcast joins, several times faster than building a feature vector for every trip.
 """
 
 import math
 
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.functions.numbers import clip
+from tipscope.functions.numbers import clip, or_default
 from tipscope.functions.times import iso_weekday
-from tipscope.models.features import bill, daypart, fare_band
-from tipscope.schema import HOUR, PICKUP, TIP, TRIPS, ZONE_ID
+from tipscope.models.features import DAYPARTS, bill, daypart, fare_band
+from tipscope.operators.joins import join_lookup, measure_bytes
+from tipscope.schema import HOUR, MISSING, PICKUP, TIP, TRIPS, VENDOR, ZONE_ID
+from tipscope.sources.exports import save_table
 from tipscope.workspace import materialize
 
+MODEL_SCHEMA = "factor string, level bigint, effect double"
+INTERCEPT = "intercept"
+
 # A tip above this share of the bill counts as this share in training.
 MAX_TIP_RATE = 0.5
-HASHED_FEATURES = 2**15
-CELLS_PER_TASK = 100_000
+# The size of a model. Rarer categories than these, like unseen ones, get the average.
+MAX_EFFECTS = 50_000
+# The precision of the prior on each effect, which holds rare categories near the average.
+RIDGE = 3.0
+CELLS_PER_TASK = 30_000
 
 
 def train_no_tip_model(trips: DataFrame, path: str) -> None:
     """Learn from card trips how likely one ends without a tip, and save the model at ``path``."""
-    _fit(trips, (F.col(TIP) == 0).cast("double"), ridge=4.0).write().overwrite().save(path)
+    save_table(_fit(trips, (F.col(TIP) == 0).cast("double")), path)
 
 
 def with_no_tip_probability(trips: DataFrame, path: str) -> DataFrame:
     """Add to rated trips the ``probability`` of no tip, by the model saved at ``path``."""
-    return _score(trips, path).withColumnRenamed("_outcome", "probability")
+    return _score(trips, path, "probability")
 
 
 def train_tip_amount_model(trips: DataFrame, path: str) -> None:
     """Learn from card trips what tip to expect, and save the model at ``path``."""
-    outcome = clip(F.col(TIP) / bill() / MAX_TIP_RATE, 0.0, 1.0)
-    _fit(trips, outcome, ridge=3.0).write().overwrite().save(path)
+    save_table(_fit(trips, clip(F.col(TIP) / bill() / MAX_TIP_RATE, 0.0, 1.0)), path)
 
 
 def with_predicted_tip(trips: DataFrame, path: str) -> DataFrame:
     """Add to rated trips the ``predicted_tip``, by the model saved at ``path``."""
-    return _score(trips, path).withColumn("predicted_tip", F.col("_outcome") * MAX_TIP_RATE * bill()).drop("_outcome")
-
-
-def _categories() -> dict[str, Column]:
-    return {
-        "_zone": F.col(ZONE_ID),
-        "_hour": F.col(HOUR),
-        "_weekday": iso_weekday(PICKUP),
-        "_vendor": F.col("vendorid"),
-        "_fare": fare_band(),
-        "_zone_daypart": F.xxhash64(ZONE_ID, daypart()),
+    scored = _score(trips, path, "_fraction")
+    return scored.withColumn("predicted_tip", F.col("_fraction") * MAX_TIP_RATE * bill()).drop("_fraction")
+
+
+def _factors() -> dict[str, Column]:
+    levels = {
+        "zone": F.col(ZONE_ID),
+        "hour": F.col(HOUR),
+        "weekday": iso_weekday(PICKUP),
+        "vendor": F.col(VENDOR),
+        "fare_band": fare_band(),
+        "zone_daypart": F.try_add(F.try_multiply(ZONE_ID, F.lit(DAYPARTS)), daypart()),
     }
+    return {factor: or_default(level, MISSING).cast("bigint") for factor, level in levels.items()}
 
 
-def _fit(trips: DataFrame, outcome: Column, ridge: float) -> PipelineModel:
-    """Fit the mean of ``outcome``, which lies in [0, 1]. ``ridge`` holds rare categories near the average."""
-    categories = _categories()
-    names = list(categories)
-    cells = materialize(
-        trips.withColumns(categories).groupBy(*names).agg(F.count("*").alias(TRIPS), F.sum(outcome).alias("hits"))
-    )
-    cell_count, trip_count = cells.agg(F.count("*"), F.sum(TRIPS)).first()
-    # One undecided trip without categories keeps the fit defined with no trips, or with all alike.
-    undecided = trips.sparkSession.range(1, numPartitions=1).select(F.lit(1).alias(TRIPS), F.lit(0.5).alias("hits"))
-    weights = F.create_map(F.lit(1.0), F.col("hits"), F.lit(0.0), F.col(TRIPS) - F.col("hits"))
-    examples = (
-        cells.unionByName(undecided, allowMissingColumns=True)
+def _fit(trips: DataFrame, outcome: Column) -> DataFrame:
+    """The model of the mean of ``outcome``, which lies in [0, 1]."""
+    cells = _cells(trips, outcome)
+    cell_count, trip_count, hits = (total or 0 for total in cells.agg(F.count("*"), F.sum(TRIPS), F.sum("hits")).first())
+    if 0 < hits < trip_count:
         # A fixed split and order make the fit independent of how the trips were laid out.
-        .repartition(math.ceil((cell_count + 1) / CELLS_PER_TASK), *names)
-        .sortWithinPartitions(*names)
-        .select(*names, F.explode(weights).alias("label", "weight"))
-        .where(F.col("weight") > 0)
+        spread = cells.repartition(math.ceil(cell_count / CELLS_PER_TASK), "categories")
+        effects = _regress(spread.sortWithinPartitions(F.xxhash64("categories")), RIDGE / trip_count)
+    else:
+        # With no trips, or all alike, nothing tells the categories apart.
+        effects = {f"{INTERCEPT}=0": math.log((hits + 0.5) / (trip_count - hits + 0.5))}
+
+    factors, levels = zip(*(category.split("=") for category in effects))
+    model = pa.table({"factor": factors, "level": list(map(int, levels)), "effect": list(effects.values())})
+    return trips.sparkSession.createDataFrame(model).coalesce(1)
+
+
+def _cells(trips: DataFrame, outcome: Column) -> DataFrame:
+    """The trips and summed outcome of each combination of ``categories``, which read like 'hour=8'."""
+    factors = _factors()
+    categories = F.array(*(F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in factors))
+    return materialize(
+        trips.groupBy(*(level.alias(factor) for factor, level in factors.items()))
+        .agg(F.count("*").alias(TRIPS), F.sum(outcome).alias("hits"))
+        .select(categories.alias("categories"), TRIPS, "hits")
     )
-    hasher = FeatureHasher(inputCols=names, categoricalCols=names, outputCol="_features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        featuresCol="_features",
-        weightCol="weight",
-        probabilityCol="_chances",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=ridge / (trip_count or 1),
-        standardization=False,
-        maxIter=30,
-        tol=1e-5,
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
 
 
-def _score(trips: DataFrame, path: str) -> DataFrame:
-    scored = PipelineModel.load(path).transform(trips.withColumns(_categories()))
-    return scored.select(*trips.columns, vector_to_array(F.col("_chances"))[1].alias("_outcome"))
+def _regress(cells: DataFrame, penalty: float) -> dict[str, float]:
+    usage = cells.select(F.explode("categories").alias("category"), TRIPS).groupBy("category").sum(TRIPS)
+    known = [row.category for row in usage.orderBy(F.desc(f"sum({TRIPS})"), "category").take(MAX_EFFECTS)]
+    encoder = CountVectorizerModel.from_vocabulary(known, inputCol="categories", outputCol="features")
+    weights = F.create_map(F.lit(1.0), F.col("hits"), F.lit(0.0), F.col(TRIPS) - F.col("hits"))
+    examples = encoder.transform(cells).select("features", F.explode(weights).alias("label", "weight"))
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=25, tol=1e-5)
+    fitted = regression.fit(materialize(examples.where(F.col("weight") > 0)))
+    return {f"{INTERCEPT}=0": fitted.intercept, **dict(zip(known, fitted.coefficients.toArray()))}
+
+
+def _score(trips: DataFrame, path: str, name: str) -> DataFrame:
+    model = trips.sparkSession.read.schema(MODEL_SCHEMA).parquet(path)
+    model_bytes = measure_bytes(model)
+    scored, log_odds = trips, F.lit(model.where(F.col("factor") == INTERCEPT).first().effect)
+    for factor, level in _factors().items():
+        key, effect = f"_{factor}", f"_{factor}_effect"
+        effects = model.where(F.col("factor") == factor).select("level", "effect").toDF(key, effect)
+        scored = join_lookup(scored.withColumn(key, level), effects, [key], known_bytes=model_bytes)
+        log_odds += or_default(effect, 0.0)
+    return scored.select(*trips.columns, (1 / (1 + F.exp(-log_odds))).alias(name))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tipscope.functions.numbers import clip, magnitude_band, or_default
 from tipscope.models.features import daypart, fare_band
 from tipscope.operators.cleaning import with_pickup_hour
-from tipscope.operators.joins import join_lookup
-from tipscope.schema import DROPOFF, DROPOFF_ID, FARE, MISSING, PICKUP, TIP, TRIPS, ZONE_ID
+from tipscope.operators.joins import join_lookup, measure_bytes
+from tipscope.schema import DISTANCE, DROPOFF, DROPOFF_ID, FARE, MISSING, PICKUP, RATE_CODE, TIP, TRIPS, ZONE_ID
 from tipscope.workspace import materialize
 
-DISTANCE = "trip_distance"
 # Readings are counted in steps of 2% and within this range, so a group has at most 1,501 distinct ones.
 STEP = 0.02
 MAX_READING = 15.0
@@ -52,7 +51,7 @@ def _checks() -> list[_Check]:
     return [
         _Check("distance", F.col(DISTANCE) * 10, (ZONE_ID, DROPOFF_ID)),
         _Check("duration", F.timestamp_diff("SECOND", PICKUP, DROPOFF) / 60, (distance_band, daypart())),
-        _Check("fare", F.col(FARE), (distance_band, "ratecodeid")),
+        _Check("fare", F.col(FARE), (distance_band, RATE_CODE)),
         _Check("tip", F.abs(F.nullif(TIP, F.lit(0.0))), (fare_band(),), two_sided=False),
     ]
 
@@ -62,20 +61,14 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
     The rows with a null group hold each check's norm over all trips.
     """
-    readings = [
-        F.struct(
-            F.lit(check.name).alias("check"),
-            check.group().alias("group"),
-            (F.rint(check.reading() / STEP) * STEP).alias("reading"),
-        )
-        for check in _checks()
-    ]
+    checks = _checks()
+    readings = F.array(*(F.struct(check.group().alias("group"), check.reading().alias("exact")) for check in checks))
     counts = (
         with_pickup_hour(trips)
-        .select(F.inline(F.array(*readings)))
-        .where(F.isnotnull("reading"))
-        .groupBy("check", "group", "reading")
-        .agg(F.count("*").alias(TRIPS))
+        .select(F.posexplode_outer(readings).alias("index", "found"))
+        .groupBy("index", "found.group", (F.rint(F.col("found.exact") / STEP) * STEP).alias("reading"))
+        .agg(F.count("found.exact").alias(TRIPS))
+        .withColumn("check", F.lit([check.name for check in checks])[F.col("index")])
     )
     quartiles = F.percentile("reading", [0.25, 0.5, 0.75], F.col(TRIPS))
     return materialize(
@@ -95,22 +88,22 @@ def with_suspicion(trips: DataFrame, norms: DataFrame, threshold: float = SUSPEC
     A z is in standard deviations from the norm. A missing reading has none and counts against nothing.
     """
     overall = {norm["check"]: norm for norm in norms.where(F.isnull("group")).collect()}
-    scored, findings = with_pickup_hour(trips), []
+    norm_bytes = measure_bytes(norms)
+    scored, sizes = with_pickup_hour(trips), {}
     for check in _checks():
         own = norms.where(F.col("check") == check.name).select("group", "centre", "spread")
         fallback = overall.get(check.name, {"centre": None, "spread": None})
         centre, spread = (F.coalesce(name, F.lit(fallback[name])) for name in ("centre", "spread"))
-        scored = join_lookup(scored.withColumn("group", check.group()), own, ["group"])
+        scored = join_lookup(scored.withColumn("group", check.group()), own, ["group"], known_bytes=norm_bytes)
         scored = scored.withColumn(f"{check.name}_z", (check.reading() - centre) / spread).drop(*own.columns)
-        z = or_default(f"{check.name}_z", 0.0)
-        size = F.abs(z) if check.two_sided else F.greatest(z, F.lit(0.0))
-        findings.append(F.struct(size.alias("score"), F.lit(check.name).alias("reason")))
+        z = F.col(f"{check.name}_z")
+        sizes[check.name] = F.abs(z) if check.two_sided else z
 
-    worst = F.col("worst")
-    return scored.withColumn("worst", F.greatest(*findings)).select(
+    score = F.col("score")
+    return scored.withColumn("score", F.greatest(F.lit(0.0), *sizes.values())).select(
         *trips.columns,
-        *(f"{check.name}_z" for check in _checks()),
-        worst["score"].alias("score"),
-        F.when(worst["score"] > 0, worst["reason"]).alias("reason"),
-        (worst["score"] > threshold).alias("suspect"),
+        *(f"{name}_z" for name in sizes),
+        score,
+        F.coalesce(*(F.when(size == score, name) for name, size in sizes.items())).alias("reason"),
+        (score > threshold).alias("suspect"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import or_default
-from tipscope.operators.joins import keep_matching
+from tipscope.operators.joins import broadcast_if_small, keep_matching
 from tipscope.schema import (
     AVG_PCT,
     DELIVERY_COLUMNS,
@@ -17,14 +17,16 @@ from tipscope.schema import (
     FARE,
     PICKUP,
     SOURCE_FILE,
+    SUM_PCT,
     TIP,
     TIP_PCT,
     TRIPS,
+    VENDOR,
     ZONE_ID,
 )
 
 # The columns in which a reversal equals the trip that it undoes.
-RIDE_COLUMNS = (PICKUP, DROPOFF, ZONE_ID, DROPOFF_ID, "vendorid")
+RIDE_COLUMNS = (PICKUP, DROPOFF, ZONE_ID, DROPOFF_ID, VENDOR)
 
 
 def identity_columns(trips: DataFrame) -> list[str]:
@@ -42,25 +44,54 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def unseen_trips(trips: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``trips``, which are read twice, that are not among the usually far more ``seen`` ones.
+
+    If the new trips' hashes can be broadcast, only the seen trips that share one are shuffled.
+    """
+    identity = identity_columns(trips)
+    hashes = broadcast_if_small(trips.select(F.xxhash64(*identity).alias("_hash")))
+    if hashes is not None:
+        seen = seen.join(hashes, F.xxhash64(*identity) == F.col("_hash"), "left_semi")
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+    return trips.alias("new").join(seen.alias("old"), same, "left_anti")
+
+
 def net_of_reversals(trips: DataFrame) -> DataFrame:
     """Each zone's mean over finite rated trips, before and after removing reversals with the trips they undo."""
+    charges, reversals = F.col("charges"), F.col("reversals")
+    rows, pairs = charges + reversals, F.least(charges, reversals)
+    # Charges that can pair up have the same percent. A reversal's is 0, since its fare is negative.
+    kept_pct = F.col(SUM_PCT) * (charges - pairs) / F.greatest(charges, F.lit(1))
+    return (
+        _pairing_groups(trips)
+        .groupBy(ZONE_ID)
+        .agg(
+            F.sum(rows).alias(TRIPS),
+            F.sum(pairs).alias("pairs"),
+            F.sum(reversals - pairs).alias("unpaired_reversals"),
+            (F.sum(SUM_PCT) / F.sum(rows)).alias(AVG_PCT),
+            F.try_divide(F.sum(kept_pct), F.sum(rows - 2 * pairs)).alias("net_tip_pct"),
+        )
+    )
+
+
+def _pairing_groups(trips: DataFrame) -> DataFrame:
+    """Count ``charges`` and ``reversals`` in groups within which any reversal pairs with any charge."""
     reversal = or_default(F.col(FARE) < 0, False)
     sign = F.when(reversal, -1.0).otherwise(1.0)
-    # With the reversals' signs turned back, a group holds charges and reversals that can all pair up.
-    rides = trips.groupBy(*RIDE_COLUMNS, sign * F.col(FARE), sign * or_default(TIP, 0.0)).agg(
-        F.count_if(~reversal).alias("charges"),
-        F.count_if(reversal).alias("reversals"),
-        or_default(F.max(F.when(~reversal, F.col(TIP_PCT))), 0.0).alias("charge_pct"),
-    )
-    charges, reversals, charge_pct = F.col("charges"), F.col("reversals"), F.col("charge_pct")
-    rows, pairs = charges + reversals, F.least(charges, reversals)
-    # A reversal's own percent is 0, since its fare is negative.
-    return rides.groupBy(ZONE_ID).agg(
-        F.sum(rows).alias(TRIPS),
-        F.sum(pairs).alias("pairs"),
-        F.sum(reversals - pairs).alias("unpaired_reversals"),
-        (F.sum(charges * charge_pct) / F.sum(rows)).alias(AVG_PCT),
-        F.try_divide(F.sum((charges - pairs) * charge_pct), F.sum(rows - 2 * pairs)).alias("net_tip_pct"),
+    keys = [*map(F.col, RIDE_COLUMNS), sign * F.col(FARE), sign * or_default(TIP, 0.0)]
+
+    # Reversals are rare. If their rides can be broadcast, all other rides fall into one group per zone
+    # before the shuffle. The hash only narrows the search; the values still decide what pairs.
+    ride = F.xxhash64(*RIDE_COLUMNS)
+    reversed_rides = broadcast_if_small(trips.where(F.col(FARE) < 0).select(ride.alias("_ride")).distinct())
+    if reversed_rides is not None:
+        trips = trips.join(reversed_rides, ride == F.col("_ride"), "left")
+        keys = [F.when(F.isnotnull("_ride"), key) for key in keys]
+
+    return trips.groupBy(ZONE_ID, *(key.alias(f"_key{index}") for index, key in enumerate(keys))).agg(
+        F.count_if(~reversal).alias("charges"), F.count_if(reversal).alias("reversals"), F.sum(TIP_PCT).alias(SUM_PCT)
     )
 
 

@@ -29,26 +29,28 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """``rows`` computed and marked for broadcasting, or None if they measure too large for that."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if measure_bytes(rows) <= BROADCAST_BYTES else None
+
+
 def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", known_bytes: int | None = None
 ) -> DataFrame:
     """An inner or left join that broadcasts ``lookup`` if it measures small, and else salts the hot keys.
 
     ``lookup`` is read once more to measure it, so one that is costly to compute should be materialized.
+    For a part of a table that has been measured already, pass that table's size as ``known_bytes``.
     A stream cannot be searched for hot keys beforehand; the size of its batches bounds them.
     """
     keys = list(on)
-    if measure_bytes(lookup) <= broadcast_bytes:
+    if (measure_bytes(lookup) if known_bytes is None else known_bytes) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         return facts.join(lookup.hint("merge"), keys, how)
 
-    spread = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
+    spread = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_tasks"))
     hot = F.broadcast(materialize(spread.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS)))
     tasks = or_default("_tasks", 1)
     # The input partition is a salt that survives a retry and also separates identical rows.

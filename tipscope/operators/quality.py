@@ -1,10 +1,12 @@
 """Checks that show what the rankings would silently drop or absorb. All take raw trips."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import is_finite, or_default
-from tipscope.operators.cleaning import with_pickup_hour, zone_id_of
+from tipscope.operators.cleaning import union_all, with_pickup_hour, zone_id_of
 from tipscope.schema import FARE, HOUR, MISSING, PICKUP, SOURCE_FILE, TIP, TRIPS, ZONE_ID
 
 VERDICT = "verdict"
@@ -43,21 +45,13 @@ def id_readings(trips: DataFrame) -> DataFrame:
     return spellings.select("raw_id", zone_id.alias(ZONE_ID), (zone_id >= 0).alias("kept"), TRIPS)
 
 
-def file_profiles(trips: DataFrame) -> DataFrame:
-    """Per delivered file: its rows, dropped rows, zones, nulls, extreme amounts and stored types.
+def file_profiles(layouts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Per layout and delivered file: its rows, dropped rows, zones, nulls, extreme amounts and stored types.
 
-    ``trips`` comes from ``profile_input``. Counting per zone first gives the distinct zones without
-    shuffling any trip.
+    ``layouts`` pairs a name with trips in their stored types. Counting per zone first gives the distinct
+    zones without shuffling any trip.
     """
-    by_zone = trips.groupBy("layout", SOURCE_FILE, *TYPE_COLUMNS.values(), ZONE_ID).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("no_time").alias("null_times"),
-        F.count_if(F.isnull(FARE)).alias("null_fares"),
-        F.count_if(F.isnull(TIP)).alias("null_tips"),
-        F.min(F.when(is_finite(FARE), F.col(FARE))).alias("min_fare"),
-        F.max(F.when(is_finite(FARE), F.col(FARE))).alias("max_fare"),
-        F.max(F.when(is_finite(TIP), F.col(TIP))).alias("max_tip"),
-    )
+    by_zone = union_all(_zone_profiles(trips).withColumn("layout", F.lit(name)) for name, trips in layouts)
     return by_zone.groupBy("layout", SOURCE_FILE).agg(
         F.sum("row_count").alias("row_count"),
         F.sum(F.when(F.isnull(ZONE_ID), F.col("row_count")).otherwise(0)).alias("dropped_rows"),
@@ -69,14 +63,18 @@ def file_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def profile_input(trips: DataFrame, layout: str) -> DataFrame:
-    """Reduce trips that share their stored types to the columns that ``file_profiles`` needs."""
-    zone_id = zone_id_of(trips)
-    return trips.select(
-        F.lit(layout).alias("layout"),
-        SOURCE_FILE,
-        *(F.lit(trips.schema[name].dataType.simpleString()).alias(title) for name, title in TYPE_COLUMNS.items()),
-        F.when(zone_id >= 0, zone_id).alias(ZONE_ID),
-        F.isnull(PICKUP).alias("no_time"),
-        *(F.col(name).try_cast("double").alias(name) for name in (FARE, TIP)),
+def _zone_profiles(trips: DataFrame) -> DataFrame:
+    fare, tip = (F.col(name).try_cast("double") for name in (FARE, TIP))
+    finite_fare, finite_tip = (F.when(is_finite(amount), amount) for amount in (fare, tip))
+    by_raw_id = trips.groupBy(SOURCE_FILE, ZONE_ID).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(PICKUP)).alias("null_times"),
+        F.count_if(F.isnull(FARE)).alias("null_fares"),
+        F.count_if(F.isnull(TIP)).alias("null_tips"),
+        F.min(finite_fare).alias("min_fare"),
+        F.max(finite_fare).alias("max_fare"),
+        F.max(finite_tip).alias("max_tip"),
     )
+    zone_id = zone_id_of(trips)
+    types = {title: F.lit(trips.schema[name].dataType.simpleString()) for name, title in TYPE_COLUMNS.items()}
+    return by_raw_id.withColumns({ZONE_ID: F.when(zone_id >= 0, zone_id), **types})

@@ -40,12 +40,11 @@ def pickup_hours_by_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_trip_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Profile the values of every delivered file; the JSON report at ``output`` adds its stored types."""
-    inputs = (
-        quality.profile_input(layout.trips, name)
+    profiles = quality.file_profiles(
+        (name, layout.trips)
         for name in TRIP_LAYOUTS
         for layout in scan_layouts(spark, table_path(folder, name), columns=(SOURCE_FILE, *WORKING_COLUMNS))
     )
-    profiles = quality.file_profiles(cleaning.union_all(inputs))
     path = output or scratch_path(spark, "profiles")
     exports.write_json(profiles, path)
     return exports.read_json(spark, path, profiles.schema).drop(*quality.TYPE_COLUMNS.values())

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tipscope.models import clustering, effects, forecast, habits, hour_grid, imputation, prediction
 from tipscope.models.smoothing import smoothed_means
-from tipscope.models.suspects import DISTANCE, learn_norms, with_suspicion
+from tipscope.models.suspects import learn_norms, with_suspicion
 from tipscope.operators.cleaning import card_trips, dated_trips, finite_trips
 from tipscope.operators.lookup import with_zone_names
 from tipscope.operators.ranking import with_position
 from tipscope.schema import (
+    DISTANCE,
     DROPOFF,
     DROPOFF_ID,
     FARE,
     FILE_MONTH,
     PICKUP,
+    RATE_CODE,
     SOURCE_FILE,
     TIP,
     WORKING_COLUMNS,
@@ -100,6 +102,6 @@ def impute_cash_tips(spark: SparkSession, folder: str) -> DataFrame:
 def score_suspect_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Learn what normal trips look like, and score every trip as a possible meter or keying error."""
     trips = read_table(spark, folder, "trips").select(
-        SOURCE_FILE, ZONE_ID, DROPOFF_ID, PICKUP, DROPOFF, "ratecodeid", DISTANCE, FARE, TIP
+        SOURCE_FILE, ZONE_ID, DROPOFF_ID, PICKUP, DROPOFF, RATE_CODE, DISTANCE, FARE, TIP
     )
     return with_suspicion(trips, learn_norms(trips))

@@ -6,7 +6,10 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 FARE = "fare_amount"
 TIP = "tip_amount"
+DISTANCE = "trip_distance"
 PAYMENT = "payment_type"
+RATE_CODE = "ratecodeid"
+VENDOR = "vendorid"
 SOURCE_FILE = "source_file"
 FILE_MONTH = "file_month"
 LOOKUP_ID = "locationid"

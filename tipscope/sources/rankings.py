@@ -32,7 +32,7 @@ def write_ranking(ranking: DataFrame, path: str, file_format: str = "json", sing
     One file suits a top list. For a ranking of all zones, ``single_file=False`` writes ordered parts.
     """
     order = (F.desc(AVG_PCT), F.asc(ZONE_ID))
-    ordered = ranking.repartition(1).sortWithinPartitions(*order) if single_file else ranking.orderBy(*order)
+    ordered = ranking.coalesce(1).sortWithinPartitions(*order) if single_file else ranking.orderBy(*order)
     _WRITERS[file_format](ordered.select(*RANKING_COLUMNS).toDF(*_FIELDS), path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tipscope.functions.numbers import or_default
 from tipscope.functions.times import month_label, month_of
 from tipscope.operators.cleaning import finite_trips, rated_trips, zone_id_of
-from tipscope.operators.corrections import distinct_trips, identity_columns
+from tipscope.operators.corrections import distinct_trips, unseen_trips
 from tipscope.operators.cumulative import TOTAL, nearest_rank, running_totals, value_counts
 from tipscope.operators.distributions import EXCESS_MARGIN
 from tipscope.operators.joins import join_lookup
@@ -30,6 +30,7 @@ from tipscope.sources.exports import replace_partitions, save_table
 from tipscope.sources.files import child_names
 from tipscope.sources.stores import read_or_empty
 from tipscope.streaming.base import StreamJob
+from tipscope.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,7 @@ class UniqueTrips(StreamJob):
         fresh = distinct_trips(batch).drop("copies")
         if folders := self._stored_months_of(batch):
             stored = self.spark.read.schema(self._stored_schema()).option("basePath", self.path("trips"))
-            seen = stored.parquet(*folders).where(F.col("batch") < batch_id)
-            same = [fresh[name].eqNullSafe(seen[name]) for name in identity_columns(batch)]
-            fresh = fresh.join(seen, same, "left_anti")
+            fresh = unseen_trips(materialize(fresh), stored.parquet(*folders).where(F.col("batch") < batch_id))
         placed = fresh.withColumns({MONTH: month_label(PICKUP), "batch": F.lit(batch_id)})
         replace_partitions(placed.hint("rebalance", MONTH), self.path("trips"), MONTH, "batch")
 
