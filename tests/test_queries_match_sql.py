@@ -1,19 +1,21 @@
 """Every query that SQL can state returns what its SQL does, on typical, awkward and empty data."""
 
+from importlib import import_module
+from importlib.util import find_spec
+
 import pytest
 
 from tests.support import assert_same_table, sql_table
-from tipscope.plans import breakdowns_sql, deliveries_sql, distributions_sql, rankings_sql, steps_sql, streams_sql
 from tipscope.plans.catalog import all_queries
 
+
+def statement_of(query):
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
 QUERIES = all_queries()
-SQL_MODULES = (breakdowns_sql, deliveries_sql, distributions_sql, rankings_sql, steps_sql, streams_sql)
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for name, query in QUERIES.items()
-    for module in SQL_MODULES
-    if module.__name__ == f"{query.__module__}_sql" and hasattr(module, name.upper())
-}
+STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := statement_of(query))}
 
 
 def check(spark, folder, name):

@@ -73,10 +73,12 @@ def test_a_file_without_a_working_column_is_an_error(spark, tmp_path, either_way
         load_trips(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_the_lookup_is_read_as_text_in_line_order(spark, tmp_path, line_end):
-    lines = ['"LocationID","Borough","Zone"', '007,"N/A"," a, ""b"" \\"', '2,"",', "x,Unknown,null", ""]
-    (tmp_path / "zones.csv").write_text(line_end.join(lines), newline="")
+@pytest.mark.parametrize("first_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("later_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("header", ['"LocationID","Borough","Zone"', "\ufefflocationid,borough,zone"])
+def test_the_lookup_is_read_as_text_in_line_order(spark, tmp_path, header, first_end, later_end):
+    lines = ['007,"N/A"," a, ""b"" \\"', '2,"",', "x,Unknown,null", ""]
+    (tmp_path / "zones.csv").write_bytes((header + first_end + later_end.join(lines)).encode())
     assert tuples(read_zone_lines(spark, str(tmp_path / "zones.csv"))) == [
         (1, "007", "N/A", ' a, "b" \\'),
         (2, "2", None, None),
@@ -113,6 +115,15 @@ def test_every_part_of_a_csv_export_has_a_header(spark, tmp_path):
     assert tuples(exports.read_csv(spark, str(tmp_path), table.schema)) == [(n, f"a\n{n}") for n in range(10)]
 
 
+@pytest.mark.parametrize("write", [exports.write_csv, exports.write_json, exports.save_table])
+def test_a_write_refuses_to_replace_other_files(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="holds notes.txt"):
+            write(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_scratch_paths_are_new_and_in_the_configured_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second

@@ -1,5 +1,6 @@
 """Streams give the batch result however files arrive, and wherever a run stops."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -95,6 +96,13 @@ def test_a_stop_inside_a_merge_neither_loses_nor_doubles(spark, tmp_path, delive
     assert spark.streams.active == []
 
 
+def test_a_file_with_an_old_time_of_change_is_not_skipped(spark, tmp_path, deliver):
+    job = PickupSpells(spark, str(tmp_path / "job"))
+    deliver(job, "2023-01-10")
+    os.utime(write_parquet(tmp_path / "inbox" / "restored.parquet", [trip(time="2023-01-20")]), (1e9, 1e9))
+    assert deliver(job).count() == 2
+
+
 def test_a_polling_job_picks_up_files_while_it_runs(spark, tmp_path):
     job, inbox = PickupSpells(spark, str(tmp_path / "job")), tmp_path / "inbox"
     inbox.mkdir()

@@ -4,10 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import as_column, clip, is_finite, magnitude_band, or_default
-from tipscope.schema import FARE, HOUR
+from tipscope.schema import CHARGES, FARE, HOUR
 
-# What a passenger is charged besides the fare.
-CHARGES = ("extra", "transit_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
 # A bill above this is taken for a keying error, and no tip is expected to grow with it.
 MAX_BILL = 500.0
 DAYPART_HOURS = 4

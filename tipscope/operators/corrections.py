@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import or_default
-from tipscope.operators.joins import broadcast_if_small, keep_matching
+from tipscope.operators.joins import broadcast_if_small, join_lookup, keep_matching
 from tipscope.schema import (
     AVG_PCT,
     DELIVERY_COLUMNS,
@@ -24,6 +24,7 @@ from tipscope.schema import (
     VENDOR,
     ZONE_ID,
 )
+from tipscope.workspace import materialize
 
 # The columns in which a reversal equals the trip that it undoes.
 RIDE_COLUMNS = (PICKUP, DROPOFF, ZONE_ID, DROPOFF_ID, VENDOR)
@@ -95,6 +96,12 @@ def _pairing_groups(trips: DataFrame) -> DataFrame:
     )
 
 
+def latest_editions(stored: DataFrame, reissued: DataFrame) -> DataFrame:
+    """The rows of ``reissued``, and the ``stored`` rows of every file that it does not replace."""
+    replaced = materialize(reissued.select(SOURCE_FILE).distinct())
+    return reissued.unionByName(join_lookup(stored, replaced, [SOURCE_FILE], "left_anti"))
+
+
 def reissue_differences(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     """The records of the reissued files whose number of copies changed, with ``old_copies`` and ``new_copies``."""
     old = keep_matching(stored, reissued, SOURCE_FILE).withColumn("_new", F.lit(False))

@@ -60,10 +60,12 @@ def trimmed_means(trips: DataFrame, cut_percent: int = 5) -> DataFrame:
 
 def confidence_intervals(trips: DataFrame, min_trips: int = 30, z: float = Z_95) -> DataFrame:
     """The normal confidence interval of the mean of each zone with at least ``min_trips`` trips."""
+    # Merging the tasks' moments can leave a trace of spread among equal values.
+    spread = F.when(F.min(TIP_PCT) < F.max(TIP_PCT), F.stddev_samp(TIP_PCT)).otherwise(0.0)
     margin = z * F.col("sd_tip_pct") / F.sqrt(TRIPS)
     return (
         trips.groupBy(ZONE_ID)
-        .agg(F.count("*").alias(TRIPS), F.avg(TIP_PCT).alias(AVG_PCT), F.stddev_samp(TIP_PCT).alias("sd_tip_pct"))
+        .agg(F.count("*").alias(TRIPS), F.avg(TIP_PCT).alias(AVG_PCT), spread.alias("sd_tip_pct"))
         .where(F.col(TRIPS) >= min_trips)
         .withColumns({"low_pct": F.col(AVG_PCT) - margin, "high_pct": F.col(AVG_PCT) + margin})
     )

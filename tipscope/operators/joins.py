@@ -38,7 +38,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", known_bytes: int | None = None
 ) -> DataFrame:
-    """An inner or left join that broadcasts ``lookup`` if it measures small, and else salts the hot keys.
+    """An inner, left or anti join that broadcasts ``lookup`` if it measures small, and else salts the hot keys.
 
     ``lookup`` is read once more to measure it, so one that is costly to compute should be materialized.
     For a part of a table that has been measured already, pass that table's size as ``known_bytes``.
@@ -59,11 +59,11 @@ def join_lookup(
     return salted.drop("_tasks").join(copied.drop("_tasks").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, column: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` occurs in ``wanted``."""
     keys = wanted.select(column).distinct()
-    listed = [value for (value,) in keys.take(max_listed + 1)]
-    if len(listed) <= max_listed:
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
         return rows.where(F.col(column).isin(listed))
     return join_lookup(rows, materialize(keys), [column], "inner").select(*rows.columns)
 

@@ -6,8 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import is_finite, or_default
+from tipscope.functions.times import date_of, month_of
 from tipscope.operators.cleaning import union_all, with_pickup_hour, zone_id_of
-from tipscope.schema import FARE, HOUR, MISSING, PICKUP, SOURCE_FILE, TIP, TRIPS, ZONE_ID
+from tipscope.schema import (
+    CHARGES,
+    DATE,
+    FARE,
+    FILE_MONTH,
+    HOUR,
+    MISSING,
+    PICKUP,
+    SOURCE_FILE,
+    TIP,
+    TOTAL_AMOUNT,
+    TRIPS,
+    VENDOR,
+    ZONE_ID,
+)
 
 VERDICT = "verdict"
 ACCEPTED = "ok"
@@ -45,6 +60,47 @@ def id_readings(trips: DataFrame) -> DataFrame:
     return spellings.select("raw_id", zone_id.alias(ZONE_ID), (zone_id >= 0).alias("kept"), TRIPS)
 
 
+def total_mismatches(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per file and vendor: the rows whose total differs from the sum of fare, tip and charges, and by how much.
+
+    A null part counts as 0. A row without a total, or with an amount that is not finite, is unchecked.
+    """
+    excess = F.col("excess")
+    mismatch = F.when(is_finite(excess) & (F.abs(excess) > tolerance), excess)
+    return (
+        trips.withColumn("excess", F.col(TOTAL_AMOUNT) - sum(or_default(part, 0.0) for part in (FARE, TIP, *CHARGES)))
+        .groupBy(SOURCE_FILE, or_default(VENDOR, MISSING).alias(VENDOR))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~is_finite(excess)).alias("unchecked_rows"),
+            F.count(mismatch).alias("mismatched_rows"),
+            or_default(F.sum(mismatch), 0.0).alias("net_excess"),
+            F.max(F.abs(mismatch)).alias("largest_mismatch"),
+        )
+    )
+
+
+def day_coverage(trips: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Every date of every delivery month, with the trips that this delivery has for it and a ``status``.
+
+    A date is 'missing' without trips, and 'thin' or 'heavy' if they are off by more than ``factor`` from
+    ``usual_trips``, the median of that weekday in that month.
+    """
+    own_date = F.when(month_of(PICKUP) == month_of(FILE_MONTH), date_of(PICKUP))
+    counted = trips.groupBy(month_of(FILE_MONTH).alias(FILE_MONTH), own_date.alias(DATE)).count()
+    by_date = F.map_from_entries(F.collect_list(F.when(F.isnotnull(DATE), F.struct(DATE, "count"))))
+    found, usual = F.col(TRIPS), F.col("usual_trips")
+    status = F.when(found == 0, "missing").when(found < usual / factor, "thin").when(found > usual * factor, "heavy")
+    return (
+        counted.groupBy(FILE_MONTH)
+        .agg(by_date.alias("by_date"))
+        .withColumn(DATE, F.explode(F.sequence(FILE_MONTH, F.last_day(FILE_MONTH))))
+        .select(FILE_MONTH, DATE, or_default(F.try_element_at("by_date", DATE), 0).alias(TRIPS))
+        .withColumn("usual_trips", F.median(TRIPS).over(Window.partitionBy(FILE_MONTH, F.weekday(DATE))))
+        .withColumn("status", status.otherwise("usual"))
+    )
+
+
 def file_profiles(layouts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Per layout and delivered file: its rows, dropped rows, zones, nulls, extreme amounts and stored types.
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tipscope.plans import breakdowns, deliveries, distributions, estimates, learning, rankings, steps, streams
+from tipscope.plans import audits, breakdowns, deliveries, distributions, estimates, learning, rankings, steps, streams
 
-TOPICS = (rankings, deliveries, breakdowns, distributions, estimates, learning, streams, steps)
+TOPICS = (rankings, deliveries, audits, breakdowns, distributions, estimates, learning, streams, steps)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -12,6 +12,25 @@ from tipscope.plans.common_sql import (
     text_id,
 )
 
+
+def net_of_reversals(trips: str) -> str:
+    """Each zone's ``trips``, with the n-th reversal of a ride paired with its n-th charge."""
+    return f"""
+WITH numbered AS (
+    SELECT pulocationid, tip_pct, fare_amount AS fare, coalesce(tip_amount, 0) AS tip,
+           (vendorid, pulocationid, dolocationid, tpep_pickup_datetime, tpep_dropoff_datetime)::VARCHAR AS ride,
+           row_number() OVER (PARTITION BY ride, fare, tip) AS nth
+    FROM {trips}),
+marked AS (
+    SELECT a.*, b.nth IS NOT NULL AS paired
+    FROM numbered a LEFT JOIN (FROM numbered WHERE fare <> 0 AND NOT isnan(fare)) b
+      ON a.ride = b.ride AND a.nth = b.nth AND a.fare = -b.fare AND a.tip = -b.tip)
+SELECT pulocationid, count(*) AS trips, count(*) FILTER (paired AND fare < 0) AS pairs,
+       count(*) FILTER (NOT paired AND fare < 0) AS unpaired_reversals,
+       avg(tip_pct) AS avg_tip_pct, avg(tip_pct) FILTER (NOT paired) AS net_tip_pct
+FROM marked GROUP BY 1"""
+
+
 CLEAN_LOCATION_IDS = f"""
 SELECT raw_id, id AS pulocationid, id >= 0 AS kept, count(*) AS trips
 FROM (SELECT pulocationid AS raw_id, coalesce({text_id("pulocationid")}, -1) AS id FROM trips_text)
@@ -61,20 +80,7 @@ FROM (
            first(source_file ORDER BY file_month, source_file) AS kept
     FROM trips GROUP BY ALL)"""
 
-CANCEL_REVERSED_TRIPS = f"""
-WITH numbered AS (
-    SELECT pulocationid, tip_pct, fare_amount AS fare, coalesce(tip_amount, 0) AS tip,
-           (vendorid, pulocationid, dolocationid, tpep_pickup_datetime, tpep_dropoff_datetime)::VARCHAR AS ride,
-           row_number() OVER (PARTITION BY ride, fare, tip) AS nth
-    FROM {FINITE}),
-marked AS (
-    SELECT a.*, b.nth IS NOT NULL AS paired
-    FROM numbered a LEFT JOIN (FROM numbered WHERE fare <> 0 AND NOT isnan(fare)) b
-      ON a.ride = b.ride AND a.nth = b.nth AND a.fare = -b.fare AND a.tip = -b.tip)
-SELECT pulocationid, count(*) AS trips, count(*) FILTER (paired AND fare < 0) AS pairs,
-       count(*) FILTER (NOT paired AND fare < 0) AS unpaired_reversals,
-       avg(tip_pct) AS avg_tip_pct, avg(tip_pct) FILTER (NOT paired) AS net_tip_pct
-FROM marked GROUP BY 1"""
+CANCEL_REVERSED_TRIPS = net_of_reversals(FINITE)
 
 DIFF_REISSUED_FILES = """
 WITH editions AS (

@@ -6,9 +6,9 @@ Given the same ``output`` again, a job resumes from its checkpoint and reads onl
 from pyspark.sql import DataFrame, SparkSession
 
 from tipscope.schema import DROPOFF_ID, FARE, PICKUP, TIP, ZONE_ID
-from tipscope.sources.dataset import TABLES, read_table, table_pattern
-from tipscope.streaming.base import trip_stream
-from tipscope.streaming.rankings import LiveHourlyStats, LiveRankings
+from tipscope.sources.dataset import TABLES, TRIP_LAYOUTS, read_table, table_pattern
+from tipscope.streaming.base import file_stream, trip_stream
+from tipscope.streaming.rankings import LiveHourlyStats, LiveRankings, MixedLayoutRankings
 from tipscope.streaming.timelines import DailyClose, PickupSpells, SlidingTips
 from tipscope.streaming.trips import EnrichedTrips, TipAlerts, UniqueTrips
 from tipscope.workspace import scratch_path
@@ -32,6 +32,12 @@ def stream_top_zones(spark: SparkSession, folder: str, output: str | None = None
     return job.run(_arrivals(spark, folder))
 
 
+def stream_mixed_top_zones(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep both top-20 rankings current while files of all layouts arrive, reading each file once."""
+    job = MixedLayoutRankings(spark, output or scratch_path(spark, "rankings"), read_table(spark, folder, "zones"))
+    return job.run(file_stream(spark, table_pattern(folder, *TRIP_LAYOUTS)))
+
+
 def stream_sliding_tips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each borough's tipping over the last hour of pickup time, in steps of 15 minutes."""
     job = SlidingTips(spark, output or scratch_path(spark, "sliding"), read_table(spark, folder, "zones"))

@@ -1,6 +1,6 @@
 """The final results of ``plans.streams`` in plain SQL."""
 
-from tipscope.plans.common_sql import DATED, FINITE, RATED, TIP_PCT, both_rankings, named
+from tipscope.plans.common_sql import ALL_RATED, DATED, FINITE, RATED, TIP_PCT, both_rankings, named
 from tipscope.plans.distributions_sql import NUMBERED
 from tipscope.plans.rankings_sql import ZONE_HOUR_STATS
 
@@ -10,6 +10,7 @@ SELECT source_file, pulocationid, tpep_pickup_datetime, borough, zone, pickup_ho
 STREAM_ZONE_HOUR_STATS = ZONE_HOUR_STATS
 
 STREAM_TOP_ZONES = both_rankings(RATED, "zones")
+STREAM_MIXED_TOP_ZONES = both_rankings(ALL_RATED, "zones")
 
 STREAM_SLIDING_TIPS = f"""
 SELECT borough, time_bucket(INTERVAL 15 MINUTES, tpep_pickup_datetime) - to_minutes(15 * back) AS window_start,

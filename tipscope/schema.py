@@ -6,6 +6,7 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 FARE = "fare_amount"
 TIP = "tip_amount"
+TOTAL_AMOUNT = "total_amount"
 DISTANCE = "trip_distance"
 PAYMENT = "payment_type"
 RATE_CODE = "ratecodeid"
@@ -27,6 +28,8 @@ AVG_PCT = "avg_tip_pct"
 WORKING_COLUMNS = (ZONE_ID, PICKUP, FARE, TIP)
 # The columns that describe a row's delivery and not the trip itself, most significant first.
 DELIVERY_COLUMNS = (FILE_MONTH, SOURCE_FILE)
+# What a passenger is charged besides the fare.
+CHARGES = ("extra", "transit_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
 
 # Stands in for a zone id, hour or code that is absent or unreadable.
 MISSING = -1
@@ -39,7 +42,7 @@ CASH = 2
 
 HOURS_OF_DAY = range(24)
 
-_CHARGES = """
+_AMOUNTS = """
     fare_amount double, extra double, transit_tax double, tip_amount double, tolls_amount double,
     improvement_surcharge double, total_amount double, congestion_surcharge double, airport_fee double"""
 _DELIVERY = "source_file string, file_month date"
@@ -47,13 +50,13 @@ _DELIVERY = "source_file string, file_month date"
 TRIP_SCHEMA = f"""
     vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
     passenger_count double, trip_distance double, ratecodeid double, store_and_fwd_flag string,
-    pulocationid bigint, dolocationid bigint, payment_type bigint, {_CHARGES}, {_DELIVERY}"""
+    pulocationid bigint, dolocationid bigint, payment_type bigint, {_AMOUNTS}, {_DELIVERY}"""
 
 RECENT_TRIP_SCHEMA = f"""
     vendorid int, pulocationid int, dolocationid int,
     tpep_pickup_datetime timestamp_ltz, tpep_dropoff_datetime timestamp_ltz,
     passenger_count bigint, trip_distance double, ratecodeid bigint, store_and_fwd_flag string,
-    payment_type bigint, {_CHARGES}, cordon_fee double, {_DELIVERY}"""
+    payment_type bigint, {_AMOUNTS}, cordon_fee double, {_DELIVERY}"""
 
 TEXT_TRIP_SCHEMA = f"""
     tpep_pickup_datetime string, tpep_dropoff_datetime string,

@@ -27,9 +27,9 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def table_pattern(folder: str, table: str) -> str:
-    """A pattern that matches only ``table``. Streams refuse the plain path of a single file."""
-    return table_path(folder, f"{{{table}}}")
+def table_pattern(folder: str, *tables: str) -> str:
+    """One pattern that matches exactly ``tables``. Streams refuse the plain path of a single file."""
+    return table_path(folder, f"{{{','.join(tables)}}}")
 
 
 def trip_paths(folder: str) -> list[str]:

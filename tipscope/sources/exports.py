@@ -1,8 +1,14 @@
-"""Folders of CSV, JSON Lines and Parquet files. Every write replaces the folder's contents whole."""
+"""Folders of CSV, JSON Lines and Parquet files.
 
-from pyspark.sql import DataFrame, SparkSession
+A write replaces an earlier output whole. It refuses a folder that holds anything else, so that a mistyped
+location does not cost anyone their files.
+"""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tipscope.sources.files import InputError, child_names
+
 # Spark's default formats stop at milliseconds.
 _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -10,12 +16,21 @@ _TIME_FORMATS = {
 }
 # Quotes inside a field are doubled, as RFC 4180 has it and spreadsheet tools expect.
 _CSV_DIALECT = {"header": True, "escape": '"', **_TIME_FORMATS}
+# How the names begin that a finished or stopped write leaves in its folder.
+_OUTPUT_NAMES = ("part-", ".part-", "_", "._", ".spark-staging-")
+
+
+def _replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    own = _OUTPUT_NAMES + ((f"{partition_by}=",) if partition_by else ())
+    if foreign := [name for name in child_names(rows.sparkSession, path) if not name.startswith(own)]:
+        raise InputError(f"{path} holds {foreign[0]}, which is no earlier output; choose another location")
+    return rows.write.mode("overwrite")
 
 
 def write_csv(rows: DataFrame, path: str, trim: bool = False) -> None:
     """Write one CSV file with a header per partition; ``trim`` strips the padding around text."""
     padding = {"ignoreLeadingWhiteSpace": trim, "ignoreTrailingWhiteSpace": trim}
-    rows.write.options(**_CSV_DIALECT, **padding).csv(path, mode="overwrite")
+    _replacing(rows, path).options(**_CSV_DIALECT, **padding).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -25,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON Lines file per partition, leaving null fields out."""
-    rows.write.options(**_TIME_FORMATS).json(path, mode="overwrite", ignoreNullFields=True)
+    _replacing(rows, path).options(**_TIME_FORMATS).json(path, ignoreNullFields=True)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -35,8 +50,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a Parquet table and return the table as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = _replacing(rows, path, partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

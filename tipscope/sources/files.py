@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class InputError(ValueError):
-    """An input is not there, or lacks a column that the job needs."""
+    """A given location is unfit: an input is absent or lacks a column, or an output holds other files."""
 
 
 def _resolve(spark: SparkSession, path: str):

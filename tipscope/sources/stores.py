@@ -108,8 +108,9 @@ class MergedTable:
 
         merged = self.spark.read.schema(self.schema).parquet(pending)
         replace_partitions(merged.hint("rebalance", self.partition), self.path, self.partition)
-        for emptied in touched - self._partitions(merged):
-            save_table(merged.drop(self.partition).limit(0), f"{self.path}/{self.partition}={emptied}")
+        emptied = {f"{self.partition}={value}" for value in touched - self._partitions(merged)}
+        for name in emptied.intersection(child_names(self.spark, self.path)):
+            save_table(merged.drop(self.partition).limit(0), f"{self.path}/{name}")
 
     def _partitions(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.select(self.partition).distinct().collect()}

@@ -15,15 +15,18 @@ _HEADER = {LOOKUP_ID: "LocationID", "borough": "Borough", "zone": "Zone"}
 def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup with every field as text, under lower-case names, and number its lines.
 
-    Lines may end in LF or CRLF. Empty fields are null and all others stay as written. Lines are numbered
-    from 1 in file order, unless the file numbers them itself in a ``line_no`` field.
+    Each line may end in LF or CRLF. Empty fields are null and all others stay as written. Lines are
+    numbered from 1 in file order, unless the file numbers them itself in a ``line_no`` field.
     """
-    fields = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    # Left to guess, Spark takes the first line's end for all, and runs lines with the other kind together.
+    fields = spark.read.csv(path, header=True, escape='"', multiLine=True, lineSep="\n")
     if len(fields.inputFiles()) != 1:
         raise InputError(f"{path} must hold exactly one file, since the order of its lines matters")
-    fields = fields.toDF(*(name.lower() for name in fields.columns))
+    fields = fields.toDF(*(name.strip().lower() for name in fields.columns))
     if missing := [title for name, title in _HEADER.items() if name not in fields.columns]:
         raise InputError(f"{path} lacks {', '.join(missing)}")
+    last = fields.columns[-1]
+    fields = fields.withColumn(last, F.nullif(F.regexp_replace(fields[-1], r"\r\z", ""), F.lit("")))
     if LINE_NO in fields.columns:
         return fields.withColumn(LINE_NO, F.col(LINE_NO).try_cast("bigint"))
     # A file whose fields may span lines is never split, so these numbers have no gaps.

@@ -4,20 +4,32 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tipscope.schema import TRIP_SCHEMA
 
 # Bounds the work that a stop can waste when there is a large backlog.
 BATCH_BYTES = 256 * 2**30
+# By default Spark skips a file whose time of change is a week behind the newest, as a copied one's can be.
+MAX_FILE_AGE = "36500d"
 
 
 def trip_stream(
     spark: SparkSession, path: str, schema: str = TRIP_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in the folder or pattern ``path``, as a stream with a declared schema."""
+    return _arrivals(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder or pattern, for files that share no schema."""
+    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+    return _arrivals(spark, files_per_batch).load(path, format="binaryFile", schema=schema).select("path")
+
+
+def _arrivals(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Streaming jobs over the sums per zone and hour, which Spark keeps as state."""
+"""Streaming jobs over the sums per zone and hour."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tipscope.operators.cleaning import rated_trips
+from tipscope.jobs.rank import load_trips
+from tipscope.operators.cleaning import rated_trips, with_tip_pct
 from tipscope.operators.joins import upsert
 from tipscope.operators.lookup import with_zone_names
-from tipscope.operators.ranking import TOP_ZONES, Weighting, hourly_stats, rank_zones, stack_rankings
+from tipscope.operators.ranking import TOP_ZONES, Weighting, hourly_stats, merge_stats, rank_zones, stack_rankings
 from tipscope.schema import HOUR, ZONE_ID
-from tipscope.sources.files import exists
+from tipscope.sources.files import escape_pattern, exists
 from tipscope.sources.rankings import RANKING_SCHEMA, publish_ranking, ranking_path, read_ranking
 from tipscope.sources.stores import SnapshotStore, empty_table
 from tipscope.streaming.base import StreamJob
@@ -24,22 +25,17 @@ class LiveHourlyStats(StreamJob):
 
     zones: DataFrame
 
-    SCHEMA = "pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint, avg_tip_pct double"
-
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
         return {"stats": hourly_stats(rated_trips(trips)).writeStream.outputMode("update").foreachBatch(self._upsert)}
 
     def result(self) -> DataFrame:
-        return with_zone_names(self._store().read("stats"), self.zones)
+        return with_zone_names(_hourly_store(self).read("stats"), self.zones)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         # The rows hold totals and not increments, so a batch that is run again does no harm.
-        store = self._store()
+        store = _hourly_store(self)
         store.commit(stats=upsert(store.read("stats"), materialize(changed), [ZONE_ID, HOUR]))
 
-    def _store(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.path("stats"), {"stats": self.SCHEMA})
-
 
 @dataclass(frozen=True)
 class LiveRankings(StreamJob):
@@ -49,19 +45,46 @@ class LiveRankings(StreamJob):
     k: int = TOP_ZONES
 
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
-        hourly = hourly_stats(rated_trips(trips))
-        return {"rankings": hourly.writeStream.outputMode("complete").foreachBatch(self._publish_both)}
+        totals = hourly_stats(rated_trips(trips)).writeStream.outputMode("complete")
+        return {"rankings": totals.foreachBatch(lambda hourly, _: self.publish(materialize(hourly)))}
+
+    def publish(self, hourly: DataFrame) -> None:
+        """Replace the published lists with those of the already computed sums ``hourly``."""
+        run_together(self.spark, [partial(self._publish_one, hourly, weighting) for weighting in Weighting])
 
     def result(self) -> DataFrame:
         return stack_rankings({weighting: self._published(weighting) for weighting in Weighting})
 
-    def _publish_both(self, hourly: DataFrame, batch_id: int) -> None:
-        hourly = materialize(hourly)
-        run_together(self.spark, [partial(self._publish, hourly, weighting) for weighting in Weighting])
-
-    def _publish(self, hourly: DataFrame, weighting: Weighting) -> None:
+    def _publish_one(self, hourly: DataFrame, weighting: Weighting) -> None:
         publish_ranking(materialize(rank_zones(hourly, self.zones, weighting, self.k)), self.path("top"), weighting)
 
     def _published(self, weighting: Weighting) -> DataFrame:
         path = ranking_path(self.path("top"), weighting)
         return read_ranking(self.spark, path) if exists(self.spark, path) else empty_table(self.spark, RANKING_SCHEMA)
+
+
+class MixedLayoutRankings(LiveRankings):
+    """``LiveRankings`` for files whose column types differ. It runs on a ``file_stream``.
+
+    Each batch reads its own files as the ranking job does, and adds them to the stored sums. The store
+    gains one version per batch, which is how a batch that is run again knows that it is already in.
+    """
+
+    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"files": files.writeStream.foreachBatch(self.absorb)}
+
+    def absorb(self, files: DataFrame, batch_id: int) -> None:
+        """Add one batch of files to the sums, and publish the lists."""
+        store = _hourly_store(self)
+        version = store.version()
+        if version == batch_id:
+            trips = with_tip_pct(load_trips(self.spark, *(escape_pattern(path) for (path,) in files.collect())))
+            store.commit(stats=merge_stats(store.read("stats").unionByName(hourly_stats(trips)), ZONE_ID, HOUR))
+        elif version != batch_id + 1:
+            raise RuntimeError(f"The sums in {self.folder} do not belong to its checkpoint; start in a new folder")
+        self.publish(store.read("stats"))
+
+
+def _hourly_store(job: StreamJob) -> SnapshotStore:
+    schema = "pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint, avg_tip_pct double"
+    return SnapshotStore(job.spark, job.path("stats"), {"stats": schema})
