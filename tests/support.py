@@ -32,7 +32,8 @@ _ARROW_TYPES = {
 def arrow_table(rows, schema=TRIP_SCHEMA):
     """``rows`` are tuples in the order of ``schema``, or dicts that may leave null columns out."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def write_parquet(path, rows, schema=TRIP_SCHEMA):

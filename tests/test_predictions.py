@@ -174,8 +174,8 @@ def test_planted_errors_are_flagged_for_the_right_reason(spark):
     rng, start = random.Random(9), datetime(2023, 1, 10, 8)
 
     def ride(label, **errors):
-        miles = rng.gauss(3, 0.3)
-        usual = {"miles": miles, "minutes": miles * rng.gauss(5, 0.5), "fare": 3 + 2.5 * miles, "tip": rng.uniform(1, 3)}
+        miles, pace = rng.gauss(3, 0.3), rng.gauss(5, 0.5)
+        usual = {"miles": miles, "minutes": miles * pace, "fare": 3 + 2.5 * miles, "tip": rng.uniform(1, 3)}
         miles, minutes, fare, tip = (usual | errors).values()
         end = start + timedelta(minutes=minutes)
         return trip(1, start, fare, tip, trip_distance=miles, tpep_dropoff_datetime=end, source_file=label)

@@ -52,7 +52,8 @@ def case(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     (tmp_path / "zones.csv").write_text(LOOKUP)
     trips = write_parquet(tmp_path / "in" / "trips.parquet", TRIPS)
-    return SimpleNamespace(paths=[trips, str(tmp_path / "zones.csv"), str(tmp_path / "out" / "top")], out=tmp_path / "out")
+    out = tmp_path / "out"
+    return SimpleNamespace(paths=[trips, str(tmp_path / "zones.csv"), str(out / "top")], out=out)
 
 
 def only_part(folder):

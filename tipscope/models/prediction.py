@@ -72,7 +72,8 @@ def _factors() -> dict[str, Column]:
 def _fit(trips: DataFrame, outcome: Column) -> DataFrame:
     """The model of the mean of ``outcome``, which lies in [0, 1]."""
     cells = _cells(trips, outcome)
-    cell_count, trip_count, hits = (total or 0 for total in cells.agg(F.count("*"), F.sum(TRIPS), F.sum("hits")).first())
+    totals = cells.agg(F.count("*"), F.sum(TRIPS), F.sum("hits")).first()
+    cell_count, trip_count, hits = (total or 0 for total in totals)
     if 0 < hits < trip_count:
         # A fixed split and order make the fit independent of how the trips were laid out.
         spread = cells.repartition(math.ceil(cell_count / CELLS_PER_TASK), "categories")

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative fits run the same plans again; the default of 100 keeps recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
