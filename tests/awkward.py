@@ -29,7 +29,9 @@ TIMES = [
     datetime(2023, 11, 5, 1, 30), datetime(2023, 11, 5, 4, 0), datetime(2023, 12, 5, 9), datetime(9999, 12, 30, 23),
 ]
 FILES = ["a.parquet", "A.parquet", "a.parquet ", "", "001", "1", "dir/x=1%2F.parquet", "é" * 300]
-FILE_MONTHS = [date(2023, 1, 1), date(2023, 2, 1), date(2023, 2, 28), date(2023, 3, 31), date(2023, 12, 1)]
+FILE_MONTHS = [
+    date(1582, 10, 10), date(2023, 1, 1), date(2023, 2, 1), date(2023, 2, 28), date(2023, 3, 31), date(2023, 12, 1),
+]
 ODD_IDS = [None, -1, -9, 0, 999, 2**31 - 1]
 # Only these zones get percents that are not finite, so that the rankings also hold ordinary means.
 SPOILT_ZONES = {3: [NAN], 4: [INF], 5: [-INF], 6: [INF, -INF]}

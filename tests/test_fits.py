@@ -99,6 +99,15 @@ def test_smoothing_in_several_blocks_reaches_the_same_point(spark, awkward_folde
     assert by_zone(found, "smooth_tip_pct") == pytest.approx(smooth_by_iteration(awkward_folder), rel=1e-5)
 
 
+def test_smoothing_settles_in_a_ring_of_one_trip_zones(spark):
+    tips = np.array([90.0, 0, 1, 2, 3, 4, 5, 6])
+    rows = [trip(zone, tip=tip, dolocationid=(zone + 1) % len(tips)) for zone, tip in enumerate(tips)]
+    neighbours = (np.roll(np.eye(len(tips)), 1, axis=0) + np.roll(np.eye(len(tips)), -1, axis=0)) / 2
+    expected = np.linalg.solve(6 * np.eye(len(tips)) - 5 * neighbours, tips * 10)
+    found = smoothed_means(finite_trips(frame(spark, rows)), strength=5, block_zones=2, tolerance=1e-4)
+    assert by_zone(found, "smooth_tip_pct") == pytest.approx(dict(enumerate(expected)), rel=1e-4)
+
+
 def test_a_zone_without_neighbours_keeps_its_mean(spark):
     rows = [trip(1, dolocationid=1), trip(1, tip=4.0, dolocationid=77), trip(2, tip=1.0, dolocationid=None)]
     assert by_zone(smoothed_means(finite_trips(frame(spark, rows))), "smooth_tip_pct") == {1: 30.0, 2: 10.0}

@@ -183,7 +183,8 @@ def test_planted_errors_are_flagged_for_the_right_reason(spark):
     # The errors are made up for the test.
     rows = [ride("fine") for _ in range(500)] + [ride("fine", tip=0.0), ride("fine", miles=None)]
     rows += [ride("distance", miles=3000.0), ride("distance", miles=0.0), ride("duration", minutes=-15)]
-    rows += [ride("duration", minutes=1400), ride("fare", fare=0.01), ride("fare", fare=NAN), ride("tip", tip=200.0)]
+    rows += [ride("duration", minutes=1400), ride("fare", fare=0.01), ride("fare", fare=NAN)]
+    rows += [ride("tip", tip=200.0), ride("tip", tip=-2.0)]
     trips = frame(spark, rows)
     scored = with_suspicion(trips, learn_norms(trips)).collect()
 

@@ -44,8 +44,10 @@ class MonthlyStats:
     def merge_by_month(self, backlog: DataFrame) -> None:
         """Work off a backlog with one scan, committing each delivery month on its own, oldest first."""
         pending = self._pending(backlog)
-        for (month,) in sorted(pending.select(FILE_MONTH).distinct().collect()):
-            self._commit(pending.where(F.col(FILE_MONTH) == month))
+        # As a day number, even a date that Python cannot hold comes back to Spark unchanged.
+        month = F.unix_date(FILE_MONTH)
+        for (day,) in sorted(pending.select(month).distinct().collect()):
+            self._commit(pending.where(month == day))
 
     def _pending(self, trips: DataFrame) -> DataFrame:
         """What the unmerged files add, per month: one row for each zone and hour, and one for each file."""

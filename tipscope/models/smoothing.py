@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from tipscope.functions.numbers import or_default
 from tipscope.operators.ranking import merge_stats, tip_stats
 from tipscope.schema import AVG_PCT, DROPOFF_ID, TRIPS, ZONE_ID
-from tipscope.workspace import materialize
+from tipscope.sources.exports import save_table
+from tipscope.workspace import materialize, scratch_path
 
 SMOOTH = "smooth_tip_pct"
 MAX_SWEEPS = 500
+# While an extreme zone's mean is still spreading, the changes say nothing about the rate of settling.
+PLAIN_SWEEPS = 6
+
+_OUTER = ("outer_weight", "outer_sum")
 
 
 def smoothed_means(
@@ -33,32 +38,40 @@ def smoothed_means(
     zones = merge_stats(routes, ZONE_ID).select(ZONE_ID, TRIPS, AVG_PCT)
     blocks = max(math.ceil(zones.count() / block_zones), 1)
     block, other_block = (F.pmod(F.xxhash64(name), blocks) for name in (ZONE_ID, "neighbour"))
-    links = _links(routes, zones).withColumn("block", block)
-    zones = zones.withColumns({"block": block, "outer_weight": F.lit(0.0), "outer_sum": F.lit(0.0)})
+    zones, links = zones.withColumn("block", block), _links(routes, zones).withColumn("block", block)
     if blocks == 1:
-        return _solve_blocks(zones, links, strength)
+        smoothed = _solve_blocks(zones.withColumns(dict.fromkeys(_OUTER, F.lit(0.0))), links, strength)
+    else:
+        links = materialize(links)
+        inner, outer = links.where(block == other_block), links.where(block != other_block)
+        smoothed = _sweep_until_settled(materialize(zones), inner, outer, strength, tolerance)
+    return smoothed.select(ZONE_ID, TRIPS, AVG_PCT, SMOOTH)
 
-    zones, links = materialize(zones), materialize(links)
-    inner, outer = links.where(block == other_block), links.where(block != other_block)
-    # A zone with one trip forgets an error this slowly. Momentum brings that down to ``fast_decay``.
-    slow_decay = strength / (strength + 1)
-    momentum = 2 / (1 + math.sqrt(1 - slow_decay**2)) - 1
-    fast_decay = math.sqrt(momentum)
 
-    values = zones.select(ZONE_ID, F.col(AVG_PCT).alias("value"), F.col(AVG_PCT).alias("earlier"))
+def _sweep_until_settled(
+    zones: DataFrame, inner: DataFrame, outer: DataFrame, strength: float, tolerance: float
+) -> DataFrame:
+    """Block Jacobi iteration, which gains momentum once plain sweeps prove the slower way."""
+    # Among zones with one trip, a plain sweep leaves this much of an error; a pushed one, sqrt(momentum).
+    slowest_decay = strength / (strength + 1)
+    momentum = 2 / (1 + math.sqrt(1 - slowest_decay**2)) - 1
+    moved = F.abs(F.col(SMOOTH) - F.col("value")) / F.greatest(F.abs(SMOOTH), F.lit(1.0))
+
+    # Sweeps go to tables and not to checkpoints. Those keep Spark's size estimate, which every join
+    # multiplies, until planning a sweep takes longer than running it.
+    folder = scratch_path(zones.sparkSession, "sweeps")
+    state = zones.withColumns(dict.fromkeys(("value", "earlier"), F.col(AVG_PCT)))
     push, last_change = 0.0, math.inf
-    for _ in range(MAX_SWEEPS):
-        swept = _solve_blocks(_with_outer_pull(zones, outer, values), inner, strength)
-        swept = materialize(swept.join(values, ZONE_ID))
-        moved = F.abs(F.col(SMOOTH) - F.col("value")) / F.greatest(F.abs(SMOOTH), F.lit(1.0))
-        change = swept.agg(F.max(F.nanvl(moved, F.lit(0.0)))).first()[0]
+    for sweep in range(MAX_SWEEPS):
+        state = save_table(_solve_blocks(_with_outer_pull(state, outer), inner, strength), f"{folder}/{sweep % 2}")
+        change = state.agg(F.max(F.nanvl(moved, F.lit(0.0)))).first()[0]
         if change * strength <= tolerance:
-            return swept.select(ZONE_ID, TRIPS, AVG_PCT, SMOOTH)
-        if change > fast_decay * last_change:
+            return state
+        if sweep >= PLAIN_SWEEPS and change > math.sqrt(momentum) * last_change:
             push = momentum
         last_change = change
         pushed = F.col(SMOOTH) + push * (F.col(SMOOTH) - F.col("earlier"))
-        values = swept.select(ZONE_ID, pushed.alias("value"), F.col("value").alias("earlier"))
+        state = state.withColumns({"value": pushed, "earlier": F.col("value")}).drop(SMOOTH)
     raise RuntimeError(f"Smoothing did not settle in {MAX_SWEEPS} sweeps")
 
 
@@ -71,19 +84,19 @@ def _links(routes: DataFrame, zones: DataFrame) -> DataFrame:
     return between.select(ends, F.col(TRIPS).cast("double").alias("weight"))
 
 
-def _with_outer_pull(zones: DataFrame, outer: DataFrame, values: DataFrame) -> DataFrame:
-    """Fill in each zone's total weight, and weighted sum of values, over its neighbours in other blocks."""
+def _with_outer_pull(state: DataFrame, outer: DataFrame) -> DataFrame:
+    """Add each zone's total weight, and weighted sum of values, over its neighbours in other blocks."""
     pulls = (
-        outer.join(values.select(F.col(ZONE_ID).alias("neighbour"), "value"), "neighbour")
+        outer.join(state.select(F.col(ZONE_ID).alias("neighbour"), "value"), "neighbour")
         .groupBy(ZONE_ID)
-        .agg(F.sum("weight").alias("weights"), F.sum(F.col("weight") * F.col("value")).alias("pull"))
-    )
-    return zones.join(pulls, ZONE_ID, "left").withColumns(
-        {"outer_weight": or_default("weights", 0.0), "outer_sum": or_default("pull", 0.0)}
+        .agg(F.sum("weight").alias("outer_weight"), F.sum(F.col("weight") * F.col("value")).alias("outer_sum"))
     )
+    return state.join(pulls, ZONE_ID, "left").withColumns({name: or_default(name, 0.0) for name in _OUTER})
 
 
 def _solve_blocks(zones: DataFrame, inner: DataFrame, strength: float) -> DataFrame:
+    """Replace the zones' outer pull with the values that it and the ``inner`` links of their block imply."""
+
     def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         place = pd.Index(members[ZONE_ID]).get_indexer
         weights = np.zeros((len(members), len(members)))
@@ -93,9 +106,11 @@ def _solve_blocks(zones: DataFrame, inner: DataFrame, strength: float) -> DataFr
         per_weight = borrowed / np.maximum(total, 1.0)
         known = (1 - borrowed) * members[AVG_PCT].to_numpy() + per_weight * members["outer_sum"].to_numpy()
         solution = np.linalg.solve(np.eye(len(members)) - per_weight[:, None] * weights, known)
-        return members[[ZONE_ID, TRIPS, AVG_PCT]].assign(**{SMOOTH: solution})
+        return members.assign(**{SMOOTH: solution})
 
     # Fresh names, since both sides of the cogroup derive from the same table.
     links = inner.select(ZONE_ID, "neighbour", "weight", "block").toDF("zone", "other", "link_weight", "link_block")
-    schema = f"{ZONE_ID} bigint, {TRIPS} bigint, {AVG_PCT} double, {SMOOTH} double"
-    return zones.groupBy("block").cogroup(links.groupBy("link_block")).applyInPandas(solve, schema)
+    schema = f"{zones.schema.toDDL()}, {SMOOTH} double"
+    solved = zones.groupBy("block").cogroup(links.groupBy("link_block")).applyInPandas(solve, schema)
+    # Pandas hands a NaN, which only an overflowing mean can cause, back as null.
+    return solved.drop(*_OUTER).withColumn(SMOOTH, or_default(SMOOTH, math.nan))

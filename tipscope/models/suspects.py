@@ -35,8 +35,6 @@ class _Check:
     name: str
     value: Column
     peers: tuple[Column | str, ...]
-    # Whether a reading below the norm is as suspect as one above it.
-    two_sided: bool = True
 
     def reading(self) -> Column:
         # Unlike a logarithm, asinh takes zero and negative values. NaN lands at the top of the range.
@@ -52,7 +50,8 @@ def _checks() -> list[_Check]:
         _Check("distance", F.col(DISTANCE) * 10, (ZONE_ID, DROPOFF_ID)),
         _Check("duration", F.timestamp_diff("SECOND", PICKUP, DROPOFF) / 60, (distance_band, daypart())),
         _Check("fare", F.col(FARE), (distance_band, RATE_CODE)),
-        _Check("tip", F.abs(F.nullif(TIP, F.lit(0.0))), (fare_band(),), two_sided=False),
+        # Leaving no tip is normal, and says nothing about the size of the others.
+        _Check("tip", F.nullif(TIP, F.lit(0.0)), (fare_band(),)),
     ]
 
 
@@ -96,8 +95,7 @@ def with_suspicion(trips: DataFrame, norms: DataFrame, threshold: float = SUSPEC
         centre, spread = (F.coalesce(name, F.lit(fallback[name])) for name in ("centre", "spread"))
         scored = join_lookup(scored.withColumn("group", check.group()), own, ["group"], known_bytes=norm_bytes)
         scored = scored.withColumn(f"{check.name}_z", (check.reading() - centre) / spread).drop(*own.columns)
-        z = F.col(f"{check.name}_z")
-        sizes[check.name] = F.abs(z) if check.two_sided else z
+        sizes[check.name] = F.abs(f"{check.name}_z")
 
     score = F.col("score")
     return scored.withColumn("score", F.greatest(F.lit(0.0), *sizes.values())).select(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipscope.functions.numbers import magnitude_band
 from tipscope.operators.cleaning import finite_trips, rated_trips
 from tipscope.operators.corrections import distinct_trips, latest_editions, net_of_reversals
-from tipscope.operators.ranking import hourly_stats, tip_stats, with_position
+from tipscope.operators.ranking import hourly_stats, merge_stats, tip_stats, with_position
 from tipscope.schema import AVG_PCT, HOUR, SUM_PCT, TIP_PCT, TRIPS, ZONE_ID
 
 
@@ -35,9 +36,13 @@ def positions_without_top_trip(trips: DataFrame) -> DataFrame:
 
     A zone with a single trip has nothing left to rank, and is in neither ranking.
     """
-    rest = (F.col(SUM_PCT) - F.col("top_tip_pct")) / (F.col(TRIPS) - 1)
-    zones = tip_stats(trips, ZONE_ID, top_tip_pct=F.max(TIP_PCT)).where(F.col(TRIPS) > 1)
-    zones = zones.select(ZONE_ID, TRIPS, AVG_PCT, "top_tip_pct", rest.alias("rest_tip_pct"))
+    # Sums are kept per order of magnitude, so that taking out a huge percent cannot wipe out the others.
+    bands = tip_stats(trips, ZONE_ID, magnitude_band(TIP_PCT, 1), highest=F.max(TIP_PCT))
+    holds_top = F.col("highest") == F.max("highest").over(Window.partitionBy(ZONE_ID))
+    bands = bands.withColumn("rest", F.col(SUM_PCT) - F.when(holds_top, F.col("highest")).otherwise(0.0))
+    rest_mean = F.try_divide(F.sum("rest"), F.sum(TRIPS) - 1)
+    zones = merge_stats(bands, ZONE_ID, top_tip_pct=F.max("highest"), rest_tip_pct=rest_mean)
+    zones = zones.where(F.col(TRIPS) > 1).select(ZONE_ID, TRIPS, AVG_PCT, "top_tip_pct", "rest_tip_pct")
     return with_position(with_position(zones, "rest_tip_pct", name="rest_position"))
 
 

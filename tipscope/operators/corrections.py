@@ -63,7 +63,7 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
     charges, reversals = F.col("charges"), F.col("reversals")
     rows, pairs = charges + reversals, F.least(charges, reversals)
     # Charges that can pair up have the same percent. A reversal's is 0, since its fare is negative.
-    kept_pct = F.col(SUM_PCT) * (charges - pairs) / F.greatest(charges, F.lit(1))
+    kept_pct = F.col(SUM_PCT) * ((charges - pairs) / F.greatest(charges, F.lit(1)))
     return (
         _pairing_groups(trips)
         .groupBy(ZONE_ID)
