@@ -2,7 +2,6 @@
 
 import csv
 import json
-from datetime import date
 from types import SimpleNamespace
 
 import numpy as np
@@ -119,14 +118,42 @@ def test_the_report_command_reads_a_published_ranking(case, capsys):
     assert "Alpha" in printed and "Beta" not in printed and "South" in printed and "12.5" in printed
 
 
-def test_the_stream_and_query_commands_write_where_told(spark, case, tmp_path, capsys):
-    folder, live, saved = (str(tmp_path / name) for name in ("in", "live", "saved"))
-    assert cli.main(["stream", "top", folder, live, "--lookup", case.paths[1]]) == 0
-    assert only_part(tmp_path / "live" / "top_by_hour.csv")[1] == "1,North,Alpha,30.0,2"
-    assert cli.main(["query", "top_zone_streaks", folder, "--save", saved]) == 0
-    assert tuples(spark.read.parquet(saved))[0] == (1, 2, 1, 2, date(2024, 1, 1))
+@pytest.mark.parametrize("job", ["top", "mixed-top"])
+def test_the_stream_command_publishes_the_same_ranking(case, tmp_path, job):
+    assert cli.main(["stream", job, str(tmp_path / "in"), str(case.out), "--lookup", case.paths[1]]) == 0
+    assert only_part(case.out / "top_by_hour.csv")[1] == "1,North,Alpha,30.0,2"
+
+
+def test_the_alert_stream_needs_a_history_once(spark, case, tmp_path):
+    command = ["stream", "alerts", str(tmp_path / "in"), str(case.out)]
+    history = write_parquet(tmp_path / "history.parquet", [trip(tip=3.0)])
+    assert [cli.main(command), cli.main([*command, "--history", history]), cli.main(command)] == [1, 0, 0]
+    assert tuples(spark.read.parquet(str(case.out / "alerts")).select("tip_pct", "threshold")) == [(50.0, 30.0)]
+
+
+def test_the_query_command_takes_the_parameters_that_it_lists(spark, case, tmp_path, capsys):
     assert cli.main(["list"]) == 0
-    assert "top_zone_streaks" in capsys.readouterr().out
+    assert "[holdout_start=2023-10-01]" in capsys.readouterr().out
+    command = ["query", "complete_zone_hour_grid", str(tmp_path / "in"), "--save", str(case.out), "--set"]
+    for start, rows in (("2023-02-01", 4 * 24), ("2023-01-01", 0)):
+        assert cli.main([*command, f"holdout_start={start}"]) == 0
+        assert spark.read.parquet(str(case.out)).count() == rows
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream top in out",
+        "stream daily in out --history old",
+        "query route_tips data --output out",
+        "query sampled_zone_means data --set seed=x",
+        "query sampled_zone_means data --set size=1",
+    ],
+)
+def test_arguments_that_do_not_fit_together_start_no_session(monkeypatch, command):
+    monkeypatch.delattr(cli, "build_session")
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(command.split())
 
 
 def test_nan_ranks_first_in_a_ranking_and_last_in_the_report(spark):

@@ -1,6 +1,7 @@
 """Reading trip files and the lookup, and writing exports."""
 
 import json
+import os
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 from tests.awkward import NAMES
 from tests.support import INF, NAN, frame, tuples, write_parquet
 from tipscope.jobs.rank import load_trips
-from tipscope.sources import exports, trip_files
+from tipscope.sources import exports, footers, trip_files
 from tipscope.sources.files import InputError
 from tipscope.sources.zone_csv import read_zone_lines
 from tipscope.workspace import scratch_path, shared_folder
@@ -21,7 +22,7 @@ def layout(id_type="bigint", time_type="timestamp_ntz"):
 
 @pytest.fixture(params=[32, 0], ids=["few files", "footers read by executors"])
 def either_way(request, monkeypatch):
-    monkeypatch.setattr(trip_files, "FEW_FILES", request.param)
+    monkeypatch.setattr(footers, "FEW_FILES", request.param)
 
 
 def test_each_file_is_read_with_its_own_types(spark, tmp_path, either_way):
@@ -50,12 +51,13 @@ def test_each_file_is_read_with_its_own_types(spark, tmp_path, either_way):
     assert sorted(len(group.files) for group in trip_files.scan_layouts(spark, tmp_path.as_uri())) == [1, 1, 1, 2]
 
 
-def test_executors_group_files_by_footer_and_leave_unreadable_ones_alone(spark, tmp_path):
+def test_files_that_executors_cannot_open_are_grouped_locally(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "FEW_FILES", 0)
     kinds = ["int", "string", "int", "int"]
-    files = [write_parquet(tmp_path / f"{n} %.parquet", [], layout(kind)) for n, kind in enumerate(kinds)]
-    files = [f"file://{file}" for file in files] + ["elsewhere://a", "elsewhere://b"]
-    groups = trip_files._group_by_footer(spark, files)
-    assert sorted(groups) == sorted([[files[0], files[2], files[3]], [files[1]], [files[4]], [files[5]]])
+    paths = [write_parquet(tmp_path / f"{n} %.parquet", [], layout(kind)) for n, kind in enumerate(kinds)]
+    # Hadoop resolves a relative path, and Arrow takes none.
+    files = [f"file://{path}" for path in paths[:3]] + [os.path.relpath(paths[3])]
+    assert footers.group_by_footer(spark, files) == [[files[0], files[2]], [files[1]], [files[3]]]
 
 
 def test_a_folder_without_files_is_an_error(spark, tmp_path):

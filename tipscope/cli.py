@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
 
 from tipscope.jobs.rank import JOBS, run_ranking
 from tipscope.operators import report
@@ -18,31 +18,39 @@ from tipscope.sources.exports import save_table
 from tipscope.sources.files import InputError
 from tipscope.sources.rankings import FORMATS, read_ranking
 from tipscope.sources.zone_csv import read_zone_lines
-from tipscope.streaming.base import trip_stream
-from tipscope.streaming.rankings import LiveHourlyStats, LiveRankings
+from tipscope.streaming.base import file_stream, trip_stream
+from tipscope.streaming.rankings import LiveHourlyStats, LiveRankings, MixedLayoutRankings
 from tipscope.streaming.timelines import DailyClose, PickupSpells, SlidingTips
-from tipscope.streaming.trips import EnrichedTrips, UniqueTrips
+from tipscope.streaming.trips import EnrichedTrips, TipAlerts, UniqueTrips
 from tipscope.workspace import materialize
 
-# The streaming jobs that need zone names, and those that do not.
-NAMED_STREAMS = {"enrich": EnrichedTrips, "hourly": LiveHourlyStats, "top": LiveRankings, "sliding": SlidingTips}
-PLAIN_STREAMS = {"daily": DailyClose, "spells": PickupSpells, "dedupe": UniqueTrips}
+STREAMS = {
+    "top": LiveRankings,
+    "mixed-top": MixedLayoutRankings,
+    "hourly": LiveHourlyStats,
+    "enrich": EnrichedTrips,
+    "dedupe": UniqueTrips,
+    "alerts": TipAlerts,
+    "daily": DailyClose,
+    "sliding": SlidingTips,
+    "spells": PickupSpells,
+}
+# How the value in ``--set name=value`` is read, by the type of the parameter's default.
+_READERS = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+
+
+class UsageError(Exception):
+    """Arguments that are valid one by one but do not fit together."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:26}{inspect.getdoc(query)}")
-        return 0
-    if args.command == "stream" and args.job in NAMED_STREAMS and not args.lookup:
-        parser.error(f"the stream '{args.job}' needs --lookup")
-    if args.command == "query" and args.output and "output" not in _parameters(args.name):
-        parser.error(f"{args.name} stores nothing of its own; use --save to keep its rows")
     try:
-        args.run(build_session(f"tipscope {args.command}"), args)
+        args.run(args)
+    except UsageError as error:
+        parser.error(str(error))
     except (InputError, AnalysisException) as error:
         print(f"tipscope: {error}", file=sys.stderr)
         return 1
@@ -73,10 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
     summary.set_defaults(run=_report)
 
     stream = commands.add_parser("stream", help="keep a table current as trip files arrive")
-    stream.add_argument("job", choices=[*NAMED_STREAMS, *PLAIN_STREAMS])
+    stream.add_argument("job", choices=STREAMS)
     stream.add_argument("trips", help="the folder in which Parquet files arrive")
     stream.add_argument("output", help="the folder for the job's tables and checkpoints")
-    stream.add_argument("--lookup", help="the zone lookup CSV file")
+    stream.add_argument("--lookup", help="the zone lookup CSV file, for the jobs that name zones")
+    stream.add_argument("--history", help="the Parquet trips from which 'alerts' learns its thresholds")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     stream.set_defaults(run=_stream)
 
@@ -84,10 +93,11 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("folder", help="the data folder")
     query.add_argument("--output", help="where a query that stores tables or a model puts them")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="parameters, such as seed=7")
     query.add_argument("--save", help="write the rows to this Parquet table instead of printing the first ones")
     query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the ready-made queries")
+    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
 
@@ -97,35 +107,65 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _parameters(name: str) -> Sequence[str]:
-    return list(inspect.signature(all_queries()[name]).parameters)
-
-
-def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
+def _rank(args: argparse.Namespace) -> None:
     options = {"k": args.top, "drop_invalid": not args.keep_invalid, "formats": sorted(set(args.formats))}
-    print(run_ranking(spark, args.trips, args.lookup, args.output, args.job, **options).timing_report())
+    run = run_ranking(build_session("tipscope rank"), args.trips, args.lookup, args.output, args.job, **options)
+    print(run.timing_report())
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    ranking = read_ranking(spark, args.ranking)
+def _report(args: argparse.Namespace) -> None:
+    ranking = read_ranking(build_session("tipscope report"), args.ranking)
     report.leading_zones(ranking, args.top).show(args.top, truncate=False)
     report.borough_means(ranking).show(100, truncate=False)
     report.mean_histogram(ranking, args.bins).orderBy("bin").show(args.bins)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.job in NAMED_STREAMS:
-        zones = materialize(latest_zones(read_zone_lines(spark, args.lookup)))
-        job = NAMED_STREAMS[args.job](spark, args.output, zones)
-    else:
-        job = PLAIN_STREAMS[args.job](spark, args.output)
-    job.run(trip_stream(spark, args.trips), args.every)
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"output": args.output} if args.output else {}
-    rows = all_queries()[args.name](spark, args.folder, **options)
+def _stream(args: argparse.Namespace) -> None:
+    kind = STREAMS[args.job]
+    names_zones = "zones" in inspect.signature(kind).parameters
+    if names_zones and not args.lookup:
+        raise UsageError(f"the stream '{args.job}' needs --lookup")
+    if args.history and kind is not TipAlerts:
+        raise UsageError("only the stream 'alerts' takes --history")
+
+    spark = build_session(f"tipscope stream {args.job}")
+    options = {"zones": materialize(latest_zones(read_zone_lines(spark, args.lookup)))} if names_zones else {}
+    job = kind(spark, args.output, **options)
+    if args.history:
+        job.learn(spark.read.parquet(args.history))
+    source = file_stream if kind is MixedLayoutRankings else trip_stream
+    job.run(source(spark, args.trips), args.every)
+
+
+def _query(args: argparse.Namespace) -> None:
+    query = all_queries()[args.name]
+    options = dict(_setting(query, text) for text in args.set)
+    if args.output:
+        if "output" not in inspect.signature(query).parameters:
+            raise UsageError(f"{args.name} stores nothing of its own; use --save to keep its rows")
+        options["output"] = args.output
+
+    rows = query(build_session(f"tipscope {args.name}"), args.folder, **options)
     if args.save:
         save_table(rows, args.save)
     else:
         rows.show(truncate=40)
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        settings = "".join(f" [{key}={str(default).lower()}]" for key, default in _defaults(query).items())
+        print(f"{name:26}{inspect.getdoc(query)}{settings}")
+
+
+def _defaults(query: Callable) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+
+
+def _setting(query: Callable, text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, _READERS[type(_defaults(query)[name])](value)
+    except (KeyError, ValueError):
+        raise UsageError(f"{query.__name__} cannot take {text!r}; the command 'list' shows its parameters") from None

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tipscope.schema import FARE, HOUR, TIP, WORKING_COLUMNS, ZONE_ID
 from tipscope.sources.rankings import FORMATS, publish_ranking
 from tipscope.sources.trip_files import scan_layouts
 from tipscope.sources.zone_csv import read_zone_lines
-from tipscope.workspace import materialize
+from tipscope.workspace import materialize, run_together
 
 # The rankings that each job number publishes.
 JOBS = {1: (Weighting.TRIP,), 2: (Weighting.HOUR,), 3: (Weighting.TRIP, Weighting.HOUR)}
@@ -21,7 +22,7 @@ JOBS = {1: (Weighting.TRIP,), 2: (Weighting.HOUR,), 3: (Weighting.TRIP, Weightin
 
 @dataclass(frozen=True)
 class RankingRun:
-    """The rankings that a run published, and the seconds each took, work shared with the other included."""
+    """The rankings that a run published, and the seconds from its start until each was written."""
 
     rankings: dict[Weighting, DataFrame]
     seconds: dict[Weighting, float]
@@ -66,18 +67,22 @@ def run_ranking(
     weightings = JOBS[job]
     started = time.perf_counter()
     paths = [trip_paths] if isinstance(trip_paths, str) else trip_paths
-    trips = with_tip_pct(load_trips(spark, *paths, drop_invalid=drop_invalid))
-    zones = latest_zones(read_zone_lines(spark, lookup_path))
+    trips, zones = run_together(
+        spark,
+        [
+            lambda: with_tip_pct(load_trips(spark, *paths, drop_invalid=drop_invalid)),
+            lambda: materialize(latest_zones(read_zone_lines(spark, lookup_path))),
+        ],
+    )
     # Weighting by trip needs no hours, so on its own it never reads the pickup times.
     stats = hourly_stats(trips) if Weighting.HOUR in weightings else tip_stats(trips, ZONE_ID)
     if len(weightings) > 1:
         stats = materialize(stats)
-    shared_seconds = time.perf_counter() - started
-
-    rankings, seconds = {}, {}
-    for weighting in weightings:
-        started = time.perf_counter()
-        rankings[weighting] = materialize(rank_zones(stats, zones, weighting, k))
-        publish_ranking(rankings[weighting], output_prefix, weighting, formats)
-        seconds[weighting] = shared_seconds + time.perf_counter() - started
-    return RankingRun(rankings, seconds)
+
+    def publish(weighting: Weighting) -> tuple[DataFrame, float]:
+        ranking = materialize(rank_zones(stats, zones, weighting, k))
+        publish_ranking(ranking, output_prefix, weighting, formats)
+        return ranking, time.perf_counter() - started
+
+    rankings, seconds = zip(*run_together(spark, [partial(publish, weighting) for weighting in weightings]))
+    return RankingRun(dict(zip(weightings, rankings)), dict(zip(weightings, seconds)))

@@ -121,11 +121,14 @@ def borough_histogram(trips: DataFrame, zones: DataFrame, top_bin: int = 100) ->
 def monthly_drift(trips: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov ``distance`` between each zone's percents in a delivery month and the one before."""
     counts = value_counts(trips, [ZONE_ID, FILE_MONTH])
-    successors = counts.select(F.col(FILE_MONTH).alias("next_month")).distinct()
-    successors = materialize(successors.withColumn(FILE_MONTH, F.add_months("next_month", -1)))
+    # The last day of a short month lies one calendar month before several days of the next.
+    later = F.add_months(FILE_MONTH, 1)
+    latest = F.when(F.last_day(FILE_MONTH) == F.col(FILE_MONTH), F.last_day(later)).otherwise(later)
     current = counts.select(ZONE_ID, FILE_MONTH, TIP_PCT, TRIPS, F.lit(0).alias("previous_trips"))
-    previous = join_lookup(counts, successors, [FILE_MONTH], "inner").select(
-        ZONE_ID, "next_month", TIP_PCT, F.lit(0), TRIPS
+    previous = (
+        counts.withColumn("next_month", F.explode(F.sequence(later, latest)))
+        .where(F.add_months("next_month", -1) == F.col(FILE_MONTH))
+        .select(ZONE_ID, "next_month", TIP_PCT, F.lit(0), TRIPS)
     )
     weights = (TRIPS, "previous_trips")
     now, before = (F.try_divide(f"{weight}_upto", f"{weight}_total") for weight in weights)

@@ -62,7 +62,7 @@ def stream_dedupe_trips(spark: SparkSession, folder: str, output: str | None = N
 
 def stream_tip_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each recent trip whose tip percent exceeds its zone's historical 99th percentile."""
-    job = TipAlerts(spark, output or scratch_path(spark, "alerts"))
+    job = TipAlerts(spark, output or scratch_path(spark, "alerts"), time_type="timestamp_ltz")
     job.learn(read_table(spark, folder, "trips"))
     return job.run(_arrivals(spark, folder, "trips_recent"))
 

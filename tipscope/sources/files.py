@@ -3,6 +3,7 @@
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +11,14 @@ class InputError(ValueError):
     """A given location is unfit: an input is absent or lacks a column, or an output holds other files."""
 
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration, credentials included, with which the session opens files."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,7 +36,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which is either there or not. Fails if another writer got there first."""
+    """Create a new empty file, which unlike a table can never be half written."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
 

@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from tipscope.sources.exports import replace_partitions, save_table
 from tipscope.sources.files import child_names, exists, write_marker
-from tipscope.workspace import run_together
+from tipscope.workspace import materialize, run_together
+
+_MARKER = "_version_"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -40,7 +42,8 @@ class SnapshotStore:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return max(map(int, child_names(self.spark, f"{self.path}/commits")), default=0)
+        names = (name for parity in (0, 1) for name in child_names(self.spark, self._marker_folder(parity)))
+        return max((int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)), default=0)
 
     def read(self, table: str) -> DataFrame:
         """The current contents of ``table``. They stay readable until the commit after the next one."""
@@ -56,7 +59,11 @@ class SnapshotStore:
         version = self.version() + 1
         writes = [partial(save_table, rows, self._location(version, name)) for name, rows in tables.items()]
         run_together(self.spark, writes)
-        write_marker(self.spark, f"{self.path}/commits/{version}")
+        write_marker(self.spark, f"{self._marker_folder(version)}/{_MARKER}{version}")
+
+    def _marker_folder(self, version: int) -> str:
+        # Inside a table's folder, a marker goes when its version is overwritten, so markers never pile up.
+        return self._location(version, min(self.schemas))
 
     def _location(self, version: int, table: str) -> str:
         return f"{self.path}/{'odd' if version % 2 else 'even'}/{table}"
@@ -98,8 +105,8 @@ class MergedTable:
             save_table(combine(changes).hint("rebalance", self.partition), self.path, self.partition)
             return
 
-        prepared = f"{pending}/_batch_{batch_id}"
-        changes = save_table(changes, f"{self.path}_changes")
+        prepared = f"{pending}/{_MARKER}{batch_id}"
+        changes = materialize(changes)
         touched = self._partitions(changes) | set(always)
         if not exists(self.spark, prepared):
             stored = self.read().where(F.col(self.partition).isin(sorted(touched)))

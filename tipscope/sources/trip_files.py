@@ -11,16 +11,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipscope.schema import WORKING_COLUMNS
 from tipscope.sources.files import InputError, escape_pattern, list_data_files
+from tipscope.sources.footers import group_by_footer
 from tipscope.workspace import run_together
 
-# Up to this many files, asking Spark about each is quicker than starting Python workers.
-FEW_FILES = 32
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -38,7 +35,7 @@ def scan_layouts(spark: SparkSession, *paths: str, columns: Sequence[str] = WORK
     files = list_data_files(spark, *paths)
     if not files:
         raise InputError(f"No trip files in {', '.join(paths)}")
-    batches = [[file] for file in files] if len(files) <= FEW_FILES else _group_by_footer(spark, files)
+    batches = group_by_footer(spark, files)
     schemas = run_together(spark, [partial(_stored_schema, spark, batch[0], columns) for batch in batches])
 
     alike = defaultdict(list)
@@ -56,32 +53,3 @@ def _stored_schema(spark: SparkSession, file: str, columns: Sequence[str]) -> T.
         raise InputError(f"{file} lacks {', '.join(missing)}")
     fields = [stored[name.lower()] for name in columns]
     return T.StructType([T.StructField(field.name, field.dataType) for field in fields])
-
-
-def _group_by_footer(spark: SparkSession, files: list[str]) -> list[list[str]]:
-    """Let the executors read all footers, and group the files whose schemas are identical.
-
-    A file that Arrow cannot open, say on a file system that only Spark is set up for, stays on its own.
-    """
-
-    @F.udf("string", useArrow=True)
-    def schema_digest(file):
-        import hashlib
-        from urllib.parse import quote
-
-        import pyarrow.fs
-        import pyarrow.parquet
-
-        try:
-            system, path = pyarrow.fs.FileSystem.from_uri(quote(file, safe="/:@").replace("s3a://", "s3://"))
-            footer = pyarrow.parquet.read_metadata(path, filesystem=system)
-        except (OSError, pyarrow.ArrowException):
-            return None
-        stored = [(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema]
-        return hashlib.sha256(repr(stored).encode()).hexdigest()
-
-    listing = spark.createDataFrame([(file,) for file in files], "file string")
-    groups = defaultdict(list)
-    for file, digest in listing.select("file", schema_digest("file")).collect():
-        groups[digest or file].append(file)
-    return list(groups.values())

@@ -95,9 +95,10 @@ class TipAlerts(StreamJob):
     """Appends to ``alerts`` each trip whose tip percent exceeds a high percentile of its zone's history.
 
     Call ``learn`` once first. The thresholds are stored, so a restart neither rereads nor changes them.
+    ``time_type`` is the type of the arriving pickup times, which the alerts keep.
     """
 
-    time_type: str = "timestamp_ltz"
+    time_type: str = "timestamp_ntz"
 
     def learn(self, history: DataFrame, percent: int = 99, min_trips: int = 100) -> None:
         """Store the threshold of each zone with ``min_trips`` in the raw ``history``, and a citywide one."""
