@@ -27,7 +27,7 @@ WITH gaps AS (
     SELECT pulocationid, tpep_pickup_datetime AS pickup, tip_pct,
            pickup > lag(pickup) OVER (PARTITION BY pulocationid ORDER BY pickup) + INTERVAL 30 MINUTES AS apart
     FROM {DATED}),
-numbered AS (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY pulocationid ORDER BY pickup) AS spell FROM gaps)
+numbered AS (SELECT *, sum(if(apart, 1, 0)) OVER (PARTITION BY pulocationid ORDER BY pickup) AS spell FROM gaps)
 SELECT pulocationid, min(pickup) AS first_pickup, max(pickup) AS last_pickup,
        count(*) AS trips, avg(tip_pct) AS avg_tip_pct
 FROM numbered GROUP BY pulocationid, spell"""
