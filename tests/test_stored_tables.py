@@ -2,16 +2,18 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, file_states, frame, stop_at, trip, tuples
+from tests.support import Stopped, file_states, frame, stop_at, trip, tuples, write_parquet
 from tipscope.jobs.archive import FileArchive, quarantine_trips, store_by_month
 from tipscope.jobs.monthly_stats import MonthlyStats
+from tipscope.jobs.rank import load_trips
 from tipscope.jobs.zone_store import ZoneStore
 from tipscope.operators.cleaning import normalize_trips
 from tipscope.plans import deliveries
-from tipscope.schema import RECENT_TRIP_SCHEMA, ZONE_SCHEMA
+from tipscope.schema import DELIVERY_COLUMNS, RECENT_TRIP_SCHEMA, ZONE_SCHEMA
 from tipscope.sources import stores
 from tipscope.sources.dataset import read_table
 
@@ -94,6 +96,24 @@ def test_files_merge_once_in_any_order(spark, tmp_path):
     assert [name for _, name in tuples(store.merged_files())] == ["file 1", "no valid trip", "file 2", "file 6"]
 
 
+def test_the_trips_of_merged_files_are_not_read_again(spark, tmp_path):
+    def offer(*folders):
+        store.merge_by_month(load_trips(spark, *folders, drop_invalid=False, keep=DELIVERY_COLUMNS))
+
+    store = MonthlyStats(spark, str(tmp_path / "stats"))
+    old = write_parquet(tmp_path / "old.parquet", [trip(tip=1.0)])
+    offer(old)
+    # The damage is made up for the test: reading the old file's tips would now fail.
+    metadata = pq.read_metadata(old)
+    with open(old, "r+b") as file:
+        file.seek(metadata.row_group(0).column(metadata.schema.names.index("tip_amount")).data_page_offset)
+        file.write(bytes(16))
+    offer(old, write_parquet(tmp_path / "new.parquet", [trip(tip=3.0, source_file="supplement")]))
+    assert totals(store) == [(2, 20.0, 1)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.parquet(old).select("tip_amount").collect()
+
+
 @pytest.mark.parametrize("step, call", [("write_marker", 1), ("write_marker", 3), ("save_table", 4)])
 def test_a_backlog_resumes_after_a_stop(spark, tmp_path, step, call):
     backlog = delivery_of(spark, 1, 2, 6)

@@ -22,13 +22,13 @@ def quarantine_trips(trips: DataFrame, accepted_path: str, quarantine_path: str)
 
     Two filtered copies need neither a shuffle nor the sort that one partitioned write would.
     """
-    judged = with_verdict(trips)
+    checked = with_verdict(trips)
     is_accepted = F.col(VERDICT) == ACCEPTED
     accepted, quarantined = run_together(
         trips.sparkSession,
         [
-            partial(save_table, judged.where(is_accepted).drop(VERDICT), accepted_path),
-            partial(save_table, judged.where(~is_accepted), quarantine_path),
+            partial(save_table, checked.where(is_accepted).drop(VERDICT), accepted_path),
+            partial(save_table, checked.where(~is_accepted), quarantine_path),
         ],
     )
     stored = accepted.withColumn(VERDICT, F.lit(ACCEPTED)).unionByName(quarantined)

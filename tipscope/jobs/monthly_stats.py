@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope.operators.cleaning import with_tip_pct
+from tipscope.operators.joins import keep_matching
 from tipscope.operators.ranking import merge_stats, tip_stats
-from tipscope.schema import DELIVERY_COLUMNS, FILE_MONTH, HOUR, SUM_PCT, TRIPS, ZONE_ID
+from tipscope.schema import DELIVERY_COLUMNS, FILE_MONTH, HOUR, SOURCE_FILE, SUM_PCT, TRIPS, ZONE_ID
 from tipscope.sources.stores import SnapshotStore
 from tipscope.workspace import materialize
 
@@ -51,13 +52,18 @@ class MonthlyStats:
 
     def _pending(self, trips: DataFrame) -> DataFrame:
         """What the unmerged files add, per month: one row for each zone and hour, and one for each file."""
+        if self._store.version() > 0:
+            # Reading just the file names first lets the scan of the trips skip the merged files.
+            trips = keep_matching(trips, self._unmerged(trips.select(*DELIVERY_COLUMNS).distinct()), SOURCE_FILE)
         return materialize(
-            tip_stats(with_tip_pct(trips), *DELIVERY_COLUMNS, ZONE_ID, HOUR)
-            .join(self.merged_files(), list(DELIVERY_COLUMNS), "left_anti")
+            self._unmerged(tip_stats(with_tip_pct(trips), *DELIVERY_COLUMNS, ZONE_ID, HOUR))
             .groupingSets([[FILE_MONTH, ZONE_ID, HOUR], DELIVERY_COLUMNS], *DELIVERY_COLUMNS, ZONE_ID, HOUR)
             .agg(F.sum(SUM_PCT).alias(SUM_PCT), F.sum(TRIPS).alias(TRIPS))
         )
 
+    def _unmerged(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.merged_files(), list(DELIVERY_COLUMNS), "left_anti")
+
     def _commit(self, pending: DataFrame) -> None:
         added = pending.where(F.col(ZONE_ID) >= 0).withColumnRenamed(FILE_MONTH, "last_file_month")
         both = self.stats().unionByName(added, allowMissingColumns=True)

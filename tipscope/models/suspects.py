@@ -1,6 +1,6 @@
 """Scoring trips as possible meter or keying errors.
 
-Four readings are each judged against trips that should resemble them: the distance against the route,
+Four readings are each compared with trips that should resemble them: the distance against the route,
 the duration against the distance and part of day, the fare against the distance and rate code, and the
 tip against the fare. Norms are medians and quartiles on a logarithmic scale, which the errors themselves
 cannot shift.
@@ -21,7 +21,7 @@ from tipscope.workspace import materialize
 # Readings are counted in steps of 2% and within this range, so a group has at most 1,501 distinct ones.
 STEP = 0.02
 MAX_READING = 15.0
-# A group with fewer trips is judged by the norm of all trips.
+# A group with fewer trips is held to the norm of all trips.
 MIN_GROUP = 12
 # No norm is taken to be tighter than this, or a flat fare would make every other fare infinitely odd.
 MIN_SPREAD = 0.2
@@ -47,6 +47,7 @@ class _Check:
 def _checks() -> list[_Check]:
     distance_band = F.when(F.isnotnull(DISTANCE), magnitude_band(DISTANCE, 8))
     return [
+        # In tenths of a mile, so that the scale is still logarithmic for the shortest rides.
         _Check("distance", F.col(DISTANCE) * 10, (ZONE_ID, DROPOFF_ID)),
         _Check("duration", F.timestamp_diff("SECOND", PICKUP, DROPOFF) / 60, (distance_band, daypart())),
         _Check("fare", F.col(FARE), (distance_band, RATE_CODE)),

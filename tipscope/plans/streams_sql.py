@@ -40,8 +40,8 @@ STREAM_TIP_ALERTS = f"""
 WITH own AS (SELECT pulocationid, tip_pct AS own_pct FROM {NUMBERED} WHERE n >= 100 AND place = (99 * n + 99) // 100),
 city AS (
     SELECT tip_pct FROM {FINITE} QUALIFY row_number() OVER (ORDER BY tip_pct) = (99 * count(*) OVER () + 99) // 100),
-judged AS (
+checked AS (
     SELECT pulocationid::BIGINT AS pulocationid, tpep_pickup_datetime, fare_amount, tip_amount,
            {TIP_PCT} AS tip_pct, coalesce(own_pct, (FROM city)) AS threshold
     FROM trips_recent LEFT JOIN own USING (pulocationid))
-SELECT * FROM judged WHERE pulocationid >= 0 AND isfinite(tip_pct) AND tip_pct - threshold > 1e-6"""
+SELECT * FROM checked WHERE pulocationid >= 0 AND isfinite(tip_pct) AND tip_pct - threshold > 1e-6"""
