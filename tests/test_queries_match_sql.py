@@ -1,5 +1,6 @@
-"""Every query that SQL can state returns what its SQL does, on typical, awkward and empty data."""
+"""Every query that SQL can state returns what its SQL does, and every query copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,24 +17,36 @@ def statement_of(query):
 
 QUERIES = all_queries()
 STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := statement_of(query))}
+ANSI_MODE = {"typical": "false", "awkward": "true", "empty": "true"}
 
 
-def check(spark, folder, name):
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), sql_table(folder, STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def folders(typical_folder, awkward_folder, empty_folder):
+    return {"typical": typical_folder, "awkward": awkward_folder, "empty": empty_folder}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_typical_data_without_ansi_mode(spark, settings, typical_folder, name):
-    settings({"spark.sql.ansi.enabled": "false"})
-    check(spark, typical_folder, name)
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The future rows of each selected case. Tiny queries mostly wait, so several run side by side."""
+
+    def run(data, name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.ansi.enabled", ANSI_MODE[data])
+        return QUERIES[name](session, folders[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["typical", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data_in_ansi_mode(spark, settings, awkward_folder, name):
-    settings({"spark.sql.ansi.enabled": "true"})
-    check(spark, awkward_folder, name)
+def test_a_query_matches_its_sql(results, folders, data, name):
+    assert_same_table(results[data, name].result(), sql_table(folders[data], STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_no_input_gives_no_rows(results, data, name):
+    assert results[data, name].result().num_rows == 0
