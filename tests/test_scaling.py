@@ -29,11 +29,11 @@ def many_tasks(settings):
 
 
 @pytest.fixture
-def nothing_is_small(settings, monkeypatch):
+def little_is_small(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    limits = {"BROADCAST_BYTES": 500, "MAX_LISTED_KEYS": 0, "HOT_ROWS": 100, "MAX_HOT_KEYS": 3}
+    for name, value in limits.items():
+        monkeypatch.setattr(joins, name, value)
 
 
 def test_the_ranking_prunes_pushes_down_and_keeps_only_the_top(spark, typical_folder):
@@ -92,14 +92,16 @@ def test_running_totals_spread_one_zone_over_many_tasks(spark, many_tasks):
     assert largest_task_share(running_totals(rows, "value", by=["zone"]).where("trips_upto > 0")) < 0.1
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, many_tasks, nothing_is_small, how):
-    facts = spark.range(60_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7, nullif(id % 5000, 1)) AS key")
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_hot_keys_are_not_shuffled_to_a_lookup_too_large_to_broadcast(spark, many_tasks, little_is_small, how):
+    # A third of the rows have key 7, and another third have none.
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
+    facts = spark.range(60_000, numPartitions=20).selectExpr(key)
     lookup = spark.range(4000).selectExpr("id AS key", "string(id) AS name")
-    salted = join_lookup(facts, lookup, ["key"], how)
-    assert tuples(salted) == tuples(facts.join(lookup, "key", how))
-    assert "SortMergeJoin" in final_plan(salted)
-    assert largest_task_share(salted) < 0.1
+    joined = join_lookup(facts, lookup, ["key"], how)
+    assert tuples(joined) == tuples(facts.join(lookup, "key", how))
+    assert "SortMergeJoin" in final_plan(joined)
+    assert largest_task_share(joined) < 0.1
 
 
 def test_a_lookups_size_counts_its_text(spark):
@@ -119,8 +121,8 @@ def test_a_lookups_size_counts_its_text(spark):
         "stream_enrich_trips",
     ],
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_folder, request, name):
+def test_results_are_the_same_when_little_can_be_broadcast(spark, awkward_folder, request, name):
     query = all_queries()[name]
     with_broadcasts = query(spark, awkward_folder).toArrow()
-    request.getfixturevalue("nothing_is_small")
+    request.getfixturevalue("little_is_small")
     assert_same_table(query(spark, awkward_folder).toArrow(), with_broadcasts)

@@ -161,7 +161,8 @@ def huber_means(trips: DataFrame, limit: float = 10.0) -> DataFrame:
     bends = (
         join_lookup(counts, zones.select(ZONE_ID, "median"), [ZONE_ID])
         .select("*", F.explode(F.lit([1, -1])).alias("turn"))
-        .groupBy(ZONE_ID, (offset - turn * limit).alias("level"))
+        # Bends on either side of the root's range can be taken together.
+        .groupBy(ZONE_ID, clip(offset - turn * limit, -1.01 * limit, 1.01 * limit).alias("level"))
         .agg(
             F.sum(weight).alias("passed"),
             F.sum(turn * weight).alias("near"),

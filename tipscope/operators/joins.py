@@ -10,10 +10,10 @@ from tipscope.functions.numbers import or_default
 from tipscope.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 1_000_000
-# At most this many keys are spread, so every other key holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
+# A key with more rows than this is hot.
+HOT_ROWS = 100_000
+# Only this many keys are treated as hot, so every other key holds less than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 100_000
 # Up to this many values are put into the plan as a list, which lets Parquet skip row groups.
 MAX_LISTED_KEYS = 1_000
 
@@ -38,25 +38,34 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", known_bytes: int | None = None
 ) -> DataFrame:
-    """An inner, left or anti join that broadcasts ``lookup`` if it measures small, and else salts the hot keys.
+    """An inner, left or anti join to a ``lookup`` with one row per key, broadcast if it measures small.
 
     ``lookup`` is read once more to measure it, so one that is costly to compute should be materialized.
     For a part of a table that has been measured already, pass that table's size as ``known_bytes``.
-    A stream cannot be searched for hot keys beforehand; the size of its batches bounds them.
     """
     keys = list(on)
-    if (measure_bytes(lookup) if known_bytes is None else known_bytes) <= BROADCAST_BYTES:
+    if (known_bytes is not None and known_bytes <= BROADCAST_BYTES) or measure_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
+        # A stream cannot be searched for hot keys beforehand; the size of its batches bounds them.
         return facts.join(lookup.hint("merge"), keys, how)
+    return _join_hot_keys_apart(facts, lookup, keys, how)
 
-    spread = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_tasks"))
-    hot = F.broadcast(materialize(spread.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS)))
-    tasks = or_default("_tasks", 1)
-    # The input partition is a salt that survives a retry and also separates identical rows.
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), tasks))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.drop("_tasks").join(copied.drop("_tasks").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+def _join_hot_keys_apart(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join the rows of hot keys where they lie, to those keys' part of the lookup, and shuffle only the rest."""
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_ROWS)
+    hottest = counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(F.struct(*keys).alias("_hot"))
+    hot_keys = F.broadcast(materialize(hottest))
+    # Within a struct, null equals null, so a null key can be hot too.
+    is_hot = F.struct(*keys) == F.col("_hot")
+
+    hot_lookup = broadcast_if_small(lookup.join(hot_keys, is_hot, "left_semi"))
+    if hot_lookup is None or hot_keys.isEmpty():
+        return facts.join(lookup.hint("merge"), keys, how)
+    in_place = facts.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
+    shuffled = facts.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), keys, how)
+    return in_place.unionByName(shuffled)
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
