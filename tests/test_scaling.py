@@ -16,6 +16,7 @@ from tipscope.operators.ranking import Weighting, hourly_stats, rank_zones
 from tipscope.plans import rankings
 from tipscope.plans.catalog import all_queries
 from tipscope.sources.dataset import read_table, trip_paths
+from tipscope.workspace import materialize
 
 
 def largest_task_share(rows):
@@ -104,6 +105,11 @@ def test_hot_keys_are_not_shuffled_to_a_lookup_too_large_to_broadcast(spark, man
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, small_folder, many_tasks):
+    trips = finite_trips(read_table(spark, small_folder, "trips"))
+    assert trips.join(materialize(trips.groupBy("pulocationid").count()), "pulocationid").count() == trips.count()
+
+
 def test_a_lookups_size_counts_its_text(spark):
     assert 10_000 < measure_bytes(spark.range(10).withColumn("name", F.lit("é" * 500))) < 11_000
 

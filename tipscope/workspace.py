@@ -36,7 +36,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, into a checkpoint that outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to their source can fail.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
