@@ -162,6 +162,11 @@ def test_nan_ranks_first_in_a_ranking_and_last_in_the_report(spark):
     assert tuples(report.leading_zones(ranking).select("position", "pulocationid")) == [(1, 8), (2, 3), (3, 5), (4, 7)]
 
 
+def test_means_that_differ_only_by_their_order_of_summation_tie(spark):
+    ranking = means(spark, {1: 0.3 + 0.2 + 0.1, 2: 0.1 + 0.2 + 0.3, 3: 0.6 + 1e-11, 4: 0.0, 5: 1e-300})
+    assert [row.pulocationid for row in top_zones(ranking).collect()] == [3, 1, 2, 5, 4]
+
+
 def test_positions_tie_at_six_decimals(spark):
     ranking = means(spark, {1: -INF, 2: 16.0 - 1e-8, 3: 16.0 + 1e-8, 4: 16.00001, 5: INF, 6: NAN})
     assert [row[1] for row in tuples(with_position(ranking))] == [6, 5, 4, 2, 3, 1]

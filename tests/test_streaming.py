@@ -77,6 +77,11 @@ def test_a_late_trip_joins_spells_across_the_end_of_a_month(spark, tmp_path, del
     assert spark.read.parquet(job.path("spells")).count() == 2
 
 
+def test_a_gap_whose_slots_would_cross_months_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="divide a day"):
+        PickupSpells(spark, str(tmp_path), gap_minutes=7)
+
+
 def test_a_batch_leaves_the_other_months_files_alone(spark, tmp_path, deliver):
     job = DailyClose(spark, str(tmp_path / "job"))
     deliver(job, "2023-01-10", "2023-02-10")

@@ -48,6 +48,11 @@ def tip_percent(fare: Column | str, tip: Column | str) -> Column:
     return F.when((fare > 0) & ~F.isnan(fare), or_default(tip, 0.0) / fare * 100.0).otherwise(0.0)
 
 
+def without_noise(value: Column | str) -> Column:
+    """``value`` to 13 significant digits, so that equal means tie in whichever order they were summed."""
+    return F.when(F.isnotnull(value), F.format_string("%.12e", value).cast("double"))
+
+
 def magnitude_band(value: Column | str, resolution: int) -> Column:
     """A band number that never falls as ``value`` rises, with NaN in the top band.
 

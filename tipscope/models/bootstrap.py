@@ -46,7 +46,7 @@ def top_list_shares(
         )
     )
     chunks = _chunks(counts, zones)
-    resample = _resampler(resamples, seed)
+    resample = _resampler(resamples, seed % 2**64)
     parts = resample(ZONE_ID, "place", "sizes", f"values.{TIP_PCT}", f"values.{TRIPS}")
 
     order = Window.partitionBy("resample").orderBy(F.desc("mean"), ZONE_ID)

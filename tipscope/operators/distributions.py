@@ -43,6 +43,8 @@ def zone_quantiles(trips: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99
 
 def trimmed_means(trips: DataFrame, cut_percent: int = 5) -> DataFrame:
     """Each zone's mean without its lowest and highest ``cut_percent`` of trips, rounded down to whole trips."""
+    if not 0 <= cut_percent < 50:
+        raise ValueError("The cut at each end must be from 0 to below 50 percent")
     cut = int_divide(F.col(TOTAL) * cut_percent, 100)
     first, last = cut, F.col(TOTAL) - cut
     kept = clip(UPTO, first, last) - clip(F.col(UPTO) - F.col(TRIPS), first, last)

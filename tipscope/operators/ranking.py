@@ -15,6 +15,7 @@ from tipscope.operators.cleaning import union_all
 from tipscope.operators.cumulative import running_totals
 from tipscope.operators.lookup import with_zone_names
 from tipscope.schema import AVG_PCT, HOUR, SUM_PCT, TIP_PCT, TRIPS, ZONE_ID
+from tipscope.sources.rankings import ranking_order
 from tipscope.workspace import materialize
 
 TOP_ZONES = 20
@@ -61,8 +62,8 @@ def zone_means(stats: DataFrame, weighting: Weighting) -> DataFrame:
 
 
 def best_first(means: DataFrame) -> DataFrame:
-    """Highest mean first, NaN before all, and the lower id first on ties."""
-    return means.orderBy(F.desc(AVG_PCT), ZONE_ID)
+    """All zones in the order of a ranking."""
+    return means.orderBy(*ranking_order())
 
 
 def top_zones(means: DataFrame, k: int = TOP_ZONES) -> DataFrame:

@@ -3,10 +3,10 @@
 A ranking puts a NaN mean first, so that bad tips get noticed. The report treats it as missing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipscope.functions.numbers import is_finite, nan_to_null
+from tipscope.functions.numbers import is_finite, nan_to_null, without_noise
 from tipscope.operators.ranking import POSITION
 from tipscope.schema import AVG_PCT, ZONE_ID
 from tipscope.sources.stores import empty_table
@@ -14,14 +14,14 @@ from tipscope.sources.stores import empty_table
 
 def leading_zones(ranking: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most generous zones, with their ``position`` in a new first column."""
-    order = (nan_to_null(AVG_PCT).desc_nulls_last(), ZONE_ID)
+    order = (_highest_first(), ZONE_ID)
     leaders = ranking.orderBy(*order).limit(k)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(POSITION), "*")
 
 
 def borough_means(ranking: DataFrame) -> DataFrame:
     """The plain mean of the zone means in each named borough, with the borough's ``position``."""
-    order = Window.orderBy(nan_to_null(AVG_PCT).desc_nulls_last(), "borough")
+    order = Window.orderBy(_highest_first(), "borough")
     return (
         ranking.where(F.isnotnull("borough"))
         .groupBy("borough")
@@ -30,6 +30,10 @@ def borough_means(ranking: DataFrame) -> DataFrame:
     )
 
 
+def _highest_first() -> Column:
+    return without_noise(nan_to_null(AVG_PCT)).desc_nulls_last()
+
+
 def mean_histogram(ranking: DataFrame, bins: int = 20) -> DataFrame:
     """Count the finite zone means in ``bins`` equal bins from the least to the greatest.
 

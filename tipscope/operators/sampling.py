@@ -46,4 +46,4 @@ def zone_sample(trips: DataFrame, per_zone: int = 100, seed: int = DEFAULT_SEED,
         )
         if sample.count() == wanted:
             return sample.withColumn("weight", F.col("zone_trips") / drawn)
-        surplus *= 4
+        surplus = max(4 * surplus, 1.0)

@@ -1,5 +1,8 @@
 """Fragments that the SQL statements of the queries share."""
 
+# A mean without the last digits, which depend on the order of summation.
+STEADY_MEAN = "printf('%.12e', avg_tip_pct)::DOUBLE"
+
 
 def text_id(column: str) -> str:
     """A text id as a bigint, or null."""
@@ -34,7 +37,7 @@ def means_by_hour(trips: str) -> str:
 
 def top_20(means: str) -> str:
     """The best 20 rows of ``means``."""
-    return f"(SELECT * FROM {means} ORDER BY avg_tip_pct DESC, pulocationid LIMIT 20)"
+    return f"(SELECT * FROM {means} ORDER BY {STEADY_MEAN} DESC, pulocationid LIMIT 20)"
 
 
 def ranking(means: str, lookup: str = "zones") -> str:

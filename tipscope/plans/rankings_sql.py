@@ -5,6 +5,7 @@ from tipscope.plans.common_sql import (
     HOUR,
     LATEST_LINES,
     RATED,
+    STEADY_MEAN,
     TIP_PCT,
     both_rankings,
     means_by_hour,
@@ -19,14 +20,14 @@ from tipscope.plans.common_sql import (
 def leading_zones(means: str) -> str:
     """The ten best rows of ``means``, with NaN last."""
     return f"""
-SELECT row_number() OVER (ORDER BY isnan(avg_tip_pct), avg_tip_pct DESC, pulocationid)::INT AS position, *
+SELECT row_number() OVER (ORDER BY isnan(avg_tip_pct), {STEADY_MEAN} DESC, pulocationid)::INT AS position, *
 FROM ({ranking(means)}) QUALIFY position <= 10"""
 
 
 def borough_means(means: str) -> str:
     """The mean of ``means`` per borough."""
     return f"""
-SELECT *, row_number() OVER (ORDER BY nullif(avg_tip_pct, 'NaN') DESC NULLS LAST, borough)::INT AS position
+SELECT *, row_number() OVER (ORDER BY nullif({STEADY_MEAN}, 'NaN') DESC NULLS LAST, borough)::INT AS position
 FROM (
     SELECT borough, avg(nullif(avg_tip_pct, 'NaN')) AS avg_tip_pct
     FROM {named(means)} WHERE borough IS NOT NULL GROUP BY 1)"""

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipscope.functions.numbers import without_noise
 from tipscope.schema import AVG_PCT, ZONE_ID
 from tipscope.sources.exports import read_csv, read_json, write_csv, write_json
 from tipscope.workspace import run_together
@@ -26,12 +27,17 @@ _WRITERS = {"csv": write_csv, "json": write_json}
 _READERS = {"csv": read_csv, "json": read_json}
 
 
+def ranking_order() -> tuple[Column, Column]:
+    """Highest mean first, NaN before all, and the lower id first on ties."""
+    return without_noise(AVG_PCT).desc(), F.asc(ZONE_ID)
+
+
 def write_ranking(ranking: DataFrame, path: str, file_format: str = "json", single_file: bool = True) -> None:
     """Replace the folder ``path`` with ``ranking``, best first.
 
     One file suits a top list. For a ranking of all zones, ``single_file=False`` writes ordered parts.
     """
-    order = (F.desc(AVG_PCT), F.asc(ZONE_ID))
+    order = ranking_order()
     ordered = ranking.coalesce(1).sortWithinPartitions(*order) if single_file else ranking.orderBy(*order)
     _WRITERS[file_format](ordered.select(*RANKING_COLUMNS).toDF(*_FIELDS), path)
 

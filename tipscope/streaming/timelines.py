@@ -135,6 +135,10 @@ class PickupSpells(TimelineJob):
     COLUMNS = "pulocationid bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz"
     SHARED_PARTITIONS = ("border",)
 
+    def __post_init__(self) -> None:
+        if self.gap_minutes < 1 or 24 * 60 % self.gap_minutes:
+            raise ValueError("The gap must divide a day, so that no slot lies in two months")
+
     def summarize(self, trips: DataFrame) -> DataFrame:
         slot = F.window(PICKUP, f"{self.gap_minutes} minutes")
         slots = tip_stats(trips, ZONE_ID, slot, first_pickup=F.min(PICKUP), last_pickup=F.max(PICKUP))
