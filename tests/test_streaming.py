@@ -14,6 +14,7 @@ from tipscope.plans.catalog import all_queries
 from tipscope.plans.common_sql import DATED
 from tipscope.sources import stores
 from tipscope.streaming.base import trip_stream
+from tipscope.streaming.rankings import STATE_PARTITIONS
 from tipscope.streaming.timelines import DailyClose, PickupSpells
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
@@ -52,6 +53,13 @@ def test_rejected_and_diverted_trips_are_set_aside_unchanged(spark, awkward_fold
         assert_same_table(spark.read.parquet(str(tmp_path / table)).toArrow(), sql_table(awkward_folder, statement))
 
 
+def test_state_stays_in_few_partitions_in_a_session_with_many(spark, settings, small_folder, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    streams.stream_zone_hour_stats(spark, small_folder, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoints/stats/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add a file with one trip at each of the given times, and bring a job up to date."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tipscope.jobs.rank import load_trips
 from tipscope.operators.cleaning import rated_trips, with_tip_pct
@@ -18,30 +18,53 @@ from tipscope.sources.stores import SnapshotStore, empty_table
 from tipscope.streaming.base import StreamJob
 from tipscope.workspace import materialize, run_together
 
+STATE_PARTITIONS = 16
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATS_SCHEMA = "pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint, avg_tip_pct double"
+
 
 @dataclass(frozen=True)
-class LiveHourlyStats(StreamJob):
-    """Upserts the zones and hours that each batch changed into the table ``stats``."""
+class HourlyJob(StreamJob):
+    """A job whose state is the sums per zone and hour, and whose result names the zones."""
 
     zones: DataFrame
 
+    def start(self, trips: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        # A query keeps one state store for each shuffle partition that the session has as it starts.
+        # A session sized for the trips has thousands, which every batch would commit for a few keys each.
+        settings = trips.sparkSession.conf
+        partitions = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, min(int(partitions), STATE_PARTITIONS))
+        try:
+            return super().start(trips, interval)
+        finally:
+            settings.set(_PARTITIONS_SETTING, partitions)
+
+    def store(self) -> SnapshotStore:
+        """The sums as the table ``stats``, for the jobs that store them."""
+        return SnapshotStore(self.spark, self.path("stats"), {"stats": _STATS_SCHEMA})
+
+
+class LiveHourlyStats(HourlyJob):
+    """Upserts the zones and hours that each batch changed into the table ``stats``."""
+
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
         return {"stats": hourly_stats(rated_trips(trips)).writeStream.outputMode("update").foreachBatch(self._upsert)}
 
     def result(self) -> DataFrame:
-        return with_zone_names(_hourly_store(self).read("stats"), self.zones)
+        return with_zone_names(self.store().read("stats"), self.zones)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         # The rows hold totals and not increments, so a batch that is run again does no harm.
-        store = _hourly_store(self)
+        store = self.store()
         store.commit(stats=upsert(store.read("stats"), materialize(changed), [ZONE_ID, HOUR]))
 
 
 @dataclass(frozen=True)
-class LiveRankings(StreamJob):
+class LiveRankings(HourlyJob):
     """Publishes both top lists anew after each batch, as ``top_by_trip`` and ``top_by_hour`` in both formats."""
 
-    zones: DataFrame
     k: int = TOP_ZONES
 
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
@@ -75,7 +98,7 @@ class MixedLayoutRankings(LiveRankings):
 
     def absorb(self, files: DataFrame, batch_id: int) -> None:
         """Add one batch of files to the sums, and publish the lists."""
-        store = _hourly_store(self)
+        store = self.store()
         version = store.version()
         if version == batch_id:
             trips = with_tip_pct(load_trips(self.spark, *(escape_pattern(path) for (path,) in files.collect())))
@@ -83,8 +106,3 @@ class MixedLayoutRankings(LiveRankings):
         elif version != batch_id + 1:
             raise RuntimeError(f"The sums in {self.folder} do not belong to its checkpoint; start in a new folder")
         self.publish(store.read("stats"))
-
-
-def _hourly_store(job: StreamJob) -> SnapshotStore:
-    schema = "pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint, avg_tip_pct double"
-    return SnapshotStore(job.spark, job.path("stats"), {"stats": schema})
