@@ -1,6 +1,8 @@
 """A forecast of each zone's total tips per day: its level, times its weekday pattern, times its trend."""
 
-from datetime import date, timedelta
+from collections import Counter
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,39 +33,59 @@ def daily_tips(trips: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Period:
+    """The ``days`` up to ``last`` that are learnt from, and aggregates of ``daily_tips`` over them.
+
+    A day without a row counts as one without tips.
+    """
+
+    last: date
+    days: int
+
+    def elapsed(self) -> Column:
+        """Days since the middle of the period."""
+        return F.datediff(DATE, F.lit(self.last)) + (self.days - 1) / 2
+
+    def total(self, value: Column) -> Column:
+        """The sum of ``value`` within the period."""
+        return or_default(F.sum(F.when(self.elapsed() > -self.days / 2, value)), 0.0)
+
+    def pattern(self) -> Column:
+        """For Monday to Sunday, the mean tips of that weekday over the mean of all days."""
+        occurrences = Counter((self.last.weekday() - back) % 7 for back in range(self.days))
+        factors = [F.lit(1.0)] * 7
+        for weekday, count in occurrences.items():
+            tips = F.when(F.weekday(DATE) == weekday, F.col("tips"))
+            factors[weekday] = self._share(tips * self.days / count, default=1.0)
+        return F.array(*factors)
+
+    def slope(self) -> Column:
+        """The least-squares growth per day, as a share of the mean."""
+        variance = max(self.days**2 - 1, 1) / 12
+        return self._share(F.col("tips") * self.elapsed() / variance, default=0.0)
+
+    def _share(self, value: Column, default: float) -> Column:
+        return or_default(F.try_divide(self.total(value), self.total(F.col("tips"))), default)
+
+
 def forecast_tips(history: DataFrame, start: date, end: date) -> DataFrame:
     """``forecast_tips`` from ``start`` to ``end`` for each zone in ``history``, which is ``daily_tips``."""
     first, last = history.agg(F.min(DATE), F.max(DATE)).first()
-    last = last or start
-    days = min((last - (first or last)).days + 1, LOOKBACK_DAYS)
-    weekdays = [(last - timedelta(back)).weekday() for back in range(days)]
-    # Days since the middle of the period that is learnt from.
-    elapsed = F.datediff(DATE, F.lit(last)) + (days - 1) / 2
-
-    def total(value: Column) -> Column:
-        return or_default(F.sum(F.when(elapsed > -days / 2, value)), 0.0)
-
-    def relative(value: Column, default: float) -> Column:
-        return or_default(F.try_divide(value, total(tips)), default)
-
-    def weekday_factor(weekday: int) -> Column:
-        if weekday not in weekdays:
-            return F.lit(1.0)
-        return relative(total(F.when(F.weekday(DATE) == weekday, tips)) * days / weekdays.count(weekday), 1.0)
-
-    tips = F.col("tips")
-    pattern = F.array(*map(weekday_factor, range(7))).alias("pattern")
-    # The least-squares slope as a share of the level; days without trips count as 0.
-    slope = relative(total(tips * elapsed) * 12 / max(days**2 - 1, 1), 0.0).alias("slope")
-    city = history.agg(pattern, slope).first()
+    period = _Period(last, min((last - first).days + 1, LOOKBACK_DAYS)) if last else _Period(start, 1)
+    shape = (period.pattern().alias("pattern"), period.slope().alias("slope"))
+    city = history.agg(*shape).first()
     zones = history.groupBy(ZONE_ID).agg(
-        (total(tips) / days).alias("level"), total(F.col(TRIPS)).alias(TRIPS), pattern, slope
+        (period.total(F.col("tips")) / period.days).alias("level"), period.total(F.col(TRIPS)).alias(TRIPS), *shape
     )
 
-    weekday, evidence = F.weekday(DATE), F.col(TRIPS)
-    weekly = shrunk_mean(evidence * F.col("pattern")[weekday], evidence, F.lit(city.pattern)[weekday], WEEKDAY_STRENGTH)
-    trend = shrunk_mean(evidence * F.col("slope"), evidence, city.slope, TREND_STRENGTH)
-    growth = clip(1 + trend * F.least(elapsed, F.lit(days)), 1 / MAX_GROWTH, MAX_GROWTH)
+    def steadied(own: Column, citywide: Column | float, strength: float) -> Column:
+        return shrunk_mean(own * F.col(TRIPS), TRIPS, citywide, strength)
+
+    weekly = steadied(F.col("pattern")[F.weekday(DATE)], F.lit(city.pattern)[F.weekday(DATE)], WEEKDAY_STRENGTH)
+    trend = steadied(F.col("slope"), city.slope, TREND_STRENGTH)
+    # A trend is followed no further than the length of the period that showed it.
+    growth = clip(1 + trend * F.least(period.elapsed(), F.lit(period.days)), 1 / MAX_GROWTH, MAX_GROWTH)
     forecast = F.col("level") * weekly * growth
     return zones.withColumn(DATE, F.explode(F.sequence(F.lit(start), F.lit(end)))).select(
         ZONE_ID, DATE, F.when(is_finite(forecast), forecast).otherwise(0.0).alias("forecast_tips")

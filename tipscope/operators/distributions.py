@@ -155,15 +155,24 @@ def huber_means(trips: DataFrame, limit: float = 10.0) -> DataFrame:
         .groupBy(ZONE_ID)
         .agg(F.sum(TRIPS).alias(TRIPS), weighted_mean().alias(AVG_PCT), interpolated_quantile(0.5).alias("median"))
     )
+    centred = join_lookup(counts, zones.select(ZONE_ID, "median"), [ZONE_ID])
+    shifts = _huber_roots(materialize(_bends(centred, limit)), limit)
+    robust = F.col("median") + F.col("shift")
+    return zones.join(shifts, ZONE_ID).select(ZONE_ID, TRIPS, AVG_PCT, robust.alias("robust_tip_pct"))
+
 
-    # The root is within one limit of the median, so a percent beyond two pulls like one exactly there.
+def _bends(counts: DataFrame, limit: float) -> DataFrame:
+    """Each ``level``, measured from the zone's median, at which percents come within reach or drop out of it.
+
+    ``passed`` counts the trips that do either; ``near`` and ``near_sum`` are the changes in the number and
+    in the summed offset of the trips within reach.
+    """
+    # The root is within one limit of the median. So a percent beyond two limits pulls like one exactly
+    # there, and the bends beyond one limit can be taken together.
     offset = clip(F.col(TIP_PCT) - F.col("median"), -2 * limit, 2 * limit)
-    # The turn is 1 where a percent comes within reach of the rising level, and -1 where it drops out.
     turn, weight = F.col("turn"), F.col(TRIPS)
-    bends = (
-        join_lookup(counts, zones.select(ZONE_ID, "median"), [ZONE_ID])
-        .select("*", F.explode(F.lit([1, -1])).alias("turn"))
-        # Bends on either side of the root's range can be taken together.
+    return (
+        counts.withColumn("turn", F.explode(F.lit([1, -1])))
         .groupBy(ZONE_ID, clip(offset - turn * limit, -1.01 * limit, 1.01 * limit).alias("level"))
         .agg(
             F.sum(weight).alias("passed"),
@@ -172,15 +181,16 @@ def huber_means(trips: DataFrame, limit: float = 10.0) -> DataFrame:
         )
     )
 
+
+def _huber_roots(bends: DataFrame, limit: float) -> DataFrame:
+    """Each zone's ``shift`` from its median: the root of the last straight piece that starts below its root."""
     pull_at_median = limit * (F.col("passed_total") / 2 - F.col("passed_upto")) + F.col("near_sum_upto")
     root = F.try_divide(pull_at_median, "near_upto")
+    last_root_ahead = F.max_by(root, F.when(root >= F.col("level"), F.col("level")))
     # With no percent in reach and equally many on either side, the roots form an interval around the median.
     balanced = (F.col("near_upto") == 0) & (F.col("passed_upto") * 2 == F.col("passed_total"))
-    last_root_ahead = F.max_by(root, F.when(root >= F.col("level"), F.col("level")))
-    shifts = (
+    return (
         running_totals(bends, "level", ["passed", "near", "near_sum"], [ZONE_ID])
         .groupBy(ZONE_ID)
         .agg(F.when(F.bool_or(balanced), 0.0).otherwise(last_root_ahead).alias("shift"))
     )
-    robust = F.col("median") + F.col("shift")
-    return zones.join(shifts, ZONE_ID).select(ZONE_ID, TRIPS, AVG_PCT, robust.alias("robust_tip_pct"))
