@@ -117,7 +117,7 @@ def test_every_part_of_a_csv_export_has_a_header(spark, tmp_path):
     assert tuples(exports.read_csv(spark, str(tmp_path), table.schema)) == [(n, f"a\n{n}") for n in range(10)]
 
 
-@pytest.mark.parametrize("write", [exports.write_csv, exports.write_json, exports.save_table])
+@pytest.mark.parametrize("write", [exports.write_csv, exports.write_json, exports.write_table])
 def test_a_write_refuses_to_replace_other_files(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):

@@ -114,7 +114,7 @@ def test_the_trips_of_merged_files_are_not_read_again(spark, tmp_path):
         spark.read.parquet(old).select("tip_amount").collect()
 
 
-@pytest.mark.parametrize("step, call", [("write_marker", 1), ("write_marker", 3), ("save_table", 4)])
+@pytest.mark.parametrize("step, call", [("write_marker", 1), ("write_marker", 3), ("write_table", 4)])
 def test_a_backlog_resumes_after_a_stop(spark, tmp_path, step, call):
     backlog = delivery_of(spark, 1, 2, 6)
     with stop_at(stores, step, call), pytest.raises(Stopped):

@@ -14,7 +14,7 @@ from tipscope.operators.lookup import latest_zones
 from tipscope.operators.ranking import TOP_ZONES
 from tipscope.plans.catalog import all_queries
 from tipscope.session import build_session
-from tipscope.sources.exports import save_table
+from tipscope.sources.exports import write_table
 from tipscope.sources.files import InputError
 from tipscope.sources.rankings import FORMATS, read_ranking
 from tipscope.sources.zone_csv import read_zone_lines
@@ -147,7 +147,7 @@ def _query(args: argparse.Namespace) -> None:
 
     rows = query(build_session(f"tipscope {args.name}"), args.folder, **options)
     if args.save:
-        save_table(rows, args.save)
+        write_table(rows, args.save)
     else:
         rows.show(truncate=40)
 

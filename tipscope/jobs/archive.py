@@ -13,7 +13,7 @@ from tipscope.operators.cleaning import mark_invalid_zones, with_tip_pct
 from tipscope.operators.quality import ACCEPTED, VERDICT, shares, with_verdict
 from tipscope.operators.ranking import tip_stats
 from tipscope.schema import AVG_PCT, FILE_MONTH, MONTH, PICKUP, SOURCE_FILE, TRIP_SCHEMA, TRIPS, ZONE_ID
-from tipscope.sources.exports import replace_partitions, save_table
+from tipscope.sources.exports import replace_partitions, save_table, write_table
 from tipscope.workspace import run_together
 
 
@@ -86,7 +86,7 @@ class FileArchive:
     def create(self, trips: DataFrame) -> None:
         """Store the first edition of the files, replacing whatever the archive held."""
         stored = save_table(self._keyed(trips, reissued=False), f"{self.path}/trips", "file_key")
-        save_table(stored.select(SOURCE_FILE).distinct(), f"{self.path}/first_edition")
+        write_table(stored.select(SOURCE_FILE).distinct(), f"{self.path}/first_edition")
 
     def reissue(self, trips: DataFrame) -> None:
         """Replace each file in ``trips`` whole, or add it if new. Doing so again changes nothing."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tipscope.operators.joins import upsert
 from tipscope.operators.lookup import invalid_lines, latest_zones, lookup_changes
 from tipscope.schema import LOOKUP_ID, ZONE_SCHEMA
-from tipscope.sources.exports import save_table
+from tipscope.sources.exports import write_table
 from tipscope.sources.stores import SnapshotStore
 from tipscope.sources.zone_csv import read_zone_lines
 from tipscope.workspace import materialize
@@ -34,6 +34,6 @@ class ZoneStore:
         lines = read_zone_lines(self._store.spark, csv_path)
         updates = latest_zones(lines).to(stored.schema)
         changes = materialize(lookup_changes(stored, updates))
-        save_table(invalid_lines(lines), reject_path)
+        write_table(invalid_lines(lines), reject_path)
         self.replace(upsert(stored, updates, [LOOKUP_ID]))
         return changes

@@ -21,7 +21,7 @@ from tipscope.functions.times import iso_weekday
 from tipscope.models.features import DAYPARTS, bill, daypart, fare_band
 from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.schema import HOUR, MISSING, PICKUP, TIP, TRIPS, VENDOR, ZONE_ID
-from tipscope.sources.exports import save_table
+from tipscope.sources.exports import write_table
 from tipscope.workspace import materialize
 
 MODEL_SCHEMA = "factor string, level bigint, effect double"
@@ -38,7 +38,7 @@ CELLS_PER_TASK = 30_000
 
 def train_no_tip_model(trips: DataFrame, path: str) -> None:
     """Learn from card trips how likely one ends without a tip, and save the model at ``path``."""
-    save_table(_fit(trips, (F.col(TIP) == 0).cast("double")), path)
+    write_table(_fit(trips, (F.col(TIP) == 0).cast("double")), path)
 
 
 def with_no_tip_probability(trips: DataFrame, path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def with_no_tip_probability(trips: DataFrame, path: str) -> DataFrame:
 
 def train_tip_amount_model(trips: DataFrame, path: str) -> None:
     """Learn from card trips what tip to expect, and save the model at ``path``."""
-    save_table(_fit(trips, clip(F.col(TIP) / bill() / MAX_TIP_RATE, 0.0, 1.0)), path)
+    write_table(_fit(trips, clip(F.col(TIP) / bill() / MAX_TIP_RATE, 0.0, 1.0)), path)
 
 
 def with_predicted_tip(trips: DataFrame, path: str) -> DataFrame:

@@ -48,10 +48,15 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.options(**_TIME_FORMATS).json(path, schema=schema, mode="FAILFAST")
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as a Parquet table and return the table as stored."""
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` as a Parquet table."""
     writer = _replacing(rows, path, partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
+
+
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """``write_table``, and return the table as stored."""
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

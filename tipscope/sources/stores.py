@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tipscope.sources.exports import replace_partitions, save_table
+from tipscope.sources.exports import replace_partitions, write_table
 from tipscope.sources.files import child_names, exists, write_marker
 from tipscope.workspace import materialize, run_together
 
@@ -57,7 +57,7 @@ class SnapshotStore:
         if tables.keys() != self.schemas.keys():
             raise ValueError(f"A commit needs exactly these tables: {', '.join(self.schemas)}")
         version = self.version() + 1
-        writes = [partial(save_table, rows, self._location(version, name)) for name, rows in tables.items()]
+        writes = [partial(write_table, rows, self._location(version, name)) for name, rows in tables.items()]
         run_together(self.spark, writes)
         write_marker(self.spark, f"{self._marker_folder(version)}/{_MARKER}{version}")
 
@@ -101,8 +101,8 @@ class MergedTable:
         if batch_id == 0:
             if exists(self.spark, pending):
                 # Batch numbers have started again, so an older copy must not pass for a new batch's.
-                save_table(changes.limit(0), pending)
-            save_table(combine(changes).hint("rebalance", self.partition), self.path, self.partition)
+                write_table(changes.limit(0), pending)
+            write_table(combine(changes).hint("rebalance", self.partition), self.path, self.partition)
             return
 
         prepared = f"{pending}/{_MARKER}{batch_id}"
@@ -110,14 +110,14 @@ class MergedTable:
         touched = self._partitions(changes) | set(always)
         if not exists(self.spark, prepared):
             stored = self.read().where(F.col(self.partition).isin(sorted(touched)))
-            save_table(combine(stored.unionByName(changes)), pending)
+            write_table(combine(stored.unionByName(changes)), pending)
             write_marker(self.spark, prepared)
 
         merged = self.spark.read.schema(self.schema).parquet(pending)
         replace_partitions(merged.hint("rebalance", self.partition), self.path, self.partition)
         emptied = {f"{self.partition}={value}" for value in touched - self._partitions(merged)}
         for name in emptied.intersection(child_names(self.spark, self.path)):
-            save_table(merged.drop(self.partition).limit(0), f"{self.path}/{name}")
+            write_table(merged.drop(self.partition).limit(0), f"{self.path}/{name}")
 
     def _partitions(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.select(self.partition).distinct().collect()}

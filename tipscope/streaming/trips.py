@@ -26,7 +26,7 @@ from tipscope.schema import (
     TRIP_SCHEMA,
     ZONE_ID,
 )
-from tipscope.sources.exports import replace_partitions, save_table
+from tipscope.sources.exports import replace_partitions, write_table
 from tipscope.sources.files import child_names
 from tipscope.sources.stores import read_or_empty
 from tipscope.streaming.base import StreamJob
@@ -111,7 +111,7 @@ class TipAlerts(StreamJob):
             .groupBy(ZONE_ID)
             .agg(nearest_rank(percent).alias("threshold"))
         )
-        save_table(thresholds, self.path("thresholds"))
+        write_table(thresholds, self.path("thresholds"))
 
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
         thresholds = self.spark.read.schema(f"{ZONE_ID} bigint, threshold double").parquet(self.path("thresholds"))

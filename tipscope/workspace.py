@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -22,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tipscope-")
+        temporary = tempfile.TemporaryDirectory(prefix="tipscope-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
