@@ -3,12 +3,12 @@
 Each language has its own probabilities for the same public pieces, fitted by expectation maximization. A text's
 likelihood in a language is the sum over every way to cut its words into pieces, which the forward algorithm gives.
 Words are in lower case, with a space before them; ASCII digits and punctuation only separate them. No piece spans
-two words, so the sum is a product over words and a task works out each distinct word once.
+two words, so the sum is a product over words and a worker scores each distinct word once.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tipscope.llm.frames import column, columns_except, document_id, labelled_sample, require_positive, valid_text
 from tipscope.llm.lattice import Lattice, Vocabulary
-from tipscope.llm.words import CHUNK_BYTES, WordMemo, as_strings, text_chunks, utf8_bytes
+from tipscope.llm.words import CHUNK_BYTES, WordMemo, as_strings, per_worker, text_chunks, utf8_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -82,25 +82,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     is null or has no letter is ``und`` with the score 0, as is every text if the model knows no language.
     Input columns of the added names are replaced, and no other column is read.
     """
+    get_predictor = per_worker(docs.sparkSession, partial(_Predictor, model))
 
     @F.arrow_udf("lang_pred string, lang_score double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predictor = _Predictor(model)
-        return map(predictor, batches)
+    def predict(texts: pa.Array) -> pa.Array:
+        return get_predictor()(texts)
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
     prediction = predict(valid_text(text)) if model.languages else unknown
     return docs.select(*columns_except(docs, "lang_pred", "lang_score"), F.inline(F.array(prediction)))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.9, text: str = "text") -> DataFrame:
     """The rows, unchanged, whose text is in a known language with a score of at least ``min_score``."""
     rows = identify_languages(docs.select(column(text).alias("text"), F.struct("*").alias("row")), model)
     return rows.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)).select("row.*")
 
 
 class _Predictor:
-    """Predicts batch after batch within one task."""
+    """Predicts batch after batch within one worker."""
 
     def __init__(self, model: LanguageModel):
         self._model, self._languages = model, len(model.languages)

@@ -1,16 +1,35 @@
-"""Cutting a batch of texts into words, so that a task does costly work once for each distinct word."""
+"""Cutting a batch of texts into words, so that a worker does costly work once for each distinct word."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tipscope.llm.ragged import chunks
 
 # A task works on about this much text at a time, whatever the size of the batches that Spark sends.
 CHUNK_BYTES = 4 * 2**20
-MEMO_BYTES = 24 * 2**20
+MEMO_BYTES = 48 * 2**20
+
+Tool = TypeVar("Tool")
+
+
+def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function for tasks that returns ``build()``, made once in each Python worker so that its memo stays warm.
+
+    A worker keeps a broadcast's value from task to task, and lets go of it when its next task does not use it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def tool() -> Tool:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return tool
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -50,11 +69,18 @@ class WordMemo:
         """The value of each of ``words``."""
         if self._words.nbytes + self._values.nbytes > self._limit:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The batch's words are the smaller side, so they are hashed and the remembered ones looked up.
+        matches = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[matches[known]] = known
+        unseen = np.flatnonzero(slots < 0)
+        slots[unseen] = len(self._words) + np.arange(len(unseen))
+        new_words = coded.dictionary.take(unseen)
+        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._values.take(slots).take(coded.indices)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
