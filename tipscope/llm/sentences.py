@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tipscope.llm.ragged import run_starts
 from tipscope.llm.words import cut, utf8_bytes
 
 # A longer run of words without a full stop counts as several sentences.
@@ -18,12 +19,14 @@ _MARGIN = "\n\n\n"
 
 @dataclass(frozen=True)
 class Sentences:
-    """Raw ``words`` in a row, the first word of each sentence, and the first sentence of each text.
+    """Each sentence's distinct ``words`` as numbers in ``vocabulary``, and where sentences and texts start.
 
-    Every text has a sentence and every sentence a word, if only one of white space.
+    Words are in lower case and keep only their letters and digits. Every text has a sentence and every sentence
+    a word, if only the empty one.
     """
 
-    words: pa.Array
+    vocabulary: pa.Array
+    words: np.ndarray
     sentence_starts: np.ndarray
     text_starts: np.ndarray
 
@@ -33,29 +36,35 @@ class Sentences:
         # The margins keep the bytes that are looked at around a word inside its own text.
         margin = pa.scalar(_MARGIN, texts.type)
         data, offsets = utf8_bytes(pc.binary_join_element_wise(margin, margin, texts))
-        blank = data <= _SPACE
-        opens_word = ~blank & np.roll(blank, 1)
-        # Letters that stand alone, one after the other, are a word that was spaced out.
-        after_single = np.flatnonzero(opens_word & np.roll(blank, 3) & (np.roll(data, 1) == _SPACE))
-        opens_word[after_single] = ~_IN_WORD[data[after_single - 2]] | _IN_WORD[data[after_single + 1]]
-
-        words = cut(data, offsets, opens_word)
-        places, first_words = utf8_bytes(words.values)[1][:-1], words.offsets.to_numpy()[:-1]
-        opens = (data[places - 1] == _NEWLINE) | np.isin(data[places - 2], _STOPS)
-        numbers = np.arange(len(places))
-        words_before = numbers - np.maximum.accumulate(numbers * opens)
-        sentence_starts = np.flatnonzero(words_before % MAX_SENTENCE_WORDS == 0)
-        return cls(words.values, sentence_starts, np.searchsorted(sentence_starts, first_words))
+        pieces = cut(data, offsets, _opens_word(data))
+        sentence = _sentence_numbers(data, utf8_bytes(pieces.values)[1][:-1])
+
+        raw = pieces.values.dictionary_encode()
+        plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
+        uses = np.sort(sentence << 32 | plain.indices.take(raw.indices).to_numpy())
+        uses = uses[run_starts(uses)]
+        return cls(plain.dictionary, uses & 0xFFFFFFFF, run_starts(uses >> 32), sentence[pieces.offsets.to_numpy()[:-1]])
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
-        """The sum of each sentence's values."""
-        return np.add.reduceat(word_values, self.sentence_starts, dtype=np.float64)
+        """For each sentence, the sum of the values that its words have."""
+        return np.add.reduceat(word_values[self.words], self.sentence_starts, dtype=np.float64)
 
     def highest(self, sentence_values: np.ndarray) -> np.ndarray:
-        """The largest of each text's values."""
+        """For each text, the largest of its sentences' values."""
         return np.maximum.reduceat(sentence_values, self.text_starts)
 
 
-def plain_words(words: pa.Array) -> pa.Array:
-    """Raw words in lower case, without anything but their letters and digits."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    blank = data <= _SPACE
+    opens = ~blank & np.roll(blank, 1)
+    # Letters that stand alone, one after the other, are a word that was spaced out.
+    after_single = np.flatnonzero(opens & np.roll(blank, 3) & (np.roll(data, 1) == _SPACE))
+    opens[after_single] = ~_IN_WORD[data[after_single - 2]] | _IN_WORD[data[after_single + 1]]
+    return opens
+
+
+def _sentence_numbers(data: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+    after_stop = (data[word_starts - 1] == _NEWLINE) | np.isin(data[word_starts - 2], _STOPS)
+    numbers = np.arange(len(word_starts))
+    since_stop = numbers - np.maximum.accumulate(numbers * after_stop)
+    return np.cumsum(since_stop % MAX_SENTENCE_WORDS == 0) - 1

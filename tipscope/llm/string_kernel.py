@@ -29,7 +29,7 @@ class Subsequences:
     """
 
     def __init__(self, words: pa.Array):
-        marked = "".join(f" {word} " for word in words.to_pylist())
+        marked = " " + "  ".join(words.to_numpy(zero_copy_only=False)) + " "
         characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.int64)
         word_at = owners(pc.utf8_length(words).to_numpy() + 2)
         keys, places, skipped = [], [], []

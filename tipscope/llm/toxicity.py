@@ -1,15 +1,12 @@
 """Toxicity by a support vector machine over sentences, with a subsequence string kernel and Nystrom landmarks.
 
-The kernel of two sentences is the sum of the subsequence kernels of their words, so insults still count when they
-are inflected, spaced out or have characters put in. Landmarks are single words. A sentence's margin is then a sum
-over its words, and a task works out each distinct word once. A text is as toxic as its worst sentence.
-
-Labels may be on sentences or on longer texts. Every sentence of a clean text is clean. Of a toxic text, the
-sentence that looks worst is labelled toxic, and that choice is renewed with each fit (Andrews et al., 2002).
+The kernel of two sentences is the sum of the subsequence kernels of their distinct words, so insults still count
+when they are inflected, spaced out or have characters put in. Landmarks are single words. A sentence's margin is then
+a sum over its words, and a worker scores each distinct word once. A text is as toxic as its worst sentence.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipscope.llm.frames import column, columns_except, document_id, labelled_sample, require_positive, valid_text
-from tipscope.llm.ragged import offsets_of, owners, spans
-from tipscope.llm.sentences import Sentences, plain_words
-from tipscope.llm.string_kernel import Landmarks, Subsequences, word_chunks
-from tipscope.llm.svm import fit_sigmoid, fit_svm, nystrom_map, sigmoid
-from tipscope.llm.words import WordMemo, text_chunks
-
-# Each round of fitting adds the clean sentences that look worst so far, and the worst of their words as landmarks.
-ROUNDS = 3
-CLEAN_SENTENCES_PER_ROUND = 1500
-# The share of the landmarks that is kept for words of toxic texts.
-TOXIC_LANDMARK_SHARE = 0.625
-# How many words of each toxic text are put forward as landmarks.
-_NOMINEES = 3
-# Counts are compared as if this many more had been seen at the usual rate.
-_PRIOR_COUNT = 4
-_SUBSEQUENCE_SLOTS = 1_000_003
+from tipscope.llm.sentences import Sentences
+from tipscope.llm.string_kernel import Landmarks
+from tipscope.llm.svm import fit_sigmoid, sigmoid
+from tipscope.llm.toxicity_training import SentenceTraining
+from tipscope.llm.words import WordMemo, per_worker, text_chunks
+
+# The odds of a toxic text that are assumed before any label is seen.
+_PRIOR_ODDS = (1, 4)
 
 
 @dataclass(frozen=True)
@@ -43,12 +32,16 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def word_log_odds(self, words: pa.Array) -> pa.Array:
+        """What each of ``words`` adds to a sentence."""
+        return pa.array(self.landmarks.project(words, self.weights))
+
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     landmarks: int = 256,
-    cost: float = 10.0,
+    cost: float = 3.0,
     sample_documents: int = 2000,
     sample_bytes: int = 4 * 2**20,
     seed: int = 0,
@@ -70,10 +63,10 @@ def fit_toxicity_model(
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
     toxic = sample["label"].to_numpy()
     if toxic.all() or not toxic.any():
-        odds = (class_sizes[True] + 1) / (class_sizes[False] + _PRIOR_COUNT)
+        odds = (class_sizes[True] + _PRIOR_ODDS[0]) / (class_sizes[False] + _PRIOR_ODDS[1])
         return ToxicityModel(Landmarks([]), np.zeros(0), float(np.log(odds)))
 
-    chosen, weights, margins = _Training(sample["text"].combine_chunks(), toxic).fit(landmarks, cost)
+    chosen, weights, margins = SentenceTraining(sample["text"].combine_chunks(), toxic).fit(landmarks, cost)
     stands_for = np.where(toxic, class_sizes[True] / toxic.sum(), class_sizes[False] / (~toxic).sum())
     slope, intercept = fit_sigmoid(margins, toxic, stands_for / stands_for.mean())
     return ToxicityModel(chosen, slope * weights, intercept)
@@ -85,100 +78,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     A null or empty text scores as a sentence without words. Equal texts get equal scores. An input column named
     ``toxicity`` is replaced, and no other column is read.
     """
+    get_memo = per_worker(docs.sparkSession, partial(WordMemo, model.word_log_odds))
 
-    @F.arrow_udf("double")
-    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_plain_word = WordMemo(lambda words: pa.array(model.landmarks.project(words, model.weights)))
-        by_raw_word = WordMemo(lambda words: by_plain_word(plain_words(words)))
-
-        def worst_sentences(texts: pa.Array) -> np.ndarray:
-            sentences = Sentences.of(texts)
-            return sentences.highest(sentences.sums(by_raw_word(sentences.words).to_numpy()))
+    def worst_sentences(texts: pa.Array) -> np.ndarray:
+        sentences = Sentences.of(texts)
+        return sentences.highest(sentences.sums(get_memo()(sentences.vocabulary).to_numpy()))
 
-        for texts in batches:
-            margins = np.concatenate([worst_sentences(texts[chunk]) for chunk in text_chunks(texts)])
-            yield pa.array(sigmoid(margins + model.intercept))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        log_odds = np.concatenate([worst_sentences(texts[chunk]) for chunk in text_chunks(texts)])
+        return pa.array(sigmoid(log_odds + model.intercept))
 
     return docs.select(*columns_except(docs, "toxicity"), toxicity(valid_text(text)).alias("toxicity"))
-
-
-class _Training:
-    """The sample as sentences of numbered words."""
-
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self._sentences, self._toxic = Sentences.of(texts), toxic
-        raw = self._sentences.words.dictionary_encode()
-        plain = plain_words(raw.dictionary).dictionary_encode()
-        self._vocabulary, self._words = plain.dictionary, plain.indices.take(raw.indices).to_numpy()
-        self._lengths = np.diff(self._sentences.sentence_starts, append=len(self._words))
-        self._text_of_sentence = owners(np.diff(self._sentences.text_starts, append=len(self._lengths)))
-        # Each word of each text once, in the order of the texts.
-        uses = np.unique(np.repeat(self._text_of_sentence, self._lengths) * len(self._vocabulary) + self._words)
-        self._using_text, self._used_word = np.divmod(uses, len(self._vocabulary))
-
-    def fit(self, landmark_count: int, cost: float) -> tuple[Landmarks, np.ndarray, np.ndarray]:
-        """The landmarks, their weights, and the sum of each text's worst sentence."""
-        word_scores = self._suspicion()
-        scores = np.maximum.reduceat(word_scores[self._words], self._sentences.sentence_starts)
-        chosen = self._nominated(word_scores)[: int(np.ceil(TOXIC_LANDMARK_SHARE * landmark_count))]
-        clean_words = np.unique(self._used_word[~self._toxic[self._using_text]])
-        clean_sentences = np.flatnonzero(~self._toxic[self._text_of_sentence])
-        more_landmarks, negatives = (landmark_count - len(chosen)) // ROUNDS, clean_sentences[:0]
-        for _ in range(ROUNDS):
-            chosen = _extend(chosen, clean_words, word_scores, more_landmarks)
-            negatives = _extend(negatives, clean_sentences, scores, CLEAN_SENTENCES_PER_ROUND)
-            worst = np.lexsort((-scores, self._text_of_sentence))[self._sentences.text_starts]
-            examples = np.concatenate([worst[self._toxic], negatives])
-
-            landmarks = Landmarks(self._vocabulary.take(chosen).to_pylist())
-            to_features = nystrom_map(landmarks.kernel(self._vocabulary.take(chosen)))
-            features = self._features(examples, landmarks, to_features)
-            weights = to_features @ fit_svm(features, self._toxic[self._text_of_sentence[examples]], cost)[0]
-            word_scores = landmarks.project(self._vocabulary, weights)
-            scores = self._sentences.sums(word_scores[self._words])
-        return landmarks, weights, self._sentences.highest(scores)
-
-    def _suspicion(self) -> np.ndarray:
-        """A first guess for each word: how much more it, and its subsequences, occur in toxic than in clean texts."""
-        in_toxic = self._toxic[self._using_text]
-        uses = [np.bincount(self._used_word[side], minlength=len(self._vocabulary)) for side in (in_toxic, ~in_toxic)]
-        priors = _PRIOR_COUNT * np.array([[in_toxic.mean()], [1 - in_toxic.mean()]])
-
-        def log_ratio(counts: np.ndarray) -> np.ndarray:
-            return np.subtract(*np.log1p(counts / priors))
-
-        def described() -> Iterator[tuple[slice, Subsequences, np.ndarray]]:
-            for chunk in word_chunks(self._vocabulary):
-                found = Subsequences(self._vocabulary[chunk])
-                yield chunk, found, (found.keys.to_numpy() % _SUBSEQUENCE_SLOTS)[found.feature]
-
-        subsequence_uses = np.zeros((2, _SUBSEQUENCE_SLOTS))
-        for chunk, found, slots in described():
-            for totals, counts in zip(subsequence_uses, uses):
-                np.add.at(totals, slots, counts[chunk][found.word] * found.weight)
-        suspicion, by_subsequence = log_ratio(np.array(uses)), log_ratio(subsequence_uses)
-        for chunk, found, slots in described():
-            np.add.at(suspicion[chunk], found.word, by_subsequence[slots] * found.weight)
-        return suspicion
-
-    def _nominated(self, word_scores: np.ndarray) -> np.ndarray:
-        """The words that are among the most suspect of a toxic text, by the suspicion that they gather there."""
-        in_toxic = self._toxic[self._using_text]
-        texts, words = self._using_text[in_toxic], self._used_word[in_toxic]
-        words = words[np.lexsort((-word_scores[words], texts))]
-        rank = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        nominees, votes = np.unique(words[rank < _NOMINEES], return_counts=True)
-        return nominees[np.argsort(-votes * word_scores[nominees], kind="stable")]
-
-    def _features(self, sentences: np.ndarray, landmarks: Landmarks, to_features: np.ndarray) -> np.ndarray:
-        lengths = self._lengths[sentences]
-        words = self._words[spans(self._sentences.sentence_starts[sentences], lengths)]
-        distinct, places = np.unique(words, return_inverse=True)
-        by_word = landmarks.project(self._vocabulary.take(distinct), to_features)
-        return np.array([by_word[its].sum(axis=0, dtype=float) for its in np.split(places, offsets_of(lengths)[1:-1])])
-
-
-def _extend(chosen: np.ndarray, candidates: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """``chosen``, and the ``count`` other ``candidates`` with the highest ``scores``."""
-    others = np.setdiff1d(candidates, chosen)
-    return np.concatenate([chosen, others[np.argsort(-scores[others], kind="stable")[:count]]])
