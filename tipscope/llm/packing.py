@@ -6,7 +6,6 @@ its rows fix, so the result is the same for any cluster, any partitioning and an
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tipscope.llm.frames import document_id, require_positive, valid_text
 from tipscope.llm.ragged import binary_rows, keyed_runs, offsets_of, owners, spans
-from tipscope.llm.tokenizing import Encoder, read_tokenizer
+from tipscope.llm.tokenizing import task_encoder
 
 _PIECE = pa.schema(
     {
@@ -99,13 +98,12 @@ def pack_documents(
     copy = F.row_number().over(Window.partitionBy("lane", "draw").orderBy("text")) - 1
     # Repeats arrive after all first copies, so they seldom share a sequence with themselves.
     arrivals = dealt.withColumn("copy", copy).sortWithinPartitions("lane", "copy", "draw")
-    new_encoder = partial(Encoder, read_tokenizer(tokenizer_file), end_id)
+    get_encoder = task_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
         for lane, its_batches in keyed_runs(batches, "lane"):
             bins = OpenBins(capacity, max_open)
-            for rows, ids, offsets in encoder.encode_batches(its_batches):
+            for rows, ids, offsets in get_encoder().encode_batches(its_batches):
                 row, piece, start, length = _cut_pieces(np.diff(offsets), capacity)
                 number, offset = np.array([bins.place(size) for size in length.tolist()]).T
                 origin = [rows["doc_id"].take(row), rows["copy"].take(row), piece, start, length]

@@ -11,7 +11,7 @@ commits it on any file system and a retried task leaves nothing behind.
 """
 
 import bisect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tipscope.llm.elias_fano import EliasFano, encode_sequence
 from tipscope.llm.frames import document_id, range_bounds, range_of, valid_text
 from tipscope.llm.ragged import binary_rows, keyed_runs
-from tipscope.llm.tokenizing import ID_TYPE, Encoder, read_tokenizer
+from tipscope.llm.tokenizing import ID_TYPE, Encoder, task_encoder
 
 _SEGMENT = pa.schema(
     {
@@ -60,7 +60,7 @@ def write_token_store(
     texts = docs.select(document_id(key), valid_text(text).alias("text"))
     part = F.when(F.col("doc_id").isNull(), -1).otherwise(range_of(F.col("doc_id"), range_bounds(texts, "doc_id")))
     ordered = texts.withColumn("part", part).repartition("part").sortWithinPartitions("part", "doc_id", "text")
-    build = partial(_build_segments, definition=read_tokenizer(tokenizer_file), end_id=end_id)
+    build = partial(_build_segments, get_encoder=task_encoder(docs.sparkSession, tokenizer_file, end_id))
     ordered.mapInArrow(build, from_arrow_schema(_SEGMENT)).write.options(**_LARGE_ROWS).parquet(f"{path}/segments")
 
     totals = _segments(docs.sparkSession, path).groupBy("part").agg(F.sum("tokens").alias("tokens"))
@@ -88,11 +88,10 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{path}/segments")
 
 
-def _build_segments(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition, end_id)
+def _build_segments(batches: Iterator[pa.RecordBatch], get_encoder: Callable[[], Encoder]) -> Iterator[pa.RecordBatch]:
     for part, its_batches in keyed_runs(batches, "part"):
         written = 0
-        for rows, ids, offsets in encoder.encode_batches(its_batches):
+        for rows, ids, offsets in get_encoder().encode_batches(its_batches):
             doc_ids = rows["doc_id"].fill_null(0).to_numpy().view(np.uint64)
             id_bytes = 2 if ids.max() < 2**16 else 4
             segment = {

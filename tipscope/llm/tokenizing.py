@@ -3,34 +3,34 @@
 import itertools
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tipscope.llm.ragged import offsets_of
-from tipscope.llm.words import WordMemo, cut, text_chunks, utf8_bytes
+from tipscope.llm.words import WordMemo, cut, per_worker, text_chunks, utf8_bytes
 
 # How the operators hand out ids in binary columns: ``numpy.frombuffer(ids, ID_TYPE)`` reads them.
 ID_TYPE = "<u4"
-# The byte before the last in the UTF-8 form of every white space character beyond ASCII.
-_WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_BYTES_PER_CALL = 2**15
+_BYTES_PER_CALL = 2**10
+_UNSURE, _BLANK, _LETTER, _OTHER = range(4)
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition in a local tokenizer file. It travels with the tasks, so executors do not need the file."""
-    return Path(path).read_text(encoding="utf-8")
+def task_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], "Encoder"]:
+    """A function that gives tasks an ``Encoder``. The local file travels with them, so executors do not need it."""
+    return per_worker(spark, partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
 
 
 class Encoder:
     """Encodes texts inside a task, without special tokens, and closes each with ``end_id``.
 
-    A plain byte-level tokenizer never joins a space to the visible character before it. Texts are cut at those
-    places and each distinct word is encoded once, which gives the same ids several times faster. Any other
-    tokenizer gets the texts whole.
+    A plain byte-level tokenizer never merges across the end of a word. Texts are cut there and each distinct word
+    is encoded once, which gives the same ids many times faster. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -41,6 +41,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._kinds = _character_kinds()
         self._memo = None if self._token_bytes is None else WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +51,7 @@ class Encoder:
             rows = [np.array(self._ids(text, False), ID_TYPE) for text in texts.to_pylist()]
             ids, offsets = np.concatenate(rows), offsets_of([len(row) for row in rows])
         else:
-            words = _cut_before_spaces(texts)
+            words = _cut_words(texts, self._kinds, self._added)
             tokens = self._memo(words.values)
             ids, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy()[words.offsets.to_numpy()]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
@@ -66,7 +68,8 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], is_pretokenized=in_words, add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = (self._ids(words[chunk].to_pylist(), True) for chunk in text_chunks(words, _BYTES_PER_CALL))
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (self._ids(listed[chunk], True) for chunk in text_chunks(words, _BYTES_PER_CALL))
         ids = np.fromiter(itertools.chain.from_iterable(calls), ID_TYPE)
         # Every byte is in exactly one token, so the tokens' lengths tell where each word ends.
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_bytes(words)[1])
@@ -94,11 +97,32 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
-def _cut_before_spaces(texts: pa.Array) -> pa.LargeListArray:
-    """Cut before each space that certainly follows a visible character. A cut left out changes no id."""
+def _character_kinds() -> np.ndarray:
+    """The kind of the character that ends in each pair of bytes. That of a longer character stays unsure."""
+    kinds = np.full((256, 256), _UNSURE, np.uint8)
+    for character in map(chr, range(0x800)):
+        *lead, last = character.encode()
+        kinds[lead or slice(None), last] = _BLANK if character.isspace() else _LETTER if character.isalpha() else _OTHER
+    return kinds
+
+
+def _cut_words(texts: pa.Array, kinds: np.ndarray, added: list[bytes]) -> pa.LargeListArray:
+    """Cut only where the tokenizer's own pattern must, whatever stands around; a cut left out changes no id.
+
+    That is after a letter that ASCII other than a letter follows, before a space or newline that follows a visible
+    character, and after such a newline if a letter comes next; but never inside one of the ``added`` tokens.
+    """
     data, offsets = utf8_bytes(texts)
-    opens_word = data == 0x20
-    opens_word[1:] &= data[:-1] > 0x20
-    after_wide = np.flatnonzero(opens_word[2:] & (data[1:-1] >= 0x80)) + 2
-    opens_word[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_MARKS)
+    ascii_kinds = kinds[0]
+    at = np.flatnonzero(np.isin(ascii_kinds, (_BLANK, _OTHER))[data[2:-1]]) + 2
+    before, byte = kinds[data[at - 2], data[at - 1]], data[at]
+    at = at[(before == _LETTER) | ((before == _OTHER) & ((byte == ord(" ")) | (byte == ord("\n"))))]
+    line_starts = at[data[at] == ord("\n")] + 1
+    opens_word = np.zeros(len(data), bool)
+    opens_word[at] = opens_word[line_starts[ascii_kinds[data[line_starts]] == _LETTER]] = True
+    raw = data.tobytes()
+    for token in added:
+        start = -1
+        while (start := raw.find(token, start + 1)) >= 0:
+            opens_word[start + 1 : start + len(token)] = False
     return cut(data, offsets, opens_word)
