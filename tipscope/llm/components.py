@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipscope.llm.frames import salted_join
-from tipscope.workspace import materialize
+from tipscope.llm.frames import salted_join, stored
 
 
 def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,9 +27,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` is (node, root) with ``root < node``. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until neither moves an edge, which takes a few rounds even for long chains. The edges never grow in number.
     """
-    edges = materialize(edges.distinct().withColumn("moved", F.lit(True)))
+    edges = stored(edges.distinct().withColumn("moved", F.lit(True)), "links")
     while edges.agg(F.max("moved")).first()[0]:
-        edges = materialize(_small_star(_large_star(edges.drop("moved"))))
+        edges = stored(_small_star(_large_star(edges.drop("moved"))), "links")
     return edges.drop("moved")
 
 

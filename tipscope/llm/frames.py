@@ -5,15 +5,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tipscope.sources.exports import save_table
+from tipscope.workspace import scratch_path
+
 # Ranges are hashed to partitions, so it takes several of them to fill every partition about equally.
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 2**18
 SALTS = 1024
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of that name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of exactly that name."""
+    return F.col(quoted(name))
 
 
 def whole_text(name: str) -> Column:
@@ -95,6 +103,14 @@ def prefix_sums(
     return rows.join(bases, keys).withColumns(sums)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a new table in the shared folder, for cutting the lineage of a loop.
+
+    A checkpoint would keep Spark's size estimate, which every round's joins multiply until planning stalls.
+    """
+    return save_table(rows, scratch_path(rows.sparkSession, label))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a ``lookup`` of any size with one row per key, when a key may be hot in ``rows``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope.llm.cuckoo import CuckooFilter, ShardedFilter
-from tipscope.llm.frames import column, columns_except, document_id, require_positive, salted_join, whole_text
+from tipscope.llm.frames import column, columns_except, document_id, quoted, require_positive, salted_join, whole_text
 from tipscope.llm.ragged import keyed_runs
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
@@ -27,6 +27,7 @@ BROADCAST_BYTES = 32 * 2**20
 FILTER_COPIES = 64
 _COUNTS = "digest binary, documents bigint"
 _FILTERS = "shard int, table binary"
+_ADDED = ("n_lines", "n_dropped", "dropped")
 
 
 @dataclass(frozen=True)
@@ -87,25 +88,21 @@ class LineIndex:
         confirmed = salted_join(hits, common, ["digest"], spread_by="identity")
         numbers = confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
-        rows = docs.select(identity, F.struct(*columns_except(docs, "n_lines", "n_dropped", "dropped")).alias("row"))
+        rows = docs.select(identity, F.struct(*columns_except(docs, *_ADDED)).alias("row"))
         marked = rows.join(numbers.hint("shuffle_hash"), "identity", "left").select(
             "row",
             F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n").alias("lines"),
             F.coalesce("numbers", F.array().cast("array<int>")).alias("numbers"),
         )
-        line = F.col("lines").__getitem__
-        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers"), lambda at: line(at))
-        dropped = F.transform("numbers", lambda at: F.struct(at.alias("number"), line(at).alias("line")))
-        carried = [
-            (F.array_join(kept, "\n") if name.lower() == text.lower() else F.col("row")[name]).alias(name)
-            for name in rows.schema["row"].dataType.names
-        ]
+        whole = F.col("lines")
+        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), "numbers"), lambda at: whole[at])
+        dropped = F.transform("numbers", lambda at: F.struct(at.alias("number"), whole[at].alias("line")))
         return marked.select(
-            *carried,
-            F.size("lines").cast("bigint").alias("n_lines"),
+            F.col("row").withField(quoted(text), F.array_join(kept, "\n")).alias("row"),
+            F.size(whole).cast("bigint").alias("n_lines"),
             F.size("numbers").cast("bigint").alias("n_dropped"),
             dropped.alias("dropped"),
-        )
+        ).select("row.*", *_ADDED)
 
     def _changed(self, docs: DataFrame, text: str, sign: int) -> "LineIndex":
         keys = docs.select(F.explode(_line_digests(text, distinct=True)).alias("digest"))
@@ -170,7 +167,7 @@ def restore_lines(cleaned: DataFrame, text: str = "text") -> DataFrame:
         numbers, F.split(column(text), "\n"), lambda at, line: F.struct(at.alias("number"), line.alias("line"))
     )
     lines = F.sort_array(F.concat(F.filter(kept, lambda entry: entry["number"].isNotNull()), "dropped"))
-    return cleaned.withColumn(text, F.array_join(lines["line"], "\n")).drop("n_lines", "n_dropped", "dropped")
+    return cleaned.withColumn(text, F.array_join(lines["line"], "\n")).drop(*_ADDED)
 
 
 def _line_digests(text: str, distinct: bool = False) -> Column:
@@ -196,5 +193,5 @@ def _update_filter(members: pa.Table, stored: pa.Table) -> pa.Table:
     cuckoo.delete(hashes[was & ~now].tolist())
     if not cuckoo.insert(hashes[now & ~was].tolist()):
         cuckoo = CuckooFilter.of(hashes[now].tolist())
-    updated = pa.table({"shard": members["shard"][:1] if len(members) else stored["shard"], "table": [cuckoo.to_bytes()]})
+    updated = pa.table({"shard": members["shard"][:1], "table": [cuckoo.to_bytes()]})
     return updated if now.any() else updated[:0]

@@ -7,6 +7,7 @@ split, without losing a link, until it is small, and tasks emit a spanning fores
 """
 
 import itertools
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tipscope.llm.components import component_roots, local_stars
-from tipscope.llm.frames import bigints, document_id, require_positive, salted_join, whole_text
+from tipscope.llm.frames import bigints, document_id, require_positive, salted_join, stored, whole_text
 from tipscope.llm.ragged import chunks, offsets_of, owners, spans
 from tipscope.workspace import materialize
 
@@ -138,7 +139,7 @@ def _small_buckets(entries: DataFrame, max_distance: int, bucket_size: int) -> D
     """
     keys, finished = ["mask", "bucket"], []
     while True:
-        entries = materialize(entries)
+        entries = stored(entries, "buckets")
         splittable = BITS - F.bit_count("mask") > max_distance
         crowded = materialize(entries.groupBy(*keys).count().where((F.col("count") > bucket_size) & splittable))
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
@@ -174,7 +175,8 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
 
 def _by_mask(values: dict[int, list[int]]) -> Column:
     """The list that ``values`` has for the row's ``mask``."""
-    return F.map_from_arrays(bigints(list(values)), F.array(*map(bigints, values.values())))[F.col("mask")]
+    lists = F.from_json(F.lit(json.dumps(list(values.values()))), "array<array<bigint>>")
+    return F.map_from_arrays(bigints(list(values)), lists)[F.col("mask")]
 
 
 def _ball(mask: int, radius: int) -> list[int]:
