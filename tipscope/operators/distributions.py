@@ -17,7 +17,7 @@ from tipscope.operators.cumulative import (
     value_counts,
     weighted_mean,
 )
-from tipscope.operators.joins import join_lookup
+from tipscope.operators.joins import join_counted, join_lookup
 from tipscope.operators.lookup import with_zone_names
 from tipscope.schema import AVG_PCT, FILE_MONTH, TIP_PCT, TRIPS, ZONE_ID
 from tipscope.workspace import materialize
@@ -96,8 +96,8 @@ def with_percentiles(trips: DataFrame) -> DataFrame:
     share = F.col(UPTO) / F.col(TOTAL)
     in_zone = tip_distribution(trips, [ZONE_ID]).select(ZONE_ID, TIP_PCT, TRIPS, share.alias("zone_percentile"))
     in_city = running_totals(in_zone, TIP_PCT)
-    shares = in_city.select(ZONE_ID, TIP_PCT, "zone_percentile", share.alias("city_percentile"))
-    return join_lookup(trips, materialize(shares), [ZONE_ID, TIP_PCT])
+    shares = materialize(in_city.select(ZONE_ID, TIP_PCT, TRIPS, "zone_percentile", share.alias("city_percentile")))
+    return join_counted(trips, shares.drop(TRIPS), shares, [ZONE_ID, TIP_PCT])
 
 
 def borough_histogram(trips: DataFrame, zones: DataFrame, top_bin: int = 100) -> DataFrame:

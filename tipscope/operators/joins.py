@@ -1,12 +1,14 @@
 """Joining a large table to a lookup when a single key may hold a third of the large table's rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipscope.functions.numbers import or_default
+from tipscope.schema import TRIPS
 from tipscope.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -16,6 +18,8 @@ HOT_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
 # Up to this many values are put into the plan as a list, which lets Parquet skip row groups.
 MAX_LISTED_KEYS = 1_000
+# A stream cannot be searched for hot keys beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 32
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -29,16 +33,10 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    """``rows`` computed and marked for broadcasting, or None if they measure too large for that."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if measure_bytes(rows) <= BROADCAST_BYTES else None
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", known_bytes: int | None = None
 ) -> DataFrame:
-    """An inner, left or anti join to a ``lookup`` with one row per key, broadcast if it measures small.
+    """An inner, left, semi or anti join to a ``lookup`` with one row per key, broadcast if it measures small.
 
     ``lookup`` is read once more to measure it, so one that is costly to compute should be materialized.
     For a part of a table that has been measured already, pass that table's size as ``known_bytes``.
@@ -47,25 +45,32 @@ def join_lookup(
     if (known_bytes is not None and known_bytes <= BROADCAST_BYTES) or measure_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
-        # A stream cannot be searched for hot keys beforehand; the size of its batches bounds them.
-        return facts.join(lookup.hint("merge"), keys, how)
-    return _join_hot_keys_apart(facts, lookup, keys, how)
-
-
-def _join_hot_keys_apart(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join the rows of hot keys where they lie, to those keys' part of the lookup, and shuffle only the rest."""
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_ROWS)
-    hottest = counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(F.struct(*keys).alias("_hot"))
-    hot_keys = F.broadcast(materialize(hottest))
-    # Within a struct, null equals null, so a null key can be hot too.
-    is_hot = F.struct(*keys) == F.col("_hot")
-
-    hot_lookup = broadcast_if_small(lookup.join(hot_keys, is_hot, "left_semi"))
-    if hot_lookup is None or hot_keys.isEmpty():
-        return facts.join(lookup.hint("merge"), keys, how)
-    in_place = facts.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
-    shuffled = facts.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), keys, how)
-    return in_place.unionByName(shuffled)
+        return _join_salted(facts, lookup, keys, how, F.lit(STREAM_SALTS))
+    return join_counted(facts, lookup, facts.groupBy(*keys).agg(F.count("*").alias(TRIPS)), keys, how)
+
+
+def join_counted(
+    facts: DataFrame, lookup: DataFrame, counts: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``join_lookup`` by one shuffle and without a broadcast, given the ``trips`` that each key ``counts``.
+
+    Only hot keys are salted, each by the power of two that brings it down to about ``HOT_ROWS`` for a task.
+    """
+    keys = list(on)
+    digest = f"xxhash64({', '.join(keys)})"
+    hottest = counts.where(F.col(TRIPS) > HOT_ROWS).orderBy(F.desc(TRIPS)).selectExpr(digest, TRIPS).take(MAX_HOT_KEYS)
+    tiers = defaultdict(list)
+    for key_digest, rows in hottest:
+        tiers[2 ** (rows // HOT_ROWS).bit_length()].append(f"{key_digest}L")
+    salts = (F.when(F.expr(f"{digest} IN ({', '.join(members)})"), count) for count, members in tiers.items())
+    return _join_salted(facts, lookup, keys, how, F.coalesce(*salts, F.lit(1)))
+
+
+def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, salts: Column) -> DataFrame:
+    # The partition's number also parts identical rows, needs no further column, and is the same in a retry.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
