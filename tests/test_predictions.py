@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_table, frame, sql_frame, sql_table, trip
-from tipscope.models import prediction
+from tipscope.models import habits, prediction
 from tipscope.models.forecast import backtest
 from tipscope.models.habits import habit_mix
 from tipscope.models.imputation import means_with_cash_tips
@@ -64,7 +64,7 @@ def test_held_out_tips_do_not_reach_the_predictions(spark, small_folder, tmp_pat
 @pytest.mark.parametrize(
     "query, column, highest",
     [
-        (learning.predict_tip_amount, "predicted_tip", 250),
+        (learning.predict_tip_amount, "predicted_tip", 1e300),
         (learning.predict_no_tip, "probability", 1),
         (learning.complete_zone_hour_grid, "expected_tip_pct", 100),
         (learning.forecast_zone_tips, "forecast_tips", 1e5),
@@ -85,6 +85,34 @@ def test_a_model_of_trips_that_all_tipped_scores_unseen_zones(spark, tmp_path):
     assert 0 < prediction.with_no_tip_probability(unseen, path).first().probability < 0.1
 
 
+def test_the_predicted_tip_grows_with_bills_of_any_size(spark, tmp_path):
+    path = str(tmp_path / "model")
+    trips = card_trips(frame(spark, [trip(fare=fare, tip=0.7 * fare) for fare in (500.0, 1000.0, 5000.0)] * 30))
+    for rate, expected in ((0.8, [350, 700, 3500]), (0.5, [250, 500, 2500])):
+        prediction.train_tip_amount_model(trips, path, max_tip_rate=rate)
+        found = prediction.with_predicted_tip(trips.distinct(), path).collect()
+        assert sorted(row.predicted_tip for row in found) == pytest.approx(expected, rel=0.01)
+
+
+def test_every_category_gets_an_effect(spark, tmp_path):
+    one_trip = frame(spark, [trip()])
+    trips = one_trip.withColumn("pulocationid", F.explode(F.sequence(F.lit(1), F.lit(26_000))))
+    prediction.train_no_tip_model(card_trips(trips.withColumn("tip_amount", F.col("pulocationid") % 2)), str(tmp_path))
+    zones = spark.read.parquet(str(tmp_path)).where("factor LIKE 'zone%'").toPandas()
+    assert len(zones) == 52_000
+    assert zones[zones.factor == "zone"].eval("(effect > 0) == (level % 2 == 0)").all()
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, small_folder, tmp_path, monkeypatch):
+    trips = card_trips(read_table(spark, small_folder, "trips"))
+    monkeypatch.setattr(prediction, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(habits, "MAX_STEPS", 2)
+    for fit in (lambda: prediction.train_no_tip_model(trips, str(tmp_path)), lambda: habit_mix(trips)):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            fit()
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_hour_grid_is_complete_and_beats_the_overall_mean(spark, typical_folder):
     trips = sql_frame(typical_folder, f"SELECT *, {TRAINING} AS trains FROM {DATED}")
     trips["tip_pct"] = trips.tip_pct.clip(0, 100)
@@ -126,9 +154,23 @@ def test_a_single_day_of_history_is_carried_forward(spark):
     assert [row.forecast_tips for row in found.collect()] == pytest.approx([7.0] * 14)
 
 
+def test_tips_from_over_a_year_ago_count_in_the_forecast(spark):
+    days = {1: date(2022, 1, 1), 2: date(2023, 12, 1)}
+    rows = [trip(zone, day.isoformat(), tip=2800.0, file_month=day) for zone, day in days.items()]
+    found = backtest(frame(spark, rows), date(2023, 12, 2), date(2023, 12, 8), max_growth=1.0)
+    # The history spans 700 days, so each zone's level is 4 a day.
+    assert dict(found.groupBy("pulocationid").sum("forecast_tips").collect()) == pytest.approx({1: 28, 2: 28})
+
+
+def test_presets_are_recognised_on_large_bills(spark):
+    rows = [trip(fare=600 + cents / 20, tip=120 + cents / 100) for cents in range(1, 400)]
+    shares = {row.habit: row.share for row in habit_mix(card_trips(frame(spark, rows))).collect()}
+    assert shares["preset_20"] > 0.98
+
+
 def test_planted_habits_are_recovered(spark):
     rng = random.Random(5)
-    habits = {
+    ways = {
         "none": lambda bill, wish: 0.0,
         "preset_18": lambda bill, wish: round(bill * 0.18, 2),
         "preset_22": lambda bill, wish: round(bill * 0.22, 2),
@@ -139,12 +181,12 @@ def test_planted_habits_are_recovered(spark):
     planted = {1: [0.1, 0.5, 0.1, 0.1, 0.1, 0.1], 2: [0.3, 0.0, 0.2, 0.3, 0.0, 0.2]}
     rows = []
     for zone, mix in planted.items():
-        for habit in rng.choices(list(habits.values()), mix, k=4000):
+        for habit in rng.choices(list(ways.values()), mix, k=4000):
             fare = rng.randrange(60, 500) / 10
             rows.append(trip(zone, fare=fare, tip=habit(fare + 0.5, fare * rng.uniform(0.08, 0.3)), extra=0.5))
 
     found = {(row.pulocationid, row.habit): row.share for row in habit_mix(card_trips(frame(spark, rows))).collect()}
-    expected = {(zone, habit): share for zone, mix in planted.items() for habit, share in zip(habits, mix)}
+    expected = {(zone, habit): share for zone, mix in planted.items() for habit, share in zip(ways, mix)}
     assert found == pytest.approx(expected, abs=0.025)
 
 

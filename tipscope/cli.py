@@ -36,7 +36,7 @@ STREAMS = {
     "spells": PickupSpells,
 }
 # How the value in ``--set name=value`` is read, by the type of the parameter's default.
-_READERS = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+_READERS = {int: int, float: float, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
 
 
 class UsageError(Exception):
@@ -116,7 +116,8 @@ def _rank(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     ranking = read_ranking(build_session("tipscope report"), args.ranking)
     report.leading_zones(ranking, args.top).show(args.top, truncate=False)
-    report.borough_means(ranking).show(100, truncate=False)
+    boroughs = report.borough_means(ranking)
+    boroughs.show(boroughs.count(), truncate=False)
     report.mean_histogram(ranking, args.bins).orderBy("bin").show(args.bins)
 
 

@@ -20,10 +20,6 @@ from tipscope.workspace import materialize
 
 # Resampled means that agree to this many decimals differ by their order of summation only.
 TIE_DECIMALS = 9
-# Drawing one value's count costs as much as picking this many trips, so a sizeable chunk of rare values
-# picks its trips one by one. The distribution is the same.
-PICKS_PER_VALUE = 10
-MIN_PICKED_TRIPS = 500
 
 
 def top_list_shares(
@@ -89,9 +85,6 @@ def _resampler(resamples: int, seed: int):
         # Every chunk of a zone seeds this draw alike, so their shares add up to the zone's trips.
         shares = np.random.default_rng([seed, 0, zone]).multinomial(total, sizes / total, resamples)[:, place]
         generator, parts = np.random.default_rng([seed, place + 1, zone]), percents / total
-        if MIN_PICKED_TRIPS < counts.sum() < PICKS_PER_VALUE * len(counts):
-            each_trip = np.repeat(parts, counts)
-            return np.array([generator.choice(each_trip, share).sum() for share in shares])
         return (generator.multinomial(shares, counts / counts.sum()) * parts).sum(axis=1)
 
     @F.pandas_udf("array<double>")

@@ -1,27 +1,27 @@
 """Traits of a trip that several models share. None looks at the tip or the total."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tipscope.functions.numbers import as_column, clip, is_finite, magnitude_band, or_default
+from tipscope.functions.numbers import as_column, clip, is_finite, magnitude_band
 from tipscope.schema import CHARGES, FARE, HOUR
 
-# A bill above this is taken for a keying error, and no tip is expected to grow with it.
-MAX_BILL = 500.0
 DAYPART_HOURS = 4
 # The parts of a day, and one more for trips without an hour.
 DAYPARTS = 24 // DAYPART_HOURS + 1
 
 
 def bill() -> Column:
-    """What the passenger is asked to pay before tipping: the fare and every usable charge."""
+    """What the passenger is asked to pay before tipping: the fare and every usable charge. It never overflows."""
     charges = (F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(0.0) for name in CHARGES)
-    return clip(sum(charges, F.col(FARE)), 0.0, MAX_BILL)
+    return clip(sum(charges, F.col(FARE)), 0.0, sys.float_info.max)
 
 
 def fare_band() -> Column:
     """A class of fares that are within about 40% of each other."""
-    return magnitude_band(clip(or_default(FARE, 0.0), 0.0, MAX_BILL), 3)
+    return magnitude_band(F.greatest(FARE, F.lit(0.0)), 3)
 
 
 def daypart() -> Column:

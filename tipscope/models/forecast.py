@@ -14,11 +14,10 @@ from tipscope.operators.cleaning import drop_invalid_zones
 from tipscope.schema import DATE, FILE_MONTH, PICKUP, TIP, TRIPS, ZONE_ID
 from tipscope.workspace import materialize
 
-LOOKBACK_DAYS = 364
 # How many trips it takes before a zone's own weekday pattern, or trend, counts as much as the city's.
 WEEKDAY_STRENGTH = 300.0
 TREND_STRENGTH = 2000.0
-# The trend may at most halve or double the level.
+# Unless the caller says otherwise, the trend may at most halve or double the level.
 MAX_GROWTH = 2.0
 
 
@@ -47,10 +46,6 @@ class _Period:
         """Days since the middle of the period."""
         return F.datediff(DATE, F.lit(self.last)) + (self.days - 1) / 2
 
-    def total(self, value: Column) -> Column:
-        """The sum of ``value`` within the period."""
-        return or_default(F.sum(F.when(self.elapsed() > -self.days / 2, value)), 0.0)
-
     def pattern(self) -> Column:
         """For Monday to Sunday, the mean tips of that weekday over the mean of all days."""
         occurrences = Counter((self.last.weekday() - back) % 7 for back in range(self.days))
@@ -66,18 +61,20 @@ class _Period:
         return self._share(F.col("tips") * self.elapsed() / variance, default=0.0)
 
     def _share(self, value: Column, default: float) -> Column:
-        return or_default(F.try_divide(self.total(value), self.total(F.col("tips"))), default)
+        return or_default(F.try_divide(or_default(F.sum(value), 0.0), F.sum("tips")), default)
+
 
+def forecast_tips(history: DataFrame, start: date, end: date, max_growth: float = MAX_GROWTH) -> DataFrame:
+    """``forecast_tips`` from ``start`` to ``end`` for each zone in ``history``, which is ``daily_tips``.
 
-def forecast_tips(history: DataFrame, start: date, end: date) -> DataFrame:
-    """``forecast_tips`` from ``start`` to ``end`` for each zone in ``history``, which is ``daily_tips``."""
+    Every day of the history counts. The trend moves a level by at most the factor ``max_growth`` either way.
+    """
     first, last = history.agg(F.min(DATE), F.max(DATE)).first()
-    period = _Period(last, min((last - first).days + 1, LOOKBACK_DAYS)) if last else _Period(start, 1)
+    period = _Period(last, (last - first).days + 1) if last else _Period(start, 1)
     shape = (period.pattern().alias("pattern"), period.slope().alias("slope"))
     city = history.agg(*shape).first()
-    zones = history.groupBy(ZONE_ID).agg(
-        (period.total(F.col("tips")) / period.days).alias("level"), period.total(F.col(TRIPS)).alias(TRIPS), *shape
-    )
+    level = F.sum("tips") / period.days
+    zones = history.groupBy(ZONE_ID).agg(level.alias("level"), F.sum(TRIPS).alias(TRIPS), *shape)
 
     def steadied(own: Column, citywide: Column | float, strength: float) -> Column:
         return shrunk_mean(own * F.col(TRIPS), TRIPS, citywide, strength)
@@ -85,17 +82,17 @@ def forecast_tips(history: DataFrame, start: date, end: date) -> DataFrame:
     weekly = steadied(F.col("pattern")[F.weekday(DATE)], F.lit(city.pattern)[F.weekday(DATE)], WEEKDAY_STRENGTH)
     trend = steadied(F.col("slope"), city.slope, TREND_STRENGTH)
     # A trend is followed no further than the length of the period that showed it.
-    growth = clip(1 + trend * F.least(period.elapsed(), F.lit(period.days)), 1 / MAX_GROWTH, MAX_GROWTH)
+    growth = clip(1 + trend * F.least(period.elapsed(), F.lit(period.days)), 1 / max_growth, max_growth)
     forecast = F.col("level") * weekly * growth
     return zones.withColumn(DATE, F.explode(F.sequence(F.lit(start), F.lit(end)))).select(
         ZONE_ID, DATE, F.when(is_finite(forecast), forecast).otherwise(0.0).alias("forecast_tips")
     )
 
 
-def backtest(trips: DataFrame, start: date, end: date) -> DataFrame:
+def backtest(trips: DataFrame, start: date, end: date, max_growth: float = MAX_GROWTH) -> DataFrame:
     """Forecast ``start`` to ``end`` from the raw trips before ``start`` alone, beside the ``actual_tips``."""
     daily = materialize(daily_tips(trips))
-    forecast = forecast_tips(daily.where(F.col(DATE) < start), start, end)
+    forecast = forecast_tips(daily.where(F.col(DATE) < start), start, end, max_growth)
     return forecast.join(daily.where(F.col(DATE).between(start, end)), [ZONE_ID, DATE], "left").select(
         ZONE_ID, DATE, or_default("tips", 0.0).alias("actual_tips"), "forecast_tips"
     )

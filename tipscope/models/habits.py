@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import clip
-from tipscope.models.features import MAX_BILL, bill
+from tipscope.models.features import bill
 from tipscope.schema import TIP, TRIPS, ZONE_ID
 from tipscope.workspace import materialize
 
@@ -24,13 +24,18 @@ PRESET_SHARE = 0.005
 PRESET_TRIPS = 10
 # The citywide mix counts as this many trips in every zone.
 CITY_STRENGTH = 20.0
-EM_STEPS = 200
+# A mix has settled when a step moves no share by this much. One that takes more steps is an error.
+SETTLED = 1e-10
+MAX_STEPS = 1_000_000
 
 
-def habit_mix(trips: DataFrame) -> DataFrame:
-    """Per zone of card trips and per ``habit``: the zone's trips, its ``share`` and the ``city_share``."""
-    cells = materialize(_evidence(trips))
-    likelihoods = _likelihoods(_find_presets(cells))
+def habit_mix(trips: DataFrame, max_preset: int = MAX_PRESET) -> DataFrame:
+    """Per zone of card trips and per ``habit``: the zone's trips, its ``share`` and the ``city_share``.
+
+    Presets are looked for among the whole percentages up to ``max_preset``.
+    """
+    cells = materialize(_evidence(trips, max_preset))
+    likelihoods = _likelihoods(_find_presets(cells, max_preset))
     habits = list(likelihoods)
     patterns = cells.withColumn("likelihoods", F.array(*likelihoods.values()))
 
@@ -38,34 +43,34 @@ def habit_mix(trips: DataFrame) -> DataFrame:
         fits = np.array(evidence["likelihoods"].tolist(), dtype=float).reshape(-1, len(habits))
         weights = evidence[TRIPS].to_numpy(dtype=float)
         mix = prior / prior.sum()
-        for _ in range(EM_STEPS):
+        for _ in range(MAX_STEPS):
             mix, earlier = (mix * ((weights / (fits @ mix)) @ fits) + prior) / (weights.sum() + prior.sum()), mix
-            if np.abs(mix - earlier).max() < 1e-10:
-                break
-        return mix
+            if np.abs(mix - earlier).max() < SETTLED:
+                return mix
+        raise RuntimeError(f"The mix of habits did not settle in {MAX_STEPS} steps")
 
     def fit_zone(evidence: pd.DataFrame) -> pd.DataFrame:
         mix = fit(evidence, CITY_STRENGTH * city)
         zone, count = evidence[ZONE_ID].iloc[0], evidence[TRIPS].sum()
         return pd.DataFrame({ZONE_ID: zone, "habit": habits, TRIPS: count, "share": mix, "city_share": city})
 
-    # A zone, and the city, has at most a few hundred patterns of evidence for each preset.
+    # A zone, and the city, has at most four patterns of evidence for each preset and power of two of the bill.
     total = F.sum(TRIPS).alias(TRIPS)
     city = fit(patterns.groupBy("likelihoods").agg(total).toPandas(), np.full(len(habits), 1 / len(habits)))
     schema = f"{ZONE_ID} bigint, habit string, {TRIPS} bigint, share double, city_share double"
     return patterns.groupBy(ZONE_ID, "likelihoods").agg(total).groupBy(ZONE_ID).applyInPandas(fit_zone, schema)
 
 
-def _evidence(trips: DataFrame) -> DataFrame:
+def _evidence(trips: DataFrame, max_preset: int) -> DataFrame:
     """Count trips by all that tells the habits apart."""
     due, tip, percent = F.col("due"), F.col("tip"), F.col("percent")
     return (
         trips.select(
             ZONE_ID,
             F.greatest(F.rint(bill() * CENTS), F.lit(1.0)).alias("due"),
-            F.rint(clip(TIP, 0.0, MAX_BILL) * CENTS).alias("tip"),
+            F.rint(F.col(TIP) * CENTS).alias("tip"),
         )
-        .withColumn("percent", clip(F.rint(tip / due * 100), 1, MAX_PRESET).cast("int"))
+        .withColumn("percent", clip(F.rint(tip / due * 100), 1, max_preset).cast("int"))
         .groupBy(
             ZONE_ID,
             "percent",
@@ -74,13 +79,13 @@ def _evidence(trips: DataFrame) -> DataFrame:
             (tip % CENTS == 0).alias("whole_tip"),
             ((tip + due) % CENTS == 0).alias("whole_total"),
             # The chance that a tip near a percentage hits it to the cent, to the nearest power of two.
-            F.least(2 ** F.rint(F.log2(100 / due)), F.lit(1.0)).alias("chance"),
+            F.least(2 ** F.rint(-F.log2(due / 100)), F.lit(1.0)).alias("chance"),
         )
         .agg(F.count("*").alias(TRIPS))
     )
 
 
-def _find_presets(cells: DataFrame) -> dict[int, float]:
+def _find_presets(cells: DataFrame, max_preset: int) -> dict[int, float]:
     """Map each preset percentage to the share of the other tips that lie within half a point of it."""
     trips = F.col(TRIPS)
     percents = (
@@ -98,7 +103,7 @@ def _find_presets(cells: DataFrame) -> dict[int, float]:
     presets = [row for row in sorted(percents) if row.exact >= max(PRESET_LIFT * row.by_chance, least)]
     others = tipped - sum(row.exact for row in presets)
     return {
-        row.percent: (row.near - row.exact + 1) / (1 - row.by_chance / row.near) / (others + MAX_PRESET)
+        row.percent: (row.near - row.exact + 1) / (1 - row.by_chance / row.near) / (others + max_preset)
         for row in presets
     }
 

@@ -15,16 +15,16 @@ from tipscope.workspace import materialize
 
 # How many card trips it takes before a group's own mean counts as much as that of the wider group.
 STRENGTH = 20.0
-# A card trip's percent is capped here, so that one token fare cannot inflate many cash trips.
 MAX_DONOR_PCT = 100.0
 
 
-def means_with_cash_tips(trips: DataFrame) -> DataFrame:
+def means_with_cash_tips(trips: DataFrame, max_donor_pct: float = MAX_DONOR_PCT) -> DataFrame:
     """Per zone of finite rated trips: its ``recorded_tip_pct``, and ``estimated_tip_pct`` with cash tips added.
 
     An untipped cash trip gets the mean percent of the card trips of the same zone, part of day and fare
     band. Where those are few, it leans on the citywide mean for that time and fare, scaled by how
-    generous the zone is. Without any card trips nothing is added.
+    generous the zone is. Without any card trips nothing is added. A card trip passes on at most
+    ``max_donor_pct``, so that one token fare cannot inflate many cash trips.
     """
     unrecorded = (F.col(PAYMENT) == CASH) & has_fare() & (F.col(TIP_PCT) == 0)
     cells = materialize(
@@ -33,11 +33,11 @@ def means_with_cash_tips(trips: DataFrame) -> DataFrame:
             F.sum(TIP_PCT).alias(SUM_PCT),
             F.count_if(unrecorded).alias("unrecorded"),
             F.count_if(has_card_tip()).alias("donors"),
-            F.sum(F.when(has_card_tip(), clip(TIP_PCT, 0.0, MAX_DONOR_PCT)).otherwise(0.0)).alias("donated"),
+            F.sum(F.when(has_card_tip(), clip(TIP_PCT, 0.0, max_donor_pct)).otherwise(0.0)).alias("donated"),
         )
     )
     city_mean = cells.agg(F.try_divide(F.sum("donated"), F.sum("donors"))).first()[0] or 0.0
-    # At most 7 parts of day by 19 fare bands.
+    # At most 7 parts of day by 2,131 fare bands, whatever the fares.
     typical = cells.groupBy("daypart", "fare_band").agg(
         shrunk_mean(F.sum("donated"), F.sum("donors"), city_mean, STRENGTH).alias("typical")
     )

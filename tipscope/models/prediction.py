@@ -10,35 +10,40 @@ with it is a few broadcast joins, several times faster than building a feature v
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tipscope.functions.numbers import clip, or_default
 from tipscope.functions.times import iso_weekday
 from tipscope.models.features import DAYPARTS, bill, daypart, fare_band
+from tipscope.operators.cumulative import running_totals
 from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.schema import HOUR, MISSING, PICKUP, TIP, TRIPS, VENDOR, ZONE_ID
 from tipscope.sources.exports import write_table
 from tipscope.workspace import materialize
 
 MODEL_SCHEMA = "factor string, level bigint, effect double"
+# Rows of a model that are no categories: the log-odds of an average trip, and the outcome that certainty stands for.
 INTERCEPT = "intercept"
+SCALE = "scale"
 
-# A tip above this share of the bill counts as this share in training.
 MAX_TIP_RATE = 0.5
-# The size of a model. Rarer categories than these, like unseen ones, get the average.
-MAX_EFFECTS = 50_000
 # The precision of the prior on each effect, which holds rare categories near the average.
 RIDGE = 3.0
+TOLERANCE = 1e-5
+# A fit that has not reached the tolerance by then is an error.
+MAX_ITERATIONS = 2_000
 CELLS_PER_TASK = 30_000
 
 
 def train_no_tip_model(trips: DataFrame, path: str) -> None:
     """Learn from card trips how likely one ends without a tip, and save the model at ``path``."""
-    write_table(_fit(trips, (F.col(TIP) == 0).cast("double")), path)
+    write_table(_fit(trips, (F.col(TIP) == 0).cast("double"), scale=1.0), path)
 
 
 def with_no_tip_probability(trips: DataFrame, path: str) -> DataFrame:
@@ -46,15 +51,17 @@ def with_no_tip_probability(trips: DataFrame, path: str) -> DataFrame:
     return _score(trips, path, "probability")
 
 
-def train_tip_amount_model(trips: DataFrame, path: str) -> None:
-    """Learn from card trips what tip to expect, and save the model at ``path``."""
-    write_table(_fit(trips, clip(F.col(TIP) / bill() / MAX_TIP_RATE, 0.0, 1.0)), path)
+def train_tip_amount_model(trips: DataFrame, path: str, max_tip_rate: float = MAX_TIP_RATE) -> None:
+    """Learn from card trips what tip to expect, and save the model at ``path``.
+
+    A tip above the share ``max_tip_rate`` of its bill counts as that share, so that token fares teach nothing wild.
+    """
+    write_table(_fit(trips, F.col(TIP) / bill(), max_tip_rate), path)
 
 
 def with_predicted_tip(trips: DataFrame, path: str) -> DataFrame:
     """Add to rated trips the ``predicted_tip``, by the model saved at ``path``."""
-    scored = _score(trips, path, "_fraction")
-    return scored.withColumn("predicted_tip", F.col("_fraction") * MAX_TIP_RATE * bill()).drop("_fraction")
+    return _score(trips, path, "_rate").withColumn("predicted_tip", F.col("_rate") * bill()).drop("_rate")
 
 
 def _factors() -> dict[str, Column]:
@@ -69,53 +76,77 @@ def _factors() -> dict[str, Column]:
     return {factor: or_default(level, MISSING).cast("bigint") for factor, level in levels.items()}
 
 
-def _fit(trips: DataFrame, outcome: Column) -> DataFrame:
-    """The model of the mean of ``outcome``, which lies in [0, 1]."""
-    cells = _cells(trips, outcome)
+def _fit(trips: DataFrame, outcome: Column, scale: float) -> DataFrame:
+    """The model of the mean of ``outcome``, which is taken to lie between 0 and ``scale``."""
+    cells = materialize(
+        trips.groupBy(*(level.alias(f"_{factor}") for factor, level in _factors().items())).agg(
+            F.count("*").alias(TRIPS), F.sum(clip(outcome / scale, 0.0, 1.0)).alias("hits")
+        )
+    )
     totals = cells.agg(F.count("*"), F.sum(TRIPS), F.sum("hits")).first()
     cell_count, trip_count, hits = (total or 0 for total in totals)
-    if 0 < hits < trip_count:
-        # A fixed split and order make the fit independent of how the trips were laid out.
-        spread = cells.repartition(math.ceil(cell_count / CELLS_PER_TASK), "categories")
-        effects = _regress(spread.sortWithinPartitions(F.xxhash64("categories")), RIDGE / trip_count)
-    else:
+    if not 0 < hits < trip_count:
         # With no trips, or all alike, nothing tells the categories apart.
-        effects = {f"{INTERCEPT}=0": math.log((hits + 0.5) / (trip_count - hits + 0.5))}
-
-    factors, levels = zip(*(category.split("=") for category in effects))
-    model = pa.table({"factor": factors, "level": list(map(int, levels)), "effect": list(effects.values())})
-    return trips.sparkSession.createDataFrame(model).coalesce(1)
-
+        return _constants(trips.sparkSession, math.log((hits + 0.5) / (trip_count - hits + 0.5)), scale)
 
-def _cells(trips: DataFrame, outcome: Column) -> DataFrame:
-    """The trips and summed outcome of each combination of ``categories``, which read like 'hour=8'."""
-    factors = _factors()
-    categories = F.array(*(F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in factors))
-    return materialize(
-        trips.groupBy(*(level.alias(factor) for factor, level in factors.items()))
-        .agg(F.count("*").alias(TRIPS), F.sum(outcome).alias("hits"))
-        .select(categories.alias("categories"), TRIPS, "hits")
+    categories = _numbered_categories(cells)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=RIDGE / trip_count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
+    fitted = regression.fit(materialize(_examples(cells, categories, math.ceil(cell_count / CELLS_PER_TASK))))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The regression did not settle in {MAX_ITERATIONS} iterations")
+
+    coefficients = fitted.coefficients.toArray()
+    effects = pa.table({"number": np.arange(len(coefficients)), "effect": coefficients})
+    named = categories.join(trips.sparkSession.createDataFrame(effects), "number").drop("number")
+    return named.unionByName(_constants(trips.sparkSession, fitted.intercept, scale)).hint("rebalance")
+
+
+def _constants(spark: SparkSession, intercept: float, scale: float) -> DataFrame:
+    rows = pa.table({"factor": [INTERCEPT, SCALE], "level": [0, 0], "effect": [intercept, scale]})
+    return spark.createDataFrame(rows)
+
+
+def _numbered_categories(cells: DataFrame) -> DataFrame:
+    """Every ``factor`` and ``level`` that occurs, with its ``number`` among the features."""
+    pairs = (F.struct(F.lit(factor).alias("factor"), F.col(f"_{factor}").alias("level")) for factor in _factors())
+    categories = cells.select(F.inline(F.array(*pairs))).distinct().withColumn("one", F.lit(1))
+    numbered = running_totals(categories, "level", ["one"], ties=["factor"])
+    return materialize(numbered.select("factor", "level", (F.col("one_upto") - 1).alias("number")))
+
+
+def _examples(cells: DataFrame, categories: DataFrame, tasks: int) -> DataFrame:
+    """Each cell as a weighted hit and a weighted miss, with a feature of 1 for each of its categories."""
+    keys = [f"_{factor}" for factor in _factors()]
+    # A fixed split and order make the fit independent of how the trips were laid out.
+    spread = _look_up(cells, categories, "number").repartition(tasks, *keys).sortWithinPartitions(F.xxhash64(*keys))
+    # No function builds a sparse vector from its indices, but the JSON reader takes one in its stored form.
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(categories.count()).alias("size"),
+        F.sort_array(F.array(*(f"{key}_number" for key in keys))).alias("indices"),
+        F.lit([1.0] * len(keys)).alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
+    weights = F.create_map(F.lit(1.0), F.col("hits"), F.lit(0.0), F.col(TRIPS) - F.col("hits"))
+    encoded = spread.withColumn("features", parsed["features"])
+    return encoded.select("features", F.explode(weights).alias("label", "weight")).where(F.col("weight") > 0)
 
 
-def _regress(cells: DataFrame, penalty: float) -> dict[str, float]:
-    usage = cells.select(F.explode("categories").alias("category"), TRIPS).groupBy("category").sum(TRIPS)
-    known = [row.category for row in usage.orderBy(F.desc(f"sum({TRIPS})"), "category").take(MAX_EFFECTS)]
-    encoder = CountVectorizerModel.from_vocabulary(known, inputCol="categories", outputCol="features")
-    weights = F.create_map(F.lit(1.0), F.col("hits"), F.lit(0.0), F.col(TRIPS) - F.col("hits"))
-    examples = encoder.transform(cells).select("features", F.explode(weights).alias("label", "weight"))
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=25, tol=1e-5)
-    fitted = regression.fit(materialize(examples.where(F.col("weight") > 0)))
-    return {f"{INTERCEPT}=0": fitted.intercept, **dict(zip(known, fitted.coefficients.toArray()))}
+def _look_up(rows: DataFrame, categories: DataFrame, value: str) -> DataFrame:
+    """Add as ``_<factor>_<value>`` the ``value`` of each level ``_<factor>``; null for a category not listed."""
+    size = measure_bytes(categories)
+    for factor in _factors():
+        own = categories.where(F.col("factor") == factor).select("level", value)
+        rows = join_lookup(rows, own.toDF(f"_{factor}", f"_{factor}_{value}"), [f"_{factor}"], known_bytes=size)
+    return rows
 
 
 def _score(trips: DataFrame, path: str, name: str) -> DataFrame:
     model = trips.sparkSession.read.schema(MODEL_SCHEMA).parquet(path)
-    model_bytes = measure_bytes(model)
-    scored, log_odds = trips, F.lit(model.where(F.col("factor") == INTERCEPT).first().effect)
-    for factor, level in _factors().items():
-        key, effect = f"_{factor}", f"_{factor}_effect"
-        effects = model.where(F.col("factor") == factor).select("level", "effect").toDF(key, effect)
-        scored = join_lookup(scored.withColumn(key, level), effects, [key], known_bytes=model_bytes)
-        log_odds += or_default(effect, 0.0)
-    return scored.select(*trips.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
+    constants = dict(model.where(F.col("factor").isin(INTERCEPT, SCALE)).select("factor", "effect").collect())
+    levels = {f"_{factor}": level for factor, level in _factors().items()}
+    log_odds = sum((or_default(f"{key}_effect", 0.0) for key in levels), F.lit(constants[INTERCEPT]))
+    expected = constants[SCALE] / (1 + F.exp(-log_odds))
+    return _look_up(trips.withColumns(levels), model, "effect").select(*trips.columns, expected.alias(name))

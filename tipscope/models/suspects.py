@@ -18,7 +18,7 @@ from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.schema import DISTANCE, DROPOFF, DROPOFF_ID, FARE, MISSING, PICKUP, RATE_CODE, TIP, TRIPS, ZONE_ID
 from tipscope.workspace import materialize
 
-# Readings are counted in steps of 2% and within this range, so a group has at most 1,501 distinct ones.
+# Readings are counted in steps of 2%. Within the default range, a group has at most 1,501 distinct ones.
 STEP = 0.02
 MAX_READING = 15.0
 # A group with fewer trips is held to the norm of all trips.
@@ -36,9 +36,9 @@ class _Check:
     value: Column
     peers: tuple[Column | str, ...]
 
-    def reading(self) -> Column:
+    def reading(self, limit: float) -> Column:
         # Unlike a logarithm, asinh takes zero and negative values. NaN lands at the top of the range.
-        return F.when(self.value.isNotNull(), clip(F.asinh(self.value), -MAX_READING, MAX_READING))
+        return F.when(self.value.isNotNull(), clip(F.asinh(self.value), -limit, limit))
 
     def group(self) -> Column:
         return F.xxhash64(*(or_default(peer, MISSING).cast("double") for peer in self.peers))
@@ -56,13 +56,16 @@ def _checks() -> list[_Check]:
     ]
 
 
-def learn_norms(trips: DataFrame) -> DataFrame:
+def learn_norms(trips: DataFrame, max_reading: float = MAX_READING) -> DataFrame:
     """From one scan of raw trips: the ``centre`` and ``spread`` of each ``check`` in each ``group`` of peers.
 
-    The rows with a null group hold each check's norm over all trips.
+    The rows with a null group hold each check's norm over all trips. Readings, which are logarithms, count as
+    at most ``max_reading`` either way; the default is an amount of 1.6 million.
     """
     checks = _checks()
-    readings = F.array(*(F.struct(check.group().alias("group"), check.reading().alias("exact")) for check in checks))
+    readings = F.array(
+        *(F.struct(check.group().alias("group"), check.reading(max_reading).alias("exact")) for check in checks)
+    )
     counts = (
         with_pickup_hour(trips)
         .select(F.posexplode_outer(readings).alias("index", "found"))
@@ -82,7 +85,9 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     )
 
 
-def with_suspicion(trips: DataFrame, norms: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
+def with_suspicion(
+    trips: DataFrame, norms: DataFrame, threshold: float = SUSPECT_SCORE, max_reading: float = MAX_READING
+) -> DataFrame:
     """Add each check's ``<check>_z``, the largest as ``score``, its check as ``reason``, and ``suspect``.
 
     A z is in standard deviations from the norm. A missing reading has none and counts against nothing.
@@ -95,7 +100,8 @@ def with_suspicion(trips: DataFrame, norms: DataFrame, threshold: float = SUSPEC
         fallback = overall.get(check.name, {"centre": None, "spread": None})
         centre, spread = (F.coalesce(name, F.lit(fallback[name])) for name in ("centre", "spread"))
         scored = join_lookup(scored.withColumn("group", check.group()), own, ["group"], known_bytes=norm_bytes)
-        scored = scored.withColumn(f"{check.name}_z", (check.reading() - centre) / spread).drop(*own.columns)
+        z = (check.reading(max_reading) - centre) / spread
+        scored = scored.withColumn(f"{check.name}_z", z).drop(*own.columns)
         sizes[check.name] = F.abs(f"{check.name}_z")
 
     score = F.col("score")

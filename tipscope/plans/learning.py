@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipscope.models import clustering, effects, forecast, habits, hour_grid, imputation, prediction
 from tipscope.models.smoothing import smoothed_means
-from tipscope.models.suspects import learn_norms, with_suspicion
+from tipscope.models.suspects import MAX_READING, learn_norms, with_suspicion
 from tipscope.operators.cleaning import card_trips, dated_trips, finite_trips
 from tipscope.operators.lookup import with_zone_names
 from tipscope.operators.ranking import with_position
@@ -50,12 +50,16 @@ def cluster_zone_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_tip_amount(
-    spark: SparkSession, folder: str, output: str | None = None, holdout_start: date = HOLDOUT_START
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    holdout_start: date = HOLDOUT_START,
+    max_tip_rate: float = prediction.MAX_TIP_RATE,
 ) -> DataFrame:
     """Train and save a model of the tip to expect on a card trip, then score the later months with it."""
     earlier, later = _split(card_trips(read_table(spark, folder, "trips")), holdout_start)
     path = output or scratch_path(spark, "model")
-    prediction.train_tip_amount_model(earlier, path)
+    prediction.train_tip_amount_model(earlier, path, max_tip_rate)
     return prediction.with_predicted_tip(later, path).select(*WORKING_COLUMNS, "predicted_tip")
 
 
@@ -81,27 +85,31 @@ def _split(trips: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]
 
 
 def forecast_zone_tips(
-    spark: SparkSession, folder: str, start: date = FORECAST_START, end: date = FORECAST_END
+    spark: SparkSession,
+    folder: str,
+    start: date = FORECAST_START,
+    end: date = FORECAST_END,
+    max_growth: float = forecast.MAX_GROWTH,
 ) -> DataFrame:
     """Forecast each pickup zone's total tips per day for a coming month, beside what was actually given."""
-    return forecast.backtest(read_table(spark, folder, "trips"), start, end)
+    return forecast.backtest(read_table(spark, folder, "trips"), start, end, max_growth)
 
 
-def tip_habit_mixture(spark: SparkSession, folder: str) -> DataFrame:
+def tip_habit_mixture(spark: SparkSession, folder: str, max_preset: int = habits.MAX_PRESET) -> DataFrame:
     """Learn the habits behind card tips, such as preset percentages and whole amounts, and each zone's mix."""
-    return habits.habit_mix(card_trips(read_table(spark, folder, "trips")))
+    return habits.habit_mix(card_trips(read_table(spark, folder, "trips")), max_preset)
 
 
-def impute_cash_tips(spark: SparkSession, folder: str) -> DataFrame:
+def impute_cash_tips(spark: SparkSession, folder: str, max_donor_pct: float = imputation.MAX_DONOR_PCT) -> DataFrame:
     """Estimate the unrecorded tips of cash trips from similar card trips, and rank the zones again."""
-    means = imputation.means_with_cash_tips(finite_trips(read_table(spark, folder, "trips")))
+    means = imputation.means_with_cash_tips(finite_trips(read_table(spark, folder, "trips")), max_donor_pct)
     ranked = with_position(with_position(means, "recorded_tip_pct", name="recorded_position"), "estimated_tip_pct")
     return with_zone_names(ranked, read_table(spark, folder, "zones"))
 
 
-def score_suspect_trips(spark: SparkSession, folder: str) -> DataFrame:
+def score_suspect_trips(spark: SparkSession, folder: str, max_reading: float = MAX_READING) -> DataFrame:
     """Learn what normal trips look like, and score every trip as a possible meter or keying error."""
     trips = read_table(spark, folder, "trips").select(
         SOURCE_FILE, ZONE_ID, DROPOFF_ID, PICKUP, DROPOFF, RATE_CODE, DISTANCE, FARE, TIP
     )
-    return with_suspicion(trips, learn_norms(trips))
+    return with_suspicion(trips, learn_norms(trips, max_reading), max_reading=max_reading)
