@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, sql_frame, trip, tuples
@@ -12,7 +13,6 @@ from tipscope.operators.cleaning import finite_trips
 from tipscope.operators.distributions import huber_means
 from tipscope.plans import distributions, learning
 from tipscope.plans.common_sql import DATED, FINITE
-from tipscope.sources.dataset import read_table
 
 
 @pytest.fixture(params=["small_folder", "awkward_folder"])
@@ -94,9 +94,18 @@ def test_smoothing_reaches_the_fixed_point(spark, folder):
     assert found == pytest.approx(smooth_by_iteration(folder), rel=1e-9)
 
 
-def test_smoothing_in_several_blocks_reaches_the_same_point(spark, awkward_folder):
-    found = smoothed_means(finite_trips(read_table(spark, awkward_folder, "trips")), block_zones=15)
-    assert by_zone(found, "smooth_tip_pct") == pytest.approx(smooth_by_iteration(awkward_folder), rel=1e-5)
+def test_smoothing_of_many_thin_zones(spark):
+    zones, generator = 12_000, np.random.default_rng(0)
+    starts = np.repeat(np.arange(zones), generator.integers(1, 6, zones))
+    ends, percents = (starts + generator.integers(1, zones, len(starts))) % zones, generator.exponential(20, len(starts))
+    trips = spark.createDataFrame(pa.table({"pulocationid": starts, "dolocationid": ends, "tip_pct": percents}))
+
+    own, near, far = np.bincount(starts, percents), np.append(starts, ends), np.append(ends, starts)
+    expected = np.zeros(zones)
+    for _ in range(1000):
+        expected = (own + 50 * np.bincount(near, expected[far]) / np.bincount(near)) / (np.bincount(starts) + 50)
+    found = by_zone(smoothed_means(trips, tolerance=1e-4), "smooth_tip_pct")
+    assert found == pytest.approx(dict(enumerate(expected)), abs=1e-4)
 
 
 def test_smoothing_settles_in_a_ring_of_one_trip_zones(spark):
@@ -104,7 +113,7 @@ def test_smoothing_settles_in_a_ring_of_one_trip_zones(spark):
     rows = [trip(zone, tip=tip, dolocationid=(zone + 1) % len(tips)) for zone, tip in enumerate(tips)]
     neighbours = (np.roll(np.eye(len(tips)), 1, axis=0) + np.roll(np.eye(len(tips)), -1, axis=0)) / 2
     expected = np.linalg.solve(6 * np.eye(len(tips)) - 5 * neighbours, tips * 10)
-    found = smoothed_means(finite_trips(frame(spark, rows)), strength=5, block_zones=2, tolerance=1e-4)
+    found = smoothed_means(finite_trips(frame(spark, rows)), strength=5, tolerance=1e-4)
     assert by_zone(found, "smooth_tip_pct") == pytest.approx(dict(enumerate(expected)), rel=1e-4)
 
 

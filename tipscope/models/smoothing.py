@@ -1,116 +1,97 @@
 """Steadying thin zones' means with those of the zones they exchange passengers with.
 
 Each zone's value is a weighted mean of its own trips and its neighbours' values, which makes one linear
-system over the route graph. The zones are dealt into blocks of bounded size. Each sweep solves every
-block exactly, given the other blocks' last values, so a city that fits one block needs one sweep.
+system over the route graph. With each equation scaled by its zone's link weight the system is symmetric and
+positive definite, so conjugate gradients solve it. A step is one join with the table of links, and the number
+of steps depends on the smoothing strength, not on the number of zones.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tipscope.functions.numbers import or_default
+from tipscope.functions.numbers import is_finite
 from tipscope.operators.ranking import merge_stats, tip_stats
 from tipscope.schema import AVG_PCT, DROPOFF_ID, TRIPS, ZONE_ID
 from tipscope.sources.exports import save_table
 from tipscope.workspace import materialize, scratch_path
 
 SMOOTH = "smooth_tip_pct"
-MAX_SWEEPS = 500
-# While an extreme zone's mean is still spreading, the changes say nothing about the rate of settling.
-PLAIN_SWEEPS = 6
-
-_OUTER = ("outer_weight", "outer_sum")
+MAX_STEPS = 5_000
 
 
-def smoothed_means(
-    trips: DataFrame, strength: float = 50.0, block_zones: int = 1500, tolerance: float = 1e-5
-) -> DataFrame:
+def smoothed_means(trips: DataFrame, strength: float = 50.0, tolerance: float = 1e-8) -> DataFrame:
     """Each zone's trips, mean and ``smooth_tip_pct``, in which its neighbours count as ``strength`` trips.
 
-    Neighbours are weighted by the finite rated trips between them in either direction. A zone without
-    any keeps its mean. ``tolerance`` is the relative error at which sweeps over several blocks stop.
+    Neighbours are weighted by the finite rated trips between them in either direction. A zone without any keeps
+    its mean, as does one whose mean overflows. Apart from rounding, no value is off by more than ``tolerance``.
     """
     routes = materialize(tip_stats(trips, ZONE_ID, DROPOFF_ID))
-    zones = merge_stats(routes, ZONE_ID).select(ZONE_ID, TRIPS, AVG_PCT)
-    blocks = max(math.ceil(zones.count() / block_zones), 1)
-    block, other_block = (F.pmod(F.xxhash64(name), blocks) for name in (ZONE_ID, "neighbour"))
-    zones, links = zones.withColumn("block", block), _links(routes, zones).withColumn("block", block)
-    if blocks == 1:
-        smoothed = _solve_blocks(zones.withColumns(dict.fromkeys(_OUTER, F.lit(0.0))), links, strength)
-    else:
-        links = materialize(links)
-        inner, outer = links.where(block == other_block), links.where(block != other_block)
-        smoothed = _sweep_until_settled(materialize(zones), inner, outer, strength, tolerance)
-    return smoothed.select(ZONE_ID, TRIPS, AVG_PCT, SMOOTH)
-
-
-def _sweep_until_settled(
-    zones: DataFrame, inner: DataFrame, outer: DataFrame, strength: float, tolerance: float
-) -> DataFrame:
-    """Block Jacobi iteration, which gains momentum once plain sweeps prove the slower way."""
-    # Among zones with one trip, a plain sweep leaves this much of an error; a pushed one, sqrt(momentum).
-    slowest_decay = strength / (strength + 1)
-    momentum = 2 / (1 + math.sqrt(1 - slowest_decay**2)) - 1
-    moved = F.abs(F.col(SMOOTH) - F.col("value")) / F.greatest(F.abs(SMOOTH), F.lit(1.0))
+    zones = materialize(merge_stats(routes, ZONE_ID).select(ZONE_ID, TRIPS, AVG_PCT))
+    # Steps go to tables and not to checkpoints. Those keep Spark's size estimate, which every join
+    # multiplies, until planning a step takes longer than running it.
+    folder = scratch_path(trips.sparkSession, "smoothing")
+    links = save_table(_links(routes, zones.where(is_finite(AVG_PCT)), strength), f"{folder}/links")
+    # The error is at most strength + 1 times the largest residual, since a zone has at least one trip of its own.
+    solved = _conjugate_gradients(links, folder, tolerance / (strength + 1))
+    return zones.join(solved, ZONE_ID, "left").withColumn(SMOOTH, F.coalesce(SMOOTH, AVG_PCT))
 
-    # Sweeps go to tables and not to checkpoints. Those keep Spark's size estimate, which every join
-    # multiplies, until planning a sweep takes longer than running it.
-    folder = scratch_path(zones.sparkSession, "sweeps")
-    state = zones.withColumns(dict.fromkeys(("value", "earlier"), F.col(AVG_PCT)))
-    push, last_change = 0.0, math.inf
-    for sweep in range(MAX_SWEEPS):
-        state = save_table(_solve_blocks(_with_outer_pull(state, outer), inner, strength), f"{folder}/{sweep % 2}")
-        change = state.agg(F.max(F.nanvl(moved, F.lit(0.0)))).first()[0]
-        if change * strength <= tolerance:
-            return state
-        if sweep >= PLAIN_SWEEPS and change > math.sqrt(momentum) * last_change:
-            push = momentum
-        last_change = change
-        pushed = F.col(SMOOTH) + push * (F.col(SMOOTH) - F.col("earlier"))
-        state = state.withColumns({"value": pushed, "earlier": F.col("value")}).drop(SMOOTH)
-    raise RuntimeError(f"Smoothing did not settle in {MAX_SWEEPS} sweeps")
 
+def _links(routes: DataFrame, zones: DataFrame, strength: float) -> DataFrame:
+    """Every pair of neighbours, once from each end.
 
-def _links(routes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every route between two different pickup zones, once from each end."""
-    between = routes.where(F.col(ZONE_ID) != F.col(DROPOFF_ID)).join(
-        zones.select(F.col(ZONE_ID).alias(DROPOFF_ID)), DROPOFF_ID, "left_semi"
-    )
+    ``pull`` is the share of the neighbour's value in the zone's, and ``scale`` makes the zone's equation symmetric.
+    """
     ends = F.explode(F.create_map(ZONE_ID, DROPOFF_ID, DROPOFF_ID, ZONE_ID)).alias(ZONE_ID, "neighbour")
-    return between.select(ends, F.col(TRIPS).cast("double").alias("weight"))
-
-
-def _with_outer_pull(state: DataFrame, outer: DataFrame) -> DataFrame:
-    """Add each zone's total weight, and weighted sum of values, over its neighbours in other blocks."""
-    pulls = (
-        outer.join(state.select(F.col(ZONE_ID).alias("neighbour"), "value"), "neighbour")
-        .groupBy(ZONE_ID)
-        .agg(F.sum("weight").alias("outer_weight"), F.sum(F.col("weight") * F.col("value")).alias("outer_sum"))
+    pairs = (
+        routes.where(F.col(ZONE_ID) != F.col(DROPOFF_ID))
+        .select(ends, TRIPS)
+        .groupBy(ZONE_ID, "neighbour")
+        .agg(F.sum(TRIPS).alias("weight"))
+        .join(zones.select(ZONE_ID, AVG_PCT).toDF("neighbour", "neighbour_pct"), "neighbour")
     )
-    return state.join(pulls, ZONE_ID, "left").withColumns({name: or_default(name, 0.0) for name in _OUTER})
-
-
-def _solve_blocks(zones: DataFrame, inner: DataFrame, strength: float) -> DataFrame:
-    """Replace the zones' outer pull with the values that it and the ``inner`` links of their block imply."""
-
-    def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(members[ZONE_ID]).get_indexer
-        weights = np.zeros((len(members), len(members)))
-        np.add.at(weights, (place(links["zone"]), place(links["other"])), links["link_weight"].to_numpy())
-        total = weights.sum(axis=1) + members["outer_weight"].to_numpy()
-        borrowed = np.where(total > 0, strength / (members[TRIPS].to_numpy() + strength), 0.0)
-        per_weight = borrowed / np.maximum(total, 1.0)
-        known = (1 - borrowed) * members[AVG_PCT].to_numpy() + per_weight * members["outer_sum"].to_numpy()
-        solution = np.linalg.solve(np.eye(len(members)) - per_weight[:, None] * weights, known)
-        return members.assign(**{SMOOTH: solution})
-
-    # Fresh names, since both sides of the cogroup derive from the same table.
-    links = inner.select(ZONE_ID, "neighbour", "weight", "block").toDF("zone", "other", "link_weight", "link_block")
-    schema = f"{zones.schema.toDDL()}, {SMOOTH} double"
-    solved = zones.groupBy("block").cogroup(links.groupBy("link_block")).applyInPandas(solve, schema)
-    # Pandas hands a NaN, which only an overflowing mean can cause, back as null.
-    return solved.drop(*_OUTER).withColumn(SMOOTH, or_default(SMOOTH, math.nan))
+    totals = zones.join(pairs.groupBy(ZONE_ID).agg(F.sum("weight").alias("total")), ZONE_ID)
+    scaled = totals.select(ZONE_ID, AVG_PCT, (F.col("total") * (1 + F.col(TRIPS) / strength)).alias("scale"))
+    return pairs.join(scaled, ZONE_ID).withColumn("pull", F.col("weight") / F.col("scale"))
+
+
+def _conjugate_gradients(links: DataFrame, folder: str, largest_residual: float) -> DataFrame:
+    """Solve from the zones' own means, in the form of Chronopoulos and Gear, whose sums take one pass a step."""
+    residual, image = F.col("residual"), F.col("image")
+    state = links.groupBy(ZONE_ID, "scale", F.col(AVG_PCT).alias(SMOOTH)).agg(
+        F.sum(F.col("pull") * (F.col("neighbour_pct") - F.col(AVG_PCT))).alias("residual"),
+        F.lit(0.0).alias("direction"),
+        F.lit(0.0).alias("direction_image"),
+    )
+    # Sums of squares are taken in units of the last largest residual, so that they cannot overflow.
+    unit = state.agg(F.max(F.abs(residual))).first()[0]
+    if not unit:
+        return state.select(ZONE_ID, SMOOTH)
+    last_norm = step = None
+    for number in range(MAX_STEPS):
+        sums = Observation()
+        measured = _with_image(state, links).observe(
+            sums,
+            F.max(F.abs(residual)).alias("largest"),
+            F.sum(F.col("scale") * (residual / unit) * (residual / unit)).alias("norm"),
+            F.sum(F.col("scale") * (residual / unit) * (image / unit)).alias("curvature"),
+        )
+        state = save_table(measured, f"{folder}/{number % 2}")
+        largest, norm, curvature = (sums.get[name] for name in ("largest", "norm", "curvature"))
+        if largest <= largest_residual:
+            return state.select(ZONE_ID, SMOOTH)
+
+        carry = norm / last_norm if number else 0.0
+        step = norm / (curvature - (carry * norm / step if number else 0.0))
+        last_norm, unit = norm * (unit / largest) ** 2, largest
+        direction, direction_image = residual + carry * F.col("direction"), image + carry * F.col("direction_image")
+        moved = {SMOOTH: F.col(SMOOTH) + step * direction, "residual": residual - step * direction_image}
+        state = state.withColumns(moved | {"direction": direction, "direction_image": direction_image}).drop("image")
+    raise RuntimeError(f"Smoothing did not settle in {MAX_STEPS} steps")
+
+
+def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the system's matrix times the residuals: each zone's own, less what its neighbours pull in."""
+    theirs = links.join(state.select(F.col(ZONE_ID).alias("neighbour"), "residual"), "neighbour")
+    pulled = theirs.select(ZONE_ID, (-F.col("pull") * F.col("residual")).alias("image"))
+    terms = state.withColumn("image", F.col("residual")).unionByName(pulled, allowMissingColumns=True)
+    return terms.groupBy(ZONE_ID).agg(*(F.sum(name).alias(name) for name in terms.columns if name != ZONE_ID))
