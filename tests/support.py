@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -112,6 +113,17 @@ def file_states(folder):
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
 
 
+def damage_column(path, column):
+    """Make one column of a Parquet file unreadable, as a test's own made-up fault. Its size and time stay."""
+    path, before, metadata = Path(path), Path(path).stat(), pq.read_metadata(path)
+    with path.open("r+b") as file:
+        file.seek(metadata.row_group(0).column(metadata.schema.names.index(column)).data_page_offset)
+        file.write(bytes(16))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    # Hadoop's checksum would refuse the whole file.
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -10,6 +10,8 @@ import pytest
 from tests.awkward import NAMES
 from tests.support import INF, NAN, frame, tuples, write_parquet
 from tipscope.jobs.rank import load_trips
+from tipscope.plans import rankings, steps
+from tipscope.schema import DELIVERY_COLUMNS, ZONE_SCHEMA
 from tipscope.sources import exports, footers, trip_files
 from tipscope.sources.files import InputError
 from tipscope.sources.zone_csv import read_zone_lines
@@ -51,13 +53,35 @@ def test_each_file_is_read_with_its_own_types(spark, tmp_path, either_way):
     assert sorted(len(group.files) for group in trip_files.scan_layouts(spark, tmp_path.as_uri())) == [1, 1, 1, 2]
 
 
-def test_files_that_executors_cannot_open_are_grouped_locally(spark, tmp_path, monkeypatch):
+def test_files_that_executors_cannot_open_are_grouped_locally(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(footers, "FEW_FILES", 0)
     kinds = ["int", "string", "int", "int"]
     paths = [write_parquet(tmp_path / f"{n} %.parquet", [], layout(kind)) for n, kind in enumerate(kinds)]
     # Hadoop resolves a relative path, and Arrow takes none.
     files = [f"file://{path}" for path in paths[:3]] + [os.path.relpath(paths[3])]
     assert footers.group_by_footer(spark, files) == [[files[0], files[2]], [files[1]], [files[3]]]
+    assert "Arrow cannot open 1 files" in caplog.text
+
+
+def test_partition_folders_count_as_columns(spark, tmp_path):
+    for month, name, kind, zone in ((1, "001", "int", 7), (2, "late", "string", "8")):
+        folder = tmp_path / f"file_month=2023-0{month}-01" / f"source_file={name}"
+        write_parquet(folder / "part.parquet", [(zone, None, 10.0, 1.0)], layout(kind))
+    assert tuples(load_trips(spark, str(tmp_path), keep=DELIVERY_COLUMNS)) == [
+        (date(2023, 1, 1), "001", 7, -1, 10.0, 1.0),
+        (date(2023, 2, 1), "late", 8, -1, 10.0, 1.0),
+    ]
+
+
+def test_a_renamed_column_stops_the_queries_and_shows_in_the_plain_scan(spark, tmp_path):
+    write_parquet(tmp_path / "zones.parquet", [], ZONE_SCHEMA)
+    write_parquet(tmp_path / "trips.parquet" / "a.parquet", [(1, None, 10.0, 1.0)], layout().replace("tip_", "Tip_"))
+    assert steps.top_zones(spark, str(tmp_path)).first().avg_tip_pct == 10
+    write_parquet(tmp_path / "trips.parquet" / "b.parquet", [(2, None, 10.0, 3.0)], layout().replace("tip_", "gratuity_"))
+    with pytest.raises(InputError, match="b.parquet lacks tip_amount"):
+        rankings.report_top_zones(spark, str(tmp_path), str(tmp_path / "report"))
+    assert not (tmp_path / "report").exists()
+    assert tuples(steps.scan_trips_parquet(spark, str(tmp_path))) == [(1, None, 10, 1, None), (2, None, 10, None, 3)]
 
 
 def test_a_folder_without_files_is_an_error(spark, tmp_path):

@@ -2,11 +2,10 @@
 
 from datetime import UTC, date, datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, file_states, frame, stop_at, trip, tuples, write_parquet
+from tests.support import Stopped, damage_column, file_states, frame, stop_at, trip, tuples, write_parquet
 from tipscope.jobs.archive import FileArchive, quarantine_trips, store_by_month
 from tipscope.jobs.monthly_stats import MonthlyStats
 from tipscope.jobs.rank import load_trips
@@ -103,17 +102,29 @@ def test_the_trips_of_merged_files_are_not_read_again(spark, tmp_path):
     store = MonthlyStats(spark, str(tmp_path / "stats"))
     old = write_parquet(tmp_path / "old.parquet", [trip(tip=1.0)])
     offer(old)
-    # The damage is made up for the test: reading the old file's tips would now fail.
-    metadata = pq.read_metadata(old)
-    with open(old, "r+b") as file:
-        file.seek(metadata.row_group(0).column(metadata.schema.names.index("tip_amount")).data_page_offset)
-        file.write(bytes(16))
+    damage_column(old, "tip_amount")
     offer(old, write_parquet(tmp_path / "new.parquet", [trip(tip=3.0, source_file="supplement")]))
     assert totals(store) == [(2, 20.0, 1)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         spark.read.parquet(old).select("tip_amount").collect()
 
 
+def test_a_known_file_is_not_opened_and_the_list_of_files_only_grows(spark, tmp_path):
+    store, inbox = MonthlyStats(spark, str(tmp_path / "stats")), tmp_path / "in box"
+    old = write_parquet(inbox / "old [1] 50%.parquet", [trip(tip=1.0)])
+    store.merge_new_files(str(inbox))
+    entries = file_states(tmp_path / "stats" / "files")
+
+    damage_column(old, "source_file")
+    write_parquet(inbox / "sent again.parquet", [trip(tip=1.0)])
+    write_parquet(inbox / "new.parquet", [trip(tip=3.0, source_file="supplement")])
+    store.merge_new_files(str(inbox))
+    finished = file_states(tmp_path / "stats")
+    store.merge_new_files(str(inbox))
+    assert totals(store) == [(2, 20.0, 1)]
+    assert entries and entries.items() < finished.items() == file_states(tmp_path / "stats").items()
+
+
 @pytest.mark.parametrize("step, call", [("write_marker", 1), ("write_marker", 3), ("write_table", 4)])
 def test_a_backlog_resumes_after_a_stop(spark, tmp_path, step, call):
     backlog = delivery_of(spark, 1, 2, 6)

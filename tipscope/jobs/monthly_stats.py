@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipscope.jobs.rank import load_trips
 from tipscope.operators.cleaning import with_tip_pct
 from tipscope.operators.joins import keep_matching
 from tipscope.operators.ranking import merge_stats, tip_stats
 from tipscope.schema import DELIVERY_COLUMNS, FILE_MONTH, HOUR, SOURCE_FILE, SUM_PCT, TRIPS, ZONE_ID
-from tipscope.sources.stores import SnapshotStore
+from tipscope.sources.files import InputError, escape_pattern, file_listing
+from tipscope.sources.stores import SnapshotStore, empty_table
 from tipscope.workspace import materialize
 
-_TABLES = {
-    "stats": """pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint,
-                last_file_month date, avg_tip_pct double""",
-    "files": "file_month date, source_file string",
-}
+_STATS = """pulocationid bigint, pickup_hour int, sum_tip_pct double, trips bigint,
+            last_file_month date, avg_tip_pct double"""
+# An entry names either a merged delivery, or a Parquet file of which every delivery is merged.
+_FILES = "file_month date, source_file string, path string, length bigint, changed timestamp_ltz"
+_FILE_STATE = ["path", "length", "changed"]
 
 
 class MonthlyStats:
@@ -26,7 +28,7 @@ class MonthlyStats:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = SnapshotStore(spark, path, _TABLES)
+        self._store = SnapshotStore(spark, path, {"stats": _STATS}, logs={"files": _FILES})
 
     def stats(self) -> DataFrame:
         """``tip_stats`` per zone and hour over everything merged so far, with its ``last_file_month``."""
@@ -34,7 +36,7 @@ class MonthlyStats:
 
     def merged_files(self) -> DataFrame:
         """The month and name of every file merged so far."""
-        return self._store.read("files")
+        return self._store.read("files").select(*DELIVERY_COLUMNS).dropna()
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the files of ``delivery`` that are not merged yet."""
@@ -50,6 +52,20 @@ class MonthlyStats:
         for (day,) in sorted(pending.select(month).distinct().collect()):
             self._commit(pending.where(month == day))
 
+    def merge_new_files(self, *paths: str) -> None:
+        """``merge_by_month`` for the trip files at or below ``paths``.
+
+        A file that has been worked off is known by its path, size and time of change, and is not opened again.
+        """
+        spark = self._store.spark
+        listing = materialize(file_listing(spark, *paths).withColumnRenamed("modificationTime", "changed"))
+        if listing.isEmpty():
+            raise InputError(f"No trip files in {', '.join(paths)}")
+        unknown = materialize(listing.join(self._store.read("files"), _FILE_STATE, "left_anti"))
+        if files := [escape_pattern(path) for (path,) in unknown.select("path").collect()]:
+            self.merge_by_month(load_trips(spark, *files, drop_invalid=False, keep=DELIVERY_COLUMNS))
+            self._store.commit(stats=self.stats(), files=self._entries(unknown))
+
     def _pending(self, trips: DataFrame) -> DataFrame:
         """What the unmerged files add, per month: one row for each zone and hour, and one for each file."""
         if self._store.version() > 0:
@@ -69,5 +85,8 @@ class MonthlyStats:
         both = self.stats().unionByName(added, allowMissingColumns=True)
         self._store.commit(
             stats=merge_stats(both, ZONE_ID, HOUR, last_file_month=F.max("last_file_month")),
-            files=self.merged_files().union(pending.select(*DELIVERY_COLUMNS).dropna()).hint("rebalance"),
+            files=self._entries(pending.select(*DELIVERY_COLUMNS).dropna()),
         )
+
+    def _entries(self, files: DataFrame) -> DataFrame:
+        return empty_table(self._store.spark, _FILES).unionByName(files, allowMissingColumns=True).hint("rebalance")

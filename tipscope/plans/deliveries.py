@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tipscope.functions.times import date_of
 from tipscope.jobs import archive
 from tipscope.jobs.monthly_stats import MonthlyStats
-from tipscope.jobs.rank import load_trips
 from tipscope.jobs.zone_store import ZoneStore
 from tipscope.operators import cleaning, corrections, lookup, quality
 from tipscope.operators.ranking import tip_stats
 from tipscope.schema import (
     AVG_PCT,
     DATE,
-    DELIVERY_COLUMNS,
     HOUR,
     PICKUP,
     SOURCE_FILE,
@@ -97,7 +95,7 @@ def store_trips_by_month(spark: SparkSession, folder: str, output: str | None =
 def merge_monthly_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Bring a stored zone-by-hour table up to date, one delivery month at a time."""
     store = MonthlyStats(spark, output or scratch_path(spark, "stats"))
-    store.merge_by_month(load_trips(spark, *trip_paths(folder), drop_invalid=False, keep=DELIVERY_COLUMNS))
+    store.merge_new_files(*trip_paths(folder))
     return store.stats().select(ZONE_ID, HOUR, TRIPS, AVG_PCT, "last_file_month")
 
 

@@ -6,7 +6,7 @@ from tipscope.jobs.rank import load_trips
 from tipscope.operators import cleaning, lookup, ranking, report
 from tipscope.operators.ranking import Weighting
 from tipscope.schema import FARE, HOUR, LOOKUP_ID, PICKUP, TIP, WORKING_COLUMNS, ZONE_ID
-from tipscope.sources.dataset import TRIP_LAYOUTS, lookup_csv, read_table, trip_paths
+from tipscope.sources.dataset import TRIP_LAYOUTS, lookup_csv, read_table, table_path, trip_paths
 from tipscope.sources.rankings import read_ranking, write_ranking
 from tipscope.sources.zone_csv import read_zone_lines
 from tipscope.workspace import materialize, scratch_path
@@ -14,7 +14,7 @@ from tipscope.workspace import materialize, scratch_path
 
 def scan_trips_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The trips as they are stored."""
-    return read_table(spark, folder, "trips")
+    return spark.read.parquet(table_path(folder, "trips"), mergeSchema=True)
 
 
 def project_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope import schema
+from tipscope.sources.files import list_data_files
+from tipscope.sources.footers import require_columns
 from tipscope.sources.zone_csv import write_zone_lines
 from tipscope.workspace import scratch_path
 
@@ -21,6 +23,8 @@ TRIP_LAYOUTS = ("trips", "trips_recent", "trips_text", "trips_export")
 
 ROW_KEY = "row_key"
 
+_LOOKUP_COLUMNS = dict.fromkeys(("zones", "zone_lookup"), (schema.LOOKUP_ID, "borough", "zone"))
+
 
 def table_path(folder: str, table: str) -> str:
     """Where ``table`` lies in the data folder."""
@@ -38,8 +42,13 @@ def trip_paths(folder: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Open ``table`` with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
+    """Open ``table`` with its declared schema, which saves a job to infer it.
+
+    Spark would read an absent column as nulls, so a file without a column that every result needs is refused.
+    """
+    path = table_path(folder, table)
+    require_columns(spark, list_data_files(spark, path), _LOOKUP_COLUMNS.get(table, schema.WORKING_COLUMNS))
+    return spark.read.schema(TABLES[table]).parquet(path)
 
 
 def lookup_csv(spark: SparkSession, folder: str, numbered: bool = False) -> str:

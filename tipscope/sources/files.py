@@ -4,7 +4,7 @@ import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class InputError(ValueError):
@@ -41,10 +41,17 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def file_listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every visible file at or below ``paths``.
+
+    These may be patterns. Spark lists them in parallel and opens no file.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
 def list_data_files(spark: SparkSession, *paths: str) -> list[str]:
-    """Every visible file at or below ``paths``, which may be patterns. Spark lists them in parallel."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return sorted(unquote(uri) for uri in listing.inputFiles())
+    """The paths in ``file_listing``, in order."""
+    return sorted(unquote(uri) for uri in file_listing(spark, *paths).inputFiles())
 
 
 def escape_pattern(path: str) -> str:

@@ -1,13 +1,17 @@
 """Finding the Parquet files that have the same schema, from their footers alone."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tipscope.sources.files import hadoop_settings
+from tipscope.sources.files import InputError, hadoop_settings
+
+logger = logging.getLogger(__name__)
 
 # Up to this many footers are read sooner by a few local threads than by starting Python workers.
 FEW_FILES = 2_000
@@ -16,24 +20,44 @@ READER_THREADS = 32
 
 def group_by_footer(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
     """Group ``files`` so that each group has one schema. Many files are read by the executors."""
+    if len(files) == 1:
+        return [list(files)]
     schemas = _read_on_executors(spark, files) if len(files) > FEW_FILES else {}
-    schemas |= _read_locally(spark, [file for file in files if file not in schemas])
+    unread = [file for file in files if file not in schemas]
+    if len(unread) > FEW_FILES:
+        logger.warning("Arrow cannot open %d files, such as %s; one machine reads their footers", len(unread), unread[0])
+    schemas |= _read_locally(spark, unread)
     groups = defaultdict(list)
     for file in files:
         groups[schemas[file]].append(file)
     return list(groups.values())
 
 
-def _read_locally(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    apache, settings = spark._jvm.org.apache, hadoop_settings(spark)
-    to_path, read_footer = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.readFooter
-    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+def require_columns(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> None:
+    """Refuse ``files`` if one has any of ``columns`` neither inside it nor as a partition folder, in any case."""
+    read_schema = _schema_reader(spark)
+    for group in group_by_footer(spark, files):
+        schema = read_schema(group[0])
+        stored = None
+        for name in columns:
+            if schema.containsField(name):
+                continue
+            stored = stored or {field.getName().lower() for field in schema.getFields()}
+            if name not in stored and (lacking := [file for file in group if f"/{name}=" not in file.lower()]):
+                raise InputError(f"{lacking[0]} lacks {name}")
+
 
-    def schema_of(file: str) -> str:
-        return read_footer(settings, to_path(file), schema_only).getFileMetaData().getSchema().toString()
+def _schema_reader(spark: SparkSession) -> Callable[[str], JavaObject]:
+    to_path, settings = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), hadoop_settings(spark)
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    schema_only = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    return lambda file: read_footer(settings, to_path(file), schema_only).getFileMetaData().getSchema()
 
+
+def _read_locally(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    read_schema = _schema_reader(spark)
     with ThreadPoolExecutor(READER_THREADS) as pool:
-        return dict(zip(files, pool.map(schema_of, files)))
+        return dict(zip(files, pool.map(lambda file: read_schema(file).toString(), files)))
 
 
 def _read_on_executors(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:

@@ -4,7 +4,7 @@ Both kinds expect one writer at a time, and survive that writer stopping at any
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,14 @@ class SnapshotStore:
     """Small tables that are replaced together, all or nothing.
 
     Versions alternate between two folders. A version counts once its marker file exists, so a write
-    that stops midway only ever damages the folder that is not current.
+    that stops midway only ever damages the folder that is not current. Tables named in ``logs`` only grow:
+    each commit adds a folder to them and rewrites nothing.
     """
 
     spark: SparkSession
     path: str
     schemas: Mapping[str, str]
+    logs: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -49,13 +51,16 @@ class SnapshotStore:
         """The current contents of ``table``. They stay readable until the commit after the next one."""
         version = self.version()
         if version == 0:
-            return empty_table(self.spark, self.schemas[table])
+            return empty_table(self.spark, {**self.schemas, **self.logs}[table])
+        if table in self.logs:
+            entries = self.spark.read.schema(f"{self.logs[table]}, version bigint").parquet(f"{self.path}/{table}")
+            return entries.where(F.col("version") <= version).drop("version")
         return self.spark.read.schema(self.schemas[table]).parquet(self._location(version, table))
 
     def commit(self, **tables: DataFrame) -> None:
-        """Make ``tables``, which must name every table of the store, the current version."""
-        if tables.keys() != self.schemas.keys():
-            raise ValueError(f"A commit needs exactly these tables: {', '.join(self.schemas)}")
+        """Make ``tables``, which must name every table of the store, the current version. Logs are added to."""
+        if tables.keys() != {*self.schemas, *self.logs}:
+            raise ValueError(f"A commit needs exactly these tables: {', '.join([*self.schemas, *self.logs])}")
         version = self.version() + 1
         writes = [partial(write_table, rows, self._location(version, name)) for name, rows in tables.items()]
         run_together(self.spark, writes)
@@ -66,6 +71,8 @@ class SnapshotStore:
         return self._location(version, min(self.schemas))
 
     def _location(self, version: int, table: str) -> str:
+        if table in self.logs:
+            return f"{self.path}/{table}/version={version}"
         return f"{self.path}/{'odd' if version % 2 else 'even'}/{table}"
 
 

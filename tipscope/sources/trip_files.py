@@ -5,19 +5,25 @@ grouped by the types of the columns wanted, and each group gets a scan of its ow
 the number of layouts, not with the number of files.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from tipscope.schema import WORKING_COLUMNS
+from tipscope.schema import FILE_MONTH, SOURCE_FILE, WORKING_COLUMNS
 from tipscope.sources.files import InputError, escape_pattern, list_data_files
 from tipscope.sources.footers import group_by_footer
 from tipscope.workspace import run_together
 
+# A file below folders named 'column=value', with the table's own folder as the group.
+_PARTITIONED_FILE = re.compile("(.*?)(?:/[^/=]+=[^/]*)+/[^/]*")
+# Partition values are text. These are not left for Spark to guess from one folder's name.
+_PARTITION_TYPES = {FILE_MONTH: T.DateType(), SOURCE_FILE: T.StringType()}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,26 +36,48 @@ class Layout:
 def scan_layouts(spark: SparkSession, *paths: str, columns: Sequence[str] = WORKING_COLUMNS) -> list[Layout]:
     """Open the trip files at or below ``paths``, with ``columns`` as they are stored.
 
-    Column names match in any case. Other columns and the order of columns do not matter.
+    Column names match in any case, and partition folders count as columns. Other columns and the order of
+    columns do not matter.
     """
     files = list_data_files(spark, *paths)
     if not files:
         raise InputError(f"No trip files in {', '.join(paths)}")
-    batches = group_by_footer(spark, files)
-    schemas = run_together(spark, [partial(_stored_schema, spark, batch[0], columns) for batch in batches])
+    batches = defaultdict(list)
+    for number, group in enumerate(group_by_footer(spark, files)):
+        for file in group:
+            batches[number, _partition_root(file, columns)].append(file)
+    schemas = run_together(spark, [partial(_stored_schema, spark, batch[0], columns) for batch in batches.values()])
 
     alike = defaultdict(list)
-    for schema, batch in zip(schemas, batches):
-        alike[schema].extend(batch)
+    for schema, ((_, root), batch) in zip(schemas, batches.items()):
+        alike[schema, root].extend(batch)
     return [
-        Layout(tuple(group), spark.read.schema(schema).parquet(*map(escape_pattern, group)).toDF(*columns))
-        for schema, group in alike.items()
+        Layout(tuple(group), _open(spark, group, schema, root).toDF(*columns))
+        for (schema, root), group in alike.items()
     ]
 
 
+def _open(spark: SparkSession, files: Sequence[str], schema: T.StructType, root: str | None) -> DataFrame:
+    # Spark puts partition columns last, whatever the schema says.
+    return _reader(spark, root).schema(schema).parquet(*map(escape_pattern, files)).select(*schema.names)
+
+
+def _partition_root(file: str, columns: Sequence[str]) -> str | None:
+    """The folder of the partitioned table that holds ``file``, if its partitions give any of ``columns``."""
+    partitioned = _PARTITIONED_FILE.fullmatch(file)
+    return partitioned[1] if partitioned and any(f"/{name.lower()}=" in file.lower() for name in columns) else None
+
+
+def _reader(spark: SparkSession, root: str | None) -> DataFrameReader:
+    return spark.read.option("basePath", root) if root else spark.read
+
+
 def _stored_schema(spark: SparkSession, file: str, columns: Sequence[str]) -> T.StructType:
-    stored = {field.name.lower(): field for field in spark.read.parquet(escape_pattern(file)).schema}
+    found = _reader(spark, _partition_root(file, columns)).parquet(escape_pattern(file)).schema
+    stored = {field.name.lower(): T.StructField(field.name, field.dataType) for field in found}
     if missing := [name for name in columns if name.lower() not in stored]:
         raise InputError(f"{file} lacks {', '.join(missing)}")
-    fields = [stored[name.lower()] for name in columns]
-    return T.StructType([T.StructField(field.name, field.dataType) for field in fields])
+    for name, kind in _PARTITION_TYPES.items():
+        if name in stored and f"/{name}=" in file.lower():
+            stored[name].dataType = kind
+    return T.StructType([stored[name.lower()] for name in columns])
