@@ -152,7 +152,12 @@ def test_the_hours_gaps_add_up_to_the_difference_of_the_weightings(spark):
 def test_a_lead_that_rests_on_one_trip_is_lost_without_it(spark):
     rows = tipping(1, 4, 6, 1e20) + tipping(2, 25, 25) + tipping(3, 99)
     ranked = audits.positions_without_top_trip(finite_trips(frame(spark, rows)))
-    assert_rows(ranked.select("position", "rest_position", "rest_tip_pct"), [(1, 2, 5), (2, 1, 25)])
+    assert_rows(ranked.select("position", "rest_position", "rest_tip_pct"), [(1, 2, 5), (2, None, None), (3, 1, 25)])
+
+
+def test_a_leader_with_a_single_trip_keeps_first_place(spark):
+    ranked = audits.positions_without_top_trip(finite_trips(frame(spark, tipping(1, 20, 20) + tipping(2, 900))))
+    assert tuples(ranked.select("position", "rest_position", "pulocationid")) == [(1, None, 2), (2, 1, 1)]
 
 
 def test_a_delivery_shows_its_missing_thin_and_heavy_days(spark):

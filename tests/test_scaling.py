@@ -15,6 +15,7 @@ from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.operators.ranking import Weighting, hourly_stats, rank_zones
 from tipscope.plans import rankings
 from tipscope.plans.catalog import all_queries
+from tipscope.sources import exports
 from tipscope.sources.dataset import read_table, trip_paths
 from tipscope.workspace import materialize
 
@@ -37,6 +38,20 @@ def little_is_small(settings, monkeypatch):
         monkeypatch.setattr(joins, name, value)
 
 
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """The final plans of a result and of all the checkpoints made on the way to it."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return lambda rows: "".join([*plans, final_plan(rows)])
+
+
 def test_the_ranking_prunes_pushes_down_and_keeps_only_the_top(spark, typical_folder):
     hourly = hourly_stats(with_tip_pct(load_trips(spark, *trip_paths(typical_folder))))
     plan = final_plan(rank_zones(hourly, read_table(spark, typical_folder, "zones"), Weighting.HOUR))
@@ -59,17 +74,33 @@ def test_both_rankings_share_one_scan_when_compared(spark, typical_folder):
     "operator",
     [distributions.zone_quantiles, distributions.trimmed_means, distributions.huber_means, distributions.monthly_drift],
 )
-def test_distributions_scan_the_trips_once(spark, typical_folder, monkeypatch, operator):
-    trips, plans = finite_trips(read_table(spark, typical_folder, "trips")), []
-    checkpoint = type(trips).checkpoint
+def test_distributions_scan_the_trips_once(spark, typical_folder, whole_plan, operator):
+    assert whole_plan(operator(finite_trips(read_table(spark, typical_folder, "trips")))).count("FileScan") == 1
 
-    def recording_checkpoint(rows):
-        plans.append(final_plan(rows))
-        return checkpoint(rows)
 
-    monkeypatch.setattr(type(trips), "checkpoint", recording_checkpoint)
-    plans.append(final_plan(operator(trips)))
-    assert "".join(plans).count("FileScan") == 1
+@pytest.mark.parametrize(
+    "name, scans, shuffles", [("dedupe_trips", 2, 1), ("cancel_reversed_trips", 1, 1), ("corrected_zone_ranking", 1, 4)]
+)
+def test_corrections_shuffle_each_layout_once_and_sort_no_trips(
+    spark, settings, small_folder, whole_plan, monkeypatch, name, scans, shuffles
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(exports, "save_table", lambda rows, path: rows)
+    plan = whole_plan(all_queries()[name](spark, small_folder))
+    assert plan.count("/trips.parquet]") == scans
+    assert plan.count("Exchange hashpartitioning(tpep_pickup_datetime") == shuffles
+    assert "SortAggregate" not in plan
+
+
+def test_percentiles_take_two_scans_and_spread_a_hot_percent(spark, tmp_path, many_tasks, little_is_small, whole_plan):
+    # A third of the trips are in one zone and have no tip.
+    columns = "if(id % 3 = 0, 7, id % 50) AS pulocationid", "double(if(id % 3 = 0, 0, id % 101)) AS tip_pct"
+    spark.range(30_000, numPartitions=8).selectExpr(*columns).write.parquet(str(tmp_path / "trips"))
+    placed = distributions.with_percentiles(spark.read.parquet(str(tmp_path / "trips")).repartition(16))
+    plan = whole_plan(placed)
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+    assert placed.where("zone_percentile > 0").count() == 30_000
+    assert largest_task_share(placed) < 0.1
 
 
 @pytest.mark.parametrize("by, descending, ties", [([], False, []), (["zone"], True, []), (["zone"], False, ["id"])])
@@ -94,7 +125,7 @@ def test_running_totals_spread_one_zone_over_many_tasks(spark, many_tasks):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_hot_keys_are_not_shuffled_to_a_lookup_too_large_to_broadcast(spark, many_tasks, little_is_small, how):
+def test_hot_keys_are_spread_to_meet_a_lookup_too_large_to_broadcast(spark, many_tasks, little_is_small, how):
     # A third of the rows have key 7, and another third have none.
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
     facts = spark.range(60_000, numPartitions=20).selectExpr(key)
@@ -105,6 +136,19 @@ def test_hot_keys_are_not_shuffled_to_a_lookup_too_large_to_broadcast(spark, man
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_streams_hot_key_is_spread_to_meet_a_lookup_too_large_to_broadcast(
+    spark, settings, tmp_path, many_tasks, little_is_small
+):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    spark.range(60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key").write.parquet(f"{tmp_path}/in")
+    lookup = spark.range(4000).selectExpr("id AS key", "string(id) AS name")
+    joined, batches = join_lookup(spark.readStream.schema("key bigint").parquet(f"{tmp_path}/in"), lookup, ["key"]), []
+    writer = joined.writeStream.foreachBatch(lambda rows, _: batches.append((rows.count(), largest_task_share(rows))))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    ((count, share),) = batches
+    assert count == 60_000 and share < 0.1
+
+
 def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, small_folder, many_tasks):
     trips = finite_trips(read_table(spark, small_folder, "trips"))
     assert trips.join(materialize(trips.groupBy("pulocationid").count()), "pulocationid").count() == trips.count()
@@ -118,7 +162,8 @@ def test_a_lookups_size_counts_its_text(spark):
     "name",
     [
         "enrich_zones",
-        "cancel_reversed_trips",
+        "dedupe_trips",
+        "corrected_zone_ranking",
         "diff_reissued_files",
         "trip_tip_percentile",
         "tip_outlier_trips",

@@ -12,6 +12,9 @@ UNKNOWN_MONTH = "unknown"
 _MICROS_PER_HOUR = 3_600_000_000
 # The two characters that hold the hour in 'yyyy-MM-dd HH:mm:ss', if they spell an integer.
 _HOUR_TEXT = r"\A(?:[0-9+ -][0-9]|[0-9] )\z"
+# A text begins with its date as 'yyyy-MM-dd' or as 'MM/dd/yyyy'.
+_DATE_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MONTH_FIRST_TEXT = "([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 
 def hour_of_day(time: Column, stored_as: T.DataType) -> Column:
@@ -32,6 +35,20 @@ def hour_of_day(time: Column, stored_as: T.DataType) -> Column:
     return or_default(hour.try_cast("int"), MISSING)
 
 
+def calendar_date(time: Column, stored_as: T.DataType) -> Column:
+    """The date of a time of any layout: in UTC if it is zoned, and from the start of a text; else null."""
+    match stored_as:
+        case T.TimestampNTZType() | T.DateType():
+            return date_of(time)
+        case T.TimestampType():
+            return date_of(utc_wall_clock(time))
+        case T.StringType():
+            year_first = F.regexp_replace(F.substring(time, 1, 10), _MONTH_FIRST_TEXT, "$3-$1-$2")
+            return F.when(year_first.rlike(_DATE_TEXT), year_first).try_cast("date")
+        case _:
+            return F.lit(None).cast("date")
+
+
 def utc_wall_clock(zoned: Column | str) -> Column:
     """A zoned timestamp as the zoneless time that a clock in UTC shows."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -1,13 +1,16 @@
 """Explaining a ranking: why the two weightings differ, and what its positions hang on."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import magnitude_band
-from tipscope.operators.cleaning import finite_trips, rated_trips
-from tipscope.operators.corrections import distinct_trips, latest_editions, net_of_reversals
+from tipscope.operators.cleaning import rated_trips, union_all
+from tipscope.operators.corrections import corrected_sums
 from tipscope.operators.ranking import hourly_stats, merge_stats, tip_stats, with_position
 from tipscope.schema import AVG_PCT, HOUR, SUM_PCT, TIP_PCT, TRIPS, ZONE_ID
+from tipscope.workspace import materialize
 
 
 def weighting_gaps(trips: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def weighting_gaps(trips: DataFrame) -> DataFrame:
 def positions_without_top_trip(trips: DataFrame) -> DataFrame:
     """Rank the zones of finite rated trips as they are, and again with each one's highest percent left out.
 
-    A zone with a single trip has nothing left to rank, and is in neither ranking.
+    A zone with a single trip keeps its position and has nothing left, so its ``rest_`` columns are null.
     """
     # Sums are kept per order of magnitude, so that taking out a huge percent cannot wipe out the others.
     bands = tip_stats(trips, ZONE_ID, magnitude_band(TIP_PCT, 1), highest=F.max(TIP_PCT))
@@ -42,20 +45,29 @@ def positions_without_top_trip(trips: DataFrame) -> DataFrame:
     bands = bands.withColumn("rest", F.col(SUM_PCT) - F.when(holds_top, F.col("highest")).otherwise(0.0))
     rest_mean = F.try_divide(F.sum("rest"), F.sum(TRIPS) - 1)
     zones = merge_stats(bands, ZONE_ID, top_tip_pct=F.max("highest"), rest_tip_pct=rest_mean)
-    zones = zones.where(F.col(TRIPS) > 1).select(ZONE_ID, TRIPS, AVG_PCT, "top_tip_pct", "rest_tip_pct")
-    return with_position(with_position(zones, "rest_tip_pct", name="rest_position"))
+    zones = materialize(zones.select(ZONE_ID, TRIPS, AVG_PCT, "top_tip_pct", "rest_tip_pct"))
+    rest = with_position(zones.where(F.col(TRIPS) > 1), "rest_tip_pct", name="rest_position")
+    both = zones.join(rest.select(ZONE_ID, "rest_position"), ZONE_ID, "left")
+    return with_position(both.select("rest_position", *zones.columns))
 
 
-def corrected_positions(delivered: DataFrame, reissued: DataFrame) -> DataFrame:
-    """Rank zones by trip after every correction, beside their standing in the raw ``delivered`` trips.
+def corrected_positions(layouts: Iterable[DataFrame]) -> DataFrame:
+    """Rank zones by trip after every correction, beside their standing in the trips as they were delivered.
 
-    Reissued files replace their old versions, repeats count once, percents that are not finite are left
-    out, and reversals go together with the trips they undo. A zone with no trip left is not ranked.
+    ``layouts`` are raw trips from ``corrections.mark_editions``. Reissued files replace their old versions,
+    repeats count once, percents that are not finite are left out, and reversals go together with the trips they
+    undo. Each layout is matched on the columns that it has. A zone with no trip left has only its raw standing.
     """
-    netted = net_of_reversals(finite_trips(distinct_trips(latest_editions(delivered, reissued))))
-    corrected = netted.select(
-        ZONE_ID, (F.col(TRIPS) - 2 * F.col("pairs")).alias(TRIPS), F.col("net_tip_pct").alias(AVG_PCT)
+    sums = union_all(corrected_sums(rated_trips(trips)) for trips in layouts)
+    zones = materialize(
+        sums.groupBy(ZONE_ID).agg(
+            F.sum("net_trips").alias(TRIPS),
+            F.try_divide(F.sum("net_sum_pct"), F.sum("net_trips")).alias(AVG_PCT),
+            F.sum("raw_trips").alias("raw_trips"),
+            F.try_divide(F.sum("raw_sum_pct"), F.sum("raw_trips")).alias("raw_tip_pct"),
+        )
     )
-    raw = with_position(tip_stats(rated_trips(delivered), ZONE_ID).drop(SUM_PCT))
-    raw = raw.toDF("raw_position", ZONE_ID, "raw_trips", "raw_tip_pct")
-    return with_position(corrected.where(F.col(TRIPS) > 0).join(raw, ZONE_ID, "left"))
+    corrected = with_position(zones.select(ZONE_ID, TRIPS, AVG_PCT).where(F.col(TRIPS) > 0))
+    raw = zones.select(ZONE_ID, "raw_trips", "raw_tip_pct").where(F.col("raw_trips") > 0)
+    both = corrected.join(with_position(raw, "raw_tip_pct", name="raw_position"), ZONE_ID, "full")
+    return both.select(*corrected.columns, "raw_position", "raw_trips", "raw_tip_pct")

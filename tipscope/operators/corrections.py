@@ -1,14 +1,14 @@
 """Rows that repeat, undo or replace other rows.
 
-Trips have no id, so they are matched by their values. Each match is a grouping: copies collapse before
-the shuffle, nulls and NaN equal themselves, and no two rows are ever paired up one by one.
+Trips have no id, so they are matched by their values. Each match is a grouping: nulls and NaN equal
+themselves, and no two rows are ever paired up one by one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.functions.numbers import or_default
-from tipscope.operators.joins import broadcast_if_small, join_lookup, keep_matching
+from tipscope.functions.numbers import is_finite, or_default
+from tipscope.operators.joins import join_lookup, keep_matching, measure_bytes
 from tipscope.schema import (
     AVG_PCT,
     DELIVERY_COLUMNS,
@@ -35,71 +35,112 @@ def identity_columns(trips: DataFrame) -> list[str]:
     return [PICKUP, *(name for name in trips.columns if name not in (PICKUP, *DELIVERY_COLUMNS))]
 
 
+def trip_hash(trips: DataFrame) -> Column:
+    """A number that is the same for all copies of a trip, and seldom for other trips."""
+    return F.xxhash64(*identity_columns(trips))
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Each trip once, from its earliest delivery, with its number of ``copies``."""
-    return (
-        trips.groupBy(*identity_columns(trips))
-        .agg(F.min(F.struct(*DELIVERY_COLUMNS)).alias("_first"), F.count("*").alias("copies"))
-        .select("*", "_first.*")
-        .select(*trips.columns, "copies")
+    """Each trip once, from its earliest delivery, with its number of ``copies``.
+
+    Deliveries are numbered first, from a scan of their two columns: Spark finds the least of numbers in a hash
+    table, but would sort every trip to find the least of names.
+    """
+    names = list(DELIVERY_COLUMNS)
+    in_order = trips.select(*names).distinct().orderBy(*names)
+    deliveries = materialize(in_order.withColumn("_delivery", F.monotonically_increasing_id()))
+    size = measure_bytes(deliveries)
+    firsts = (
+        join_lookup(trips, deliveries, names, known_bytes=size)
+        .groupBy(*identity_columns(trips))
+        .agg(F.min("_delivery").alias("_delivery"), F.count("*").alias("copies"))
     )
+    return join_lookup(firsts, deliveries, ["_delivery"], known_bytes=size).select(*trips.columns, "copies")
 
 
 def unseen_trips(trips: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``trips``, which are read twice, that are not among the usually far more ``seen`` ones.
-
-    If the new trips' hashes can be broadcast, only the seen trips that share one are shuffled.
-    """
-    identity = identity_columns(trips)
-    hashes = broadcast_if_small(trips.select(F.xxhash64(*identity).alias("_hash")))
-    if hashes is not None:
-        seen = seen.join(hashes, F.xxhash64(*identity) == F.col("_hash"), "left_semi")
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+    """The ``trips`` that are not among the ``seen`` ones."""
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity_columns(trips)]
     return trips.alias("new").join(seen.alias("old"), same, "left_anti")
 
 
 def net_of_reversals(trips: DataFrame) -> DataFrame:
     """Each zone's mean over finite rated trips, before and after removing reversals with the trips they undo."""
-    charges, reversals = F.col("charges"), F.col("reversals")
-    rows, pairs = charges + reversals, F.least(charges, reversals)
-    # Charges that can pair up have the same percent. A reversal's is 0, since its fare is negative.
-    kept_pct = F.col(SUM_PCT) * ((charges - pairs) / F.greatest(charges, F.lit(1)))
-    return (
-        _pairing_groups(trips)
-        .groupBy(ZONE_ID)
-        .agg(
-            F.sum(rows).alias(TRIPS),
-            F.sum(pairs).alias("pairs"),
-            F.sum(reversals - pairs).alias("unpaired_reversals"),
-            (F.sum(SUM_PCT) / F.sum(rows)).alias(AVG_PCT),
-            F.try_divide(F.sum(kept_pct), F.sum(rows - 2 * pairs)).alias("net_tip_pct"),
-        )
+    sums = _net_sums(_with_charge(trips), counted=F.lit(True))
+    return sums.select(
+        ZONE_ID,
+        TRIPS,
+        "pairs",
+        "unpaired_reversals",
+        (F.col(SUM_PCT) / F.col(TRIPS)).alias(AVG_PCT),
+        F.try_divide("net_sum_pct", "net_trips").alias("net_tip_pct"),
     )
 
 
-def _pairing_groups(trips: DataFrame) -> DataFrame:
-    """Count ``charges`` and ``reversals`` in groups within which any reversal pairs with any charge."""
-    reversal = or_default(F.col(FARE) < 0, False)
-    sign = F.when(reversal, -1.0).otherwise(1.0)
-    keys = [*map(F.col, RIDE_COLUMNS), sign * F.col(FARE), sign * or_default(TIP, 0.0)]
+def corrected_sums(trips: DataFrame) -> DataFrame:
+    """Per zone of one layout's rated trips: ``raw_trips`` and ``raw_sum_pct`` over the rows marked ``delivered``,
+    and ``net_trips`` and ``net_sum_pct`` over the distinct, finite, unreversed rows marked ``current``.
 
-    # Reversals are rare. If their rides can be broadcast, all other rides fall into one group per zone
-    # before the shuffle. The hash only narrows the search; the values still decide what pairs.
-    ride = F.xxhash64(*RIDE_COLUMNS)
-    reversed_rides = broadcast_if_small(trips.where(F.col(FARE) < 0).select(ride.alias("_ride")).distinct())
-    if reversed_rides is not None:
-        trips = trips.join(reversed_rides, ride == F.col("_ride"), "left")
-        keys = [F.when(F.isnotnull("_ride"), key) for key in keys]
+    Copies and reversals both share a ride and its charge, so one shuffle on those serves both groupings.
+    """
+    keyed = _with_charge(trips)
+    distinct = (
+        keyed.repartition(*_pairing_keys(keyed))
+        .groupBy(*identity_columns(keyed.drop("delivered", "current")))
+        .agg(F.count_if("delivered").alias("copies"), F.bool_or("current").alias("current"))
+    )
+    raw_pct = F.when(F.col("copies") > 0, F.col("copies") * F.col(TIP_PCT))
+    sums = _net_sums(distinct, F.col("current") & is_finite(TIP_PCT), raw_trips=F.col("copies"), raw_sum_pct=raw_pct)
+    return sums.select(ZONE_ID, "raw_trips", "raw_sum_pct", "net_trips", "net_sum_pct")
 
-    return trips.groupBy(ZONE_ID, *(key.alias(f"_key{index}") for index, key in enumerate(keys))).agg(
-        F.count_if(~reversal).alias("charges"), F.count_if(reversal).alias("reversals"), F.sum(TIP_PCT).alias(SUM_PCT)
+
+def _is_reversal() -> Column:
+    return or_default(F.col(FARE) < 0, False)
+
+
+def _with_charge(trips: DataFrame) -> DataFrame:
+    """Add the fare and tip that a row charges or, if it is a reversal, takes back."""
+    sign = F.when(_is_reversal(), -1.0).otherwise(1.0)
+    charged = trips.withColumns({"_fare": sign * F.col(FARE), "_tip": sign * or_default(TIP, 0.0)})
+    # Spark does not reuse a partitioning by floating-point columns, so the amounts take part in it as a hash.
+    return charged.withColumn("_charge", F.hash("_fare", "_tip"))
+
+
+def _pairing_keys(trips: DataFrame) -> list[str]:
+    return [*(name for name in RIDE_COLUMNS if name in trips.columns), "_charge"]
+
+
+def _net_sums(trips: DataFrame, counted: Column, **totals: Column) -> DataFrame:
+    """Each zone's sums over the ``counted`` rows, with and without its pairs, and any further ``totals``."""
+    charges, reversals = F.col("charges"), F.col("reversals")
+    rows, pairs = charges + reversals, F.least(charges, reversals)
+    # Within a group any reversal pairs with any charge. The charges have the same percent, and a reversal's is 0.
+    groups = trips.groupBy(*_pairing_keys(trips), "_fare", "_tip").agg(
+        F.count_if(counted & ~_is_reversal()).alias("charges"),
+        F.count_if(counted & _is_reversal()).alias("reversals"),
+        F.sum(F.when(counted, F.col(TIP_PCT))).alias(SUM_PCT),
+        *(F.sum(value).alias(name) for name, value in totals.items()),
+    )
+    return groups.groupBy(ZONE_ID).agg(
+        F.sum(rows).alias(TRIPS),
+        F.sum(pairs).alias("pairs"),
+        F.sum(reversals - pairs).alias("unpaired_reversals"),
+        F.sum(rows - 2 * pairs).alias("net_trips"),
+        F.sum(F.col(SUM_PCT) * ((charges - pairs) / F.greatest(charges, F.lit(1)))).alias("net_sum_pct"),
+        *(F.sum(name).alias(name) for name in (SUM_PCT, *totals)),
     )
 
 
-def latest_editions(stored: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The rows of ``reissued``, and the ``stored`` rows of every file that it does not replace."""
-    replaced = materialize(reissued.select(SOURCE_FILE).distinct())
-    return reissued.unionByName(join_lookup(stored, replaced, [SOURCE_FILE], "left_anti"))
+def mark_editions(stored: DataFrame, reissued: DataFrame | None = None) -> DataFrame:
+    """The rows of both tables. The ``stored`` ones are ``delivered``, and all are ``current`` but those of the
+    files that ``reissued`` replaces.
+    """
+    stored = stored.withColumn("delivered", F.lit(True))
+    if reissued is None:
+        return stored.withColumn("current", F.lit(True))
+    replaced = materialize(reissued.select(SOURCE_FILE, F.lit(False).alias("current")).distinct())
+    marked = join_lookup(stored, replaced, [SOURCE_FILE]).withColumn("current", F.isnull("current"))
+    return marked.unionByName(reissued.withColumns({"delivered": F.lit(False), "current": F.lit(True)}))
 
 
 def reissue_differences(stored: DataFrame, reissued: DataFrame) -> DataFrame:

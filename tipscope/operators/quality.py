@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipscope.functions.numbers import is_finite, or_default
-from tipscope.functions.times import date_of, month_of
+from tipscope.functions.times import calendar_date, month_number, month_of
 from tipscope.operators.cleaning import union_all, with_pickup_hour, zone_id_of
 from tipscope.schema import (
     CHARGES,
@@ -16,6 +16,7 @@ from tipscope.schema import (
     HOUR,
     MISSING,
     PICKUP,
+    RECENT_CHARGES,
     SOURCE_FILE,
     TIP,
     TOTAL_AMOUNT,
@@ -23,6 +24,7 @@ from tipscope.schema import (
     VENDOR,
     ZONE_ID,
 )
+from tipscope.workspace import materialize
 
 VERDICT = "verdict"
 ACCEPTED = "ok"
@@ -60,16 +62,17 @@ def id_readings(trips: DataFrame) -> DataFrame:
     return spellings.select("raw_id", zone_id.alias(ZONE_ID), (zone_id >= 0).alias("kept"), TRIPS)
 
 
-def total_mismatches(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def total_mismatches(*layouts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per file and vendor: the rows whose total differs from the sum of fare, tip and charges, and by how much.
 
-    A null part counts as 0. A row without a total, or with an amount that is not finite, is unchecked.
+    Each layout is held to the charges that it has, and a null part counts as 0. A row without a total, or with
+    an amount that is not finite, is unchecked.
     """
     excess = F.col("excess")
     mismatch = F.when(is_finite(excess) & (F.abs(excess) > tolerance), excess)
     return (
-        trips.withColumn("excess", F.col(TOTAL_AMOUNT) - sum(or_default(part, 0.0) for part in (FARE, TIP, *CHARGES)))
-        .groupBy(SOURCE_FILE, or_default(VENDOR, MISSING).alias(VENDOR))
+        union_all(map(_excesses, layouts))
+        .groupBy(SOURCE_FILE, VENDOR)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_finite(excess)).alias("unchecked_rows"),
@@ -80,27 +83,42 @@ def total_mismatches(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
 
 
-def day_coverage(trips: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Every date of every delivery month, with the trips that this delivery has for it and a ``status``.
+def _excesses(trips: DataFrame) -> DataFrame:
+    parts = [name for name in (FARE, TIP, *CHARGES, *RECENT_CHARGES) if name in trips.columns]
+    excess = F.col(TOTAL_AMOUNT) - sum(or_default(part, 0.0) for part in parts)
+    return trips.select(SOURCE_FILE, or_default(VENDOR, MISSING).cast("bigint").alias(VENDOR), excess.alias("excess"))
 
-    A date is 'missing' without trips, and 'thin' or 'heavy' if they are off by more than ``factor`` from
-    ``usual_trips``, the median of that weekday in that month.
+
+def day_coverage(*layouts: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Every date from the first delivery month to the last, with the trips that its own month's delivery has for it.
+
+    The ``status`` is 'missing' without trips, as in a month that was never delivered, and 'thin' or 'heavy' if
+    they are off by more than ``factor`` from ``usual_trips``, the median of that weekday in that month.
     """
-    own_date = F.when(month_of(PICKUP) == month_of(FILE_MONTH), date_of(PICKUP))
-    counted = trips.groupBy(month_of(FILE_MONTH).alias(FILE_MONTH), own_date.alias(DATE)).count()
-    by_date = F.map_from_entries(F.collect_list(F.when(F.isnotnull(DATE), F.struct(DATE, "count"))))
+    counted = materialize(union_all(map(_own_dates, layouts)).groupBy(FILE_MONTH, DATE).count())
+    span = month_number(F.max(FILE_MONTH)) - month_number(F.min(FILE_MONTH))
+    calendar = (
+        counted.agg(F.min(FILE_MONTH).alias("first"), F.sequence(F.lit(0), span).alias("steps"))
+        .select("first", F.explode("steps").alias("step"))
+        .select(F.add_months("first", "step").alias(FILE_MONTH))
+        .withColumn(DATE, F.explode(F.sequence(FILE_MONTH, F.last_day(FILE_MONTH))))
+    )
     found, usual = F.col(TRIPS), F.col("usual_trips")
     status = F.when(found == 0, "missing").when(found < usual / factor, "thin").when(found > usual * factor, "heavy")
     return (
-        counted.groupBy(FILE_MONTH)
-        .agg(by_date.alias("by_date"))
-        .withColumn(DATE, F.explode(F.sequence(FILE_MONTH, F.last_day(FILE_MONTH))))
-        .select(FILE_MONTH, DATE, or_default(F.try_element_at("by_date", DATE), 0).alias(TRIPS))
+        calendar.join(counted, [FILE_MONTH, DATE], "left")
+        .select(FILE_MONTH, DATE, or_default("count", 0).alias(TRIPS))
         .withColumn("usual_trips", F.median(TRIPS).over(Window.partitionBy(FILE_MONTH, F.weekday(DATE))))
         .withColumn("status", status.otherwise("usual"))
     )
 
 
+def _own_dates(trips: DataFrame) -> DataFrame:
+    """Each trip's delivery month, and its pickup date if that lies in the month."""
+    day, month = calendar_date(F.col(PICKUP), trips.schema[PICKUP].dataType), month_of(FILE_MONTH)
+    return trips.select(month.alias(FILE_MONTH), F.when(month_of(day) == month, day).alias(DATE))
+
+
 def file_profiles(layouts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Per layout and delivered file: its rows, dropped rows, zones, nulls, extreme amounts and stored types.
 

@@ -1,4 +1,7 @@
-"""Estimates from summaries of bounded size, which each task builds before the shuffle."""
+"""Answers from summaries that each task builds before the shuffle.
+
+Those of quantiles and minutes have a bounded size. Amounts are counted exactly, in a table of their distinct pairs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipscope.operators import audits, quality
-from tipscope.operators.cleaning import finite_trips
+from tipscope.functions.numbers import is_finite
+from tipscope.jobs.rank import load_trips
+from tipscope.operators import audits, evaluation, quality
+from tipscope.operators.cleaning import finite_trips, with_tip_pct
+from tipscope.operators.corrections import mark_editions
 from tipscope.operators.lookup import with_zone_names
-from tipscope.sources.dataset import read_table
+from tipscope.schema import FILE_MONTH, TIP_PCT
+from tipscope.sources.dataset import TRIP_LAYOUTS, read_table, trip_paths
 
 
 def weighting_gap_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,15 +25,31 @@ def zone_rank_fragility(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_zone_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the zones after reissues, repeats and reversals are dealt with, beside their raw positions."""
-    delivered, reissued = (read_table(spark, folder, name) for name in ("trips", "trips_reissued"))
-    return with_zone_names(audits.corrected_positions(delivered, reissued), read_table(spark, folder, "zones"))
+    reissues = {"trips": read_table(spark, folder, "trips_reissued")}
+    layouts = (mark_editions(read_table(spark, folder, name), reissues.get(name)) for name in TRIP_LAYOUTS)
+    return with_zone_names(audits.corrected_positions(layouts), read_table(spark, folder, "zones"))
 
 
 def reconcile_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Count, per file and vendor, the totals that are not the sum of fare, charges and tip."""
-    return quality.total_mismatches(read_table(spark, folder, "trips"))
+    # The older layouts state neither a vendor nor their charges, so their totals cannot be checked.
+    return quality.total_mismatches(*(read_table(spark, folder, name) for name in ("trips", "trips_recent")))
 
 
 def delivery_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Check that each delivery month has every one of its days, with about that weekday's usual trips."""
-    return quality.day_coverage(read_table(spark, folder, "trips"))
+    return quality.day_coverage(*(read_table(spark, folder, name) for name in TRIP_LAYOUTS))
+
+
+def backtest_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the deliveries, and see whether the top 20 known before each month then tipped better than the rest."""
+    return evaluation.replay_rankings(_all_finite_trips(spark, folder, FILE_MONTH))
+
+
+def tip_variance_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of the variation in tipping goes with the pickup zone, with the hour of day, and with both."""
+    return evaluation.explained_variance(_all_finite_trips(spark, folder))
+
+
+def _all_finite_trips(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    return with_tip_pct(load_trips(spark, *trip_paths(folder), keep=keep)).where(is_finite(TIP_PCT))

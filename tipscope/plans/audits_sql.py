@@ -1,7 +1,17 @@
 """The results of ``plans.audits`` in plain SQL."""
 
-from tipscope.plans.common_sql import FINITE, RATED, TIP_PCT, means_by_trip, named, position
-from tipscope.plans.deliveries_sql import net_of_reversals
+from tipscope.plans.common_sql import (
+    ALL_RATED,
+    FINITE,
+    FLOAT_ID,
+    TIP_PCT,
+    UTC_PICKUP,
+    means_by_trip,
+    named,
+    position,
+    text_id,
+)
+from tipscope.plans.deliveries_sql import RIDE, net_of_reversals
 from tipscope.schema import CHARGES
 
 WEIGHTING_GAP_BY_HOUR = f"""
@@ -19,29 +29,40 @@ WITH means AS (
     SELECT pulocationid, count(*) AS trips, avg(tip_pct) AS avg_tip_pct, max(tip_pct) AS top_tip_pct,
            avg(tip_pct) FILTER (place > 1) AS rest_tip_pct
     FROM (SELECT *, row_number() OVER (PARTITION BY pulocationid ORDER BY tip_pct DESC) AS place FROM {FINITE})
-    GROUP BY 1 HAVING count(*) > 1)
-SELECT {position()} AS position, {position("rest_tip_pct")} AS rest_position, pulocationid, borough, zone,
-       trips, avg_tip_pct, top_tip_pct, rest_tip_pct
+    GROUP BY 1)
+SELECT {position()} AS position, if(trips > 1, {position("rest_tip_pct")}, NULL) AS rest_position,
+       pulocationid, borough, zone, trips, avg_tip_pct, top_tip_pct, rest_tip_pct
 FROM {named("means")}"""
 
-_CORRECTED_TRIPS = f"""(
+_LATEST_EDITIONS = """(
+    FROM trips WHERE source_file NOT IN (SELECT source_file FROM trips_reissued)
+    UNION ALL BY NAME
+    FROM trips_reissued)"""
+
+
+def _netted(rows: str, zone_id: str = "pulocationid", ride: str = RIDE) -> str:
+    distinct = f"""(
     SELECT DISTINCT * EXCLUDE (source_file, file_month), {TIP_PCT} AS tip_pct
-    FROM (
-        FROM trips WHERE source_file NOT IN (SELECT source_file FROM trips_reissued)
-        UNION ALL BY NAME
-        FROM trips_reissued)
+    FROM (SELECT * REPLACE ({zone_id} AS pulocationid) FROM {rows})
     WHERE pulocationid >= 0 AND isfinite(tip_pct))"""
+    return f"SELECT pulocationid, trips - 2 * pairs AS kept, net_tip_pct FROM ({net_of_reversals(distinct, ride)})"
+
 
 CORRECTED_ZONE_RANKING = f"""
-WITH corrected AS (
-    SELECT pulocationid, trips - 2 * pairs AS trips, net_tip_pct AS avg_tip_pct
-    FROM ({net_of_reversals(_CORRECTED_TRIPS)}) WHERE net_tip_pct IS NOT NULL),
+WITH layouts AS (
+    {_netted(_LATEST_EDITIONS)}
+    UNION ALL {_netted("trips_recent")}
+    UNION ALL {_netted("trips_text", text_id("pulocationid"), RIDE.replace("vendorid, ", ""))}
+    UNION ALL {_netted("trips_export", FLOAT_ID, "(pulocationid, tpep_pickup_datetime)")}),
+corrected AS (
+    SELECT *, {position()} AS position
+    FROM (SELECT pulocationid, sum(kept)::BIGINT AS trips, sum(kept * net_tip_pct) / sum(kept) AS avg_tip_pct
+          FROM layouts WHERE kept > 0 GROUP BY 1)),
 uncorrected AS (
     SELECT pulocationid, {position()} AS raw_position, count AS raw_trips, avg_tip_pct AS raw_tip_pct
-    FROM {means_by_trip(RATED)})
-SELECT {position()} AS position, pulocationid, borough, zone, trips, avg_tip_pct,
-       raw_position, raw_trips, raw_tip_pct
-FROM {named("corrected")} LEFT JOIN uncorrected USING (pulocationid)"""
+    FROM {means_by_trip(ALL_RATED)})
+SELECT position, pulocationid, borough, zone, trips, avg_tip_pct, raw_position, raw_trips, raw_tip_pct
+FROM {named("(FROM corrected FULL JOIN uncorrected USING (pulocationid))")}"""
 
 _PARTS = " + ".join(f"coalesce({name}, 0)" for name in ("fare_amount", "tip_amount", *CHARGES))
 RECONCILE_TRIP_TOTALS = f"""
@@ -50,17 +71,31 @@ SELECT source_file, coalesce(vendorid, -1) AS vendorid, count(*) AS row_count,
        count(*) FILTER (is_off) AS mismatched_rows,
        coalesce(sum(excess) FILTER (is_off), 0) AS net_excess,
        max(abs(excess)) FILTER (is_off) AS largest_mismatch
-FROM (SELECT *, total_amount - ({_PARTS}) AS excess, isfinite(excess) AND abs(excess) > 0.005 AS is_off FROM trips)
+FROM (
+    SELECT *, isfinite(excess) AND abs(excess) > 0.005 AS is_off
+    FROM (SELECT source_file, vendorid, total_amount - ({_PARTS}) AS excess FROM trips
+          UNION ALL
+          SELECT source_file, vendorid, total_amount - ({_PARTS} + coalesce(cordon_fee, 0)) FROM trips_recent))
 GROUP BY 1, 2"""
 
-DELIVERY_DAY_COVERAGE = """
-WITH months AS (SELECT DISTINCT date_trunc('month', file_month)::DATE AS file_month FROM trips),
+DELIVERY_DAY_COVERAGE = f"""
+WITH pickups AS (
+    SELECT file_month, tpep_pickup_datetime::DATE AS pickup_date FROM trips
+    UNION ALL SELECT file_month, {UTC_PICKUP}::DATE FROM trips_recent
+    UNION ALL SELECT file_month, tpep_pickup_datetime FROM trips_export
+    UNION ALL
+    SELECT file_month, if(regexp_full_match(tpep_pickup_datetime[:10], '[0-9/-]{{10}}'),
+                          try_strptime(tpep_pickup_datetime[:10], ['%Y-%m-%d', '%m/%d/%Y'])::DATE, NULL)
+    FROM trips_text),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(file_month)), max(file_month), INTERVAL 1 MONTH))::DATE
+           AS file_month
+    FROM pickups),
 calendar AS (
     SELECT file_month, unnest(generate_series(file_month, last_day(file_month), INTERVAL 1 DAY))::DATE AS pickup_date
     FROM months),
 counted AS (
-    SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS n
-    FROM trips WHERE date_diff('month', tpep_pickup_datetime::DATE, file_month) = 0 GROUP BY 1),
+    SELECT pickup_date, count(*) AS n FROM pickups WHERE date_diff('month', pickup_date, file_month) = 0 GROUP BY 1),
 compared AS (
     SELECT file_month, pickup_date, coalesce(n, 0) AS trips,
            median(coalesce(n, 0)) OVER (PARTITION BY file_month, isodow(pickup_date)) AS usual_trips
@@ -68,3 +103,40 @@ compared AS (
 SELECT *, CASE WHEN trips = 0 THEN 'missing' WHEN trips < usual_trips / 1.5 THEN 'thin'
                WHEN trips > usual_trips * 1.5 THEN 'heavy' ELSE 'usual' END AS status
 FROM compared"""
+
+BACKTEST_RANKINGS = f"""
+WITH counted AS (FROM {ALL_RATED} WHERE isfinite(tip_pct)),
+hours AS (
+    SELECT m.file_month, pulocationid, sum(tip_pct) AS total, count(*) AS n
+    FROM (SELECT DISTINCT file_month FROM counted) m JOIN counted c ON c.file_month < m.file_month
+    GROUP BY m.file_month, pulocationid, pickup_hour),
+means AS (
+    SELECT 'trip' AS weighting, file_month, pulocationid, sum(total) / sum(n) AS mean FROM hours GROUP BY 2, 3
+    UNION ALL
+    SELECT 'hour', file_month, pulocationid, avg(total / n) FROM hours GROUP BY 2, 3),
+lists AS (
+    SELECT weighting, file_month, list(pulocationid) AS ids
+    FROM (FROM means QUALIFY {position("mean", "weighting, file_month")} <= 20) GROUP BY 1, 2)
+SELECT weighting, file_month,
+       count(*) FILTER (listed) AS listed_trips, avg(tip_pct) FILTER (listed) AS listed_tip_pct,
+       median(tip_pct) FILTER (listed) AS listed_median_pct,
+       count(*) FILTER (NOT listed) AS other_trips, avg(tip_pct) FILTER (NOT listed) AS other_tip_pct,
+       median(tip_pct) FILTER (NOT listed) AS other_median_pct
+FROM (SELECT *, list_contains(ids, pulocationid) AS listed FROM lists JOIN counted USING (file_month))
+GROUP BY 1, 2"""
+
+TIP_VARIANCE_EXPLAINED = f"""
+WITH measured AS (
+    SELECT pulocationid, pickup_hour, unnest(['tip_pct', 'tipped']) AS measure,
+           unnest([tip_pct, (tip_pct > 0)::DOUBLE]) AS value
+    FROM {ALL_RATED} WHERE isfinite(tip_pct)),
+grouped AS (
+    SELECT measure, value, unnest(['zone', 'hour', 'zone_hour']) AS factor,
+           unnest([[pulocationid], [pickup_hour], [pulocationid, pickup_hour]]) AS member
+    FROM measured)
+SELECT measure, factor, count(*) AS trips, count(DISTINCT member) AS group_count,
+       if(var_pop(value) < 1e-12, 0, var_pop(value)) AS total_variance,
+       if(var_pop(mean) < 1e-12, 0, var_pop(mean)) AS between_variance,
+       between_variance / nullif(total_variance, 0) AS explained_share
+FROM (SELECT *, avg(value) OVER (PARTITION BY measure, factor, member) AS mean FROM grouped)
+GROUP BY 1, 2"""

@@ -13,12 +13,15 @@ from tipscope.plans.common_sql import (
 )
 
 
-def net_of_reversals(trips: str) -> str:
+RIDE = "(vendorid, pulocationid, dolocationid, tpep_pickup_datetime, tpep_dropoff_datetime)"
+
+
+def net_of_reversals(trips: str, ride: str = RIDE) -> str:
     """Each zone's ``trips``, with the n-th reversal of a ride paired with its n-th charge."""
     return f"""
 WITH numbered AS (
     SELECT pulocationid, tip_pct, fare_amount AS fare, coalesce(tip_amount, 0) AS tip,
-           (vendorid, pulocationid, dolocationid, tpep_pickup_datetime, tpep_dropoff_datetime)::VARCHAR AS ride,
+           {ride}::VARCHAR AS ride,
            row_number() OVER (PARTITION BY ride, fare, tip) AS nth
     FROM {trips}),
 marked AS (

@@ -30,6 +30,8 @@ WORKING_COLUMNS = (ZONE_ID, PICKUP, FARE, TIP)
 DELIVERY_COLUMNS = (FILE_MONTH, SOURCE_FILE)
 # What a passenger is charged besides the fare.
 CHARGES = ("extra", "transit_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+# Charges that only the recent layout has.
+RECENT_CHARGES = ("cordon_fee",)
 
 # Stands in for a zone id, hour or code that is absent or unreadable.
 MISSING = -1
