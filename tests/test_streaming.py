@@ -4,18 +4,33 @@ import os
 import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, file_states, sql_table, stop_at, trip, tuples, write_parquet
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    damage_column,
+    file_states,
+    sql_table,
+    stop_at,
+    trip,
+    tuples,
+    write_parquet,
+)
 from tipscope.plans import streams, streams_sql
 from tipscope.plans.catalog import all_queries
 from tipscope.plans.common_sql import DATED
+from tipscope.schema import RECENT_TRIP_SCHEMA, WORKING_COLUMNS, ZONE_SCHEMA
 from tipscope.sources import stores
+from tipscope.sources.files import InputError
 from tipscope.streaming.base import trip_stream
 from tipscope.streaming.rankings import STATE_PARTITIONS
 from tipscope.streaming.timelines import DailyClose, PickupSpells
+from tipscope.streaming.trips import UniqueTrips
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
 
@@ -55,7 +70,8 @@ def test_rejected_and_diverted_trips_are_set_aside_unchanged(spark, awkward_fold
 
 def test_state_stays_in_few_partitions_in_a_session_with_many(spark, settings, small_folder, tmp_path):
     settings({"spark.sql.shuffle.partitions": "500"})
-    streams.stream_zone_hour_stats(spark, small_folder, str(tmp_path))
+    with mock.patch.object(type(spark.conf), "set", side_effect=AssertionError("the session was changed")):
+        streams.stream_zone_hour_stats(spark, small_folder, str(tmp_path))
     assert len(list(tmp_path.glob("checkpoints/stats/state/0/[0-9]*"))) == STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
@@ -128,3 +144,42 @@ def test_a_polling_job_picks_up_files_while_it_runs(spark, tmp_path):
             assert job.result().count() == day
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("absent", WORKING_COLUMNS)
+def test_a_file_without_a_working_column_fails_its_batch_until_it_is_mended(spark, tmp_path, absent):
+    write_parquet(tmp_path / "zones.parquet", [], ZONE_SCHEMA)
+    write_parquet(tmp_path / "trips.parquet" / "a.parquet", [trip(), trip(None, None, None, None)])
+    pq.write_table(arrow_table([trip(tip=4.0)]).drop_columns(absent), tmp_path / "trips.parquet" / "b.parquet")
+    with pytest.raises(InputError, match=f"b.parquet lacks {absent}"):
+        streams.stream_top_zones(spark, str(tmp_path), str(tmp_path / "job"))
+    assert list(tmp_path.glob("job/top*")) == []
+
+    write_parquet(tmp_path / "trips.parquet" / "b.parquet", [trip(tip=4.0)])
+    published = streams.stream_top_zones(spark, str(tmp_path), str(tmp_path / "job"))
+    assert tuples(published.select("avg_tip_pct")) == [(30.0,), (30.0,)]
+
+
+def test_a_resumed_alert_stream_keeps_its_thresholds(spark, tmp_path):
+    def deliver_and_resume(number, usual_tip):
+        write_parquet(tmp_path / "trips.parquet" / f"{number}.parquet", [trip(tip=usual_tip)] * 100)
+        write_parquet(tmp_path / "trips_recent.parquet" / f"{number}.parquet", [trip(tip=5.0)], RECENT_TRIP_SCHEMA)
+        return tuples(streams.stream_tip_alerts(spark, str(tmp_path), str(tmp_path / "job")).select("threshold"))
+
+    assert deliver_and_resume(1, usual_tip=2.0) == [(20.0,)]
+    thresholds = file_states(tmp_path / "job" / "thresholds")
+    assert deliver_and_resume(2, usual_tip=9.0) == [(20.0,), (20.0,)]
+    assert file_states(tmp_path / "job" / "thresholds") == thresholds
+
+
+def test_a_batch_reads_stored_trips_only_on_its_own_dates_and_only_where_a_hash_matches(spark, tmp_path, deliver):
+    job = UniqueTrips(spark, str(tmp_path / "job"))
+    deliver(job, "2023-01-10 08:00", "2023-01-11 08:00", "2023-01-12 08:00")
+    other_date, no_match = (next(tmp_path.glob(f"job/trips/*-01-{day}/*/*.parquet")) for day in (10, 11))
+    intact = {path: path.read_bytes() for path in (other_date, no_match)}
+    damage_column(other_date, "trip_hash")
+    damage_column(no_match, "tip_amount")
+    result = deliver(job, "2023-01-11 09:00", "2023-01-12 08:00", "2023-01-12 09:00")
+    for path, contents in intact.items():
+        path.write_bytes(contents)
+    assert len(result.collect()) == 5

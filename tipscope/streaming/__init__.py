@@ -2,5 +2,5 @@
 
 Trips may be months late or carry an unset clock, and none may be lost, so no job uses a watermark. Where
 the keys are few (zone and hour) Spark keeps the state. Where they grow with the calendar or with the
-trips, the stored table is the state, and a batch reads only the months that it touches.
+trips, the stored table is the state, and a batch reads only the months or dates that it touches.
 """

@@ -1,24 +1,54 @@
 """What all streaming jobs share: the source of arriving files, and starting and draining queries."""
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tipscope.schema import TRIP_SCHEMA
+from tipscope.schema import TRIP_SCHEMA, WORKING_COLUMNS
+from tipscope.sources.files import InputError
 
 # Bounds the work that a stop can waste when there is a large backlog.
 BATCH_BYTES = 256 * 2**30
 # By default Spark skips a file whose time of change is a week behind the newest, as a copied one's can be.
 MAX_FILE_AGE = "36500d"
+# By type, what the reader is told to fill in for a column that a file lacks. No trip holds these values.
+_ABSENT = {
+    "int": "-2147480713",
+    "bigint": "-9223372036854770713",
+    "float": "-3.0713E38",
+    "double": "-1.0713E308",
+    "string": "'(no such column in this file)'",
+    "date": "'-7130-07-13'",
+    "timestamp": "'-7130-07-13 07:13:07.130713Z'",
+    "timestamp_ntz": "'-7130-07-13 07:13:07.130713'",
+}
+_UNFIT_FILE = re.compile(r"\[USER_RAISED_EXCEPTION\] (.+ lacks \w+)")
 
 
 def trip_stream(
     spark: SparkSession, path: str, schema: str = TRIP_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder or pattern ``path``, as a stream with a declared schema."""
-    return _arrivals(spark, files_per_batch).schema(schema).parquet(path)
+    """The Parquet files that arrive in the folder or pattern ``path``, as a stream with a declared schema.
+
+    A file without one of the working columns fails its batch. Spark would read such a column as nulls; a column
+    default tells the two apart within the scan, so the check opens no file a second time.
+    """
+    declared, complaints = StructType.fromDDL(schema), []
+    for name in WORKING_COLUMNS:
+        kind = declared[name].dataType.simpleString()
+        absent = f"CAST({_ABSENT[kind]} AS {kind})"
+        declared[name].metadata = {"EXISTS_DEFAULT": absent}
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks {name}"))
+        complaints.append(F.when(F.col(name) == F.expr(absent), F.raise_error(complaint).cast("boolean")))
+    trips = _arrivals(spark, files_per_batch).schema(declared).parquet(path).where(F.coalesce(*complaints, F.lit(True)))
+    # The defaults must not reach the tables that the jobs write.
+    return trips.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
 
 
 def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,11 +86,18 @@ class StreamJob(ABC):
         ]
 
     def run(self, trips: DataFrame, interval: str | None = None) -> DataFrame:
-        """``start``, wait until the queries end, and return the result. If one fails, all are stopped."""
+        """``start``, wait until the queries end, and return the result. If one fails, all are stopped.
+
+        A file that ``trip_stream`` refuses raises ``InputError``. Mend it in place and run again.
+        """
         queries = self.start(trips, interval)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
+        except StreamingQueryException as error:
+            if unfit := _UNFIT_FILE.search(str(error)):
+                raise InputError(unfit[1]) from error
+            raise
         finally:
             for query in queries:
                 query.stop()

@@ -16,7 +16,7 @@ from tipscope.sources.files import escape_pattern, exists
 from tipscope.sources.rankings import RANKING_SCHEMA, publish_ranking, ranking_path, read_ranking
 from tipscope.sources.stores import SnapshotStore, empty_table
 from tipscope.streaming.base import StreamJob
-from tipscope.workspace import materialize, run_together
+from tipscope.workspace import materialize, run_together, with_settings
 
 STATE_PARTITIONS = 16
 
@@ -33,13 +33,8 @@ class HourlyJob(StreamJob):
     def start(self, trips: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         # A query keeps one state store for each shuffle partition that the session has as it starts.
         # A session sized for the trips has thousands, which every batch would commit for a few keys each.
-        settings = trips.sparkSession.conf
-        partitions = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, min(int(partitions), STATE_PARTITIONS))
-        try:
-            return super().start(trips, interval)
-        finally:
-            settings.set(_PARTITIONS_SETTING, partitions)
+        partitions = min(int(trips.sparkSession.conf.get(_PARTITIONS_SETTING)), STATE_PARTITIONS)
+        return super().start(with_settings(trips, {_PARTITIONS_SETTING: str(partitions)}), interval)
 
     def store(self) -> SnapshotStore:
         """The sums as the table ``stats``, for the jobs that store them."""

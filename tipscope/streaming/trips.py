@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tipscope.functions.numbers import or_default
-from tipscope.functions.times import month_label, month_of
+from tipscope.functions.times import date_of
 from tipscope.operators.cleaning import finite_trips, rated_trips, zone_id_of
-from tipscope.operators.corrections import distinct_trips, unseen_trips
+from tipscope.operators.corrections import distinct_trips, trip_hash, unseen_trips
 from tipscope.operators.cumulative import TOTAL, nearest_rank, running_totals, value_counts
 from tipscope.operators.distributions import EXCESS_MARGIN
 from tipscope.operators.joins import join_lookup
 from tipscope.operators.lookup import name_trips
 from tipscope.schema import (
+    DATE,
     FARE,
     HOUR,
     MISSING,
-    MONTH,
     PICKUP,
     SOURCE_FILE,
     TIP,
@@ -27,11 +27,13 @@ from tipscope.schema import (
     ZONE_ID,
 )
 from tipscope.sources.exports import replace_partitions, write_table
-from tipscope.sources.files import child_names
-from tipscope.sources.stores import read_or_empty
+from tipscope.sources.files import child_names, exists, write_marker
+from tipscope.sources.stores import empty_table, read_or_empty
 from tipscope.streaming.base import StreamJob
 from tipscope.workspace import materialize
 
+HASH = "trip_hash"
+
 
 @dataclass(frozen=True)
 class EnrichedTrips(StreamJob):
@@ -58,8 +60,9 @@ class EnrichedTrips(StreamJob):
 class UniqueTrips(StreamJob):
     """Appends each trip to ``trips`` when it is first seen, however long ago its first copy came.
 
-    Copies share their pickup time, so a batch is compared only with the stored trips of its own pickup
-    months. Each batch has its own folder within a month, which a retry replaces.
+    Copies share their pickup time, so a batch is compared only with the stored trips of its own pickup dates.
+    Of those it reads just the stored hashes, and whole rows only from the folders in which a hash matches.
+    Each batch has its own folder within a date, which a retry replaces.
     """
 
     schema: str = TRIP_SCHEMA
@@ -69,39 +72,49 @@ class UniqueTrips(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store the trips of ``batch`` that no earlier batch had."""
-        fresh = distinct_trips(batch).drop("copies")
-        if folders := self._stored_months_of(batch):
-            stored = self.spark.read.schema(self._stored_schema()).option("basePath", self.path("trips"))
-            fresh = unseen_trips(materialize(fresh), stored.parquet(*folders).where(F.col("batch") < batch_id))
-        placed = fresh.withColumns({MONTH: month_label(PICKUP), "batch": F.lit(batch_id)})
-        replace_partitions(placed.hint("rebalance", MONTH), self.path("trips"), MONTH, "batch")
+        day = or_default(date_of(PICKUP).cast("string"), "unknown")
+        fresh = distinct_trips(batch).drop("copies").withColumns({HASH: trip_hash(batch), DATE: day})
+        if stored_days := set(child_names(self.spark, self.path("trips"))):
+            fresh = materialize(fresh)
+            days = stored_days & {f"{DATE}={day}" for (day,) in fresh.select(DATE).distinct().collect()}
+            earlier = self._read(days).where(F.col("batch") < batch_id).select(HASH, DATE, "batch")
+            hits = materialize(earlier.join(fresh.select(HASH), HASH, "left_semi"))
+            folders = {f"{DATE}={day}/batch={number}" for day, number in hits.drop(HASH).distinct().collect()}
+            fresh = unseen_trips(fresh, join_lookup(self._read(folders), hits.select(HASH), [HASH], "left_semi"))
+        placed = fresh.withColumn("batch", F.lit(batch_id))
+        replace_partitions(placed.hint("rebalance", DATE), self.path("trips"), DATE, "batch")
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("trips"), self._stored_schema()).drop(MONTH, "batch")
+        return read_or_empty(self.spark, self.path("trips"), self._stored_schema()).drop(HASH, DATE, "batch")
 
     def _stored_schema(self) -> str:
-        return f"{self.schema}, {MONTH} string, batch bigint"
+        return f"{self.schema}, {HASH} bigint, {DATE} string, batch bigint"
 
-    def _stored_months_of(self, batch: DataFrame) -> list[str]:
-        stored = set(child_names(self.spark, self.path("trips")))
-        if not stored:
-            return []
-        months = batch.select(month_of(PICKUP).alias(MONTH)).distinct().select(month_label(MONTH)).collect()
-        return [self.path(f"trips/{name}") for name in stored & {f"{MONTH}={month}" for (month,) in months}]
+    def _read(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._stored_schema())
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path("trips"))
+        return reader.parquet(*(self.path(f"trips/{name}") for name in folders))
 
 
 @dataclass(frozen=True)
 class TipAlerts(StreamJob):
     """Appends to ``alerts`` each trip whose tip percent exceeds a high percentile of its zone's history.
 
-    Call ``learn`` once first. The thresholds are stored, so a restart neither rereads nor changes them.
+    Call ``learn`` first. The thresholds are stored, so a restart neither rereads nor changes them.
     ``time_type`` is the type of the arriving pickup times, which the alerts keep.
     """
 
     time_type: str = "timestamp_ntz"
 
     def learn(self, history: DataFrame, percent: int = 99, min_trips: int = 100) -> None:
-        """Store the threshold of each zone with ``min_trips`` in the raw ``history``, and a citywide one."""
+        """Store the threshold of each zone with ``min_trips`` in the raw ``history``, and a citywide one.
+
+        Once thresholds are stored they stand, and ``history`` is not read. New ones need a new folder.
+        """
+        learnt = self.path("thresholds/_learnt")
+        if exists(self.spark, learnt):
+            return
         counts = value_counts(finite_trips(history), [ZONE_ID])
         # Valid ids are not negative, which leaves this one free to stand for the whole city.
         with_city = counts.withColumn(ZONE_ID, F.explode(F.array(ZONE_ID, F.lit(MISSING))))
@@ -112,6 +125,7 @@ class TipAlerts(StreamJob):
             .agg(nearest_rank(percent).alias("threshold"))
         )
         write_table(thresholds, self.path("thresholds"))
+        write_marker(self.spark, learnt)
 
     def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
         thresholds = self.spark.read.schema(f"{ZONE_ID} bigint, threshold double").parquet(self.path("thresholds"))
