@@ -1,6 +1,6 @@
 """The ranking jobs, the tables on the way to them, and the report on their saved result."""
 
-import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,6 @@ from tipscope.sources.stores import empty_table
 from tipscope.sources.zone_csv import LINE_NO, read_zone_lines
 from tipscope.workspace import scratch_path
 
-logger = logging.getLogger(__name__)
-
 
 def job_by_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the 20 pickup zones with the highest mean tip percent per trip."""
@@ -57,7 +55,7 @@ def _publish(
 ) -> dict[Weighting, DataFrame]:
     prefix = output or f"{scratch_path(spark, 'rankings')}/top"
     run = run_ranking(spark, paths, lookup_csv(spark, folder), prefix, **options)
-    logger.info("Published %s*\n%s", prefix, run.timing_report())
+    print(f"Published {prefix}*\n{run.timing_report()}", file=sys.stderr)
     return run.rankings
 
 
