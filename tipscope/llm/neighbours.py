@@ -8,7 +8,6 @@ segments that hold one of its probed lists. A task keeps one segment in memory a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tipscope.llm.adaptive_scan import Nearest, Vectors, directions
 from tipscope.llm.frames import bigints, column, require_positive
-from tipscope.llm.ragged import keyed_runs, offsets_of, owners, runs, spans
+from tipscope.llm.ragged import keyed_runs, offsets_of, runs, spans
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
 
@@ -95,42 +94,25 @@ def search(
     query, there are no rows. A larger ``epsilon`` abandons fewer candidates; ``probes`` overrides the index's.
     """
     require_positive(k=k, epsilon=epsilon, block_width=block_width, segment_rows=segment_rows)
-    offsets = offsets_of(index.list_sizes)
+    spark, offsets = queries.sparkSession, offsets_of(index.list_sizes)
     if not offsets[-1]:
-        return empty_table(queries.sparkSession, _RESULT)
-    probed = partial(_probed_lists, centroids=index.centroids, sizes=index.list_sizes, probes=probes or index.probes, k=k)
-    segment_rows = math.ceil(offsets[-1] / math.ceil(offsets[-1] / segment_rows))
+        return empty_table(spark, _RESULT)
+    even_rows = math.ceil(offsets[-1] / math.ceil(offsets[-1] / segment_rows))
+    task = _Search(index.centroids, index.rotation, offsets, even_rows, probes or index.probes, k, epsilon, block_width)
 
     start, end = (bigints(offsets.tolist())[F.col("list") + step] for step in (0, 1))
     place = start + F.pmod(F.xxhash64("vec_id"), end - start)
-    candidates = index.rows.withColumn("segment", F.floor(place / segment_rows))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small_batches(batches):
-            query, segment = _probed_segments(probed(_matrix(batch["vector"])), offsets, segment_rows)
-            yield batch.take(query).append_column("segment", pa.array(segment))
-
+    candidates = index.rows.withColumn("segment", F.floor(place / even_rows))
     queries = queries.where(F.size("vector") == len(index.rotation)).distinct()
-    routed = queries.mapInArrow(route, queries.withColumn("segment", F.lit(None).cast("bigint")).schema)
-    together = candidates.unionByName(routed, allowMissingColumns=True)
+    routed = queries.mapInArrow(task.route, queries.withColumn("segment", F.lit(None).cast("bigint")).schema)
     # A stated number of partitions keeps Spark from merging them by bytes, which say little about the work.
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = together.repartition(partitions, "segment").sortWithinPartitions("segment", F.asc_nulls_last("list"), "vec_id")
-    prepare = partial(_prepare, rotation=index.rotation, block_width=block_width)
-
-    def scan_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in keyed_runs(batches, "segment"):
-            lists = []
-            for part in _small_batches(parts):
-                stored, asked = part.filter(part["list"].is_valid()), part.filter(part["list"].is_null())
-                lists += [(stored["list"][run.start].as_py(), prepare(stored[run])) for run in runs(stored["list"].to_numpy())]
-                if len(asked):
-                    wanted, nearest = probed(_matrix(asked["vector"])), Nearest(prepare(asked), k, epsilon)
-                    for number, members in lists:
-                        nearest.scan(np.flatnonzero(wanted[:, number]), members)
-                    yield pa.record_batch(nearest.results(), ["query_id", "vec_id", "score"])
-
-    found = ordered.mapInArrow(scan_segments, "query_id bigint, vec_id bigint, score double")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = (
+        candidates.unionByName(routed, allowMissingColumns=True)
+        .repartition(partitions, "segment")
+        .sortWithinPartitions("segment", F.asc_nulls_last("list"), "vec_id")
+        .mapInArrow(task.scan, "query_id bigint, vec_id bigint, score double")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -143,16 +125,59 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     return 1.0 if share is None else share
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What tasks do in one search. List ``n`` takes the places from ``offsets[n]`` on."""
+
+    centroids: np.ndarray
+    rotation: np.ndarray
+    offsets: np.ndarray
+    segment_rows: int
+    probes: int
+    k: int
+    epsilon: float
+    block_width: int
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every ``segment`` that holds part of a list that it probes."""
+        for batch in _small_batches(batches):
+            for place, probed in enumerate(self._probed(batch)):
+                first = self.offsets[:-1][probed] // self.segment_rows
+                last = (self.offsets[1:][probed] - 1) // self.segment_rows
+                segments = np.unique(spans(first, last - first + 1))
+                yield batch.take(np.full(len(segments), place)).append_column("segment", pa.array(segments))
+
+    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query's best in each segment. A segment's vectors arrive list by list, and then its queries."""
+        for _, parts in keyed_runs(batches, "segment"):
+            lists = []
+            for part in _small_batches(parts):
+                members, queries = part.filter(part["list"].is_valid()), part.filter(part["list"].is_null())
+                numbers = members["list"].to_numpy()
+                lists += [(numbers[run.start], self._rotated(members[run])) for run in runs(numbers)]
+                if len(queries):
+                    probed, nearest = self._probed(queries), Nearest(self._rotated(queries), self.k, self.epsilon)
+                    for number, vectors in lists:
+                        nearest.scan(np.flatnonzero(probed[:, number]), vectors)
+                    yield pa.record_batch(nearest.results(), ["query_id", "vec_id", "score"])
+
+    def _probed(self, queries: pa.RecordBatch) -> np.ndarray:
+        """For each query and list, whether it is among the nearest ``probes`` or needed to have ``k`` other rows."""
+        ranks, sizes = _list_ranks(_matrix(queries["vector"]), self.centroids), np.diff(self.offsets)
+        in_order = sizes[ranks.argsort(axis=1)]
+        rows_before = np.take_along_axis(in_order.cumsum(axis=1) - in_order, ranks, axis=1)
+        return ((ranks < self.probes) | (rows_before <= self.k)) & (sizes > 0)
+
+    def _rotated(self, rows: pa.RecordBatch) -> Vectors:
+        return Vectors.rotate(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), self.rotation, self.block_width)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Each row is scaled by a power of two, which changes no cosine and keeps its square from overflowing."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _prepare(rows: pa.RecordBatch, rotation: np.ndarray, block_width: int) -> Vectors:
-    return Vectors.rotate(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), rotation, block_width)
-
-
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(batch), _QUERIES_AT_ONCE))
@@ -181,19 +206,3 @@ def _probes_needed(held_out: np.ndarray, sample: np.ndarray, centroids: np.ndarr
     their_lists = (sample @ centroids.T).argmax(axis=1)[neighbours]
     ranks = np.take_along_axis(_list_ranks(held_out, centroids), their_lists, axis=1)
     return int(np.quantile(ranks, min(recall, 1), method="higher")) + 1
-
-
-def _probed_lists(vectors: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
-    """For each query and list, whether it is among the nearest ``probes`` or needed to have ``k`` other rows."""
-    ranks = _list_ranks(vectors, centroids)
-    in_order = sizes[ranks.argsort(axis=1)]
-    rows_before = np.take_along_axis(in_order.cumsum(axis=1) - in_order, ranks, axis=1)
-    return ((ranks < probes) | (rows_before <= k)) & (sizes > 0)
-
-
-def _probed_segments(probed: np.ndarray, offsets: np.ndarray, segment_rows: int) -> np.ndarray:
-    """The distinct pairs of a query and a segment that holds part of one of its lists, as two rows."""
-    query, number = np.nonzero(probed)
-    first = offsets[number] // segment_rows
-    counts = (offsets[number + 1] - 1) // segment_rows - first + 1
-    return np.unique(np.stack([query[owners(counts)], spans(first, counts)]), axis=1)

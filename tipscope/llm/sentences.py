@@ -43,7 +43,8 @@ class Sentences:
         plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
         uses = np.sort(sentence << 32 | plain.indices.take(raw.indices).to_numpy())
         uses = uses[run_starts(uses)]
-        return cls(plain.dictionary, uses & 0xFFFFFFFF, run_starts(uses >> 32), sentence[pieces.offsets.to_numpy()[:-1]])
+        text_starts = sentence[pieces.offsets.to_numpy()[:-1]]
+        return cls(plain.dictionary, uses & 0xFFFFFFFF, run_starts(uses >> 32), text_starts)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of the values that its words have."""

@@ -87,7 +87,8 @@ class SentenceTraining:
             listed = self._vocabulary.take(among)
             for chunk in word_chunks(listed):
                 found = Subsequences(listed[chunk])
-                yield among[chunk][found.word], (found.keys.to_numpy() % _SUBSEQUENCE_SLOTS)[found.feature], found.weight
+                slots = found.keys.to_numpy() % _SUBSEQUENCE_SLOTS
+                yield among[chunk][found.word], slots[found.feature], found.weight
 
         slot_uses = np.zeros((2, _SUBSEQUENCE_SLOTS))
         for word, slot, weight in described(np.arange(size)):
