@@ -30,7 +30,8 @@ def test_peeling_recovers_the_differing_digests_and_grows_only_when_it_must(spar
     found = by_id(diff_versions(old, new))
     for doc_id, (before, after) in enumerate((digests(old), digests(new)) for old, new in pairs):
         assert (found[doc_id].removed, found[doc_id].added) == (sorted(before - after), sorted(after - before))
-        assert found[doc_id].likeness == pytest.approx(len(before & after) / len(both) if (both := before | after) else 1)
+        either = before | after
+        assert found[doc_id].likeness == pytest.approx(len(before & after) / len(either) if either else 1)
     assert found[0].width == WIDTH
     assert found[1].width > 300
 
@@ -50,7 +51,8 @@ def test_stored_fingerprints_are_small_and_compare_without_their_texts(spark):
 
     others = [stored[1], stored[2], None, "8"]
     pairs = spark.createDataFrame([(stored[0], other) for other in others], "old string, new string")
-    near, far, missing, narrower = (row[0] for row in pairs.select(compare_fingerprints(F.col("old"), F.col("new"))).collect())
+    changes = pairs.select(compare_fingerprints(F.col("old"), F.col("new"))).collect()
+    near, far, missing, narrower = (change for (change,) in changes)
     assert near.decoded and not far.decoded
     assert (set(near.removed), set(near.added)) == (digests(paragraphs(0, 2)), digests(paragraphs(5000, 5001)))
     assert missing is narrower is None

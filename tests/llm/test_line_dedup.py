@@ -20,7 +20,8 @@ def key_of(line):
 
 def cleaned_by_counting(texts, indexed, min_documents):
     counts = Counter(key for text in indexed for key in set(map(key_of, (text or "").split("\n"))) if key)
-    return ["\n".join(line for line in (text or "").split("\n") if counts[key_of(line)] < min_documents) for text in texts]
+    split = [(text or "").split("\n") for text in texts]
+    return ["\n".join(line for line in lines if counts[key_of(line)] < min_documents) for lines in split]
 
 
 def texts_of(rows):
@@ -60,7 +61,8 @@ def test_cleaning_matches_plain_counting_and_can_be_undone(spark, corpus, monkey
     assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped", "dropped"]
     rows = by_id(cleaned)
     assert [rows[doc_id].text for doc_id in range(len(corpus))] == cleaned_by_counting(corpus, corpus, 3)
-    assert [(rows[doc_id].n_lines, rows[doc_id].n_dropped) for doc_id in (0, 3, 4, 30)] == [(1, 0), (3, 0), (1, 1), (10, 0)]
+    counts = [(rows[doc_id].n_lines, rows[doc_id].n_dropped) for doc_id in (0, 3, 4, 30)]
+    assert counts == [(1, 0), (3, 0), (1, 1), (10, 0)]
     assert texts_of(restore_lines(cleaned)) == [text or "" for text in corpus]
 
 

@@ -24,7 +24,8 @@ def all_cosines(matrix):
 
 def clustered(rows, dimensions, spread):
     generator = np.random.default_rng(0)
-    return generator.normal(size=(40, dimensions))[generator.integers(40, size=rows)] + generator.normal(0, spread, (rows, dimensions))
+    centres = generator.normal(size=(40, dimensions))
+    return centres[generator.integers(40, size=rows)] + generator.normal(0, spread, (rows, dimensions))
 
 
 @pytest.mark.parametrize(("spread", "most_probed"), [(0.4, 0.2), (100, 0.9)])
@@ -66,7 +67,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     usable = [(0, [1e300, 0.0]), (1, [1e-300, 1e-300]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0])]
     vectors = table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, start=10)])
     rows = sorted(search(build_index(vectors), vectors, 5).collect())
-    assert [(row.query_id, row.vec_id) for row in rows] == [(0, 1), (0, 2), (0, 2), (1, 0), (1, 2), (1, 2), (2, 1), (2, 0)]
+    pairs = [(row.query_id, row.vec_id) for row in rows]
+    assert pairs == [(0, 1), (0, 2), (0, 2), (1, 0), (1, 2), (1, 2), (2, 1), (2, 0)]
     assert [row.score for row in rows[:2]] == pytest.approx([0.5**0.5, -1])
 
 

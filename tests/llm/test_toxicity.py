@@ -30,7 +30,8 @@ def text_with(seed, word=None):
 
 
 def scores(spark, model, texts):
-    rows = by_id(score_toxicity(with_clashing_columns(documents(spark, texts)).withColumn("toxicity", F.lit("old")), model))
+    docs = with_clashing_columns(documents(spark, texts)).withColumn("toxicity", F.lit("old"))
+    rows = by_id(score_toxicity(docs, model))
     return np.array([rows[doc_id].toxicity for doc_id in range(len(texts))])
 
 
@@ -49,7 +50,8 @@ def kernel_by_enumeration(left, right):
 def model(spark):
     words = [INSULTS[seed // 4 % len(INSULTS)] if seed % 4 == 0 else None for seed in range(400)]
     texts = [*itertools.starmap(text_with, enumerate(words)), None, "unlabelled"]
-    labels = [*((doc_id, int(bool(word))) for doc_id, word in enumerate(words)), (0, 1), (400, 0), (401, None), (None, 1)]
+    labels = [(doc_id, int(bool(word))) for doc_id, word in enumerate(words)]
+    labels += [(0, 1), (400, 0), (401, None), (None, 1)]
     tables = (documents(spark, texts), spark.createDataFrame(labels, LABELS))
     return fit_toxicity_model(*map(with_clashing_columns, tables))
 
@@ -90,7 +92,8 @@ def test_held_out_texts(spark, model):
 
 
 def test_gapped_and_padded_insults(spark, model):
-    disguised = ["I.D.I.O.T", "i d i o t", "idiiot", "stuupid", "stxupid", "worth1less", "pathe_tic", "halfwits", "wortthhless"]
+    disguised = ["I.D.I.O.T", "i d i o t", "idiiot", "stuupid", "stxupid"]
+    disguised += ["worth1less", "pathe_tic", "halfwits", "wortthhless"]
     found = scores(spark, model, [text_with(seed, word) for seed, word in enumerate(disguised, start=2000)])
     assert [word for word, score in zip(disguised, found) if score < TOXIC_FROM] == []
 
