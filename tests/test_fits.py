@@ -97,7 +97,8 @@ def test_smoothing_reaches_the_fixed_point(spark, folder):
 def test_smoothing_of_many_thin_zones(spark):
     zones, generator = 12_000, np.random.default_rng(0)
     starts = np.repeat(np.arange(zones), generator.integers(1, 6, zones))
-    ends, percents = (starts + generator.integers(1, zones, len(starts))) % zones, generator.exponential(20, len(starts))
+    ends = (starts + generator.integers(1, zones, len(starts))) % zones
+    percents = generator.exponential(20, len(starts))
     trips = spark.createDataFrame(pa.table({"pulocationid": starts, "dolocationid": ends, "tip_pct": percents}))
 
     own, near, far = np.bincount(starts, percents), np.append(starts, ends), np.append(ends, starts)

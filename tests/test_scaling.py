@@ -140,7 +140,8 @@ def test_a_streams_hot_key_is_spread_to_meet_a_lookup_too_large_to_broadcast(
     spark, settings, tmp_path, many_tasks, little_is_small
 ):
     settings({"spark.sql.files.maxPartitionBytes": "1m"})
-    spark.range(60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key").write.parquet(f"{tmp_path}/in")
+    facts = spark.range(60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key")
+    facts.write.parquet(f"{tmp_path}/in")
     lookup = spark.range(4000).selectExpr("id AS key", "string(id) AS name")
     joined, batches = join_lookup(spark.readStream.schema("key bigint").parquet(f"{tmp_path}/in"), lookup, ["key"]), []
     writer = joined.writeStream.foreachBatch(lambda rows, _: batches.append((rows.count(), largest_task_share(rows))))

@@ -77,7 +77,8 @@ def test_a_renamed_column_stops_the_queries_and_shows_in_the_plain_scan(spark, t
     write_parquet(tmp_path / "zones.parquet", [], ZONE_SCHEMA)
     write_parquet(tmp_path / "trips.parquet" / "a.parquet", [(1, None, 10.0, 1.0)], layout().replace("tip_", "Tip_"))
     assert steps.top_zones(spark, str(tmp_path)).first().avg_tip_pct == 10
-    write_parquet(tmp_path / "trips.parquet" / "b.parquet", [(2, None, 10.0, 3.0)], layout().replace("tip_", "gratuity_"))
+    renamed = layout().replace("tip_amount", "gratuity")
+    write_parquet(tmp_path / "trips.parquet" / "b.parquet", [(2, None, 10.0, 3.0)], renamed)
     with pytest.raises(InputError, match="b.parquet lacks tip_amount"):
         rankings.report_top_zones(spark, str(tmp_path), str(tmp_path / "report"))
     assert not (tmp_path / "report").exists()

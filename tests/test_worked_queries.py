@@ -65,16 +65,17 @@ def test_each_layouts_totals_are_held_to_its_own_charges(run):
     found = run(
         audits.reconcile_trip_totals,
         trips=[trip(total_amount=total, extra=0.5) for total in (12.5, 12.504, 15.0, 11.5, None, NAN)],
-        trips_recent=[trip(total_amount=total, cordon_fee=0.75, vendorid=2, source_file="new") for total in (12.75, 12)],
+        trips_recent=[trip(total_amount=paid, cordon_fee=0.75, vendorid=2, source_file="new") for paid in (12.75, 12)],
     )
     assert_rows(found, [("january", -1, 6, 2, 2, 1.5, 2.5), ("new", 2, 2, 0, 1, -0.75, 0.75)])
 
 
 def test_days_come_from_every_layout_and_a_month_without_a_delivery_is_missing(run):
+    written = ("2023-02-06T01", "02/07/2023 8 AM", "2023-02")
     found = run(
         audits.delivery_day_coverage,
         trips_export=[trip(1.0, date(2023, 1, 5))],
-        trips_text=[text_trip("1", time, file_month=FEBRUARY) for time in ("2023-02-06T01", "02/07/2023 8 AM", "2023-02")],
+        trips_text=[text_trip("1", time, file_month=FEBRUARY) for time in written],
         trips=[trip(time=time, file_month=APRIL) for time in ("2023-04-08", "2023-03-31")],
         trips_recent=[trip(time=datetime(2023, 5, 1, 0, 30, tzinfo=UTC), file_month=MAY)],
     ).collect()
@@ -114,7 +115,8 @@ def test_the_first_status_that_applies_describes_an_id(run):
 
 def test_an_hours_tenth_place_goes_to_the_lower_of_two_tied_ids(run):
     rows = [row for zone in range(1, 10) for row in tipping(zone, 50 + zone)]
-    found = run(breakdowns.top_zones_per_hour, trips=rows + tipping(20, 5) + tipping(21, 5.0000004) + tipping(21, 1, time=None))
+    rows += tipping(20, 5) + tipping(21, 5.0000004) + tipping(21, 1, time=None)
+    found = run(breakdowns.top_zones_per_hour, trips=rows)
     expected = [(-1, 1, 21), *((8, 10 - zone, zone) for zone in range(9, 0, -1)), (8, 10, 20)]
     assert tuples(found.select("pickup_hour", "position", "pulocationid")) == expected
 
@@ -125,19 +127,22 @@ def test_a_boroughs_mean_counts_its_unlisted_zones_and_a_null_borough_has_no_lis
         trips=[row for zone in range(1, 15) for row in tipping(zone, *[zone] * zone)],
         zones=[*((zone, "North", "z", None) for zone in range(1, 12)), (12, "north", "z", None), (13, None, "z", None)],
     )
-    expected = [*(("North", 12 - zone, zone, 6) for zone in range(11, 1, -1)), ("Unknown", 1, 14, 14), ("north", 1, 12, 12)]
+    expected = [("North", 12 - zone, zone, 6) for zone in range(11, 1, -1)]
+    expected += [("Unknown", 1, 14, 14), ("north", 1, 12, 12)]
     assert_rows(found.select("borough", "position", "pulocationid", "borough_tip_pct"), expected)
 
 
 def test_tied_hours_go_to_the_earliest(run):
     percents = {3: [30], 5: [30.0000004], 7: [5, 15], 9: [10, 10]}
     rows = [row for hour, values in percents.items() for row in tipping(1, *values, time=f"2023-01-10 0{hour}:00")]
-    assert_rows(run(breakdowns.zone_best_worst_hour, trips=rows + tipping(1, 99, 99, 99, time=None)), [(1, 4, 3, 30, 7, 10, 7)])
+    rows += tipping(1, 99, 99, 99, time=None)
+    assert_rows(run(breakdowns.zone_best_worst_hour, trips=rows), [(1, 4, 3, 30, 7, 10, 7)])
 
 
 def test_a_matrix_cell_without_trips_is_null_and_one_without_tips_is_zero(run):
     rows = tipping(1, 10, time="2023-01-10 23:59") + tipping(1, 20, time="2023-06-01 23:00")
-    found = run(breakdowns.zone_hour_matrix, trips=rows + tipping(1, 0, time="2023-01-11") + tipping(1, 7, NAN, time=None))
+    rows += tipping(1, 0, time="2023-01-11") + tipping(1, 7, NAN, time=None)
+    found = run(breakdowns.zone_hour_matrix, trips=rows)
     assert_rows(found, [(1, "Unknown", "Unknown", 4, 0, *[None] * 22, 15, 7)])
 
 
@@ -165,9 +170,10 @@ def test_the_histograms_end_bins_take_all_beyond_them(run):
 
 def test_a_sliding_window_includes_its_start_and_not_its_end(run):
     rows = tipping(1, 10, time="2023-01-31 23:15") + tipping(1, 30, time="2023-02-01 00:14:59.999999")
-    found = run(streams.stream_sliding_tips, trips=rows + tipping(1, 70, time="2023-02-01 00:15"), zones=[(1, None, "z", None)])
+    rows += tipping(1, 70, time="2023-02-01 00:15")
+    found = run(streams.stream_sliding_tips, trips=rows, zones=[(1, None, "z", None)]).where("borough IS NULL")
     assert_rows(
-        found.where("borough IS NULL").selectExpr("date_format(window_start, 'HH:mm')", "trips", "avg_tip_pct", "max_tip_pct"),
+        found.selectExpr("date_format(window_start, 'HH:mm')", "trips", "avg_tip_pct", "max_tip_pct"),
         [
             ("00:00", 2, 50, 70),
             ("00:15", 1, 70, 70),
@@ -202,6 +208,8 @@ def test_variance_splits_between_zones_and_hours(run):
             ("tip_pct", "hour", 8, 2, 126, 25, 25 / 126),
             ("tip_pct", "zone", 8, 2, 126, 100, 100 / 126),
             ("tip_pct", "zone_hour", 8, 4, 126, 125, 125 / 126),
-            *(("tipped", factor, 8, groups, 0, 0, None) for factor, groups in (("hour", 2), ("zone", 2), ("zone_hour", 4))),
+            ("tipped", "hour", 8, 2, 0, 0, None),
+            ("tipped", "zone", 8, 2, 0, 0, None),
+            ("tipped", "zone_hour", 8, 4, 0, 0, None),
         ],
     )

@@ -21,8 +21,8 @@ def replay_rankings(trips: DataFrame, k: int = TOP_ZONES) -> DataFrame:
     stats = materialize(tip_stats(trips, FILE_MONTH, ZONE_ID, HOUR))
     # The calendar bounds the months, so one task may number them.
     months = stats.select(FILE_MONTH).distinct().withColumn("turn", F.row_number().over(Window.orderBy(FILE_MONTH)))
-    leaders = top_per_group(_means_before(stats.join(months, FILE_MONTH), months.count()), ["turn", "weighting"], k, "mean")
-    lists = leaders.join(months, "turn").groupBy(FILE_MONTH, ZONE_ID)
+    means = _means_before(stats.join(months, FILE_MONTH), months.count())
+    lists = top_per_group(means, ["turn", "weighting"], k, "mean").join(months, "turn").groupBy(FILE_MONTH, ZONE_ID)
     lists = lists.agg(*(F.bool_or(F.col("weighting") == kind.value).alias(kind.value) for kind in Weighting))
 
     (first_day,) = months.agg(F.min(F.unix_date(FILE_MONTH))).first()

@@ -25,7 +25,7 @@ def group_by_footer(spark: SparkSession, files: Sequence[str]) -> list[list[str]
     schemas = _read_on_executors(spark, files) if len(files) > FEW_FILES else {}
     unread = [file for file in files if file not in schemas]
     if len(unread) > FEW_FILES:
-        logger.warning("Arrow cannot open %d files, such as %s; one machine reads their footers", len(unread), unread[0])
+        logger.warning("Arrow cannot open %d files, such as %s; their footers are read here", len(unread), unread[0])
     schemas |= _read_locally(spark, unread)
     groups = defaultdict(list)
     for file in files:
