@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tipscope.schema import TRIP_SCHEMA
-from tipscope.sources.dataset import TABLES, table_path
 
 NAN, INF = math.nan, math.inf
 
@@ -64,10 +63,8 @@ def trip(zone=1, time="2023-01-10 08:00", fare=10.0, tip=2.0, **others):
 def database(folder):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(table_path(str(folder), table))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
