@@ -9,6 +9,8 @@ The layers build on each other in this order:
 ``jobs``       batch jobs from input paths to output paths
 ``streaming``  jobs that keep tables current as files arrive
 ``plans``      ready-made queries over a folder of named tables
+
+The optional package ``llm`` prepares text corpora for training. No other package depends on it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
