@@ -27,6 +27,8 @@ _SAMPLES_PER_LIST = 32
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
 _QUERIES_AT_ONCE = 512
+# The coordinates that a task holds at most, at 12 bytes each.
+SEGMENT_VALUES = 2**23
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def search(
     probes: int | None = None,
     epsilon: float = 2.1,
     block_width: int = 16,
-    segment_rows: int = 2048,
+    segment_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest found for each of the ``usable_vectors`` in ``queries``: (query_id, rank, vec_id, score).
 
@@ -93,11 +95,12 @@ def search(
     candidates, and queries that share an id share one list of results. If there is nothing to search, or no
     query, there are no rows. A larger ``epsilon`` abandons fewer candidates; ``probes`` overrides the index's.
     """
-    require_positive(k=k, epsilon=epsilon, block_width=block_width, segment_rows=segment_rows)
+    require_positive(k=k, epsilon=epsilon, block_width=block_width)
     spark, offsets = queries.sparkSession, offsets_of(index.list_sizes)
     if not offsets[-1]:
         return empty_table(spark, _RESULT)
-    even_rows = math.ceil(offsets[-1] / math.ceil(offsets[-1] / segment_rows))
+    segments = math.ceil(offsets[-1] / (segment_rows or _segment_rows(offsets[-1], len(index.rotation))))
+    even_rows = math.ceil(offsets[-1] / segments)
     task = _Search(index.centroids, index.rotation, offsets, even_rows, probes or index.probes, k, epsilon, block_width)
 
     start, end = (bigints(offsets.tolist())[F.col("list") + step] for step in (0, 1))
@@ -172,6 +175,11 @@ class _Search:
         return Vectors.rotate(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), self.rotation, self.block_width)
 
 
+def _segment_rows(rows: int, dimensions: int) -> int:
+    """Larger segments mean fewer copies of each query, and smaller ones more tasks. Both grow, until memory ends."""
+    return max(min(16 * math.isqrt(rows), SEGMENT_VALUES // dimensions), 1)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Each row is scaled by a power of two, which changes no cosine and keeps its square from overflowing."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
