@@ -1,11 +1,13 @@
-"""The ready-made corpus queries and the pipeline, on the data folders and on empty tables."""
+"""The ready-made corpus queries and the pipeline, on the data folders and on extreme tables."""
 
 import itertools
 import zlib
 from collections import Counter
+from functools import partial
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,6 +20,7 @@ from tests.support import assert_same_table
 from tipscope.llm import queries, queries_sql
 from tipscope.llm.tokenizing import ID_TYPE
 from tipscope.sources.dataset import table_path
+from tipscope.workspace import run_together
 
 
 def read(folder, table):
@@ -136,8 +139,33 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, plain_ids):
     assert sum(piece.length for piece in pieces) == sum(len(plain_ids(row.text)) for row in mixed)
 
 
-@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.mixed_sources, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, small_folder, tmp_path, query):
-    for table in ("documents", "labels"):
-        pq.write_table(read(small_folder, table)[:0], table_path(str(tmp_path), table))
-    assert query(spark, str(tmp_path)).count() == 0
+@pytest.mark.parametrize(
+    "texts",
+    [[], [None, None], ["a" * 2_000_000, "é日" * 200_000, "\n" * 100_000, "plain words"]],
+    ids=["no rows", "only nulls", "unbroken runs"],
+)
+def test_every_document_of_an_extreme_table_is_answered(spark, tmp_path, texts):
+    ids, names = pa.array(range(len(texts)), pa.int64()), pa.array([text and "xx" for text in texts], pa.string())
+    tables = {
+        "documents": {"doc_id": ids, "text": pa.array(texts, pa.string()), "lang": names, "source": names},
+        "labels": {"doc_id": ids, "toxic": pa.array([text and int("a" in text) for text in texts], pa.int32())},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), table_path(str(tmp_path), name))
+
+    def answered(query):
+        return {row.doc_id for row in query(spark, str(tmp_path)).collect()}
+
+    per_document = [
+        queries.balanced_shards,
+        queries.stored_token_ids,
+        queries.deduplicated_lines,
+        queries.packed_sequences,
+        queries.mixed_sources,
+        queries.toxicity_scores,
+        queries.simhash_groups,
+        queries.predicted_languages,
+    ]
+    *each, packed = run_together(spark, [partial(answered, query) for query in (*per_document, corpus_pipeline.run)])
+    assert each == [set(range(len(texts)))] * len(per_document)
+    assert packed == {doc_id for doc_id, text in enumerate(texts) if text and text.strip()}

@@ -3,7 +3,8 @@
 Each language has its own probabilities for the same public pieces, fitted by expectation maximization. A text's
 likelihood in a language is the sum over every way to cut its words into pieces, which the forward algorithm gives.
 Words are in lower case, with a space before them; ASCII digits and punctuation only separate them. No piece spans
-two words, so the sum is a product over words and a worker scores each distinct word once.
+two words, so the sum is a product over words and a worker scores each distinct word once. A run of hundreds of
+letters counts as several words.
 """
 
 import string
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tipscope.llm.frames import column, columns_except, document_id, labelled_sample, require_positive, valid_text
 from tipscope.llm.lattice import Lattice, Vocabulary
-from tipscope.llm.words import CHUNK_BYTES, WordMemo, as_strings, per_worker, text_chunks, utf8_bytes
+from tipscope.llm.words import CHUNK_BYTES, WordMemo, as_strings, per_worker, split_long, text_chunks, utf8_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -124,16 +125,18 @@ class _Predictor:
         return np.add.reduceat(scores, starts, dtype=np.float64) / np.sqrt(np.maximum(counts, 1))[:, None]
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        spelt, scores = _spell(words), np.zeros((len(words), self._languages), np.float32)
-        for chunk in text_chunks(spelt, self._chunk_bytes // 8):
-            scores[chunk] = Lattice(spelt[chunk], self._model.vocabulary).log_likelihoods(self._model.log_probabilities)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), self._languages)
+        spelt, model = _spell(words), self._model
+        scores = np.zeros((len(spelt.values), self._languages), np.float32)
+        for chunk in text_chunks(spelt.values, self._chunk_bytes // 8):
+            scores[chunk] = Lattice(spelt.values[chunk], model.vocabulary).log_likelihoods(model.log_probabilities)
+        by_word = np.add.reduceat(scores, spelt.offsets.to_numpy()[:-1])
+        return pa.FixedSizeListArray.from_arrays(by_word.ravel(), self._languages)
 
 
 def _fit_pieces(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """One language's log probabilities. Each round raises the bounded likelihood, so the gains must dwindle."""
-    words, counts = pc.value_counts(_split_words(texts).values).sort(by="values").flatten()
-    lattice, weights = Lattice(_spell(words), vocabulary), counts.to_numpy().astype(np.float64)
+    words, counts = pc.value_counts(_spell(_split_words(texts).values).values).sort(by="values").flatten()
+    lattice, weights = Lattice(words, vocabulary), counts.to_numpy().astype(np.float64)
     expected, likelihood = np.zeros(len(vocabulary.pieces)), -np.inf
     while True:
         smoothed = expected + PSEUDO_COUNT
@@ -150,6 +153,7 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(as_strings(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), offsets))
 
 
-def _spell(words: pa.Array) -> pa.Array:
-    """Words as the vocabulary has them. An empty one stays empty, and so has the likelihood 1."""
-    return pc.if_else(pc.equal(words, ""), words, pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "))
+def _spell(words: pa.Array) -> pa.LargeListArray:
+    """Words as the vocabulary has them, in parts of bounded length. An empty one stays so, with the likelihood 1."""
+    spaced = pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " ")
+    return split_long(pc.if_else(pc.equal(words, ""), words, spaced))

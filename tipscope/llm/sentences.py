@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tipscope.llm.ragged import run_starts
-from tipscope.llm.words import cut, utf8_bytes
+from tipscope.llm.words import cut, split_long, utf8_bytes
 
 # A longer run of words without a full stop counts as several sentences.
 MAX_SENTENCE_WORDS = 24
@@ -36,14 +36,15 @@ class Sentences:
         # The margins keep the bytes that are looked at around a word inside its own text.
         margin = pa.scalar(_MARGIN, texts.type)
         data, offsets = utf8_bytes(pc.binary_join_element_wise(margin, margin, texts))
-        pieces = cut(data, offsets, _opens_word(data))
-        sentence = _sentence_numbers(data, utf8_bytes(pieces.values)[1][:-1])
+        unbroken = cut(data, offsets, _opens_word(data))
+        parts = split_long(unbroken.values)
+        sentence = _sentence_numbers(data, utf8_bytes(parts.values)[1][:-1])
 
-        raw = pieces.values.dictionary_encode()
+        raw = parts.values.dictionary_encode()
         plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
         uses = np.sort(sentence << 32 | plain.indices.take(raw.indices).to_numpy())
         uses = uses[run_starts(uses)]
-        text_starts = sentence[pieces.offsets.to_numpy()[:-1]]
+        text_starts = sentence[parts.offsets.take(unbroken.offsets[:-1]).to_numpy()]
         return cls(plain.dictionary, uses & 0xFFFFFFFF, run_starts(uses >> 32), text_starts)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:

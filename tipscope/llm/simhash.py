@@ -97,7 +97,8 @@ def drop_near_copies(
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), np.uint64)
     ones = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):

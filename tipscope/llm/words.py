@@ -8,11 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tipscope.llm.ragged import chunks
+from tipscope.llm.ragged import chunks, offsets_of, owners, spans
 
 # A task works on about this much text at a time, whatever the size of the batches that Spark sends.
 CHUNK_BYTES = 4 * 2**20
 MEMO_BYTES = 48 * 2**20
+# For the models, a longer run without a break counts as several words.
+MAX_WORD_BYTES = 256
+# How the bytes begin that continue a character in UTF-8.
+_CONTINUATION_BITS = 0b10
 
 Tool = TypeVar("Tool")
 
@@ -58,6 +62,17 @@ def cut(data: np.ndarray, offsets: np.ndarray, opens_word: np.ndarray) -> pa.Lar
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), as_strings(data, cuts))
 
 
+def split_long(words: pa.Array) -> pa.LargeListArray:
+    """Each word as its parts: itself, or if it is too long, stretches of about ``MAX_WORD_BYTES``."""
+    data, offsets = utf8_bytes(words)
+    counts = np.maximum(-(-np.diff(offsets) // MAX_WORD_BYTES), 1)
+    steps = spans(np.zeros_like(counts), counts)
+    starts, inner = offsets[owners(counts)] + steps * MAX_WORD_BYTES, np.flatnonzero(steps)
+    while (inner := inner[data[starts[inner]] >> 6 == _CONTINUATION_BITS]).size:
+        starts[inner] -= 1
+    return pa.LargeListArray.from_arrays(offsets_of(counts), as_strings(data, np.append(starts, len(data))))
+
+
 class WordMemo:
     """Applies a function from words to values to unseen words only. It starts afresh beyond ``limit`` bytes."""
 
