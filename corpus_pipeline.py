@@ -5,6 +5,8 @@ return the columns of ``documents``. ``run`` stores each result as Parquet befor
 executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tipscope.llm.line_dedup import drop_common_lines
 from tipscope.llm.packing import pack_documents
 from tipscope.llm.queries import read_documents
 from tipscope.llm.simhash import drop_near_copies
+from tipscope.session import build_session
 from tipscope.workspace import scratch_path
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="the data folder, which holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.folder, args.output)
+
+
+if __name__ == "__main__":
+    main()
