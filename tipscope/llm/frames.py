@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tipscope.functions.numbers import uniform_draw
 from tipscope.sources.exports import save_table
 from tipscope.workspace import scratch_path
 
@@ -12,6 +13,7 @@ from tipscope.workspace import scratch_path
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 2**18
 SALTS = 1024
+_SPARE_DRAWS = 50
 
 
 def quoted(name: str) -> str:
@@ -129,8 +131,12 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     label, ``max_rows`` ids are drawn, and their distinct texts are taken until they reach ``max_bytes``.
     Ids are drawn first so that only the sample's texts are shuffled. The caller bounds the number of labels.
     """
-    by_id = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    drawn = labels.dropna().withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= max_rows)
+    labels = labels.dropna().withColumn("draw", uniform_draw(seed, "doc_id"))
+    # Only about twice the wanted ids reach the task that ranks a label, however common the label is.
+    counted = labels.join(F.broadcast(labels.groupBy("label").count()), "label")
+    likely = counted.where(F.col("draw") * F.col("count") < 2 * max_rows + _SPARE_DRAWS)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    drawn = likely.select("doc_id", "label", place.alias("place")).where(F.col("place") <= max_rows)
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("label", "text").agg(F.min("place").alias("place"))
     size = F.octet_length("text")
     before = F.sum(size).over(Window.partitionBy("label").orderBy("place", "text")) - size
