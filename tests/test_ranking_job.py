@@ -12,6 +12,7 @@ from tipscope import cli
 from tipscope.jobs.rank import run_ranking
 from tipscope.operators import report
 from tipscope.operators.ranking import Weighting, compare_rankings, top_zones, with_position
+from tipscope.plans.rankings import job_both
 from tipscope.sources.rankings import RANKING_SCHEMA
 
 LOOKUP = "LocationID,Borough,Zone\n1,North,Alpha\n2,North,Old\n2,South,Beta\n3,,Gamma\n"
@@ -118,6 +119,19 @@ def test_the_report_command_reads_a_published_ranking(case, capsys):
     assert "Alpha" in printed and "Beta" not in printed and "South" in printed and "12.5" in printed
 
 
+def test_the_report_prints_every_borough(spark, tmp_path, capsys):
+    rows = (dict(zip(HEADER, (zone, f"borough {zone}.", "zone", 10.0, 1))) for zone in range(150))
+    (tmp_path / "ranking.json").write_text("\n".join(map(json.dumps, rows)))
+    assert cli.main(["report", str(tmp_path / "ranking.json")]) == 0
+    printed = capsys.readouterr().out
+    assert all(f"borough {zone}." in printed for zone in range(150))
+
+
+def test_the_ready_made_job_reports_its_times(spark, small_folder, capsys):
+    job_both(spark, small_folder)
+    assert "ratio: " in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", ["top", "mixed-top"])
 def test_the_stream_command_publishes_the_same_ranking(case, tmp_path, job):
     assert cli.main(["stream", job, str(tmp_path / "in"), str(case.out), "--lookup", case.paths[1]]) == 0
