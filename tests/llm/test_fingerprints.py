@@ -6,7 +6,13 @@ from xxhash import xxh64_digest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import final_plan
-from tipscope.llm.fingerprints import WIDTH, compare_fingerprints, diff_versions, fingerprint_documents
+from tipscope.llm.fingerprints import (
+    WIDTH,
+    compare_fingerprints,
+    compare_versions,
+    diff_versions,
+    fingerprint_documents,
+)
 
 
 def digests(text):
@@ -58,6 +64,14 @@ def test_stored_fingerprints_are_small_and_compare_without_their_texts(spark):
     assert missing is narrower is None
 
 
+def test_versions_in_one_row_are_compared_with_its_text(spark):
+    docs = with_clashing_columns(documents(spark, ["a\nb\nc", None])).withColumn("later", F.lit("c\nd\nb"))
+    rows = by_id(compare_versions(docs, ["later", "text"]))
+    assert (set(rows[0].later_diff.removed), set(rows[0].later_diff.added)) == (digests("a"), digests("d"))
+    assert [(row.later_diff.likeness, row.text_diff.likeness) for row in rows.values()] == [(0.5, 1), (0, 1)]
+    assert rows[0].fingerprint == rows[0].text_diff.fingerprint != rows[0].later_diff.fingerprint
+
+
 def test_no_rows_and_no_python(spark):
     nothing = documents(spark, [])
     assert diff_versions(nothing, nothing).count() == fingerprint_documents(nothing).count() == 0

@@ -10,12 +10,12 @@ A paragraph is a line that is not blank, without the white space around it. Para
 and their repeats do not count. Everything here is a built-in expression on one row, in n log n time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.llm.frames import document_id, require_positive, whole_text
+from tipscope.llm.frames import column, document_id, require_positive, whole_text
 
 ROWS = 3
 # Cells in each row. The 48 cells usually tell up to about 25 differing paragraphs.
@@ -129,11 +129,26 @@ def compare_fingerprints(old: Column, new: Column) -> Column:
     return F.when(old_width == new_width, change)
 
 
+def compare_versions(docs: DataFrame, versions: Sequence[str], width: int = WIDTH, text: str = "text") -> DataFrame:
+    """Fingerprint every row's text, and compare it with the other texts in its columns ``versions``.
+
+    Added are ``fingerprint`` and, for each version, a struct ``<version>_diff``: that version's ``fingerprint``,
+    the digests ``removed`` and ``added``, the ``likeness``, and the ``width`` of the tables that decoded it.
+    Input columns of those names are replaced. A null text is empty, and every row is treated on its own.
+    """
+    require_positive(width=width)
+    diffs = {f"{version}_diff": version for version in versions}
+    texts = {"fingerprint": text, **diffs}
+    sketched = docs.withColumns({name: _sketched(paragraph_digests(whole_text(texts[name])), width) for name in texts})
+    own = F.col("fingerprint")
+    compared = sketched.withColumns({name: _compared(own, column(name), width) for name in diffs})
+    return compared.withColumn("fingerprint", format_fingerprint(own.cells, width))
+
+
 def diff_versions(
     old: DataFrame, new: DataFrame, width: int = WIDTH, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For each id in two versions of a corpus: the digests ``removed`` and ``added``, the ``likeness`` of the
-    versions, and the ``width`` of the tables that decoded it.
+    """For each id in two versions of a corpus, the fields of a diff of ``compare_versions``.
 
     A document that one version lacks, like a null text, is empty there. Rows of a version that share an id are
     one document with all their paragraphs, and rows with a null id match nothing and are left out. Other columns
@@ -148,17 +163,27 @@ def diff_versions(
     versions = both.groupBy("doc_id").agg(
         *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("old", "new"))
     )
-    attempt = difference(F.col("cells"), sketch(F.col("new"), width), width)
-    changes = versions.withColumn("cells", sketch(F.col("old"), width)).withColumn(
-        "change", retry_larger(attempt, F.col("old"), F.col("new"))
-    )
-    return changes.select(
-        "doc_id",
-        F.sort_array("change.removed").alias("removed"),
-        F.sort_array("change.added").alias("added"),
-        likeness(F.col("cells"), F.col("change")).alias("likeness"),
-        "change.width",
-    )
+    sketched = versions.withColumns({name: _sketched(F.col(name), width) for name in ("old", "new")})
+    compared = sketched.select("doc_id", _compared(F.col("old"), F.col("new"), width).alias("diff"))
+    return compared.select("doc_id", "diff.*")
+
+
+def _sketched(digests: Column, width: int) -> Column:
+    """A version's table, and the digests from which a larger one can be made."""
+    return _let(digests, lambda found: F.struct(found.alias("digests"), sketch(found, width).alias("cells")))
+
+
+def _compared(old: Column, new: Column, width: int) -> Column:
+    def describe(change: Column) -> Column:
+        return F.struct(
+            format_fingerprint(new.cells, width).alias("fingerprint"),
+            F.sort_array(change.removed).alias("removed"),
+            F.sort_array(change.added).alias("added"),
+            likeness(old.cells, change).alias("likeness"),
+            change.width.alias("width"),
+        )
+
+    return _let(retry_larger(difference(old.cells, new.cells, width), old.digests, new.digests), describe)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
