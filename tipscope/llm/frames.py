@@ -13,6 +13,7 @@ from tipscope.workspace import scratch_path
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 2**18
 SALTS = 1024
+_DRAWS_PER_RANGE = 16
 _SPARE_DRAWS = 50
 
 
@@ -60,9 +61,19 @@ def bigints(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
+def is_drawn(draw: Column, wanted: int, among: Column | int) -> Column:
+    """Whether a uniform ``draw`` may be one of the ``wanted`` lowest ``among`` so many. About twice as many pass."""
+    return draw * among < 2 * wanted + _SPARE_DRAWS
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for which the session is sized."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def range_count(spark: SparkSession) -> int:
     """Into how many ranges to cut an order, so that they spread over the session's shuffle partitions."""
-    return min(RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    return min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES)
 
 
 def range_bounds(rows: DataFrame, key: str) -> list[int]:
@@ -72,7 +83,9 @@ def range_bounds(rows: DataFrame, key: str) -> list[int]:
     """
     count = range_count(rows.sparkSession)
     shares = F.split(F.lit(",".join(str(step / count) for step in range(1, count))), ",").cast("array<double>")
-    (bounds,) = rows.agg(F.percentile_approx(key, shares, 4 * count)).first()
+    # One task merges the summaries, so it gets a number of keys that does not grow with the rows.
+    drawn = rows.where(is_drawn(uniform_draw(0, key), _DRAWS_PER_RANGE * count, rows.count()))
+    (bounds,) = drawn.agg(F.percentile_approx(key, shares, 4 * count)).first()
     return sorted(set(bounds or ()))
 
 
@@ -134,7 +147,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     labels = labels.dropna().withColumn("draw", uniform_draw(seed, "doc_id"))
     # Only about twice the wanted ids reach the task that ranks a label, however common the label is.
     counted = labels.join(F.broadcast(labels.groupBy("label").count()), "label")
-    likely = counted.where(F.col("draw") * F.col("count") < 2 * max_rows + _SPARE_DRAWS)
+    likely = counted.where(is_drawn(F.col("draw"), max_rows, F.col("count")))
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
     drawn = likely.select("doc_id", "label", place.alias("place")).where(F.col("place") <= max_rows)
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("label", "text").agg(F.min("place").alias("place"))

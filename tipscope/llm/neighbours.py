@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipscope.functions.numbers import uniform_draw
 from tipscope.llm.adaptive_scan import Nearest, Vectors, directions
-from tipscope.llm.frames import bigints, column, require_positive
+from tipscope.llm.frames import bigints, column, is_drawn, require_positive, shuffle_partitions
 from tipscope.llm.ragged import keyed_runs, offsets_of, runs, spans
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
@@ -61,8 +62,7 @@ def build_index(vectors: DataFrame, recall: float = 0.98, sample_rows: int = 16_
     if not count:
         return VectorIndex(vectors.withColumn("list", F.lit(0)), np.zeros((0, 0)), np.zeros(0, int), np.eye(0), 0)
     vectors = vectors.where(F.size("vector") == dimensions)
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(sample_rows)
-    sample = directions(_matrix(drawn.toArrow()["vector"].combine_chunks()))
+    sample = directions(_sample(vectors, sample_rows, count, seed))
 
     random = np.random.default_rng(seed)
     held_out, training = np.split(sample, [min(_CALIBRATION_QUERIES, len(sample) // 2)])
@@ -109,10 +109,9 @@ def search(
     queries = queries.where(F.size("vector") == len(index.rotation)).distinct()
     routed = queries.mapInArrow(task.route, queries.withColumn("segment", F.lit(None).cast("bigint")).schema)
     # A stated number of partitions keeps Spark from merging them by bytes, which say little about the work.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
         candidates.unionByName(routed, allowMissingColumns=True)
-        .repartition(partitions, "segment")
+        .repartition(shuffle_partitions(spark), "segment")
         .sortWithinPartitions("segment", F.asc_nulls_last("list"), "vec_id")
         .mapInArrow(task.scan, "query_id bigint, vec_id bigint, score double")
     )
@@ -175,6 +174,13 @@ class _Search:
         return Vectors.rotate(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), self.rotation, self.block_width)
 
 
+def _sample(vectors: DataFrame, rows: int, among: int, seed: int) -> np.ndarray:
+    draw = uniform_draw(seed, "vec_id", "vector")
+    drawn = vectors.where(is_drawn(draw, rows, among)).orderBy(draw).limit(rows).toArrow()
+    # Repeated rows share their draw, so a table of little else may give none.
+    return _matrix((drawn if len(drawn) else vectors.orderBy(draw).limit(1).toArrow())["vector"].combine_chunks())
+
+
 def _segment_rows(rows: int, dimensions: int) -> int:
     """Larger segments mean fewer copies of each query, and smaller ones more tasks. Both grow, until memory ends."""
     return max(min(16 * math.isqrt(rows), SEGMENT_VALUES // dimensions), 1)
