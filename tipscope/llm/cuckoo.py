@@ -75,6 +75,7 @@ class ShardedFilter:
     """The filters of several shards in one array, for testing many hashes at once. Absent shards are empty."""
 
     def __init__(self, tables: Mapping[int, bytes], shards: int):
+        self.shards = shards
         empty = CuckooFilter.of([]).to_bytes()
         parts = [np.frombuffer(tables.get(shard, empty), _TAG_TYPE).reshape(-1, SLOTS) for shard in range(shards)]
         sizes = np.array([len(part) for part in parts])

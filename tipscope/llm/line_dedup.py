@@ -10,14 +10,16 @@ only their hits against the counts, so a false hit never costs a line.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope.llm.cuckoo import CuckooFilter, ShardedFilter
 from tipscope.llm.frames import column, columns_except, document_id, quoted, require_positive, salted_join, whole_text
-from tipscope.llm.ragged import keyed_runs
+from tipscope.llm.ragged import keyed_runs, owners
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
 
@@ -27,6 +29,8 @@ BROADCAST_BYTES = 32 * 2**20
 FILTER_COPIES = 64
 _COUNTS = "digest binary, documents bigint"
 _FILTERS = "shard int, table binary"
+_LINES = "identity struct<doc_id: bigint, version: bigint>, number int, digest binary"
+_LINE_FIELDS = ["identity", "number", "digest"]
 _ADDED = ("n_lines", "n_dropped", "dropped")
 
 
@@ -82,8 +86,7 @@ class LineIndex:
         others are kept. Every row stays, also with a null or repeated id. A null text becomes one empty line.
         """
         identity = F.struct(document_id(key), F.xxhash64(whole_text(text)).alias("version")).alias("identity")
-        lines = docs.select(identity, F.posexplode(_line_digests(text)).alias("number", "digest"))
-        hits = materialize(self._filter_hits(lines.where(F.col("digest").isNotNull())))
+        hits = materialize(self._filter_hits(docs.select(identity, _raw(text))))
         common = self.counts.where(F.col("documents") >= self.min_documents).select("digest")
         confirmed = salted_join(hits, common, ["digest"], spread_by="identity")
         numbers = confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
@@ -105,7 +108,7 @@ class LineIndex:
         ).select("row.*", *_ADDED)
 
     def _changed(self, docs: DataFrame, text: str, sign: int) -> "LineIndex":
-        keys = docs.select(F.explode(_line_digests(text, distinct=True)).alias("digest"))
+        keys = docs.select(F.explode(_distinct_digests(_raw(text))).alias("digest"))
         earlier = self.counts.withColumn("before", F.col("documents"))
         changes = keys.withColumns({"documents": F.lit(sign), "before": F.lit(0)})
         sums = [F.sum(name).alias(name) for name in ("documents", "before")]
@@ -120,39 +123,26 @@ class LineIndex:
         return replace(self, counts=merged.where(F.col("documents") > 0).drop("before"), filters=filters)
 
     def _address(self) -> list[Column]:
-        shard = F.pmod(F.xxhash64("digest", F.lit("shard")), F.lit(self.shards)).cast("int")
-        return [shard.alias("shard"), F.xxhash64("digest").alias("hash")]
-
-    def _filter_hits(self, lines: DataFrame) -> DataFrame:
-        """The ``lines`` that the filters may hold."""
-        addressed, names, shards = lines.select("*", *self._address()), lines.columns, self.shards
-
-        def hits(batch: pa.RecordBatch, filters: ShardedFilter, shard: pa.Array) -> pa.RecordBatch:
-            return batch.select(names).filter(filters.may_hold(shard.to_numpy(), batch["hash"].to_numpy()))
+        """The ``shard`` and ``hash`` of a digest, as ``_may_hold`` takes them from its two halves."""
+        first, second = (F.conv(F.hex(F.substring("digest", at, 8)), 16, -10).cast("bigint") for at in (1, 9))
+        return [F.pmod(first, F.lit(self.shards)).cast("int").alias("shard"), second.alias("hash")]
 
+    def _filter_hits(self, texts: DataFrame) -> DataFrame:
+        """The lines of ``texts`` that the filters may hold."""
+        shards = self.shards
         if (self.filters.agg(F.sum(F.octet_length("table"))).first()[0] or 0) <= BROADCAST_BYTES:
             tables = {shard: bytes(table) for shard, table in self.filters.collect()}
 
             def test_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                filters = ShardedFilter(tables, shards)
-                return (hits(batch, filters, batch["shard"]) for batch in batches)
-
-            return addressed.mapInArrow(test_in_place, lines.schema)
+                return map(partial(_may_hold, ShardedFilter(tables, shards)), _numbered_lines(batches))
 
-        def test_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, parts in keyed_runs(batches, "shard"):
-                filters = ShardedFilter({}, 1)
-                for part in parts:
-                    if part["table"][0].is_valid:
-                        filters = ShardedFilter({0: part["table"][0].as_py()}, 1)
-                    its_lines = part.filter(part["table"].is_null())
-                    yield hits(its_lines, filters, pa.repeat(0, len(its_lines)))
+            return texts.mapInArrow(test_in_place, _LINES)
 
         copies = self.filters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1))))
-        salted = addressed.withColumn("salt", F.pmod(F.hash("identity"), F.lit(FILTER_COPIES)))
-        together = salted.unionByName(copies, allowMissingColumns=True).repartition("shard", "salt")
-        filters_first = together.sortWithinPartitions("shard", F.col("table").isNull())
-        return filters_first.mapInArrow(test_by_shard, together.select(*names).schema)
+        salt = F.pmod(F.hash("identity"), F.lit(FILTER_COPIES)).alias("salt")
+        lines = texts.mapInArrow(_numbered_lines, _LINES).select("*", *self._address(), salt)
+        together = lines.unionByName(copies, allowMissingColumns=True).drop("hash").repartition("shard", "salt")
+        return together.sortWithinPartitions("shard", F.col("table").isNull()).mapInArrow(_test_by_shard, _LINES)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,19 +160,44 @@ def restore_lines(cleaned: DataFrame, text: str = "text") -> DataFrame:
     return cleaned.withColumn(text, F.array_join(lines["line"], "\n")).drop(*_ADDED)
 
 
-def _line_digests(text: str, distinct: bool = False) -> Column:
-    """The digest of each line's key, null for a blank line; or, if ``distinct``, each digest of the text once."""
+def _raw(text: str) -> Column:
+    return whole_text(text).cast("binary").alias("raw")
 
-    def digests_of(raw: bytes) -> list[bytes | None]:
-        keys = map(bytes.strip, raw.lower().split(b"\n"))
-        digests = [hashlib.sha256(key).digest()[:16] if key else None for key in keys]
-        return list(filter(None, dict.fromkeys(digests))) if distinct else digests
 
+def _digests(raw: pa.BinaryScalar) -> dict[int, bytes]:
+    """The digest of each non-empty key of a text, by the number of its line."""
+    keys = map(bytes.strip, raw.as_py().lower().split(b"\n"))
+    return {number: hashlib.sha256(key).digest()[:16] for number, key in enumerate(keys) if key}
+
+
+def _distinct_digests(raw: Column) -> Column:
     @F.arrow_udf("array<binary>")
-    def line_digests(texts: pa.Array) -> pa.Array:
-        return pa.array([digests_of(raw.as_py()) for raw in texts], pa.list_(pa.binary()))
+    def distinct_digests(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(_digests(text).values())) for text in texts], pa.list_(pa.binary()))
+
+    return distinct_digests(raw)
+
+
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = pa.array(map(_digests, batch["raw"]), pa.map_(pa.int32(), pa.binary()))
+        identities = batch["identity"].take(owners(np.diff(lines.offsets)))
+        yield pa.record_batch([identities, lines.keys, lines.items], _LINE_FIELDS)
+
+
+def _may_hold(filters: ShardedFilter, lines: pa.RecordBatch) -> pa.RecordBatch:
+    first, second = np.frombuffer(b"".join(lines["digest"].to_numpy(False)), ">i8").reshape(-1, 2).T
+    return lines.select(_LINE_FIELDS).filter(filters.may_hold(first % filters.shards, second))
+
 
-    return line_digests(whole_text(text).cast("binary"))
+def _test_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's filter arrives before its lines, unless it has none."""
+    for _, parts in keyed_runs(batches, "shard"):
+        filters = ShardedFilter({}, 1)
+        for part in parts:
+            if part["table"][0].is_valid:
+                filters = ShardedFilter({0: part["table"][0].as_py()}, 1)
+            yield _may_hold(filters, part.filter(part["table"].is_null()))
 
 
 def _update_filter(members: pa.Table, stored: pa.Table) -> pa.Table:

@@ -11,7 +11,8 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,8 +23,9 @@ from tipscope.workspace import materialize
 # The flow is solved in one process and its routes are broadcast, so a corpus with more patterns is refused.
 MAX_PATTERNS = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
-_QUOTAS = "source string, source_size bigint, target double, routed bigint"
-_TAPES = "sources array<string>, pass_size bigint, stretches array<struct<source: string, stop: bigint>>"
+_QUOTAS = pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()})
+_STRETCH = pa.struct({"source": pa.string(), "stop": pa.int64()})
+_TAPES = pa.struct({"sources": pa.list_(pa.string()), "pass_size": pa.int64(), "stretches": pa.list_(_STRETCH)})
 
 
 @dataclass(frozen=True)
@@ -88,13 +90,13 @@ def mix_sources(
         for pattern, flow in flows.items()
     ]
     spark = docs.sparkSession
-    selection = _select(sized, spark.createDataFrame(tapes, _TAPES), max_repeats)
+    selection = _select(sized, _table(spark, tapes, _TAPES), max_repeats)
 
     rows = docs.select(F.struct(*identity).alias("identity"), F.struct("*").alias("row"))
     wanted = selection.where(F.col("copies") > 0).select(F.struct("doc_id", "draw").alias("identity"), "copies")
     taken = rows.join(wanted.hint("shuffle_hash"), "identity")
     documents = taken.select(F.inline(F.array_repeat("row", "copies")))
-    return Mix(spark.createDataFrame(quotas, _QUOTAS), selection.drop("draw"), documents)
+    return Mix(_table(spark, quotas, _QUOTAS), selection.drop("draw"), documents)
 
 
 def _plan(
@@ -146,5 +148,10 @@ def _at_most_max_patterns(rows: DataFrame) -> list[Row]:
     return found
 
 
+def _table(spark: SparkSession, rows: list[tuple], fields: pa.StructType) -> DataFrame:
+    """By way of Arrow, since a table made from a list starts Python workers of its own on the executors."""
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, fields)))
+
+
 def _source_order(name: Source) -> tuple[bool, str]:
     return name is None, name or ""

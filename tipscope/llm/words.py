@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tipscope.llm.ragged import chunks, offsets_of, owners, spans
 
 # A task works on about this much text at a time, whatever the size of the batches that Spark sends.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 3 * 2**20
 MEMO_BYTES = 48 * 2**20
 # For the models, a longer run without a break counts as several words.
 MAX_WORD_BYTES = 256
