@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import final_plan
 from tipscope.llm.packing import OpenBins, assemble_sequences, pack_documents
 from tipscope.llm.recipe import END_ID
 from tipscope.llm.tokenizing import ID_TYPE
@@ -71,5 +72,10 @@ def test_pieces_rebuild_their_documents_and_fill_their_sequences(spark, tokenize
     packed.unpersist()
 
 
+def test_the_texts_are_shuffled_once(spark, tokenizer_file):
+    packed = pack_documents(documents(spark, ["a", "b", "c"]), tokenizer_file, END_ID, 8, lane_documents=1)
+    assert final_plan(packed).count("Exchange") == 1
+
+
 def test_no_rows(spark, tokenizer_file):
     assert assemble_sequences(pack_documents(documents(spark, []), tokenizer_file, END_ID, 8)).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tipscope.llm.frames import document_id, require_positive, valid_text
+from tipscope.llm.frames import document_id, require_positive, shuffle_partitions, valid_text
 from tipscope.llm.ragged import binary_rows, keyed_runs, offsets_of, owners, spans
 from tipscope.llm.tokenizing import task_encoder
 
@@ -94,7 +94,9 @@ def pack_documents(
     lanes = max(-(-docs.count() // lane_documents), 1)
     draw = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")))
     texts = docs.select(document_id(key), valid_text(text).alias("text")).withColumn("draw", draw)
-    dealt = texts.withColumn("lane", F.pmod("draw", F.lit(lanes))).repartition("lane")
+    # Lanes are dealt to partitions in turn. Hashing them would give some tasks several and others none.
+    laned = texts.withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int"))
+    dealt = laned.repartitionById(min(lanes, shuffle_partitions(docs.sparkSession)), "lane")
     copy = F.row_number().over(Window.partitionBy("lane", "draw").orderBy("text")) - 1
     # Repeats arrive after all first copies, so they seldom share a sequence with themselves.
     arrivals = dealt.withColumn("copy", copy).sortWithinPartitions("lane", "copy", "draw")
