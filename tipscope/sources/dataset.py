@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipscope import schema
-from tipscope.sources.files import list_data_files
+from tipscope.sources.files import files_of
 from tipscope.sources.footers import require_columns
 from tipscope.sources.zone_csv import write_zone_lines
 from tipscope.workspace import scratch_path
@@ -46,9 +46,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     Spark would read an absent column as nulls, so a file without a column that every result needs is refused.
     """
-    path = table_path(folder, table)
-    require_columns(spark, list_data_files(spark, path), _LOOKUP_COLUMNS.get(table, schema.WORKING_COLUMNS))
-    return spark.read.schema(TABLES[table]).parquet(path)
+    rows = spark.read.schema(TABLES[table]).parquet(table_path(folder, table))
+    require_columns(spark, files_of(rows), _LOOKUP_COLUMNS.get(table, schema.WORKING_COLUMNS))
+    return rows
 
 
 def lookup_csv(spark: SparkSession, folder: str, numbered: bool = False) -> str:

@@ -49,9 +49,14 @@ def file_listing(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
 
 
+def files_of(scan: DataFrame) -> list[str]:
+    """The files that ``scan`` would read, in order."""
+    return sorted(unquote(uri) for uri in scan.inputFiles())
+
+
 def list_data_files(spark: SparkSession, *paths: str) -> list[str]:
     """The paths in ``file_listing``, in order."""
-    return sorted(unquote(uri) for uri in file_listing(spark, *paths).inputFiles())
+    return files_of(file_listing(spark, *paths))
 
 
 def escape_pattern(path: str) -> str:
