@@ -89,6 +89,29 @@ def test_deleting_documents_brings_their_lines_back(spark, corpus, tmp_path):
         undone.delete(documents(spark, ["never inserted"]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 0])
+def test_an_update_saves_only_its_own_counts(spark, corpus, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
+    base, update = str(tmp_path / "base"), str(tmp_path / "update")
+    LineIndex.empty(spark, min_documents=3, shards=4).insert(documents(spark, corpus)).save(base)
+    changed = LineIndex.load(spark, base).insert(documents(spark, ["twice\nnew"] * 2)).delete(documents(spark, ["one"]))
+    changed.save(update, changes_only=True)
+    assert sorted(row.documents for row in spark.read.parquet(f"{update}/counts").collect()) == [-1, 2, 2]
+
+    indexed = [*corpus, "twice\nnew", "twice\nnew"]
+    indexed.remove("one")
+    texts = ["one\ntwice\nnew", *corpus[-50:]]
+    cleaned = texts_of(LineIndex.load(spark, update).clean(documents(spark, texts)))
+    assert cleaned[0] == "one\nnew" and cleaned == cleaned_by_counting(texts, indexed, 3)
+
+
+def test_a_filter_that_overflows_grows_and_keeps_its_earlier_lines(spark):
+    few, many = ("\n".join(f"{name} {number}" for number in range(lines)) for name, lines in (("a", 5), ("b", 500)))
+    index = LineIndex.empty(spark, min_documents=1, shards=2).insert(documents(spark, [few]))
+    grown = index.insert(documents(spark, [many]))
+    assert texts_of(grown.clean(documents(spark, [few, many, "other"]))) == ["", "", "other"]
+
+
 def test_rows_with_null_or_repeated_ids_are_cleaned_one_by_one(spark):
     docs = documents(spark, ["a\nshared", "shared\nb", "shared\nc", "same", "same"], [1, 1, None, 2, 2])
     rows = Counter((row.doc_id, row.text) for row in drop_common_lines(docs, 2).collect())

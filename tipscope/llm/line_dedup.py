@@ -5,12 +5,14 @@ in how many documents each non-empty key occurs, under 128 bits of its SHA-256.
 keys whose count has reached the threshold, in about three bytes each. The counts say when a key enters or leaves
 its filter, which is what makes deleting from it safe. Cleaning tests every line against the filters and confirms
 only their hits against the counts, so a false hit never costs a line.
+
+The counts are a sum of layers. An update adds one layer with its own signed counts and rewrites no earlier one.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,17 @@ from pyspark.sql import functions as F
 from tipscope.llm.cuckoo import CuckooFilter, ShardedFilter
 from tipscope.llm.frames import column, columns_except, document_id, quoted, require_positive, salted_join, whole_text
 from tipscope.llm.ragged import keyed_runs, owners
+from tipscope.operators.joins import measure_bytes
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
 
-# Filters up to this size in all go to the lines. Beyond it the lines go to the filters.
+# Filters up to this size in all go to the lines, and so do keys to the counts. Beyond it both sides are shuffled.
 BROADCAST_BYTES = 32 * 2**20
 # On that route each filter serves this many tasks, which share the occurrences of any very common line.
 FILTER_COPIES = 64
 _COUNTS = "digest binary, documents bigint"
 _FILTERS = "shard int, table binary"
+_SETTINGS = "min_documents int, shards int, builds_on array<string>"
 _LINES = "identity struct<doc_id: bigint, version: bigint>, number int, digest binary"
 _LINE_FIELDS = ["identity", "number", "digest"]
 _ADDED = ("n_lines", "n_dropped", "dropped")
@@ -42,10 +46,12 @@ class LineIndex:
     lines are never counted or removed.
     """
 
-    counts: DataFrame
+    layers: tuple[DataFrame, ...]
     filters: DataFrame
     min_documents: int
     shards: int
+    # The folders from which the first layers were loaded.
+    folders: tuple[str, ...] = ()
 
     @classmethod
     def empty(cls, spark: SparkSession, min_documents: int, shards: int = 1024) -> "LineIndex":
@@ -54,21 +60,36 @@ class LineIndex:
         One task builds a shard's filter, so allow a shard for every million common lines.
         """
         require_positive(min_documents=min_documents, shards=shards)
-        return cls(empty_table(spark, _COUNTS), empty_table(spark, _FILTERS), min_documents, shards)
+        return cls((), empty_table(spark, _FILTERS), min_documents, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LineIndex":
         """The index that ``save`` wrote."""
-        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        settings = spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first()
+        folders = (*(settings.builds_on or ()), path)
+        layers = tuple(spark.read.schema(_COUNTS).parquet(f"{folder}/counts") for folder in folders)
         filters = spark.read.schema(_FILTERS).parquet(f"{path}/filters")
-        return cls(counts, filters, **spark.read.parquet(f"{path}/settings").first().asDict())
+        return cls(layers, filters, settings.min_documents, settings.shards, folders)
+
+    @property
+    def counts(self) -> DataFrame:
+        """For the ``digest`` of every key in the index, the number of ``documents`` that have it."""
+        return self._sum_of(self.layers)
 
-    def save(self, path: str) -> None:
-        """Write the index to the new folder ``path``. The settings come last, so a partial copy cannot be loaded."""
-        self.counts.write.parquet(f"{path}/counts")
+    def save(self, path: str, changes_only: bool = False) -> None:
+        """Write the index to the new folder ``path``. The settings come last, so a partial copy cannot be loaded.
+
+        All layers are merged into one. With ``changes_only``, only those added since ``load`` are, and the new
+        folder builds on the loaded ones, which must then be kept.
+        """
+        builds_on = list(self.folders) if changes_only else []
+        self._sum_of(self.layers[len(builds_on) :]).write.parquet(f"{path}/counts")
         self.filters.write.parquet(f"{path}/filters")
-        settings = [F.lit(self.min_documents).alias("min_documents"), F.lit(self.shards).alias("shards")]
-        self.counts.sparkSession.range(1, numPartitions=1).select(*settings).write.parquet(f"{path}/settings")
+        self.filters.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.min_documents).alias("min_documents"),
+            F.lit(self.shards).alias("shards"),
+            F.lit(builds_on).cast("array<string>").alias("builds_on"),
+        ).write.parquet(f"{path}/settings")
 
     def insert(self, docs: DataFrame, text: str = "text") -> "LineIndex":
         """The index with ``docs`` added. No earlier document is read."""
@@ -87,7 +108,9 @@ class LineIndex:
         """
         identity = F.struct(document_id(key), F.xxhash64(whole_text(text)).alias("version")).alias("identity")
         hits = materialize(self._filter_hits(docs.select(identity, _raw(text))))
-        common = self.counts.where(F.col("documents") >= self.min_documents).select("digest")
+        # A single layer tells the common keys as it is scanned. Several must be summed first.
+        counts = self._counts_for(hits) if len(self.layers) > 1 else self.counts
+        common = counts.where(F.col("documents") >= self.min_documents).select("digest")
         confirmed = salted_join(hits, common, ["digest"], spread_by="identity")
         numbers = confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
@@ -109,18 +132,45 @@ class LineIndex:
 
     def _changed(self, docs: DataFrame, text: str, sign: int) -> "LineIndex":
         keys = docs.select(F.explode(_distinct_digests(_raw(text))).alias("digest"))
-        earlier = self.counts.withColumn("before", F.col("documents"))
-        changes = keys.withColumns({"documents": F.lit(sign), "before": F.lit(0)})
-        sums = [F.sum(name).alias(name) for name in ("documents", "before")]
-        merged = materialize(earlier.unionByName(changes).groupBy("digest").agg(*sums))
-        if sign < 0 and not merged.where(F.col("documents") < 0).isEmpty():
+        layer = materialize(keys.groupBy("digest").agg((sign * F.count("*")).alias("documents")))
+        earlier = self._counts_for(layer).withColumnRenamed("documents", "before")
+        touched = layer.join(earlier.hint("merge"), "digest", "left").fillna(0, "before")
+        after = F.col("before") + F.col("documents")
+        was, now = F.col("before") >= self.min_documents, after >= self.min_documents
+        if sign < 0 and not touched.where(after < 0).isEmpty():
             raise ValueError("Some of the documents to delete are not in the index")
 
-        was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
-        members = merged.where(was | now).select(*self._address(), was.alias("was"), now.alias("now"))
-        by_shard = members.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        filters = materialize(by_shard.applyInArrow(_update_filter, _FILTERS))
-        return replace(self, counts=merged.where(F.col("documents") > 0).drop("before"), filters=filters)
+        filters = self._applied(touched.where(was != now), now, self.filters)
+        changed = replace(self, layers=(*self.layers, layer), filters=filters)
+        return changed._with_grown_filters() if sign > 0 and self.layers else changed
+
+    def _applied(self, keys: DataFrame, entering: Column, filters: DataFrame) -> DataFrame:
+        """``filters`` after each of ``keys`` has entered or left its shard."""
+        by_shard = keys.select(*self._address(), entering.alias("entering")).groupBy("shard")
+        return materialize(by_shard.cogroup(filters.groupBy("shard")).applyInArrow(_update_filter, _FILTERS))
+
+    def _with_grown_filters(self) -> "LineIndex":
+        """Build the filters that overflowed anew, from the counts of their own shards."""
+        overflowed = self.filters.where(F.isnull("table")).select("shard")
+        if not (shards := [shard for (shard,) in overflowed.collect()]):
+            return self
+        own_counts = self.counts.where(self._address()[0].isin(shards))
+        common = own_counts.where(F.col("documents") >= self.min_documents)
+        grown = self._applied(common, F.lit(True), empty_table(self.filters.sparkSession, _FILTERS))
+        return replace(self, filters=self.filters.dropna().unionByName(grown))
+
+    def _counts_for(self, keys: DataFrame) -> DataFrame:
+        """Counts that include those of the materialized ``keys``. If these measure small, no others are shuffled."""
+        digests = keys.select("digest")
+        if not self.layers or measure_bytes(digests) > BROADCAST_BYTES:
+            return self.counts
+        return self._sum_of([layer.join(F.broadcast(digests), "digest", "left_semi") for layer in self.layers])
+
+    def _sum_of(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) <= 1:
+            return layers[0] if layers else empty_table(self.filters.sparkSession, _COUNTS)
+        sums = reduce(DataFrame.unionByName, layers).groupBy("digest").agg(F.sum("documents").alias("documents"))
+        return sums.where(F.col("documents") != 0)
 
     def _address(self) -> list[Column]:
         """The ``shard`` and ``hash`` of a digest, as ``_may_hold`` takes them from its two halves."""
@@ -200,13 +250,17 @@ def _test_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield _may_hold(filters, part.filter(part["table"].is_null()))
 
 
-def _update_filter(members: pa.Table, stored: pa.Table) -> pa.Table:
-    """Apply to one shard's filter the keys that crossed the threshold, and build it anew only if it overflows."""
-    members = members.sort_by("hash")
-    hashes, was, now = (members[name].to_numpy() for name in ("hash", "was", "now"))
-    cuckoo = CuckooFilter(stored["table"][0].as_py()) if len(stored) else CuckooFilter.of([])
-    cuckoo.delete(hashes[was & ~now].tolist())
-    if not cuckoo.insert(hashes[now & ~was].tolist()):
-        cuckoo = CuckooFilter.of(hashes[now].tolist())
-    updated = pa.table({"shard": members["shard"][:1], "table": [cuckoo.to_bytes()]})
-    return updated if now.any() else updated[:0]
+def _update_filter(key: tuple[pa.Scalar], crossing: pa.Table, stored: pa.Table) -> pa.Table:
+    """Apply to one shard's filter the keys that crossed the threshold. One that overflows is left as null."""
+    if not len(crossing):
+        return stored
+    crossing = crossing.sort_by("hash")
+    hashes, entering = crossing["hash"].to_numpy(), crossing["entering"].to_numpy()
+    if len(stored):
+        cuckoo = CuckooFilter(stored["table"][0].as_py())
+        cuckoo.delete(hashes[~entering].tolist())
+        table = cuckoo.to_bytes() if cuckoo.insert(hashes[entering].tolist()) else None
+    else:
+        table = CuckooFilter.of(hashes.tolist()).to_bytes()
+    updated = pa.table({"shard": pa.array(key, pa.int32()), "table": pa.array([table], pa.binary())})
+    return updated if table is None or any(table) else updated[:0]
