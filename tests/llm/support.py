@@ -36,6 +36,12 @@ def with_clashing_columns(rows):
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 
+def with_hot_ids(spark, count):
+    """Distinct texts, of which a third have no id and another third share one."""
+    doc_id = f"CASE id % 3 WHEN 0 THEN id WHEN 1 THEN {count // 2} END AS doc_id"
+    return spark.range(count, numPartitions=4).selectExpr(doc_id, "concat('text ', id) AS text")
+
+
 def prose(seed, words, syllables=("ta", "ne", "ko", "ri", "mu", "sha", "lo", "ven", "di", "or")):
     generator = random.Random(seed)
     return " ".join("".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(words))

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, documents, with_clashing_columns, with_hot_ids
 from tests.support import final_plan
+from tipscope.llm.frames import ordered_part
 from tipscope.llm.sharding import assign_shards, stored_size, write_shards
 
 
@@ -50,6 +51,16 @@ def test_null_and_repeated_keys_and_one_huge_row(spark):
     assert sorted(rows) == [(0, 0, None), (0, 1, 5), (0, 2, 5), (2, 0, 7), (3, 0, 9)]
 
 
+def test_hot_and_null_keys_are_cut_into_small_parts_in_order(spark):
+    rows = with_hot_ids(spark, 30_000).withColumn("tie", F.xxhash64("text"))
+    parts = rows.withColumn("part", ordered_part(rows, "doc_id", "tie")).orderBy("doc_id", "tie").toPandas().part
+    assert parts.is_monotonic_increasing and parts.value_counts(normalize=True).max() < 0.05
+
+    placed = assign_shards(rows, 6, F.lit(1)).orderBy("shard", "slot").toPandas()
+    assert list(zip(placed.shard, placed.slot)) == running_sum_shards([1] * 30_000, 6)
+    assert placed.doc_id.fillna(-1).is_monotonic_increasing and placed.text.is_unique
+
+
 def test_written_shards_hold_the_assigned_rows(spark, corpus, tmp_path):
     ids, texts = zip(*corpus)
     docs = documents(spark, [*texts, "no id"], [*ids, None])

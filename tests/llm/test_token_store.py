@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, with_hot_ids
 from tipscope.llm import recipe
 from tipscope.llm.elias_fano import EliasFano, encode_sequence
 from tipscope.llm.token_store import read_token_store, write_token_store
@@ -109,6 +109,16 @@ def test_null_and_repeated_ids_wide_tokens_and_broken_text(spark, tmp_path, toke
     assert found == [(doc_id, plain_ids(text)[:-1] + [70_000]) for doc_id, text in expected]
 
 
+def test_hot_and_null_ids_are_written_in_many_parts(spark, tmp_path, tokenizer_file, plain_ids):
+    docs = with_hot_ids(spark, 6000)
+    write_token_store(docs, str(tmp_path), tokenizer_file, recipe.END_ID)
+    ids, texts = zip(*docs.orderBy("doc_id", F.xxhash64("text")).collect())
+    tokens = list(map(plain_ids, texts))
+    assert stored(spark, tmp_path) == list(zip(ids, itertools.accumulate(map(len, tokens), initial=0), tokens))
+    sizes = [size for _, size in spark.read.parquet(str(tmp_path / "segments")).groupBy("part").sum("tokens").collect()]
+    assert max(sizes) < 0.05 * sum(sizes)
+
+
 def test_documents_cost_about_two_bytes_of_index(spark, settings, tmp_path, tokenizer_file):
     settings({"spark.sql.shuffle.partitions": "1"})
     write_token_store(documents(spark, [prose(seed, 60) for seed in range(4000)]), str(tmp_path), tokenizer_file, 2)

@@ -79,14 +79,15 @@ def range_count(spark: SparkSession) -> int:
 def range_bounds(rows: DataFrame, key: str) -> list[int]:
     """Ascending values that cut the integer column ``key`` into at most ``MAX_RANGES`` ranges of similar counts.
 
-    Unlike those of ``repartitionByRange``, these bounds are fixed once, so every job and retry sees the same ranges.
+    A key that fills several ranges is listed as often. Unlike those of ``repartitionByRange``, these bounds are
+    fixed once, so every job and retry sees the same ranges.
     """
     count = range_count(rows.sparkSession)
     shares = F.split(F.lit(",".join(str(step / count) for step in range(1, count))), ",").cast("array<double>")
+    keys = rows.select(key).dropna()
     # One task merges the summaries, so it gets a number of keys that does not grow with the rows.
-    drawn = rows.where(is_drawn(uniform_draw(0, key), _DRAWS_PER_RANGE * count, rows.count()))
-    (bounds,) = drawn.agg(F.percentile_approx(key, shares, 4 * count)).first()
-    return sorted(set(bounds or ()))
+    drawn = keys.where(is_drawn(F.rand(0), _DRAWS_PER_RANGE * count, keys.count()))
+    return drawn.agg(F.percentile_approx(key, shares, 4 * count)).first()[0] or []
 
 
 def range_of(value: Column, bounds: Sequence[int]) -> Column:
@@ -98,6 +99,19 @@ def range_of(value: Column, bounds: Sequence[int]) -> Column:
     )
 
 
+def ordered_part(rows: DataFrame, key: str, tie: str) -> Column:
+    """A number that cuts ``rows``, in the order of the integer ``key`` and then the 64-bit hash ``tie``, into parts.
+
+    No part holds much more than a range's share of the rows, unless they agree in both columns: the leading bits
+    of ``tie`` deal a hot key over all the ranges that it fills. Null keys come first, in negative parts of their own.
+    """
+    bounds, count = range_bounds(rows, key), range_count(rows.sparkSession)
+    share = (F.shiftright(tie, 32) + 2**31) / 2**32
+    below, upto = range_of(F.try_subtract(key, F.lit(1)), bounds), range_of(F.col(key), bounds)
+    keyed = F.least(below + 1 + F.floor(share * (upto - below)), upto)
+    return F.when(F.isnull(key), F.floor(share * count) - count).otherwise(keyed).cast("int")
+
+
 def prefix_sums(
     rows: DataFrame, amounts: Mapping[str, Column], part: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

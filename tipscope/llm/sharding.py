@@ -3,15 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipscope.llm.frames import (
-    bigints,
-    column,
-    prefix_sums,
-    range_bounds,
-    range_of,
-    require_positive,
-    whole_text,
-)
+from tipscope.llm.frames import bigints, column, ordered_part, prefix_sums, range_of, require_positive, whole_text
 from tipscope.workspace import materialize
 
 MAX_SHARDS = 2**20
@@ -30,7 +22,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, key: str = "doc_id
     larger than the mean can leave shards empty. All columns are shuffled, so leave out those that are not needed.
 
     A null or negative size counts as 0 and null keys come first. Rows with equal keys each get a slot, in
-    an order that their values fix. Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    an order that their values fix, and a hot key is shared among tasks. Input columns named ``shard`` or ``slot``
+    are replaced. No rows give no rows.
     """
     require_positive(shards=shards)
     if shards > MAX_SHARDS:
@@ -43,9 +36,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, key: str = "doc_id
         )
     )
     total = sized.agg(F.sum("size")).first()[0] or 0
-    parts = sized.withColumns(
-        {"part": range_of(F.col("key"), range_bounds(sized, "key")), "tie": F.xxhash64(F.col("row").cast("string"))}
-    )
+    tied = sized.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
+    parts = tied.withColumn("part", ordered_part(tied, "key", "tie"))
     laid_out = prefix_sums(parts, {"start": F.col("size"), "place": F.lit(1)}, "part", ["key", "tie"])
 
     # Everything is doubled, so that middles are whole numbers.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tipscope.llm.elias_fano import EliasFano, encode_sequence
-from tipscope.llm.frames import document_id, range_bounds, range_of, valid_text
+from tipscope.llm.frames import document_id, ordered_part, valid_text
 from tipscope.llm.ragged import binary_rows, keyed_runs
 from tipscope.llm.tokenizing import ID_TYPE, Encoder, task_encoder
 
@@ -55,11 +55,12 @@ def write_token_store(
     """Encode every whole text, close it with ``end_id``, and write the store at ``path``, which must be new.
 
     A null or empty text is stored as the end id alone. Rows with a null id come first, and rows that share
-    an id are all stored, in the order of their texts. Other columns are ignored. No rows give an empty store.
+    an id are all stored, in the order of their texts' hashes, by which a hot id is shared among tasks. Other
+    columns are ignored. No rows give an empty store.
     """
-    texts = docs.select(document_id(key), valid_text(text).alias("text"))
-    part = F.when(F.col("doc_id").isNull(), -1).otherwise(range_of(F.col("doc_id"), range_bounds(texts, "doc_id")))
-    ordered = texts.withColumn("part", part).repartition("part").sortWithinPartitions("part", "doc_id", "text")
+    texts = docs.select(document_id(key), valid_text(text).alias("text")).withColumn("tie", F.xxhash64("text"))
+    parts = texts.withColumn("part", ordered_part(texts, "doc_id", "tie"))
+    ordered = parts.repartition("part").sortWithinPartitions("part", "doc_id", "tie", "text")
     build = partial(_build_segments, get_encoder=task_encoder(docs.sparkSession, tokenizer_file, end_id))
     ordered.mapInArrow(build, from_arrow_schema(_SEGMENT)).write.options(**_LARGE_ROWS).parquet(f"{path}/segments")
 
@@ -78,7 +79,7 @@ def read_token_store(spark: SparkSession, path: str, between: tuple[int, int] |
     segments = _segments(spark, path)
     if between is not None:
         segments = segments.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
-    # A store has at most one part more than frames.MAX_RANGES.
+    # A store has at most twice frames.MAX_RANGES parts.
     parts = F.broadcast(spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts"))
     read = partial(_read_segments, between=between)
     return segments.join(parts, "part").mapInArrow(read, from_arrow_schema(_DOCUMENT))
