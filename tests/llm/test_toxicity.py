@@ -85,6 +85,11 @@ def test_words_and_sentences():
     assert found.text_starts.tolist() == [0, 4, 5]
 
 
+def test_stretched_letters_stand_once_and_double_ones_stay():
+    found = Sentences.of(pa.array(["idiooooot too ooze aaa \u4000\u4000\u4000"]))
+    assert found.vocabulary.to_pylist() == ["", "idiot", "too", "ooze", "a", "\u4000\u4000\u4000"]
+
+
 def test_held_out_texts(spark, model):
     words = [*INSULTS, *[None] * 10] * 20
     found = scores(spark, model, [text_with(seed, word) for seed, word in enumerate(words, start=1000)])
@@ -98,6 +103,13 @@ def test_gapped_and_padded_insults(spark, model):
     assert [word for word, score in zip(disguised, found) if score < TOXIC_FROM] == []
 
 
+def test_a_lone_insult_is_found_wherever_it_is_padded_or_stretched(spark, model):
+    places = [(word[:at], word[at:]) for word in INSULTS for at in range(1, len(word))]
+    disguised = [start + padding + end for start, end in places for padding in ("x", "7", end[0] * 5)]
+    found = scores(spark, model, [text_with(seed, word) for seed, word in enumerate(disguised, start=6000)])
+    assert [word for word, score in zip(disguised, found) if score < TOXIC_FROM] == []
+
+
 def test_odd_and_very_long_texts(spark, model):
     long_text = " ".join(map(text_with, range(3000, 5000)))
     found = scores(spark, model, [*ODD_TEXTS, "tane" * 50_000, long_text, long_text, long_text + " idiot"])

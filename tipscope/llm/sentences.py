@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tipscope.llm.ragged import run_starts
-from tipscope.llm.words import cut, split_long, utf8_bytes
+from tipscope.llm.ragged import offsets_of, run_starts
+from tipscope.llm.words import as_strings, cut, split_long, utf8_bytes
 
 # A longer run of words without a full stop counts as several sentences.
 MAX_SENTENCE_WORDS = 24
@@ -21,8 +21,8 @@ _MARGIN = "\n\n\n"
 class Sentences:
     """Each sentence's distinct ``words`` as numbers in ``vocabulary``, and where sentences and texts start.
 
-    Words are in lower case and keep only their letters and digits. Every text has a sentence and every sentence
-    a word, if only the empty one.
+    Words are in lower case and keep only their letters and digits, and a stretched letter stands once. Every text
+    has a sentence and every sentence a word, if only the empty one.
     """
 
     vocabulary: pa.Array
@@ -41,12 +41,17 @@ class Sentences:
         sentence = _sentence_numbers(data, utf8_bytes(parts.values)[1][:-1])
 
         raw = parts.values.dictionary_encode()
-        plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
+        letters = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", "")
+        plain = _unstretched(letters).dictionary_encode()
         uses = np.sort(sentence << 32 | plain.indices.take(raw.indices).to_numpy())
         uses = uses[run_starts(uses)]
         text_starts = sentence[parts.offsets.take(unbroken.offsets[:-1]).to_numpy()]
         return cls(plain.dictionary, uses & 0xFFFFFFFF, run_starts(uses >> 32), text_starts)
 
+    def per_text(self) -> np.ndarray:
+        """The number of sentences of each text."""
+        return np.diff(self.text_starts, append=len(self.sentence_starts))
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum of the values that its words have."""
         return np.add.reduceat(word_values[self.words], self.sentence_starts, dtype=np.float64)
@@ -65,6 +70,15 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
     return opens
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    """``words`` with one ASCII character for each run of three or more, which is wider than the kernel's gaps."""
+    data, offsets = utf8_bytes(words)
+    repeats = np.append(data == np.roll(data, 1), False) & np.append(data < 0x80, False)
+    repeats[offsets] = False
+    kept = ~(repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)))[:-1]
+    return as_strings(data[kept], offsets_of(kept)[offsets])
+
+
 def _sentence_numbers(data: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
     after_stop = (data[word_starts - 1] == _NEWLINE) | np.isin(data[word_starts - 2], _STOPS)
     numbers = np.arange(len(word_starts))

@@ -17,7 +17,7 @@ from tipscope.llm.frames import column, columns_except, document_id, labelled_sa
 from tipscope.llm.sentences import Sentences
 from tipscope.llm.string_kernel import Landmarks
 from tipscope.llm.svm import fit_sigmoid, sigmoid
-from tipscope.llm.toxicity_training import SentenceTraining
+from tipscope.llm.toxicity_training import Machine, SentenceTraining
 from tipscope.llm.words import WordMemo, per_worker, text_chunks
 
 # The odds of a toxic text that are assumed before any label is seen.
@@ -26,11 +26,16 @@ _PRIOR_ODDS = (1, 4)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are ``intercept`` plus its words' kernels with the ``landmarks`` times ``weights``."""
+    """A sentence's log odds are ``intercept`` plus its words' kernels with the ``landmarks`` times ``weights``.
+
+    They are calibrated on texts of up to ``most_sentences``. A text ten times as long has ten times the chances of
+    a sentence that merely looks toxic, so its odds are a tenth of its worst sentence's.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     intercept: float
+    most_sentences: float = np.inf
 
     def word_log_odds(self, words: pa.Array) -> pa.Array:
         """What each of ``words`` adds to a sentence."""
@@ -42,6 +47,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     landmarks: int = 256,
     cost: float = 3.0,
+    disguised_share: float = 0.1,
     sample_documents: int = 2000,
     sample_bytes: int = 4 * 2**20,
     seed: int = 0,
@@ -52,9 +58,13 @@ def fit_toxicity_model(
     """Fit on a sample of the texts that ``labels`` marks as clean (0) or toxic (any other number).
 
     For each class the sample has at most ``sample_documents`` whole texts and ends once it has ``sample_bytes``.
-    Probabilities are calibrated to the classes' shares among all the labels. Null ids and labels teach nothing,
-    and equal texts count once. Unless both classes have a text, the model gives every text the same score.
+    Probabilities are calibrated to the classes' shares among all the labels, as if ``disguised_share`` of the toxic
+    texts had just one insult, with a character put in. A larger share finds more of those and raises more false
+    alarms. Null ids and labels teach nothing, and equal texts count once. Unless both classes have a text, the
+    model gives every text the same score.
     """
+    if not 0 <= disguised_share <= 1:
+        raise ValueError(f"disguised_share must be from 0 to 1, not {disguised_share}")
     require_positive(landmarks=landmarks, cost=cost, sample_documents=sample_documents, sample_bytes=sample_bytes)
     labels = labels.select(document_id(key), (column(label).cast("double") != 0).alias("label")).dropna()
     texts = docs.select(document_id(key), valid_text(text).alias("text"))
@@ -66,10 +76,8 @@ def fit_toxicity_model(
         odds = (class_sizes[True] + _PRIOR_ODDS[0]) / (class_sizes[False] + _PRIOR_ODDS[1])
         return ToxicityModel(Landmarks([]), np.zeros(0), float(np.log(odds)))
 
-    chosen, weights, margins = SentenceTraining(sample["text"].combine_chunks(), toxic).fit(landmarks, cost)
-    stands_for = np.where(toxic, class_sizes[True] / toxic.sum(), class_sizes[False] / (~toxic).sum())
-    slope, intercept = fit_sigmoid(margins, toxic, stands_for / stands_for.mean())
-    return ToxicityModel(chosen, slope * weights, intercept)
+    machine = SentenceTraining(sample["text"].combine_chunks(), toxic).fit(landmarks, cost)
+    return _calibrated(machine, toxic, class_sizes, disguised_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -82,7 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def worst_sentences(texts: pa.Array) -> np.ndarray:
         sentences = Sentences.of(texts)
-        return sentences.highest(sentences.sums(get_memo()(sentences.vocabulary).to_numpy()))
+        worst = sentences.highest(sentences.sums(get_memo()(sentences.vocabulary).to_numpy()))
+        return worst - np.log(np.maximum(sentences.per_text() / model.most_sentences, 1))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -90,3 +99,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         return pa.array(sigmoid(log_odds + model.intercept))
 
     return docs.select(*columns_except(docs, "toxicity"), toxicity(valid_text(text)).alias("toxicity"))
+
+
+def _calibrated(machine: Machine, toxic: np.ndarray, class_sizes: dict[bool, int], disguised: float) -> ToxicityModel:
+    """Turn sums into log odds. Clean, toxic and disguised examples each weigh as the texts that they stand for."""
+    sums = [machine.text_sums[~toxic], machine.text_sums[toxic], machine.disguise_sums]
+    counts = list(map(len, sums))
+    stand_for = np.array([class_sizes[False], (1 - disguised) * class_sizes[True], disguised * class_sizes[True]])
+    weights = np.repeat(stand_for / counts, counts)
+    positive = np.repeat([False, True, True], counts)
+    slope, intercept = fit_sigmoid(np.concatenate(sums), positive, weights / weights.mean())
+    return ToxicityModel(machine.landmarks, slope * machine.weights, intercept, machine.most_sentences)

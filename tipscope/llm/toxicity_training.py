@@ -5,6 +5,7 @@ to its most suspect sentences, those with the words that are most typical of the
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from random import Random
 
 import numpy as np
@@ -25,11 +26,28 @@ SUSPECT_SHARE = 0.4
 TOXIC_SENTENCES_PER_TEXT = 3
 # At most this share of the landmarks are words of toxic sentences.
 TOXIC_LANDMARK_SHARE = 0.625
+# The number of disguised insults on which the fitted machine is tried, for calibrating it.
+DISGUISE_TRIALS = 1500
 # Counts are compared as if this many more had been seen at the usual rate.
 _PRIOR_COUNT = 4
 _SUBSEQUENCE_SLOTS = 1_000_003
 
 
+@dataclass(frozen=True)
+class Machine:
+    """The ``landmarks`` with their ``weights``, and the sums from which probabilities can be calibrated.
+
+    ``text_sums`` are those of each text's worst sentence. ``disguise_sums`` are those of clean sentences that
+    were given a single insult with a character put in. The longest clean text had ``most_sentences``.
+    """
+
+    landmarks: Landmarks
+    weights: np.ndarray
+    text_sums: np.ndarray
+    disguise_sums: np.ndarray
+    most_sentences: int
+
+
 class SentenceTraining:
     """``texts`` with their labels ``toxic``, of which both kinds must occur."""
 
@@ -37,11 +55,11 @@ class SentenceTraining:
         self._sentences = sentences = Sentences.of(texts)
         self._vocabulary, self._toxic = sentences.vocabulary, toxic
         self._lengths = np.diff(sentences.sentence_starts, append=len(sentences.words))
-        self._text_of = owners(np.diff(sentences.text_starts, append=len(self._lengths)))
+        self._text_of = owners(sentences.per_text())
         self._original = self._find_originals()
 
-    def fit(self, landmark_count: int, cost: float) -> tuple[Landmarks, np.ndarray, np.ndarray]:
-        """The landmarks, their weights, and the sum of each text's worst sentence."""
+    def fit(self, landmark_count: int, cost: float) -> Machine:
+        """Choose up to ``landmark_count`` landmarks, and fit their weights with ``cost`` on the hinge loss."""
         sentences, word_scores = self._sentences, self._suspicion()
         scores = np.maximum.reduceat(word_scores[sentences.words], sentences.sentence_starts)
         positives, suspects = self._toxic_sentences(scores, word_scores)
@@ -59,7 +77,14 @@ class SentenceTraining:
             weights = _landmark_weights(landmarks, positives, self._spelt(negatives), cost)
             word_scores = landmarks.project(self._vocabulary, weights)
             scores = sentences.sums(word_scores)
-        return landmarks, weights, sentences.highest(scores)
+
+        random = Random(1)
+        insults = self._vocabulary.take(random.choices(nominees, votes**2, k=DISGUISE_TRIALS)).to_pylist()
+        hosts = np.array(random.choices(clean_sentences, k=DISGUISE_TRIALS))
+        disguised = [_disguise(insult, words, random) for insult, words in zip(insults, self._spelt(hosts))]
+        disguise_sums = scores[hosts] + landmarks.project(pa.array(disguised), weights)
+        most_sentences = int(sentences.per_text()[~self._toxic].max())
+        return Machine(landmarks, weights, sentences.highest(scores), disguise_sums, most_sentences)
 
     def _find_originals(self) -> np.ndarray:
         """The texts that mostly have sentences new to their class. Near copies would make their rare words suspect."""
@@ -116,9 +141,7 @@ class SentenceTraining:
         for number, words in zip(numbers, self._spelt(numbers)):
             ids = self._words_of(number[None])
             place = word_scores[ids].argmax()
-            word, split = words[place], random.randint(0, len(words[place]))
-            disguised = word[:split] + random.choice("".join(words) or " ") + word[split:]
-            examples += [words, [*words[:place], disguised, *words[place + 1 :]]]
+            examples += [words, [*words[:place], _disguise(words[place], words, random), *words[place + 1 :]]]
             suspects.append(ids[place])
         return examples, suspects
 
@@ -130,6 +153,12 @@ class SentenceTraining:
         return pa.LargeListArray.from_arrays(offsets_of(self._lengths[numbers]), words).to_pylist()
 
 
+def _disguise(word: str, sentence: list[str], random: Random) -> str:
+    """``word`` with one of the characters of ``sentence`` put in anywhere."""
+    split = random.randint(0, len(word))
+    return word[:split] + random.choice("".join(sentence) or " ") + word[split:]
+
+
 def _landmark_weights(landmarks: Landmarks, toxic: list[list[str]], clean: list[list[str]], cost: float) -> np.ndarray:
     """Fit the machine on the sentences' Nystrom features, and state it in terms of the kernels with the landmarks."""
     to_features = nystrom_map(landmarks.kernel(pa.array(landmarks.words)))
