@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, with_clashing_columns
+from tests.support import final_plan
 from tipscope.llm import line_dedup
 from tipscope.llm.cuckoo import CuckooFilter, ShardedFilter
 from tipscope.llm.line_dedup import LineIndex, drop_common_lines, restore_lines
@@ -66,7 +67,9 @@ def test_cleaning_matches_plain_counting_and_can_be_undone(spark, corpus, monkey
     assert texts_of(restore_lines(cleaned)) == [text or "" for text in corpus]
 
 
-def test_deleting_documents_brings_their_lines_back(spark, corpus, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 0])
+def test_deleting_documents_brings_their_lines_back(spark, corpus, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
     early, late = corpus[::2], corpus[1::2]
     first = LineIndex.empty(spark, min_documents=3, shards=4).insert(documents(spark, early))
     first.insert(documents(spark, late)).save(str(tmp_path))
@@ -112,7 +115,13 @@ def test_a_filter_that_overflows_grows_and_keeps_its_earlier_lines(spark):
     assert texts_of(grown.clean(documents(spark, [few, many, "other"]))) == ["", "", "other"]
 
 
-def test_rows_with_null_or_repeated_ids_are_cleaned_one_by_one(spark):
+def test_a_small_index_cleans_texts_where_they_lie(spark, corpus):
+    assert "Exchange" not in final_plan(drop_common_lines(documents(spark, corpus), min_documents=3))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 0])
+def test_rows_with_null_or_repeated_ids_are_cleaned_one_by_one(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, ["a\nshared", "shared\nb", "shared\nc", "same", "same"], [1, 1, None, 2, 2])
     rows = Counter((row.doc_id, row.text) for row in drop_common_lines(docs, 2).collect())
     assert rows == {(1, "a"): 1, (1, "b"): 1, (None, "c"): 1, (2, ""): 2}

@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 
 from tipscope.llm.cuckoo import CuckooFilter, ShardedFilter
 from tipscope.llm.frames import column, columns_except, document_id, quoted, require_positive, salted_join, whole_text
-from tipscope.llm.ragged import keyed_runs, owners
+from tipscope.llm.ragged import keyed_runs, offsets_of, owners
 from tipscope.operators.joins import measure_bytes
 from tipscope.sources.stores import empty_table
 from tipscope.workspace import materialize
 
-# Filters up to this size in all go to the lines, and so do keys to the counts. Beyond it both sides are shuffled.
+# Filters and keys up to this size in all go to every task. Beyond it the lines go to the filters.
 BROADCAST_BYTES = 32 * 2**20
 # On that route each filter serves this many tasks, which share the occurrences of any very common line.
 FILTER_COPIES = 64
+# Each two-byte slot of a filter stands for at most one digest of 16 bytes.
+_SENT_PER_FILTER_BYTE = 9
 _COUNTS = "digest binary, documents bigint"
 _FILTERS = "shard int, table binary"
 _SETTINGS = "min_documents int, shards int, builds_on array<string>"
@@ -105,17 +107,18 @@ class LineIndex:
         Added are ``n_lines`` (before cleaning), ``n_dropped``, and ``dropped``, the removed lines with their
         numbers, from which ``restore_lines`` rebuilds the text. Input columns of those names are replaced and
         others are kept. Every row stays, also with a null or repeated id. A null text becomes one empty line.
+        No text is shuffled unless the common keys are too many to broadcast.
         """
-        identity = F.struct(document_id(key), F.xxhash64(whole_text(text)).alias("version")).alias("identity")
-        hits = materialize(self._filter_hits(docs.select(identity, _raw(text))))
-        # A single layer tells the common keys as it is scanned. Several must be summed first.
-        counts = self._counts_for(hits) if len(self.layers) > 1 else self.counts
-        common = counts.where(F.col("documents") >= self.min_documents).select("digest")
-        confirmed = salted_join(hits, common, ["digest"], spread_by="identity")
-        numbers = confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-
-        rows = docs.select(identity, F.struct(*columns_except(docs, *_ADDED)).alias("row"))
-        marked = rows.join(numbers.hint("shuffle_hash"), "identity", "left").select(
+        row = F.struct(*columns_except(docs, *_ADDED)).alias("row")
+        filter_bytes = self.filters.agg(F.sum(F.octet_length("table"))).first()[0] or 0
+        if filter_bytes * _SENT_PER_FILTER_BYTE <= BROADCAST_BYTES:
+            numbered = docs.select(row, self._numbers_in_place(_raw(text)).alias("numbers"))
+        else:
+            identity = F.struct(document_id(key), F.xxhash64(whole_text(text)).alias("version")).alias("identity")
+            numbers = self._numbers_by_shard(docs.select(identity, _raw(text)))
+            numbered = docs.select(identity, row).join(numbers.hint("shuffle_hash"), "identity", "left")
+
+        marked = numbered.select(
             "row",
             F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n").alias("lines"),
             F.coalesce("numbers", F.array().cast("array<int>")).alias("numbers"),
@@ -154,8 +157,7 @@ class LineIndex:
         overflowed = self.filters.where(F.isnull("table")).select("shard")
         if not (shards := [shard for (shard,) in overflowed.collect()]):
             return self
-        own_counts = self.counts.where(self._address()[0].isin(shards))
-        common = own_counts.where(F.col("documents") >= self.min_documents)
+        common = self._common(self.counts).where(self._address()[0].isin(shards))
         grown = self._applied(common, F.lit(True), empty_table(self.filters.sparkSession, _FILTERS))
         return replace(self, filters=self.filters.dropna().unionByName(grown))
 
@@ -173,26 +175,48 @@ class LineIndex:
         return sums.where(F.col("documents") != 0)
 
     def _address(self) -> list[Column]:
-        """The ``shard`` and ``hash`` of a digest, as ``_may_hold`` takes them from its two halves."""
+        """The ``shard`` and ``hash`` of a digest, as ``_filter_hits`` takes them from its two halves."""
         first, second = (F.conv(F.hex(F.substring("digest", at, 8)), 16, -10).cast("bigint") for at in (1, 9))
         return [F.pmod(first, F.lit(self.shards)).cast("int").alias("shard"), second.alias("hash")]
 
-    def _filter_hits(self, texts: DataFrame) -> DataFrame:
-        """The lines of ``texts`` that the filters may hold."""
-        shards = self.shards
-        if (self.filters.agg(F.sum(F.octet_length("table"))).first()[0] or 0) <= BROADCAST_BYTES:
-            tables = {shard: bytes(table) for shard, table in self.filters.collect()}
+    def _common(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("documents") >= self.min_documents).select("digest")
+
+    def _numbers_in_place(self, raw: Column) -> Column:
+        """The numbers of a text's common lines, found by tasks that hold all filters and all common keys."""
+        filters = ShardedFilter({shard: bytes(table) for shard, table in self.filters.collect()}, self.shards)
 
-            def test_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                return map(partial(_may_hold, ShardedFilter(tables, shards)), _numbered_lines(batches))
+        @F.arrow_udf("boolean")
+        def is_hit(digests: pa.Array) -> pa.Array:
+            return pa.array(_filter_hits(filters, _fixed_width(digests)))
 
-            return texts.mapInArrow(test_in_place, _LINES)
+        # One layer tells the common keys as it is scanned. Of several, only the filters' hits need be summed.
+        layers = [layer.where(is_hit("digest")) for layer in self.layers] if len(self.layers) > 1 else self.layers
+        common = np.sort(_fixed_width(self._common(self._sum_of(layers)).toArrow()["digest"]))
 
+        @F.arrow_udf("array<int>")
+        def common_numbers(texts: pa.Array) -> pa.Array:
+            text_of, numbers, digests = _keyed_lines(texts)
+            digests = _fixed_width(digests)
+            hits = np.flatnonzero(_filter_hits(filters, digests))
+            hits = hits[common.searchsorted(digests[hits], "left") < common.searchsorted(digests[hits], "right")]
+            offsets = offsets_of(np.bincount(text_of[hits], minlength=len(texts)))
+            return pa.ListArray.from_arrays(offsets, numbers.take(hits))
+
+        return common_numbers(raw)
+
+    def _numbers_by_shard(self, texts: DataFrame) -> DataFrame:
+        """The ``numbers`` of the common lines of each ``identity`` that has any. Lines travel to their filters."""
         copies = self.filters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1))))
         salt = F.pmod(F.hash("identity"), F.lit(FILTER_COPIES)).alias("salt")
         lines = texts.mapInArrow(_numbered_lines, _LINES).select("*", *self._address(), salt)
         together = lines.unionByName(copies, allowMissingColumns=True).drop("hash").repartition("shard", "salt")
-        return together.sortWithinPartitions("shard", F.col("table").isNull()).mapInArrow(_test_by_shard, _LINES)
+        filters_first = together.sortWithinPartitions("shard", F.col("table").isNull())
+        hits = materialize(filters_first.mapInArrow(_test_by_shard, _LINES))
+
+        common = self._common(self._counts_for(hits) if len(self.layers) > 1 else self.counts)
+        confirmed = salted_join(hits, common, ["digest"], spread_by="identity")
+        return confirmed.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,16 +252,25 @@ def _distinct_digests(raw: Column) -> Column:
     return distinct_digests(raw)
 
 
+def _keyed_lines(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """For each line with a key: the place of its text, its number there, and its digest."""
+    lines = pa.array(map(_digests, texts), pa.map_(pa.int32(), pa.binary()))
+    return owners(np.diff(lines.offsets)), lines.keys, lines.items
+
+
 def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = pa.array(map(_digests, batch["raw"]), pa.map_(pa.int32(), pa.binary()))
-        identities = batch["identity"].take(owners(np.diff(lines.offsets)))
-        yield pa.record_batch([identities, lines.keys, lines.items], _LINE_FIELDS)
+        text_of, numbers, digests = _keyed_lines(batch["raw"])
+        yield pa.record_batch([batch["identity"].take(text_of), numbers, digests], _LINE_FIELDS)
+
+
+def _fixed_width(digests: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(digests.to_numpy(False)), "S16")
 
 
-def _may_hold(filters: ShardedFilter, lines: pa.RecordBatch) -> pa.RecordBatch:
-    first, second = np.frombuffer(b"".join(lines["digest"].to_numpy(False)), ">i8").reshape(-1, 2).T
-    return lines.select(_LINE_FIELDS).filter(filters.may_hold(first % filters.shards, second))
+def _filter_hits(filters: ShardedFilter, digests: np.ndarray) -> np.ndarray:
+    first, second = digests.view(">i8").reshape(-1, 2).T
+    return filters.may_hold(first % filters.shards, second)
 
 
 def _test_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +280,8 @@ def _test_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in parts:
             if part["table"][0].is_valid:
                 filters = ShardedFilter({0: part["table"][0].as_py()}, 1)
-            yield _may_hold(filters, part.filter(part["table"].is_null()))
+            lines = part.filter(part["table"].is_null()).select(_LINE_FIELDS)
+            yield lines.filter(_filter_hits(filters, _fixed_width(lines["digest"])))
 
 
 def _update_filter(key: tuple[pa.Scalar], crossing: pa.Table, stored: pa.Table) -> pa.Table:
