@@ -2,18 +2,21 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, final_plan, tuples
+from tests.support import arrow_table, assert_same_table, final_plan, frame, trip, tuples
+from tipscope import sizing
+from tipscope.jobs.archive import FileArchive
 from tipscope.jobs.rank import load_trips
 from tipscope.operators import distributions, joins
 from tipscope.operators.cleaning import finite_trips, with_tip_pct
 from tipscope.operators.cumulative import running_totals
 from tipscope.operators.joins import join_lookup, measure_bytes
 from tipscope.operators.ranking import Weighting, hourly_stats, rank_zones
-from tipscope.plans import rankings
+from tipscope.plans import deliveries, rankings
 from tipscope.plans.catalog import all_queries
 from tipscope.sources import exports
 from tipscope.sources.dataset import read_table, trip_paths
@@ -178,3 +181,31 @@ def test_results_are_the_same_when_little_can_be_broadcast(spark, awkward_folder
     with_broadcasts = query(spark, awkward_folder).toArrow()
     request.getfixturevalue("little_is_small")
     assert_same_table(query(spark, awkward_folder).toArrow(), with_broadcasts)
+
+
+@pytest.mark.parametrize("step", [FileArchive.create, FileArchive.reissue])
+def test_the_archive_starts_writing_before_a_task_has_read_all_its_trips(spark, tmp_path, step):
+    # The last trip records how many files were being written when it was read.
+    files_begun = F.udf(lambda last: len(list(tmp_path.rglob("part-*"))) if last else None, "bigint", useArrow=False)
+    trips = spark.range(500_000, numPartitions=1).select(
+        F.expr("string(id % 3) AS source_file"), files_begun(F.col("id") == 499_999).alias("begun")
+    )
+    archive = FileArchive(spark, str(tmp_path), "source_file string, begun bigint")
+    step(archive, trips)
+    assert tuples(archive.trips().agg(F.count("*"), F.max("begun"))) == [(500_000, 3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_trips_of_many_mixed_files_are_archived_a_small_split_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_SPLIT_BYTES", 16_000)
+    first = [trip(fare=float(number), source_file=f"file {number % 20}") for number in range(6000)]
+    second = [trip(tip=float(number), source_file=f"file {10 + number % 20}") for number in range(6000)]
+    for name, rows in (("trips", first), ("trips_reissued", second)):
+        pq.write_table(arrow_table(rows), tmp_path / f"{name}.parquet", row_group_size=1000)
+    deliveries.replace_reissued_files(spark, str(tmp_path), f"{tmp_path}/archive")
+
+    stored = FileArchive(spark, f"{tmp_path}/archive").trips()
+    kept = [row for number, row in enumerate(first) if number % 20 < 10]
+    assert tuples(stored.drop("reissued")) == tuples(frame(spark, kept + second))
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert stored.withColumn("task", task).groupBy("reissued", "task").count().agg(F.max("count")).first()[0] <= 3000

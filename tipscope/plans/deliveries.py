@@ -19,6 +19,7 @@ from tipscope.schema import (
     WORKING_COLUMNS,
     ZONE_ID,
 )
+from tipscope.sizing import with_small_splits
 from tipscope.sources import exports
 from tipscope.sources.dataset import TRIP_LAYOUTS, lookup_csv, read_table, table_path, trip_paths
 from tipscope.sources.trip_files import scan_layouts
@@ -81,8 +82,10 @@ def diff_reissued_files(spark: SparkSession, folder: str) -> DataFrame:
 def replace_reissued_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the trips by file, then let republished files replace their old versions or join them."""
     files = archive.FileArchive(spark, output or scratch_path(spark, "files"))
-    files.create(read_table(spark, folder, "trips"))
-    files.reissue(read_table(spark, folder, "trips_reissued"))
+    # A split that mixes very many delivered files has to be sorted to be stored.
+    reading = with_small_splits(spark)
+    files.create(read_table(reading, folder, "trips"))
+    files.reissue(read_table(reading, folder, "trips_reissued"))
     return files.file_stats()
 
 

@@ -43,12 +43,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that has other ``settings``."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """``frame`` in a copy of its session that has other ``settings``, which the session's other users never see."""
     spark, view = frame.sparkSession, f"handover_{uuid.uuid4().hex}"
     frame.createTempView(view)
     try:
-        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings)).table(view)
+        return session_with(spark, settings).table(view)
     finally:
         spark.catalog.dropTempView(view)
 
