@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_table, final_plan, frame, trip, tuples
+from tests.support import NAN, arrow_table, assert_same_table, final_plan, frame, trip, tuples
 from tipscope import sizing
 from tipscope.jobs.archive import FileArchive
 from tipscope.jobs.rank import load_trips
-from tipscope.operators import distributions, joins
+from tipscope.operators import corrections, distributions, joins
 from tipscope.operators.cleaning import finite_trips, with_tip_pct
 from tipscope.operators.cumulative import running_totals
 from tipscope.operators.joins import join_lookup, measure_bytes
@@ -209,3 +209,21 @@ def test_trips_of_many_mixed_files_are_archived_a_small_split_at_a_time(spark, t
     assert tuples(stored.drop("reissued")) == tuples(frame(spark, kept + second))
     task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
     assert stored.withColumn("task", task).groupBy("reissued", "task").count().agg(F.max("count")).first()[0] <= 3000
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_no_task_groups_more_trips_as_the_table_grows(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(sizing, "TRIPS_PER_TASK", 200)
+    count = 200 * tasks_per_core * spark.sparkContext.defaultParallelism
+    # The trips have no time, and differ only in their fare.
+    unique = corrections.distinct_trips(frame(spark, [trip(time=None, fare=float(fare)) for fare in range(count)]))
+    _, before_shuffle = final_plan(unique).split("Exchange hashpartitioning")
+    assert "Aggregate" not in before_shuffle
+    assert unique.count() == count
+    assert largest_task_share(unique) * count < 300
+
+
+def test_copies_meet_in_one_task_whatever_the_sign_of_their_zero_or_nan(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TRIPS_PER_TASK", 1)
+    rows = [trip(zone, tip=tip) for zone in range(4) for tip in (0.0, -0.0, NAN, -NAN, None, None)]
+    assert tuples(corrections.distinct_trips(frame(spark, rows)).select("copies")) == [(2,)] * 12

@@ -24,6 +24,7 @@ from tipscope.schema import (
     VENDOR,
     ZONE_ID,
 )
+from tipscope.sizing import task_count
 from tipscope.workspace import materialize
 
 # The columns in which a reversal equals the trip that it undoes.
@@ -45,14 +46,21 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
     Deliveries are numbered first, from a scan of their two columns: Spark finds the least of numbers in a hash
     table, but would sort every trip to find the least of names.
+
+    Nearly all trips are distinct, so a task holds nearly every row that it groups. The same scan therefore counts
+    them, and they are dealt to as many tasks as they need before any is grouped.
     """
     names = list(DELIVERY_COLUMNS)
-    in_order = trips.select(*names).distinct().orderBy(*names)
-    deliveries = materialize(in_order.withColumn("_delivery", F.monotonically_increasing_id()))
+    in_order = trips.groupBy(*names).agg(F.count("*").alias(TRIPS)).orderBy(*names)
+    counted = materialize(in_order.withColumn("_delivery", F.monotonically_increasing_id()))
+    tasks = task_count(trips.sparkSession, counted.agg(F.sum(TRIPS)).first()[0] or 0)
+    deliveries = counted.drop(TRIPS)
     size = measure_bytes(deliveries)
+    # Spark does not reuse a partitioning by floating-point columns, so those take part in it through the hash.
     firsts = (
         join_lookup(trips, deliveries, names, known_bytes=size)
-        .groupBy(*identity_columns(trips))
+        .repartition(tasks, PICKUP, trip_hash(trips))
+        .groupBy(*identity_columns(trips), trip_hash(trips).alias("_hash"))
         .agg(F.min("_delivery").alias("_delivery"), F.count("*").alias("copies"))
     )
     return join_lookup(firsts, deliveries, ["_delivery"], known_bytes=size).select(*trips.columns, "copies")

@@ -1,14 +1,23 @@
 """Keeping the rows that one task holds in memory from growing with the input."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 from tipscope.workspace import session_with
 
 # Trips take about twelve times their Parquet size once a task holds them as rows.
 MAX_SPLIT_BYTES = 32 * 2**20
+# This many whole trips fill a hash table of about 130 MB.
+TRIPS_PER_TASK = 500_000
 
 
 def with_small_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans give a task about ``MAX_SPLIT_BYTES`` at most, or one larger row group."""
     size = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_SPLIT_BYTES)
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
+def task_count(spark: SparkSession, trips: int) -> int:
+    """Enough tasks to keep every core busy, and to give each about ``TRIPS_PER_TASK`` of ``trips`` at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(trips / TRIPS_PER_TASK))
