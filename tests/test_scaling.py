@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import NAN, arrow_table, assert_same_table, final_plan, frame, trip, tuples
+from tests.support import NAN, arrow_table, assert_same_table, final_plan, frame, trip, tuples, write_parquet
 from tipscope import sizing
 from tipscope.jobs.archive import FileArchive
 from tipscope.jobs.rank import load_trips
@@ -20,6 +20,8 @@ from tipscope.plans import deliveries, rankings
 from tipscope.plans.catalog import all_queries
 from tipscope.sources import exports
 from tipscope.sources.dataset import read_table, trip_paths
+from tipscope.streaming.base import trip_stream
+from tipscope.streaming.trips import UniqueTrips
 from tipscope.workspace import materialize
 
 
@@ -227,3 +229,18 @@ def test_copies_meet_in_one_task_whatever_the_sign_of_their_zero_or_nan(spark, m
     monkeypatch.setattr(sizing, "TRIPS_PER_TASK", 1)
     rows = [trip(zone, tip=tip) for zone in range(4) for tip in (0.0, -0.0, NAN, -NAN, None, None)]
     assert tuples(corrections.distinct_trips(frame(spark, rows)).select("copies")) == [(2,)] * 12
+
+
+def test_no_task_of_a_stream_holds_a_large_share_of_a_backlog(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "TRIPS_PER_TASK", 200)
+    # Without rebalancing, each stored file holds the rows of one task that grouped or compared them.
+    monkeypatch.setattr(type(spark.range(0)), "hint", lambda rows, *_: rows)
+    job = UniqueTrips(spark, f"{tmp_path}/job")
+    for name, count in (("first", 4000), ("second", 8000)):
+        rows = [trip(fare=float(fare)) for fare in range(count)]
+        write_parquet(tmp_path / "in" / f"{name}.parquet", rows)
+        result = job.run(trip_stream(spark, f"{tmp_path}/in"))
+    assert tuples(result) == tuples(frame(spark, rows))
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("job/trips/*/*/*.parquet")) < 300
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

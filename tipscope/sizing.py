@@ -2,15 +2,17 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tipscope.workspace import session_with
+from tipscope.workspace import session_with, with_settings
 
 # Trips take about twelve times their Parquet size once a task holds them as rows.
 MAX_SPLIT_BYTES = 32 * 2**20
 # This many whole trips fill a hash table of about 130 MB.
 TRIPS_PER_TASK = 500_000
 
+_SHUFFLE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def with_small_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans give a task about ``MAX_SPLIT_BYTES`` at most, or one larger row group."""
@@ -21,3 +23,10 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
 def task_count(spark: SparkSession, trips: int) -> int:
     """Enough tasks to keep every core busy, and to give each about ``TRIPS_PER_TASK`` of ``trips`` at most."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(trips / TRIPS_PER_TASK))
+
+
+def sized_for(rows: DataFrame, trips: int) -> DataFrame:
+    """``rows`` in a copy of its session whose shuffles have at least the ``task_count`` of so many ``trips``."""
+    spark = rows.sparkSession
+    count = max(spark._jsparkSession.sessionState().conf().numShufflePartitions(), task_count(spark, trips))
+    return with_settings(rows, dict.fromkeys(_SHUFFLE_SETTINGS, str(count)))

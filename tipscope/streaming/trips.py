@@ -26,6 +26,7 @@ from tipscope.schema import (
     TRIP_SCHEMA,
     ZONE_ID,
 )
+from tipscope.sizing import sized_for
 from tipscope.sources.exports import replace_partitions, write_table
 from tipscope.sources.files import child_names, exists, write_marker
 from tipscope.sources.stores import empty_table, read_or_empty
@@ -76,11 +77,15 @@ class UniqueTrips(StreamJob):
         fresh = distinct_trips(batch).drop("copies").withColumns({HASH: trip_hash(batch), DATE: day})
         if stored_days := set(child_names(self.spark, self.path("trips"))):
             fresh = materialize(fresh)
-            days = stored_days & {f"{DATE}={day}" for (day,) in fresh.select(DATE).distinct().collect()}
+            arrivals = dict(fresh.groupBy(DATE).count().collect())
+            days = stored_days & {f"{DATE}={day}" for day in arrivals}
             earlier = self._read(days).where(F.col("batch") < batch_id).select(HASH, DATE, "batch")
-            hits = materialize(earlier.join(fresh.select(HASH), HASH, "left_semi"))
+            # The joins sort their rows, and a batch may be one small file or a whole backlog.
+            compared = sum(arrivals.values()) + earlier.count()
+            hits = materialize(sized_for(earlier.join(fresh.select(HASH), HASH, "left_semi"), compared))
             folders = {f"{DATE}={day}/batch={number}" for day, number in hits.drop(HASH).distinct().collect()}
-            fresh = unseen_trips(fresh, join_lookup(self._read(folders), hits.select(HASH), [HASH], "left_semi"))
+            seen = join_lookup(sized_for(self._read(folders), compared), hits.select(HASH), [HASH], "left_semi")
+            fresh = sized_for(unseen_trips(fresh, seen), compared)
         placed = fresh.withColumn("batch", F.lit(batch_id))
         replace_partitions(placed.hint("rebalance", DATE), self.path("trips"), DATE, "batch")
 
